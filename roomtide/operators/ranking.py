@@ -1,0 +1,17 @@
+"""The first few rows of every group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows, numbered from 1 in ``rank_no``.
+
+    Spark applies the limit in every task before the shuffle, so a large group never meets in one place.
+    """
+    ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank_no") <= limit)
