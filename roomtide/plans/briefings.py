@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.defaults import TODAY
 from roomtide.operators import briefing, issued_forecasts
 from roomtide.plans.kpis import read_kpis
-from roomtide.sources import schemas
 from roomtide.sources.workspace import Workspace
 
 __all__ = ["briefing_alerts", "briefing_actions", "briefing_messages", "morning_briefing"]
 
-log = logging.getLogger(__name__)
-
 
 def _occupancy_forecast(workspace: Workspace) -> DataFrame:
-    if workspace.has_input("forecast_log"):
-        forecast_log = workspace.input("forecast_log")
-    else:
-        log.warning("There is no forecast log; briefings go out without an outlook")
-        forecast_log = workspace.spark.createDataFrame([], schemas.FORECAST_LOG)
-    return issued_forecasts.current_runs(forecast_log, ["occupancy"])
+    """The current forecasts. Without a forecast log, briefings simply go out without an outlook."""
+    return issued_forecasts.current_runs(workspace.optional_input("forecast_log"), ["occupancy"])
 
 
 def briefing_alerts(

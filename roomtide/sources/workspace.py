@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.sources import files
 from roomtide.sources.schemas import INPUT_SCHEMAS
-from roomtide.sources.scratch import scratch_folder
+from roomtide.sources.scratch import scratch_folder, small_frame
 from roomtide.sources.store import StoredTable, VersionedFolder
 from roomtide.validation import require_columns
 
 MAIN_BOOKINGS = "bookings"
+REPLY_LOG = "model_replies"
 
 
 class Workspace:
@@ -38,6 +39,10 @@ class Workspace:
             require_columns(path, self.spark.read.parquet(path).columns, required)
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
+    def optional_input(self, name: str) -> DataFrame:
+        """An input table, or no rows in its schema if there is none."""
+        return self.input(name) if self.has_input(name) else small_frame(self.spark, [], INPUT_SCHEMAS[name].toDDL())
+
     def input_stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
         """An input table as a stream of the files that land in it; with 0 files per batch, all at once."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
@@ -50,6 +55,11 @@ class Workspace:
         """The main booking table: the one that the feed loader stored, or else the input table."""
         return self.table(MAIN_BOOKINGS).read() if self.has_table(MAIN_BOOKINGS) else self.input("bookings", required)
 
+    def replies(self) -> DataFrame:
+        """The replies of outside text models: those delivered as input and those logged in the store."""
+        delivered = self.optional_input("model_replies")
+        return delivered.unionByName(self.table(REPLY_LOG).read()) if self.has_table(REPLY_LOG) else delivered
+
     def has_bookings(self) -> bool:
         return self.has_table(MAIN_BOOKINGS) or self.has_input("bookings")
 

@@ -50,3 +50,21 @@ def data_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def store_dir(tmp_path: Path) -> str:
     return str(tmp_path / "store")
+
+
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    yield
+    spark.conf.unset(name)
+
+
+@pytest.fixture
+def uncoalesced(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several partitions, as large ones would be."""
+    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in several batches per task, as large partitions would be."""
+    yield from _with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "64")

@@ -104,6 +104,11 @@ def deliver(data_dir: str, **tables: Iterable[Mapping[str, Any]] | pa.Table) ->
         pq.write_table(rows if isinstance(rows, pa.Table) else make_table(name, rows), folder / f"{uuid4().hex}.parquet")
 
 
+def damage_files(folder: str) -> None:
+    for path in Path(folder).rglob("*.parquet"):
+        path.write_text("deliberately damaged for the test")
+
+
 def read_input(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir, f"{name}.parquet"))
 
