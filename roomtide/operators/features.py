@@ -45,8 +45,8 @@ NUMERIC = tuple(name for name in FEATURE_COLUMNS if name not in CATEGORICAL)
 
 
 def complete_requests(requests: DataFrame) -> DataFrame:
-    """Each request of a table or stream once, with a three-letter country and defaults for missing fields."""
-    sent = requests.dropDuplicates(["request_id"]).withColumn("country", F.substring(F.upper("country"), 1, 3))
+    """The requests of a table or stream with a three-letter country and defaults for missing fields."""
+    sent = requests.withColumn("country", F.substring(F.upper("country"), 1, 3))
     return sent.select(
         "request_id",
         "hotel_id",

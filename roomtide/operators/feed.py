@@ -44,21 +44,28 @@ def _is_blank(name: str) -> Column:
 
 
 def _parsed(name: str) -> Column:
-    return F.when(~_is_blank(name), F.trim(name).try_cast(_CELL_TYPES.get(name, "string")))
+    value = F.col(name).try_cast(_CELL_TYPES[name]) if name in _CELL_TYPES else F.trim(name)
+    return F.when(~_is_blank(name), value) if name in OPTIONAL_CELLS else value
 
 
-def _is_malformed(name: str) -> Column:
-    forms = "|".join([_NUMBER_FORMS[_CELL_TYPES[name]], *NULL_WORDS])
-    return ~F.trim(name).rlike(rf"\A(?:{forms})\z")
+def _numbers_fit(names: Sequence[str], blanks: Sequence[str] = ()) -> Column:
+    """Whether each of these cells is a number of its form, or one of the ``blanks``, with any spaces around.
+
+    One pattern over the joined cells is several times faster than one per cell. A cell that holds the
+    separator upsets the count and fails, as it should.
+    """
+    cells = (f" *+(?:{'|'.join([_NUMBER_FORMS[_CELL_TYPES[name]], *blanks])}) *+" for name in names)
+    return F.array_join(F.array(*names), ",", null_replacement="").rlike(rf"\A{','.join(cells)}\z")
 
 
 def rejection_reason() -> Column:
     """Why a raw line cannot be loaded; null for a sound line."""
+    required_texts = [name for name in USED_CELLS if name not in (*OPTIONAL_CELLS, *WHOLE_CELLS)]
     return first_match(
         [
             (F.trim("hotel") == "hotel", "header"),
-            (any_of(_is_malformed(name) for name in _CELL_TYPES), "bad_number"),
-            (any_of(_is_blank(name) for name in USED_CELLS if name not in OPTIONAL_CELLS), "missing"),
+            (~_numbers_fit(list(_CELL_TYPES), NULL_WORDS), "bad_number"),
+            (~_numbers_fit(WHOLE_CELLS) | any_of(map(_is_blank, required_texts)), "missing"),
             (~_parsed("is_canceled").isin(0, 1), "bad_flag"),
         ]
     )

@@ -2,15 +2,17 @@
 
 Effects add up on the log scale, so they multiply in the metric's own unit. Each series is a ridge
 regression, solved in the task that Spark gives the series to. It has one row per day, so its size does
-not grow with the hotel's. The fitted models are an ordinary table, and forecasting from it is a join and a
-column expression.
+not grow with the hotel's. The fitted models are an ordinary table, from which any later day can be
+forecast by joining in its signals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
+from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -53,71 +55,86 @@ _MODEL_COLUMNS = """
     hotel_id bigint, metric string, cutoff date, variant string, signals array<string>, n_train bigint,
     train_mean double, last_day int, level double, slope double, wave_weights array<double>,
     signal_means array<double>, signal_weights array<double>, lower_offset double, upper_offset double,
-    log_floor double, log_ceiling double
+    log_floor double, log_ceiling double, test_ds array<date>, test_y array<double>, test_yhat array<double>
 """
 
 
-def _fit_variants(
-    day: np.ndarray, y: np.ndarray, signals: np.ndarray, flexibility: float, variants: Mapping[str, Sequence[str]]
-) -> list[dict]:
-    """Fit one series, sorted by day, once per variant. The variants share one set of normal equations."""
-    log_y = np.log(y)
-    target = log_y - log_y.mean()
-    noise = max(np.sqrt(np.mean(np.diff(log_y) ** 2) / 2), _MIN_NOISE)
+def _waves(day: np.ndarray) -> np.ndarray:
+    _, speeds, phases, _ = zip(*_WAVES)
+    return np.sin(np.outer(day, speeds) + phases)
+
 
+def _standardise(signals: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All rows' signals in units of the training rows, unknown ones at the mean, with the means and spreads."""
     known = ~np.isnan(signals)
-    means = np.where(known, signals, 0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+    means = np.nansum(signals[:n_train], axis=0) / np.maximum(known[:n_train].sum(axis=0), 1)
     centred = np.where(known, signals - means, 0)
     # A signal that is absent or constant has nothing to teach; an infinite spread gives it no weight.
-    spreads = np.where(np.ptp(centred, axis=0) > 1e-9, centred.std(axis=0), np.inf)
-
-    # Bends reach back into the past, so that beyond the last day the trend is just level and slope.
-    knots = np.arange(day[0] + _DAYS_PER_BEND, day[0] + _BENDING_SHARE * (day[-1] - day[0]), _DAYS_PER_BEND)
-    _, speeds, phases, wave_sizes = zip(*_WAVES)
-    design = np.column_stack(
-        [
-            centred / spreads,
-            np.sin(np.outer(day, speeds) + phases),
-            np.ones(len(day)),
-            (day - day[-1]) / DAYS_PER_YEAR,
-            np.maximum(knots - day[:, None], 0) / DAYS_PER_YEAR,
-        ]
-    )
-    sizes = [*[_SIGNAL_SIZE] * len(SIGNALS), *wave_sizes, _LEVEL_SIZE, _SLOPE_SIZE]
-    sizes += [_BEND_SIZE * flexibility] * len(knots)
-    normal = design.T @ design + np.diag((noise / np.array(sizes)) ** 2)
-
-    models = []
-    for variant, used_signals in variants.items():
-        used = np.ones(len(sizes), dtype=bool)
-        used[: len(SIGNALS)] = [name in used_signals for name in SIGNALS]
-        influence = design[:, used] @ np.linalg.inv(normal[np.ix_(used, used)])
-        weights = np.zeros(len(sizes))
-        weights[used] = target @ influence
-        # Leave-one-out errors: what each day's error would be had the model not seen that day.
-        errors = (target - design @ weights) / np.maximum(1 - (influence * design[:, used]).sum(axis=1), 0.05)
+    spreads = np.where(np.ptp(centred[:n_train], axis=0) > 1e-9, centred[:n_train].std(axis=0), np.inf)
+    return centred / spreads, means, spreads
+
+
+def _calendar_terms(day: np.ndarray, last_day: int, flexibility: float) -> tuple[np.ndarray, list[float]]:
+    """The columns for waves, level, slope and bends, with the expected size of each one's weight."""
+    # Bends reach back into the past, so that beyond the last training day the trend is just level and slope.
+    knots = np.arange(day[0] + _DAYS_PER_BEND, day[0] + _BENDING_SHARE * (last_day - day[0]), _DAYS_PER_BEND)
+    wave_sizes = [size for *_, size in _WAVES]
+    terms = [
+        _waves(day),
+        np.ones(len(day)),
+        (day - last_day) / DAYS_PER_YEAR,
+        np.maximum(knots - day[:, None], 0) / DAYS_PER_YEAR,
+    ]
+    return np.column_stack(terms), [*wave_sizes, _LEVEL_SIZE, _SLOPE_SIZE, *[_BEND_SIZE * flexibility] * len(knots)]
+
+
+def _ridge(design: np.ndarray, normal: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, and the leave-one-out errors: what each day's error would be had the model not seen it."""
+    influence = design @ np.linalg.inv(normal)
+    weights = target @ influence
+    return weights, (target - design @ weights) / np.maximum(1 - (influence * design).sum(axis=1), 0.05)
+
+
+def _fit_variants(rows: pa.Table, n: int, metric: str, variants: Mapping[str, Sequence[str]]) -> Iterator[dict]:
+    """Fit each variant on the first ``n`` of a series' sorted rows, and try it on the rest."""
+    day, y = rows["ds"].cast(pa.int32()).to_numpy(), rows["y"].to_numpy()
+    signals = np.column_stack([rows[name].to_numpy() for name in SIGNALS]).astype(float)
+    standardised, means, spreads = _standardise(signals, n)
+    calendar, sizes = _calendar_terms(day, day[n - 1], TREND_FLEXIBILITY[metric])
+    design, sizes = np.hstack([standardised, calendar]), np.array([_SIGNAL_SIZE] * len(SIGNALS) + sizes)
+
+    log_y = np.log(y[:n])
+    noise = max(np.sqrt(np.mean(np.diff(log_y) ** 2) / 2), _MIN_NOISE)
+    normal = design[:n].T @ design[:n] + np.diag((noise / sizes) ** 2)
+    # A wild signal cannot carry a forecast more than a factor of e beyond all that was seen.
+    log_floor, log_ceiling = log_y.min() - 1, log_y.max() + 1
+
+    for variant, chosen in variants.items():
+        used, weights = np.ones(len(sizes), dtype=bool), np.zeros(len(sizes))
+        used[: len(SIGNALS)] = np.isin(SIGNALS, chosen) & np.isfinite(spreads)
+        weights[used], errors = _ridge(design[:n, used], normal[np.ix_(used, used)], log_y - log_y.mean())
         lower, upper = np.quantile(errors, INTERVAL)
         signal_weights, wave_weights, (level, slope, *_) = np.split(weights, np.cumsum([len(SIGNALS), len(_WAVES)]))
-        models.append(
-            {
-                "variant": variant,
-                "signals": [name for name in used_signals if known[:, SIGNALS.index(name)].any()],
-                "n_train": len(day),
-                "train_mean": y.mean(),
-                "last_day": day[-1],
-                "level": log_y.mean() + level,
-                "slope": slope,
-                "wave_weights": wave_weights,
-                "signal_means": means,
-                "signal_weights": signal_weights / spreads,
-                "lower_offset": min(lower, 0.0),
-                "upper_offset": max(upper, 0.0),
-                # A wild signal cannot carry a forecast more than a factor of e beyond all that was seen.
-                "log_floor": log_y.min() - 1,
-                "log_ceiling": log_y.max() + 1,
-            }
-        )
-    return models
+        later = np.exp(np.clip(log_y.mean() + design[n:] @ weights, log_floor, log_ceiling))
+        yield {
+            "variant": variant,
+            "signals": list(compress(SIGNALS, used)),
+            "n_train": n,
+            "train_mean": y[:n].mean(),
+            "last_day": day[n - 1],
+            "level": log_y.mean() + level,
+            "slope": slope,
+            "wave_weights": wave_weights,
+            "signal_means": means,
+            "signal_weights": signal_weights / spreads,
+            "lower_offset": min(lower, 0.0),
+            "upper_offset": max(upper, 0.0),
+            "log_floor": log_floor,
+            "log_ceiling": log_ceiling,
+            "test_ds": day[n:].tolist(),
+            "test_y": y[n:],
+            "test_yhat": np.minimum(later, CEILINGS.get(metric, np.inf)),
+        }
 
 
 def fit(
@@ -126,7 +143,8 @@ def fit(
     """One model per series, cutoff and variant, each learned from the rows through its cutoff alone.
 
     ``variants`` names sets of signals to fit with; by default there is one, with all of them. Signals are
-    standardised on the training rows, so their scale does not matter and later days leak nothing.
+    standardised on the training rows, so their scale does not matter and later days leak nothing. The rows
+    after the cutoff are in the same task anyway, so each model comes with its forecasts of them.
     """
     variants = variants or {FULL_VARIANT: SIGNALS}
     schema = StructType.fromDDL(_MODEL_COLUMNS)
@@ -134,20 +152,21 @@ def fit(
 
     def fit_series(key: tuple, rows: pa.Table) -> pa.Table:
         hotel_id, metric = (part.as_py() for part in key)
-        rows = rows.sort_by("day")
-        day, y = rows["day"].to_numpy(), rows["y"].to_numpy()
-        signals = np.column_stack([rows[name].to_numpy() for name in SIGNALS]).astype(float)
-        models = []
+        rows, models = rows.sort_by("ds"), []
         for cutoff in cutoffs:
-            n = np.searchsorted(day, (cutoff - date(1970, 1, 1)).days, side="right")
-            if n >= MIN_TRAIN_ROWS:
-                fitted = _fit_variants(day[:n], y[:n], signals[:n], TREND_FLEXIBILITY[metric], variants)
+            n_train = np.searchsorted(rows["ds"].to_numpy(), np.datetime64(cutoff), side="right")
+            if n_train >= MIN_TRAIN_ROWS:
+                fitted = _fit_variants(rows, n_train, metric, variants)
                 models += [{"hotel_id": hotel_id, "metric": metric, "cutoff": cutoff, **model} for model in fitted]
         return pa.Table.from_pylist(models, arrow_schema)
 
-    history = series.where(F.col("ds") <= max(cutoffs))
-    numbered = history.select(*SERIES_KEYS, F.unix_date("ds").alias("day"), "y", *SIGNALS)
-    return numbered.groupBy(*SERIES_KEYS).applyInArrow(fit_series, schema)
+    return series.select(*SERIES_KEYS, "ds", "y", *SIGNALS).groupBy(*SERIES_KEYS).applyInArrow(fit_series, schema)
+
+
+def held_out_days(**more: Column) -> Column:
+    """One row, with ``ds``, ``y``, ``yhat`` and the items of any further lists, per later day of a fitted model."""
+    lists = {"ds": F.col("test_ds"), "y": F.col("test_y"), "yhat": F.col("test_yhat"), **more}
+    return F.inline(F.arrays_zip(*(items.alias(name) for name, items in lists.items())))
 
 
 def log_trend() -> Column:
@@ -155,14 +174,18 @@ def log_trend() -> Column:
     return F.col("level") + F.col("slope") * (F.unix_date("ds") - F.col("last_day")) / DAYS_PER_YEAR
 
 
-def log_season(*seasons: str) -> Column:
-    """The named seasons' joint effect on ``ds``, for a row that carries a model's columns."""
-    day, weights = F.unix_date("ds"), F.col("wave_weights")
-    return add_all(
-        weights[place] * F.sin(day * speed + phase)
-        for place, (season, speed, phase, _) in enumerate(_WAVES)
-        if season in seasons
-    )
+def seasonal_days(models: DataFrame, first_day: Column, days: Column | int, seasons: Collection[str]) -> DataFrame:
+    """One row per model and day ``ds`` from ``first_day`` on, with the seasons' joint effect as ``log_season``."""
+    wanted = np.array([season in seasons for season, *_ in _WAVES])
+
+    @F.arrow_udf("array<double>")
+    def effects(weights: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        waves = cache(lambda start, length: _waves(np.arange(start, start + length)) * wanted)
+        spans = zip(weights.to_pylist(), starts.to_pylist(), lengths.to_pylist())
+        return pa.array([waves(start, length) @ weight for weight, start, length in spans], pa.list_(pa.float64()))
+
+    path = effects("wave_weights", F.unix_date(first_day), F.lit(days))
+    return models.select("*", F.posexplode(path).alias("offset", "log_season")).withColumn("ds", F.date_add(first_day, "offset"))
 
 
 def _log_signal_effect() -> Column:
@@ -171,8 +194,8 @@ def _log_signal_effect() -> Column:
 
 
 def predict(model_days: DataFrame) -> DataFrame:
-    """Add ``yhat`` and its 90% interval to rows that carry a model's columns, ``ds`` and that day's signals."""
-    raw = log_trend() + log_season(*SEASONS) + _log_signal_effect()
+    """Add ``yhat`` and its 90% interval to ``seasonal_days`` that have been given each day's signals."""
+    raw = log_trend() + F.col("log_season") + _log_signal_effect()
     offsets = {"yhat": F.lit(0.0), "yhat_lower": F.col("lower_offset"), "yhat_upper": F.col("upper_offset")}
     ceiling = lookup(F.col("metric"), CEILINGS)
     return (

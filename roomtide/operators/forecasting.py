@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.dates import each_day
 from roomtide.functions.numeric import lookup
-from roomtide.functions.reshape import rows_of
 from roomtide.operators import forecast_model
-from roomtide.operators.forecast_model import FULL_VARIANT
+from roomtide.operators.forecast_model import FULL_VARIANT, held_out_days, seasonal_days
 from roomtide.operators.series import SERIES_KEYS, percentage_error
 from roomtide.operators.signals import SIGNALS, with_signals
 from roomtide.operators.significance import pair_aggregates, with_paired_test
@@ -28,7 +27,7 @@ MIN_ABLATION_TEST_ROWS = 2
 
 def forecast(models: DataFrame, hotels: DataFrame, calendar: DataFrame, days: int) -> DataFrame:
     """Each model's forecast for the ``days`` after its cutoff, with the signals of a ``signal_calendar``."""
-    future = models.withColumn("ds", each_day(F.date_add("cutoff", 1), F.date_add("cutoff", days)))
+    future = seasonal_days(models, F.date_add("cutoff", 1), days, forecast_model.SEASONS)
     predicted = forecast_model.predict(with_signals(future, hotels, calendar))
     return predicted.select(*SERIES_KEYS, "ds", "yhat", "yhat_lower", "yhat_upper")
 
@@ -51,32 +50,21 @@ def components(models: DataFrame, days: Column | int, trend_days: int = 90) -> D
     The cycles start on 1 January of the cutoff's year. Their effects are relative: 0.1 is a tenth above trend.
     """
     new_year, horizon = F.trunc("cutoff", "year"), F.date_add("cutoff", days)
-    spans = {
-        "trend": {"first": F.date_sub(horizon, trend_days - 1), "last": horizon},
-        "yearly": {"first": new_year, "last": F.date_add(new_year, 364)},
-        "weekly": {"first": new_year, "last": F.date_add(new_year, 6)},
-    }
-    effects = {
-        "trend": F.exp(forecast_model.log_trend()),
-        "yearly": F.expm1(forecast_model.log_season("yearly")),
-        "weekly": F.expm1(forecast_model.log_season("weekly")),
-    }
-    return (
-        models.select("*", rows_of("component", spans))
-        .withColumn("ds", each_day(F.col("first"), F.col("last")))
-        .select(*SERIES_KEYS, "component", "ds", lookup(F.col("component"), effects).alias("effect"))
-    )
 
+    def component(name: str, model_days: DataFrame, effect: Column) -> DataFrame:
+        return model_days.select(*SERIES_KEYS, F.lit(name).alias("component"), "ds", effect.alias("effect"))
 
-def _predict_later_days(series: DataFrame, models: DataFrame, first_cutoff: date) -> DataFrame:
-    """Every model's forecast for its series' actual days after its cutoff."""
-    later = series.where(F.col("ds") > first_cutoff).join(models, SERIES_KEYS)
-    return forecast_model.predict(later.where(F.col("ds") > F.col("cutoff")))
+    last_days = models.withColumn("ds", each_day(F.date_sub(horizon, trend_days - 1), horizon))
+    return (
+        component("trend", last_days, F.exp(forecast_model.log_trend()))
+        .union(component("yearly", seasonal_days(models, new_year, 365, ["yearly"]), F.expm1("log_season")))
+        .union(component("weekly", seasonal_days(models, new_year, 7, ["weekly"]), F.expm1("log_season")))
+    )
 
 
 def backtest(series: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
     """The model's error over the ``days`` after each cutoff, beside that of always forecasting the mean."""
-    predicted = _predict_later_days(series, forecast_model.fit(series, cutoffs), min(cutoffs))
+    predicted = forecast_model.fit(series, cutoffs).select(*SERIES_KEYS, "cutoff", "n_train", "train_mean", held_out_days())
     return (
         predicted.where(F.col("ds") <= F.date_add("cutoff", days))
         .groupBy(*SERIES_KEYS, "cutoff", "n_train")
@@ -94,10 +82,12 @@ def ablate_signals(series: DataFrame, cutoff: date) -> DataFrame:
     Errors are paired by day with those of the full model for a t-test.
     """
     is_full, is_signal = F.col("variant") == FULL_VARIANT, F.col("variant").isin(*SIGNALS)
+    full_forecast = F.first(F.when(is_full, F.col("test_yhat")), ignorenulls=True).over(Window.partitionBy(*SERIES_KEYS))
     errors = (
-        _predict_later_days(series, forecast_model.fit(series, [cutoff], ABLATION_VARIANTS), cutoff)
-        .select(*SERIES_KEYS, "ds", "variant", percentage_error().alias("error"))
-        .withColumn("full_error", F.max(F.when(is_full, F.col("error"))).over(Window.partitionBy(*SERIES_KEYS, "ds")))
+        forecast_model.fit(series, [cutoff], ABLATION_VARIANTS)
+        .withColumn("full_forecast", full_forecast)
+        .select(*SERIES_KEYS, "variant", held_out_days(full_yhat=F.col("full_forecast")))
+        .withColumns({"error": percentage_error(), "full_error": percentage_error("full_yhat")})
     )
     variants = errors.groupBy(*SERIES_KEYS, "variant").agg(
         F.avg("error").alias("mape"),

@@ -28,7 +28,7 @@ from roomtide.functions.numeric import add_all, random_draw
 from roomtide.functions.reshape import record
 from roomtide.operators.ranking import first_rows
 from roomtide.operators.taste import N_FACTORS
-from roomtide.sources.scratch import materialize
+from roomtide.sources.scratch import materialize, partition_by
 from roomtide.validation import require_range
 
 # No returned similarity lies more than this below that of the booking's true last neighbour.
@@ -123,7 +123,7 @@ def _cut_into_cells(points: DataFrame) -> _Cuts:
     n_points = points.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_cells = min(max(n_points / _CELL_ROWS, min(cores, n_points / _BLOCK_ROWS)), _MAX_CELLS)
-    share = max(n_cells, _BLOCK_ROWS) * _SAMPLE_PER_CELL / max(n_points, 1)
+    share = n_cells * _SAMPLE_PER_CELL / max(n_points, 1)
     sample = points.where(random_draw(F.col("booking_id"), SEED) / 2.0**64 + 0.5 < share)
     return _Cuts.of(_vectors(sample.select("booking_id", "vector").toArrow().sort_by("booking_id")), n_cells)
 
@@ -151,18 +151,32 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
     at_home = materialize(
         points.select("booking_id", "vector")
         .mapInArrow(locate, "booking_id bigint, vector array<double>, cell bigint")
+        .transform(partition_by, "cell")
         .withColumn("floor", F.lit(-math.inf))
         .groupBy("cell")
         .applyInArrow(search_at_home, f"{_FOUND_COLUMNS}, vector array<double>, cell bigint, floor double, visits array<bigint>")
     )
-    visitors = at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor")
+    visitors = partition_by(at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor"), "visited")
     members = at_home.select("cell", "booking_id", "vector").toDF("cell", "booking_id", "vector")
     away = visitors.groupBy("visited").cogroup(members.groupBy("cell")).applyInArrow(search_away, _FOUND_COLUMNS)
     return at_home.select(*away.columns).union(away.where(F.size("neighbour_ids") > 0))
 
 
-def _cosine(left: Column, right: Column) -> Column:
-    return add_all(left[place] * right[place] for place in range(N_FACTORS))
+def _settle_bystanders(spotted: DataFrame, searchers: DataFrame, k: int) -> DataFrame:
+    """Candidates for the bookings that a full spot did not send into the search: those that it did send."""
+    last_ids = searchers.where(F.col("rank_no") > k).select("spot", F.col("booking_id").alias("last_id"))
+    # As a table of its own, this side can be broadcast if it is small, and lets Spark split a hot spot if not.
+    full_spots = materialize(
+        searchers.join(last_ids, "spot").groupBy("spot", "last_id").agg(F.collect_list(F.struct("booking_id", "vector")).alias("peers"))
+    )
+
+    def cosine(peer: Column) -> Column:
+        return add_all(peer["vector"][place] * F.col("vector")[place] for place in range(N_FACTORS))
+
+    bystanders = spotted.join(full_spots, "spot").where(F.col("booking_id") > F.col("last_id"))
+    return bystanders.select(
+        "booking_id", F.col("peers.booking_id").alias("neighbour_ids"), F.transform("peers", cosine).alias("similarities")
+    )
 
 
 def nearest_neighbours(directions: DataFrame, k: int = 20) -> DataFrame:
@@ -170,23 +184,11 @@ def nearest_neighbours(directions: DataFrame, k: int = 20) -> DataFrame:
     require_range("k", k, 1, 200)
     spotted = directions.withColumn("spot", F.transform("vector", lambda part: F.floor(part / _SPOT_WIDTH)))
     searchers = materialize(first_rows(spotted, ["spot"], ["booking_id"], k + 1))
-
-    full_spots = (
-        searchers.groupBy("spot")
-        .agg(F.collect_list(F.struct("booking_id", "vector")).alias("peers"), F.max("booking_id").alias("last_id"))
-        .where(F.size("peers") > k)
-    )
-    bystanders = spotted.join(full_spots, "spot").where(F.col("booking_id") > F.col("last_id")).select(
-        "booking_id",
-        F.col("peers.booking_id").alias("neighbour_ids"),
-        F.transform("peers", lambda peer: _cosine(peer["vector"], F.col("vector"))).alias("similarities"),
-    )
-
     pairs = F.zip_with("similarities", "neighbour_ids", lambda near, other: record(distance=-near, neighbour_id=other))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, k)
     return (
         _search_cells(searchers, k)
-        .union(bystanders)
+        .union(_settle_bystanders(spotted, searchers, k))
         .groupBy("booking_id")
         .agg(nearest.alias("nearest"))
         .select("booking_id", F.posexplode("nearest").alias("place", "pair"))

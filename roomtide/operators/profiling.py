@@ -116,19 +116,15 @@ def sketch_quantiles(bookings: DataFrame, percents: Sequence[int] = (5, 25, 50,
 
 def sketch_distinct(bookings: DataFrame) -> DataFrame:
     """Estimated distinct counts per hotel. Far fewer contents than rows mean that a load was doubled."""
-
-    def estimate(digest: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(digest, DISTINCT_SKETCH_BITS))
-
-    def digest_of(name: str) -> Column:
-        # The sketch would skip empty text, so it is given hashes.
-        return F.when(F.col(name).isNotNull(), F.xxhash64(name))
-
     # Hashing skips nulls; the flags keep a null in one column apart from a null in the next.
     content = [F.col(name) for name in bookings.columns if name not in ("booking_id", "loaded_at")]
-    return bookings.groupBy("hotel_id").agg(
+    # The sketch would skip empty text, so even single columns are hashed.
+    digests = {
+        "n_countries": F.when(F.col("country").isNotNull(), F.xxhash64("country")),
+        "n_segments": F.when(F.col("market_segment").isNotNull(), F.xxhash64("market_segment")),
+        "n_contents": F.xxhash64(*content, *(column.isNull() for column in content)),
+    }
+    return bookings.withColumns(digests).groupBy("hotel_id").agg(
         F.count("*").alias("n_rows"),
-        estimate(digest_of("country")).alias("n_countries"),
-        estimate(digest_of("market_segment")).alias("n_segments"),
-        estimate(F.xxhash64(*content, *(column.isNull() for column in content))).alias("n_contents"),
+        *(F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in digests),
     )

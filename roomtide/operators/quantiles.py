@@ -20,9 +20,9 @@ from pyspark.sql.types import LongType
 
 from roomtide.functions.numeric import any_of, first_match, magnitude_band
 
-_SPLIT_BITS = 12
+_SPLIT_BITS = 10
 _FIRST_PASS_RESOLUTION = 128
-_GROUP_RESOLUTION = 1024
+_GROUP_RESOLUTION = 256
 
 
 class _Band(NamedTuple):
@@ -38,7 +38,7 @@ class _Band(NamedTuple):
         return (F.col("group") == self.group) & F.col("value").between(self.low, self.high)
 
     def part(self) -> Column:
-        """Which of about 4,096 equal parts of this band a value lies in."""
+        """Which of about 1,024 equal parts of this band a value lies in."""
         if isinstance(self.low, int):
             return F.shiftright("value", max((self.high - self.low).bit_length() - _SPLIT_BITS, 0))
         return F.floor((F.col("value") - self.low) / (self.high - self.low) * 2**_SPLIT_BITS)
@@ -63,7 +63,7 @@ def values_at_ranks(
 
     ``values`` has the columns ``group`` and ``value`` (double or bigint). ``ranks_of`` gives the wanted
     ranks, counted from 0, for a group's size. The result maps each group to its size and its values by
-    rank. Each pass narrows the search 4,096-fold without shuffling rows; two are usually enough.
+    rank. Each pass narrows the search a thousandfold without shuffling rows.
     """
     values = values.where(F.col("value").isNotNull())
     if isinstance(values.schema["value"].dataType, LongType):
@@ -128,7 +128,7 @@ def grouped_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Map
     """Exact, linearly interpolated quantiles for any number of groups, one named column each.
 
     ``counts`` has the keys, a non-null ``value`` and its frequency ``n``. However large a group is, a
-    task sees only its band totals, or the distinct values of one band (a range of about 0.1%).
+    task sees only its band totals, or the distinct values of one band (a range of about 0.4%).
     """
     positions = {name: (F.col("total") - 1) * probability for name, probability in probabilities.items()}
     banded = counts.withColumn("band", magnitude_band(F.col("value"), _GROUP_RESOLUTION))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.reshape import rows_of
-from roomtide.operators.signals import SIGNALS
+from roomtide.operators.signals import SIGNALS, with_signals
+from roomtide.sources.scratch import partition_by
 from roomtide.validation import require_choice
 
 SERIES_KEYS = ["hotel_id", "metric"]
@@ -28,6 +29,16 @@ def actuals(kpis: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     return kpis.select("hotel_id", "ds", values, *signals).where(F.col("y") > 0).select(*SERIES_KEYS, "ds", "y", *signals)
 
 
+def actuals_with_signals(
+    kpis: DataFrame, hotels: DataFrame, calendar: DataFrame, metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """``actuals`` with the signals of a ``signal_calendar``, already laid out for work on whole series.
+
+    Days are shuffled before they fan out into metrics, so their signals travel only once.
+    """
+    return actuals(partition_by(with_signals(kpis, hotels, calendar), "hotel_id"), metrics)
+
+
 def percentage_error(forecast: str = "yhat") -> Column:
     return F.abs(F.col("y") - F.col(forecast)) / F.col("y")
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from roomtide.operators.model_replies import LABELS
 from roomtide.operators.sampling import TRAIN, VALIDATION, stratified_split
 
 HELD_OUT = {VALIDATION: Fraction(3, 20)}
-VOCABULARY_SIZE = 2**17
+VOCABULARY_SIZE = 2**18
 
 
 def split_examples(examples: DataFrame, seed: int = SEED) -> DataFrame:
@@ -29,24 +29,27 @@ def split_examples(examples: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression on the word counts of the ``train`` rows."""
-    class_no = lookup(F.col("label"), {label: float(place) for place, label in enumerate(LABELS)})
-    learning = examples.where(F.col("split") == TRAIN).select(words(F.col("text")).alias("words"), class_no.alias("class_no"))
-    if learning.isEmpty():
+    """Fit naive Bayes on which words the ``train`` rows contain.
+
+    It needs a single pass once the vocabulary is known, and copes with few examples better than regression.
+    """
+    learning = examples.where(F.col("split") == TRAIN)
+    labels = sorted(row.label for row in learning.select("label").distinct().collect())
+    if not labels:
         raise ValueError("there are no labelled reviews to learn from")
+    class_no = lookup(F.col("label"), {label: float(place) for place, label in enumerate(labels)})
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        LogisticRegression(labelCol="class_no", family="multinomial", regParam=0.02, maxIter=30, tol=1e-4),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        NaiveBayes(labelCol="class_no"),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(learning)
+    return Pipeline(stages=stages).fit(learning.withColumns({"words": words(F.col("text")), "class_no": class_no}))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_label`` and its probability, ``confidence``, from each row's ``text`` alone."""
     return model.transform(rows.withColumn("words", words(F.col("text")))).select(
-        *rows.columns,
-        lookup(F.col("prediction"), dict(enumerate(LABELS))).alias("predicted_label"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        *rows.columns, "predicted_label", F.array_max(vector_to_array("probability")).alias("confidence")
     )
 
 

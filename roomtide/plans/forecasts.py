@@ -38,14 +38,13 @@ def _calendar(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS) ->
     return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, cutoff + timedelta(days=days))
 
 
-def _signal_days(workspace: Workspace, calendar: DataFrame) -> DataFrame:
-    kpis = read_kpis(workspace).select("hotel_id", "ds", *series.METRIC_COLUMNS.values())
-    return signals.with_signals(kpis, workspace.input("hotels"), calendar)
+def _history(workspace: Workspace, calendar: DataFrame, metrics: Sequence[str] = series.METRICS) -> DataFrame:
+    return series.actuals_with_signals(read_kpis(workspace), workspace.input("hotels"), calendar, metrics)
 
 
-def _history(workspace: Workspace, calendar: DataFrame, metrics: Sequence[str] = series.METRICS) -> DataFrame:
-    """All series with their signals, computed once for both fitting and testing."""
-    return series.actuals(materialize(_signal_days(workspace, calendar)), metrics)
+def _fit_and_store(workspace: Workspace, calendar: DataFrame, run_id: str, cutoff: date, days: int) -> DataFrame:
+    fitted = forecast_model.fit(_history(workspace, calendar), [cutoff])
+    return workspace.table(MODEL_TABLE).replace(fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)}), run_id)
 
 
 def train_forecasts(
@@ -54,11 +53,10 @@ def train_forecasts(
     """Fit all series, store the models, forecasts and hold-out errors under the run id; return the forecasts."""
     require_range("horizon_days", days, 1, 3650)
     calendar = materialize(_calendar(workspace, cutoff, days))
-    history = _history(workspace, calendar)
-    fitted = forecast_model.fit(history, [cutoff]).withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)})
-    models = workspace.table(MODEL_TABLE).replace(fitted, run_id)
+    models = _fit_and_store(workspace, calendar, run_id, cutoff, days)
     predicted = forecasting.forecast(models, workspace.input("hotels"), calendar, days)
-    forecasts = workspace.table(FORECAST_TABLE).replace(forecasting.beside_actuals(predicted, history), run_id)
+    known = models.select(*series.SERIES_KEYS, forecast_model.held_out_days())
+    forecasts = workspace.table(FORECAST_TABLE).replace(forecasting.beside_actuals(predicted, known), run_id)
     workspace.table(ERROR_TABLE).replace(forecasting.holdout_errors(forecasts), run_id)
     return forecasts
 
@@ -75,7 +73,7 @@ def forecast_frame(
 ) -> DataFrame:
     """Lay out the forecasting input: positive daily targets with scaled signals, split in time."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return series.scaled_frame(series.actuals(_signal_days(workspace, _calendar(workspace, cutoff))), cutoff)
+    return series.scaled_frame(_history(workspace, _calendar(workspace, cutoff)), cutoff)
 
 
 def forecast_train(
@@ -93,10 +91,9 @@ def forecast_train(
 def forecast_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split each stored forecast model into trend, yearly and weekly pattern; fit models if none are stored."""
     workspace = Workspace(spark, data_dir, store_dir)
-    if workspace.has_table(MODEL_TABLE):
-        return forecasting.components(workspace.table(MODEL_TABLE).read(), F.col("horizon_days"))
-    history = series.actuals(_signal_days(workspace, _calendar(workspace, TRAIN_CUTOFF)))
-    return forecasting.components(forecast_model.fit(history, [TRAIN_CUTOFF]), FORECAST_DAYS)
+    if not workspace.has_table(MODEL_TABLE):
+        _fit_and_store(workspace, _calendar(workspace, TRAIN_CUTOFF), uuid4().hex, TRAIN_CUTOFF, FORECAST_DAYS)
+    return forecasting.components(workspace.table(MODEL_TABLE).read(), F.col("horizon_days"))
 
 
 def forecast_backtest(

@@ -69,7 +69,7 @@ def forecast_to_price(
     kpis = materialize(read_kpis(workspace).select("hotel_id", "ds", "month", "year", "occupancy_rate"))
     calendar = materialize(signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day))
 
-    models = forecast_model.fit(series.actuals(signals.with_signals(kpis, hotels, calendar), ["occupancy"]), [cutoff])
+    models = forecast_model.fit(series.actuals_with_signals(kpis, hotels, calendar, ["occupancy"]), [cutoff])
     predicted = forecasting.forecast(models, hotels, calendar, (last_day - cutoff).days)
     forecast = workspace.table("pricing_forecast").replace(predicted)
     return _rates(workspace, pricing.demand_index(forecast, kpis, today, horizon_days), today, horizon_days).select(

@@ -10,6 +10,7 @@ from roomtide.functions.numeric import or_else
 from roomtide.operators import features, feed, risk
 from roomtide.plans.cancellations import stored_classifier
 from roomtide.sources.workspace import Workspace
+from roomtide.streaming.repeats import once_each
 from roomtide.streaming.sinks import append_streams, upsert_stream
 
 __all__ = ["stream_daily_bookings", "stream_feed_ingest", "stream_latest_risk", "stream_request_scoring"]
@@ -50,7 +51,7 @@ def stream_latest_risk(
 ) -> DataFrame:
     """Keep each booking's current cancellation risk from a stream of repeated, out-of-order scores."""
     workspace = Workspace(spark, data_dir, store_dir)
-    scores = risk.valid_scores(workspace.input_stream("score_log", files_per_batch)).dropDuplicates(["score_id"])
+    scores = once_each(risk.valid_scores(workspace.input_stream("score_log", files_per_batch)), "score_id")
     risks = (
         scores.groupBy("booking_id")
         .agg(
@@ -69,7 +70,7 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Score booking requests with the stored classifier as they arrive, once each."""
     workspace = Workspace(spark, data_dir, store_dir)
-    requests = features.complete_requests(workspace.input_stream("booking_requests", files_per_batch))
+    requests = features.complete_requests(once_each(workspace.input_stream("booking_requests", files_per_batch), "request_id"))
     scored = risk.with_risk(stored_classifier(workspace).score(requests))
     (scores,) = append_streams(
         workspace,

@@ -10,6 +10,7 @@ from roomtide.functions.numeric import lookup, or_else
 from roomtide.operators import sentiment
 from roomtide.operators.model_replies import HTTP_OK, LABELS
 from roomtide.sources.workspace import Workspace
+from roomtide.streaming.repeats import once_each
 from roomtide.streaming.sinks import append_streams, appended_folder, upsert_stream
 
 __all__ = ["stream_review_sentiment", "stream_review_reply_match"]
@@ -45,9 +46,9 @@ def stream_review_sentiment(
         updated = {column: F.col(column) + or_else(f"earlier.{column}", 0) for column in sums}
         return added.join(earlier, keys, "left").withColumns(updated).drop("earlier")
 
-    unseen = sentiment.each_review_once(workspace.input_stream("reviews", files_per_batch))
-    dated = unseen.select("review_id", "hotel_id", week_start(utc_date(F.col("received_at"))).alias("week_start"), "text")
-    weeks = upsert_stream(workspace, name, dated, keys, new_totals)
+    arriving = workspace.input_stream("reviews", files_per_batch)
+    dated = arriving.select("review_id", "hotel_id", week_start(utc_date(F.col("received_at"))).alias("week_start"), "text")
+    weeks = upsert_stream(workspace, name, once_each(dated, "review_id"), keys, new_totals)
     return weeks.withColumn("avg_polarity", F.col("sum_polarity") / F.col("n_reviews")).drop("sum_polarity")
 
 
@@ -63,7 +64,7 @@ def _candidates(reviews: DataFrame, replies: DataFrame) -> DataFrame:
     )
     wait = F.col("answered_at") - F.col("asked_at")
     timely = (
-        sentiment.each_review_once(asked)
+        once_each(asked, "review_id")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(REPLY_LANES - 1))))
         .join(answers, ["review_id", "lane"])
         .where(wait.between(0, MAX_WAIT_SECONDS * _MICROS))

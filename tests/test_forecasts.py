@@ -37,8 +37,12 @@ def planted(spark):
 
 
 def predicted_after_cutoff(series):
-    later = series.where(F.col("ds") > CUTOFF).join(forecast_model.fit(series, [CUTOFF]), SERIES)
-    return to_pandas(forecast_model.predict(later).select("y", "yhat", "yhat_lower", "yhat_upper"))
+    """Forecasts from the model's columns, which must equal those that were made while fitting."""
+    models = forecast_model.fit(series, [CUTOFF])
+    future = forecast_model.seasonal_days(models, F.date_add("cutoff", 1), 400, forecast_model.SEASONS)
+    predicted = forecast_model.predict(future.join(series, [*SERIES, "ds"]))
+    assert_same_rows(predicted.select("ds", "y", "yhat"), models.select(forecast_model.held_out_days()))
+    return to_pandas(predicted.select("y", "yhat", "yhat_lower", "yhat_upper"))
 
 
 def test_a_planted_series_is_forecast_down_to_its_noise(planted):
@@ -71,7 +75,7 @@ def test_ablation_finds_the_signal_that_matters(planted):
 def test_days_after_the_cutoff_do_not_reach_the_model(planted):
     later = F.col("ds") > CUTOFF
     tampered = planted.withColumns({name: F.when(later, 999.0).otherwise(F.col(name)) for name in ("y", "local_events")})
-    assert_same_rows(forecast_model.fit(tampered, [CUTOFF]), forecast_model.fit(planted, [CUTOFF]))
+    assert_same_rows(*(forecast_model.fit(rows, [CUTOFF]).drop("test_y", "test_yhat") for rows in (tampered, planted)))
 
 
 @pytest.mark.parametrize("history", [[5.0, 5.0], [1e-6, 1e9], [1.0, 2.0, 4.0]])
