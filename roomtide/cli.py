@@ -14,6 +14,7 @@ from typing import Any, get_args, get_origin
 
 from roomtide.catalog import Job, jobs
 from roomtide.session import build_session
+from roomtide.sources.csv_files import write_csv
 
 
 def _instant(text: str) -> datetime:
@@ -52,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
-        command.add_argument("--output-format", choices=("parquet", "json"), default="parquet")
+        command.add_argument("--output-format", choices=("parquet", "json", "csv"), default="parquet")
     return parser
 
 
@@ -66,7 +67,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = arguments.job(build_session(), **values)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"roomtide: {refusal}\n")
-    if arguments.output:
-        result.write.format(arguments.output_format).save(arguments.output)
-    else:
+    if not arguments.output:
         result.show(truncate=60)
+    elif arguments.output_format == "csv":
+        write_csv(result, arguments.output)
+    else:
+        result.write.format(arguments.output_format).save(arguments.output)

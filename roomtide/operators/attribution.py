@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomtide.operators import features
 from roomtide.operators.cancellation import CancellationModel
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import first_rows
 
 
 class _Condition(NamedTuple):
@@ -57,7 +57,8 @@ def _leaves(spark: SparkSession, model: CancellationModel) -> list[_Leaf]:
     """Every leaf of a stored model, read from MLlib's node table, whose size the tree settings bound."""
     if model.folder is None:
         raise ValueError("only a model loaded from storage can be explained")
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{model.folder}/trees/data").collect()}
+    node_table = spark.read.parquet(f"{model.folder}/trees/data")
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in node_table.collect()}
     # MLlib's margin is half the log-odds.
     scales = [2 * weight for weight in model.trees.treeWeights]
 

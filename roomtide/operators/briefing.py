@@ -49,7 +49,8 @@ def _alert_list() -> Column:
     peak_day = F.get(outlook["ds"], F.array_position(outlook["yhat"], peak).cast("int") - 1)
 
     def alert(name: str, level: str, observed: Column | None = None, day: Column | None = None) -> Column:
-        return record(alert=name, level=level, observed=F.lit(observed).cast("double"), peak_date=F.lit(day).cast("date"))
+        details = {"observed": F.lit(observed).cast("double"), "peak_date": F.lit(day).cast("date")}
+        return record(alert=name, level=level, **details)
 
     rising = above(cancel, RISING_CANCEL_RATE) & above(cancel, RISING_CANCEL_FACTOR * F.col("previous_cancel_rate"))
     spike = (F.size(outlook) == OUTLOOK_DAYS) & above(peak, SPIKE_OCCUPANCY) & above(peak, SPIKE_FACTOR * occupancy)

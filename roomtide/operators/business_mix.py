@@ -1,7 +1,8 @@
 """Where each hotel's recent business comes from: channels, countries, segments and days of arrival.
 
-"Recent" counts back from a hotel's own latest arrival. Bookings are summed per day before that date is
-joined in, so no booking row is ever shuffled by hotel and a very large hotel is not a hot key.
+"Recent" counts back from a hotel's own latest arrival. Those dates are broadcast while there are few enough
+hotels; beyond that, bookings are summed per day before the join. Either way no booking row is shuffled by
+hotel, so a very large hotel is not a hot key.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.dates import DAY_NAMES, MONTH_NAMES
 from roomtide.functions.numeric import cents, lookup, or_else, ratio
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import add_up, first_rows
+from roomtide.sources.scratch import materialize
 from roomtide.validation import require_range
 
+MAX_BROADCAST_HOTELS = 1_000_000
 AGENCY_CHANNEL = "TA/TO"
 
 # The commission and the display name of each sales channel.
@@ -29,30 +32,32 @@ CHANNEL_LABELS = {
 
 
 def _recent_totals(bookings: DataFrame, lookback_days: int, **dimensions: Column) -> DataFrame:
-    """Totals per hotel and dimension over the lookback. ``n_all`` and ``n_canceled`` count every booking;
-    all other figures cover the fulfilled ones.
+    """Totals per hotel and dimension over the lookback.
+
+    ``n_all`` and ``n_canceled`` count every booking; all other figures cover the fulfilled ones.
     """
     fulfilled = F.col("is_canceled") == 0
-    sums = {
-        "n_all": F.count("*"),
-        "n_canceled": F.sum("is_canceled"),
-        "n_bookings": F.count_if(fulfilled),
-        "n_repeat": F.sum(F.when(fulfilled, F.col("is_repeated_guest"))),
-        "revenue": or_else(F.sum(F.when(fulfilled, F.col("revenue"))), 0.0),
-        "sum_adr": F.sum(F.when(fulfilled, F.col("adr"))),
-        "n_adr": F.count(F.when(fulfilled, F.col("adr"))),
+    addends = {
+        "n_all": F.lit(1),
+        "n_canceled": F.col("is_canceled"),
+        "n_bookings": fulfilled.cast("int"),
+        "n_repeat": F.when(fulfilled, F.col("is_repeated_guest")),
+        "revenue": or_else(F.when(fulfilled, F.col("revenue")), 0.0),
+        "sum_adr": F.when(fulfilled, F.col("adr")),
+        "n_adr": (fulfilled & F.col("adr").isNotNull()).cast("int"),
     }
-    daily = bookings.groupBy("hotel_id", "arrival_date", *(value.alias(name) for name, value in dimensions.items())).agg(
-        *(total.alias(name) for name, total in sums.items())
-    )
-    starts = bookings.groupBy("hotel_id").agg(F.date_sub(F.max("arrival_date"), lookback_days).alias("start"))
-    return (
-        daily.join(starts, "hotel_id")
-        .where(F.col("arrival_date") >= F.col("start"))
-        .groupBy("hotel_id", *dimensions)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumn("avg_adr", F.try_divide("sum_adr", "n_adr"))
-    )
+    rows = bookings.withColumns(dimensions | addends).select("hotel_id", "arrival_date", *dimensions, *addends)
+
+    start = F.date_sub(F.max("arrival_date"), lookback_days).alias("start")
+    starts = materialize(bookings.groupBy("hotel_id").agg(start))
+    n_hotels, earliest = starts.agg(F.count("*"), F.min("start")).first()
+    rows = rows.where(F.col("arrival_date") >= F.lit(earliest))
+    if n_hotels <= MAX_BROADCAST_HOTELS:
+        dated = rows.join(F.broadcast(starts), "hotel_id")
+    else:
+        dated = add_up(rows, "hotel_id", "arrival_date", *dimensions).join(starts, "hotel_id")
+    recent = dated.where(F.col("arrival_date") >= F.col("start")).drop("arrival_date", "start")
+    return add_up(recent, "hotel_id", *dimensions).withColumn("avg_adr", F.try_divide("sum_adr", "n_adr"))
 
 
 def _richest_first(amount: str, name: str) -> list[Column]:

@@ -7,11 +7,13 @@ themselves pass through a single projection and the limits reach the scan as fil
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.concurrency import side_by_side
 from roomtide.functions.numeric import add_all, or_else
 from roomtide.operators.quantiles import column_medians, column_quantiles
 
@@ -116,11 +118,15 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
 
     Waiting times are trimmed among the rows that survive the trim on rates.
     """
-    medians = column_medians(bookings, "children", "adr")
+    medians, country = side_by_side(
+        bookings.sparkSession,
+        partial(column_medians, bookings, "children", "adr"),
+        partial(most_frequent, bookings, "country"),
+    )
     fills = {
         "children": medians["children"] or 0.0,
         "adr": medians["adr"],
-        "country": most_frequent(bookings, "country"),
+        "country": country,
         "days_in_waiting_list": 0.0,
         "meal": "Undefined",
     }
@@ -134,9 +140,11 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
 
 def impute_bookings(bookings: DataFrame) -> DataFrame:
     """Fill numbers with their median and codes with their mode, keep every row and count the cells filled."""
-    fills = column_medians(bookings, *IMPUTED_NUMBERS)
-    for name in IMPUTED_CODES:
-        mode = most_frequent(bookings, name)
-        fills[name] = FALLBACK_CODE if mode is None else mode
+    medians, *modes = side_by_side(
+        bookings.sparkSession,
+        partial(column_medians, bookings, *IMPUTED_NUMBERS),
+        *(partial(most_frequent, bookings, name) for name in IMPUTED_CODES),
+    )
+    fills = medians | {name: FALLBACK_CODE if mode is None else mode for name, mode in zip(IMPUTED_CODES, modes)}
     n_filled = add_all(F.col(name).isNull().cast("int") for name, value in fills.items() if value is not None)
     return fill_nulls(bookings.withColumn("n_filled", n_filled), fills)

@@ -62,11 +62,6 @@ def rate_counts(bookings: DataFrame, *more: Column) -> DataFrame:
     return rated.groupBy("hotel_id", F.col("adr").alias("value")).agg(F.count("*").alias("n"), *more)
 
 
-def add_up(summaries: DataFrame, *keys: str) -> DataFrame:
-    """Merge the stacked summaries of several loads into one."""
-    return summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summaries.columns if name not in keys))
-
-
 def _booked_days(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """The figures of days with bookings. A missing rate counts as the hotel's median rate."""
     n = F.col("total_bookings")

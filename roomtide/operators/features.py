@@ -70,11 +70,16 @@ def learn_scaling(bookings: DataFrame) -> DataFrame:
     return moments.unpivot([], list(NUMERIC), "feature", "learned").select("feature", "learned.*").where("n_rows > 0")
 
 
-def learn_indicators(bookings: DataFrame) -> DataFrame:
-    """Every category that occurs, with its indicator's name and its row count."""
-    categories = bookings.select(rows_of("column_name", {name: {"category": F.col(name)} for name in CATEGORICAL}))
-    counts = categories.where(F.col("category").isNotNull()).groupBy(categories.columns).agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("feature", _indicator_name(F.col("column_name"), F.col("category")))
+def learn_indicators(bookings: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Every category that occurs, with its indicator's name and its weighted row count."""
+    cells = rows_of("column_name", {name: {"category": F.col(name)} for name in CATEGORICAL})
+    return (
+        bookings.select(cells, F.lit(weight).alias("weight"))
+        .where(F.col("category").isNotNull())
+        .groupBy("column_name", "category")
+        .agg(F.sum("weight").alias("n_rows"))
+        .withColumn("feature", _indicator_name(F.col("column_name"), F.col("category")))
+    )
 
 
 def learn_encoding(bookings: DataFrame) -> DataFrame:
@@ -92,7 +97,8 @@ def encode(rows: DataFrame, key: str, encoding: DataFrame) -> DataFrame:
         *(record(feature=_indicator_name(name, F.col(name)), value=1.0) for name in CATEGORICAL),
     ]
     encoded = (F.col("value") - or_else("mean", 0.0)) / or_else("deviation", 1.0)
-    return rows.select(key, F.inline(F.array(*cells))).join(encoding, "feature").select(key, "feature", encoded.alias("encoded"))
+    known = rows.select(key, F.inline(F.array(*cells))).join(encoding, "feature")
+    return known.select(key, "feature", encoded.alias("encoded"))
 
 
 def with_vectors(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:

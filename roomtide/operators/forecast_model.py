@@ -185,7 +185,8 @@ def seasonal_days(models: DataFrame, first_day: Column, days: Column | int, seas
         return pa.array([waves(start, length) @ weight for weight, start, length in spans], pa.list_(pa.float64()))
 
     path = effects("wave_weights", F.unix_date(first_day), F.lit(days))
-    return models.select("*", F.posexplode(path).alias("offset", "log_season")).withColumn("ds", F.date_add(first_day, "offset"))
+    model_days = models.select("*", F.posexplode(path).alias("offset", "log_season"))
+    return model_days.withColumn("ds", F.date_add(first_day, "offset"))
 
 
 def _log_signal_effect() -> Column:

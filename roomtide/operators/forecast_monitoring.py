@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.numeric import above, at_least, at_most, first_match, lookup, or_else, ratio
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import first_rows
 from roomtide.operators.series import METRICS, SERIES_KEYS, actuals, percentage_error
 from roomtide.operators.significance import pair_aggregates, with_paired_test
 
@@ -61,7 +61,7 @@ def compare_last_runs(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
         F.max("previous_run_id").alias("previous_run_id"),
         *pair_aggregates(F.col("difference")),
     )
-    return with_paired_test(pairs.where(F.col("previous_run_id").isNotNull()))
+    return with_paired_test(pairs.where(F.col("previous_run_id").isNotNull()), p_decimals=6)
 
 
 def judge_drift(errors: DataFrame) -> DataFrame:

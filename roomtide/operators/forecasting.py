@@ -64,7 +64,8 @@ def components(models: DataFrame, days: Column | int, trend_days: int = 90) -> D
 
 def backtest(series: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
     """The model's error over the ``days`` after each cutoff, beside that of always forecasting the mean."""
-    predicted = forecast_model.fit(series, cutoffs).select(*SERIES_KEYS, "cutoff", "n_train", "train_mean", held_out_days())
+    models = forecast_model.fit(series, cutoffs)
+    predicted = models.select(*SERIES_KEYS, "cutoff", "n_train", "train_mean", held_out_days())
     return (
         predicted.where(F.col("ds") <= F.date_add("cutoff", days))
         .groupBy(*SERIES_KEYS, "cutoff", "n_train")
@@ -82,7 +83,8 @@ def ablate_signals(series: DataFrame, cutoff: date) -> DataFrame:
     Errors are paired by day with those of the full model for a t-test.
     """
     is_full, is_signal = F.col("variant") == FULL_VARIANT, F.col("variant").isin(*SIGNALS)
-    full_forecast = F.first(F.when(is_full, F.col("test_yhat")), ignorenulls=True).over(Window.partitionBy(*SERIES_KEYS))
+    same_series = Window.partitionBy(*SERIES_KEYS)
+    full_forecast = F.first(F.when(is_full, F.col("test_yhat")), ignorenulls=True).over(same_series)
     errors = (
         forecast_model.fit(series, [cutoff], ABLATION_VARIANTS)
         .withColumn("full_forecast", full_forecast)
@@ -95,7 +97,7 @@ def ablate_signals(series: DataFrame, cutoff: date) -> DataFrame:
         F.avg("full_error").alias("full_mape"),
         *pair_aggregates(F.col("full_error") - F.col("error")),
     )
-    by_impact = Window.partitionBy(*SERIES_KEYS).orderBy(~is_signal, F.abs("mape_delta").desc(), "variant")
+    by_impact = same_series.orderBy(~is_signal, F.abs("mape_delta").desc(), "variant")
     return with_paired_test(variants.where(F.col("n_pairs") >= MIN_ABLATION_TEST_ROWS)).select(
         *SERIES_KEYS,
         "variant",

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.operators.ranking import first_rows
-from roomtide.operators.series import METRICS, SERIES_KEYS, actuals
+from roomtide.operators.grouping import first_rows
+from roomtide.operators.series import METRICS, SERIES_KEYS
 from roomtide.validation import require_range
 
 RECENT_ACTUAL_DAYS = 30
@@ -34,11 +34,11 @@ def coming_days(forecasts: DataFrame, first_day: date, days: int) -> DataFrame:
     return first_rows(marked.where(is_past == F.col("is_fallback")), SERIES_KEYS, nearest_first, days).drop("rank_no")
 
 
-def outlook(kpis: DataFrame, forecast_log: DataFrame, metrics: Sequence[str] = METRICS, days: int = 90) -> DataFrame:
-    """Each series' last actual days, followed by the forecast for the days after them."""
+def outlook(actuals: DataFrame, forecasts: DataFrame, days: int = 90) -> DataFrame:
+    """Each series' last actual days, followed by its forecast for the days after them."""
     require_range("horizon_days", days, 1, 365)
-    known = actuals(kpis, metrics).select(*SERIES_KEYS, "ds", F.lit("actual").alias("kind"), F.col("y").alias("amount"))
-    issued = current_runs(forecast_log, metrics).withColumnRenamed("yhat", "amount").withColumn("kind", F.lit("forecast"))
+    known = actuals.select(*SERIES_KEYS, "ds", F.lit("actual").alias("kind"), F.col("y").alias("amount"))
+    issued = forecasts.withColumnRenamed("yhat", "amount").withColumn("kind", F.lit("forecast"))
 
     series, is_actual = Window.partitionBy(*SERIES_KEYS), F.col("kind") == "actual"
     outwards = Window.partitionBy(*SERIES_KEYS, "kind").orderBy(F.abs("days_ahead"))

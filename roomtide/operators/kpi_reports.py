@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.dates import is_holiday
 from roomtide.functions.numeric import TOLERANCE, above, at_least, at_most, below, first_match
 from roomtide.functions.reshape import rows_of
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import first_rows
 from roomtide.validation import require_range
 
 # The KPIs whose trend is followed, each with its daily column.

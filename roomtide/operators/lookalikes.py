@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from roomtide.defaults import SEED
 from roomtide.functions.numeric import add_all, random_draw
 from roomtide.functions.reshape import record
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import first_rows, partition_by
 from roomtide.operators.taste import N_FACTORS
-from roomtide.sources.scratch import materialize, partition_by
+from roomtide.sources.scratch import materialize
 from roomtide.validation import require_range
 
 # No returned similarity lies more than this below that of the booking's true last neighbour.
@@ -41,6 +41,7 @@ _CELL_ROWS, _MAX_CELLS, _SAMPLE_PER_CELL = 100_000, 2**15, 32
 _BLOCK_ROWS, _QUERY_CHUNK = 256, 20_000
 
 _FOUND_COLUMNS = "booking_id bigint, neighbour_ids array<bigint>, similarities array<double>"
+_ITINERARY_COLUMNS = "vector array<double>, cell bigint, floor double, visits array<bigint>"
 
 
 class _Cuts(NamedTuple):
@@ -141,7 +142,8 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
         for chunk, floors, found in _search(members, members, k):
             who, parts = (pairs[chunk.num_rows :] for pairs in cells.reach(_vectors(chunk), floors))
             visits = _lists(parts[np.argsort(who, kind="stable")], np.bincount(who, minlength=chunk.num_rows))
-            results.append(pa.table({**found, "vector": chunk["vector"], "cell": chunk["cell"], "floor": floors, "visits": visits}))
+            itinerary = {"vector": chunk["vector"], "cell": chunk["cell"], "floor": floors, "visits": visits}
+            results.append(pa.table(found | itinerary))
         return pa.concat_tables(results)
 
     def search_away(visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -154,9 +156,10 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
         .transform(partition_by, "cell")
         .withColumn("floor", F.lit(-math.inf))
         .groupBy("cell")
-        .applyInArrow(search_at_home, f"{_FOUND_COLUMNS}, vector array<double>, cell bigint, floor double, visits array<bigint>")
+        .applyInArrow(search_at_home, f"{_FOUND_COLUMNS}, {_ITINERARY_COLUMNS}")
     )
-    visitors = partition_by(at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor"), "visited")
+    visits = at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor")
+    visitors = partition_by(visits, "visited")
     members = at_home.select("cell", "booking_id", "vector").toDF("cell", "booking_id", "vector")
     away = visitors.groupBy("visited").cogroup(members.groupBy("cell")).applyInArrow(search_away, _FOUND_COLUMNS)
     return at_home.select(*away.columns).union(away.where(F.size("neighbour_ids") > 0))
@@ -167,7 +170,9 @@ def _settle_bystanders(spotted: DataFrame, searchers: DataFrame, k: int) -> Data
     last_ids = searchers.where(F.col("rank_no") > k).select("spot", F.col("booking_id").alias("last_id"))
     # As a table of its own, this side can be broadcast if it is small, and lets Spark split a hot spot if not.
     full_spots = materialize(
-        searchers.join(last_ids, "spot").groupBy("spot", "last_id").agg(F.collect_list(F.struct("booking_id", "vector")).alias("peers"))
+        searchers.join(last_ids, "spot")
+        .groupBy("spot", "last_id")
+        .agg(F.collect_list(F.struct("booking_id", "vector")).alias("peers"))
     )
 
     def cosine(peer: Column) -> Column:
@@ -175,7 +180,9 @@ def _settle_bystanders(spotted: DataFrame, searchers: DataFrame, k: int) -> Data
 
     bystanders = spotted.join(full_spots, "spot").where(F.col("booking_id") > F.col("last_id"))
     return bystanders.select(
-        "booking_id", F.col("peers.booking_id").alias("neighbour_ids"), F.transform("peers", cosine).alias("similarities")
+        "booking_id",
+        F.col("peers.booking_id").alias("neighbour_ids"),
+        F.transform("peers", cosine).alias("similarities"),
     )
 
 

@@ -39,7 +39,8 @@ SARCASTIC_ABOVE, MENTIONED_ABOVE, CLEAR_ASPECT_SCORE = 0.65, 0.25, 0.1
 
 
 def _answered(replies: DataFrame, *tasks: str) -> DataFrame:
-    return replies.where(F.col("task").isin(*tasks) & (F.col("http_status") == HTTP_OK) & F.col("review_id").isNotNull())
+    succeeded = replies.where((F.col("http_status") == HTTP_OK) & F.col("review_id").isNotNull())
+    return succeeded.where(F.col("task").isin(*tasks))
 
 
 def _entries(body: Column) -> Column:
@@ -63,7 +64,8 @@ def hosted_analyses(replies: DataFrame) -> DataFrame:
     bodies = valid.groupBy("review_id").agg(
         *(F.min_by("body", F.when(F.col("task") == task, F.col("reply_id"))).alias(task) for task in HOSTED_TASKS)
     )
-    parsed = bodies.where(F.col("sentiment").isNotNull()).withColumns({task: F.try_parse_json(task) for task in HOSTED_TASKS})
+    judged = bodies.where(F.col("sentiment").isNotNull())
+    parsed = judged.withColumns({task: F.try_parse_json(task) for task in HOSTED_TASKS})
 
     def as_class(entry: Column) -> Column:
         return record(label=lookup(entry["label"], HOSTED_LABELS, NEUTRAL), score=entry["score"])
@@ -85,10 +87,11 @@ def hosted_analyses(replies: DataFrame) -> DataFrame:
         or_else(F.exists(_entries(F.col("irony")), is_ironic), False).alias("sarcasm_flag"),
         F.zip_with(list_at(aspects, "$.labels"), list_at(aspects, "$.scores"), as_mention).alias("mentions"),
     )
+    positive, negative = (or_else(_last_score("classes", label), 0.0) for label in (POSITIVE, NEGATIVE))
     scored = listed.select(
         "review_id",
         F.array_max(F.transform(F.array_distinct("classes.label"), standing)).alias("best"),
-        (or_else(_last_score("classes", POSITIVE), 0.0) - or_else(_last_score("classes", NEGATIVE), 0.0)).alias("polarity"),
+        (positive - negative).alias("polarity"),
         "sarcasm_flag",
         *(_last_score("mentions", label).alias(f"mention_{aspect}") for aspect, label in ASPECT_LABELS.items()),
     )
@@ -112,7 +115,8 @@ def aspect_scores(hosted: DataFrame) -> DataFrame:
         for aspect in ASPECT_LABELS
     }
     score = F.col("aspect_score")
-    band = first_match([(at_least(score, CLEAR_ASPECT_SCORE), "green"), (at_most(score, -CLEAR_ASPECT_SCORE), "red")], "amber")
+    praised, criticised = at_least(score, CLEAR_ASPECT_SCORE), at_most(score, -CLEAR_ASPECT_SCORE)
+    band = first_match([(praised, "green"), (criticised, "red")], "amber")
     return hosted.select("review_id", rows_of("aspect", aspects)).where(score.isNotNull()).withColumn("band", band)
 
 
@@ -162,7 +166,8 @@ def teacher_examples(replies: DataFrame) -> DataFrame:
 
 def skipped_teacher_replies(replies: DataFrame) -> DataFrame:
     """The teacher's other replies, each with the reason why it gives no example."""
-    reason = first_match([(~F.col("http_status").eqNullSafe(HTTP_OK), "call_failed"), (~_is_readable_chat(), "unreadable")])
+    failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
+    reason = first_match([(failed, "call_failed"), (~_is_readable_chat(), "unreadable")])
     judged = replies.where(F.col("task") == "teacher").select("reply_id", "http_status", "body", reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 

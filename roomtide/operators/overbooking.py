@@ -145,15 +145,12 @@ def solve(prepared: DataFrame, keys: list[str]) -> DataFrame:
         or_else(-F.max(F.when(allowed, merit))["restraint"], 0).alias("delta"),
         F.max(F.when(rooms == 0, F.col("e_profit"))).alias("plain_profit"),
     )
+    uplift = F.col("e_profit") - F.col("plain_profit")
+    advice = first_match([(rooms == 0, "none"), (F.col("p_walk") < LOW_RISK_BELOW, "low_risk")], "monitor")
+    band = first_match([(rooms < GREEN_BELOW_ROOMS, "green"), (rooms < AMBER_BELOW_ROOMS, "amber")], "red")
     return (
         _with_outcome(chosen)
-        .withColumns(
-            {
-                "profit_uplift": F.col("e_profit") - F.col("plain_profit"),
-                "advice": first_match([(rooms == 0, "none"), (F.col("p_walk") < LOW_RISK_BELOW, "low_risk")], "monitor"),
-                "band": first_match([(rooms < GREEN_BELOW_ROOMS, "green"), (rooms < AMBER_BELOW_ROOMS, "amber")], "red"),
-            }
-        )
+        .withColumns({"profit_uplift": uplift, "advice": advice, "band": band})
         .withColumnRenamed("delta", "optimal_overbooking")
         .drop("plain_profit")
     )

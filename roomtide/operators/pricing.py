@@ -86,6 +86,7 @@ def recommend_rates(
         ],
         change,
     )
+    uplift = recommended * F.col("forecast_occupancy") - current * F.col("historical_occupancy")
     strategies = [(at_least(F.col("demand_index"), start), name) for name, start in STRATEGIES.items()]
     return (
         demand.join(hotels.select("hotel_id", "market_id", "current_adr"), "hotel_id", "left")
@@ -98,7 +99,7 @@ def recommend_rates(
             current,
             recommended,
             (100 * (recommended - current) / current).alias("price_change_pct"),
-            (recommended * F.col("forecast_occupancy") - current * F.col("historical_occupancy")).alias("revpar_uplift"),
+            uplift.alias("revpar_uplift"),
             first_match(strategies, LAST_STRATEGY).alias("strategy"),
         )
     )

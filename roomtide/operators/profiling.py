@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.numeric import above, below, or_else
+from roomtide.functions.numeric import above, below
 from roomtide.functions.reshape import rows_of
 from roomtide.operators.quality import graded_columns
 from roomtide.operators.quantiles import grouped_quantiles

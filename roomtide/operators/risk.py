@@ -21,7 +21,8 @@ RED_ABOVE, AMBER_ABOVE = 0.60, 0.35
 def risk_level(probability: Column, threshold: Column, tolerance: float = 0.0) -> Column:
     high = F.greatest(threshold + HIGH_MARGIN, F.lit(HIGH_FLOOR))
     moderate = F.greatest(threshold, F.lit(MODERATE_FLOOR))
-    return first_match([(probability > high + tolerance, "HIGH"), (probability > moderate + tolerance, "MODERATE")], "LOW")
+    levels = [(probability > high + tolerance, "HIGH"), (probability > moderate + tolerance, "MODERATE")]
+    return first_match(levels, "LOW")
 
 
 def with_risk(scored: DataFrame, tolerance: float = 0.0) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.reshape import rows_of
+from roomtide.operators.grouping import partition_by
 from roomtide.operators.signals import SIGNALS, with_signals
-from roomtide.sources.scratch import partition_by
 from roomtide.validation import require_choice
 
 SERIES_KEYS = ["hotel_id", "metric"]
@@ -26,7 +26,8 @@ def actuals(kpis: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
         require_choice("metric", metric, METRICS)
     signals = [name for name in SIGNALS if name in kpis.columns]
     values = rows_of("metric", {metric: {"y": F.col(METRIC_COLUMNS[metric])} for metric in metrics})
-    return kpis.select("hotel_id", "ds", values, *signals).where(F.col("y") > 0).select(*SERIES_KEYS, "ds", "y", *signals)
+    positive = kpis.select("hotel_id", "ds", values, *signals).where(F.col("y") > 0)
+    return positive.select(*SERIES_KEYS, "ds", "y", *signals)
 
 
 def actuals_with_signals(

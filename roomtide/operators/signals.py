@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.dates import each_day
-from roomtide.operators.ranking import first_rows
+from roomtide.operators.grouping import first_rows
 
 SIGNALS = (
     "temperature_c", "precipitation_mm", "local_events", "holiday_flag",

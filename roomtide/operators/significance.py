@@ -9,7 +9,6 @@ from roomtide.functions.distributions import student_two_sided_p
 from roomtide.functions.numeric import or_else
 
 SIGNIFICANCE_LEVEL = 0.05
-P_VALUE_DECIMALS = 6
 # Differences that vary less than this are constant but for rounding, and the test is undefined.
 _MIN_DEVIATION = 1e-12
 
@@ -23,13 +22,14 @@ def pair_aggregates(difference: Column) -> list[Column]:
     ]
 
 
-def with_paired_test(groups: DataFrame) -> DataFrame:
+def with_paired_test(groups: DataFrame, p_decimals: int | None = None) -> DataFrame:
     """Add the t statistic, its two-sided p-value (both null where undefined) and ``significant``."""
     n, deviation = F.col("n_pairs"), F.col("sd_difference")
     t = F.when((n >= 2) & (deviation >= _MIN_DEVIATION), F.col("mean_difference") / (deviation / F.sqrt(n)))
+    p = student_two_sided_p(F.col("t_statistic"), n - 1)
     return (
         groups.withColumn("t_statistic", t)
-        .withColumn("p_value", F.round(student_two_sided_p(F.col("t_statistic"), n - 1), P_VALUE_DECIMALS))
+        .withColumn("p_value", p if p_decimals is None else F.round(p, p_decimals))
         .withColumn("significant", or_else(F.col("p_value") < SIGNIFICANCE_LEVEL, False))
         .drop("sd_difference")
     )

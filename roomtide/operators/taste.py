@@ -18,7 +18,9 @@ from roomtide.operators.services import SERVICES
 from roomtide.sources.scratch import small_frame
 
 N_FACTORS = 8
-_FACTOR_COLUMNS = "component int, service string, loading double, singular_value double, explained_variance_ratio double"
+_FACTOR_COLUMNS = """
+    component int, service string, loading double, singular_value double, explained_variance_ratio double
+"""
 # Keeps the completion model solvable when a service is never used, or always together with another.
 _COMPLETION_RIDGE = 1e-3
 
@@ -39,11 +41,11 @@ class TasteModel:
         usage = postings.sparkSession.read.schema(matrix.schema).parquet(f"{folder}/usage")
         factors = factorise(usage)
         factors.coalesce(1).write.parquet(f"{folder}/factors")
-        return cls(usage, factors, _loadings(factors))
+        return cls(usage, _read_factors(postings.sparkSession, folder), _loadings(factors))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
-        factors = spark.read.schema(_FACTOR_COLUMNS).parquet(f"{folder}/factors")
+        factors = _read_factors(spark, folder)
         return cls(spark.read.parquet(f"{folder}/usage"), factors, _loadings(factors))
 
     def directions(self) -> DataFrame:
@@ -55,6 +57,10 @@ class TasteModel:
         return located.where(F.col("length") >= TOLERANCE).select("booking_id", unit.alias("vector"))
 
 
+def _read_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_FACTOR_COLUMNS).parquet(f"{folder}/factors")
+
+
 def _loadings(factors: DataFrame) -> np.ndarray:
     loadings = np.zeros((len(SERVICES), N_FACTORS))
     for row in factors.collect():
@@ -98,7 +104,8 @@ def factorise(usage: DataFrame) -> DataFrame:
         energy, vector = max(energies[-component], 0.0), vectors[:, -component]
         vector = vector * np.sign(vector[np.abs(vector).argmax()])
         explained = max(energy - (means @ vector) ** 2, 0.0) / total_variance if total_variance > 1e-15 else 0.0
-        rows += [(component, name, loading, np.sqrt(energy * n_rows), explained) for name, loading in zip(SERVICES, vector)]
+        singular_value = np.sqrt(energy * n_rows)
+        rows += [(component, name, loading, singular_value, explained) for name, loading in zip(SERVICES, vector)]
     return small_frame(usage.sparkSession, rows, _FACTOR_COLUMNS)
 
 
@@ -110,7 +117,11 @@ def best_services(top_n: int) -> Column:
         for place, (name, score) in enumerate(scores.items())
     ]
     best = F.slice(F.sort_array(F.array_compact(F.array(*entries))), 1, top_n)
-    return F.inline(F.transform(best, lambda entry, at: record(rank_no=at + 1, service=entry["service"], score=entry["score"])))
+
+    def ranked(entry: Column, place: Column) -> Column:
+        return record(rank_no=place + 1, service=entry["service"], score=entry["score"])
+
+    return F.inline(F.transform(best, ranked))
 
 
 def hide_one_service(usage: DataFrame) -> DataFrame:

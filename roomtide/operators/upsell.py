@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.numeric import TOLERANCE, first_match, lookup
-from roomtide.operators.ranking import first_rows
-from roomtide.operators.services import SERVICES, UNIT_REVENUE, affinity, profile_affinities
+from roomtide.operators.grouping import first_rows
+from roomtide.operators.services import SERVICE_LABELS, SERVICES, UNIT_REVENUE, affinity, profile_affinities
 from roomtide.operators.taste import TasteModel, best_services
 from roomtide.validation import require_range
 
@@ -69,7 +69,8 @@ def profile_neighbours(model: TasteModel) -> DataFrame:
             found = pool.take(top.ravel()).append_column("profile", pa.array(np.arange(top.size) // count, pa.int32()))
             yield found.append_column("similarity", pa.array(similarity))
 
-    candidates = model.usage.mapInArrow(nearest_in_task, f"{model.usage.schema.toDDL()}, profile int, similarity double")
+    columns = f"{model.usage.schema.toDDL()}, profile int, similarity double"
+    candidates = model.usage.mapInArrow(nearest_in_task, columns)
     return first_rows(candidates, ["profile"], [F.desc("similarity"), "booking_id"], N_NEIGHBOURS)
 
 
@@ -97,10 +98,27 @@ def _profile_offers(model: TasteModel, top_n: int) -> DataFrame:
     )
 
 
+def _upgrade_rate(service: Column) -> Column:
+    whole_rate = F.col("adr") - F.col("adr") % 1
+    return F.when(service == "room_upgrade", whole_rate * UPGRADE_FACTOR)
+
+
+def _offer_text(service: Column) -> Column:
+    return F.printf(lookup(service, OFFERS), "total_stay", _upgrade_rate(service), lookup(service, UNIT_REVENUE))
+
+
 def recommend(guests: DataFrame, model: TasteModel, top_n: int = 3) -> DataFrame:
     """The services that each guest's neighbours used most, nearer neighbours counting for more."""
-    matched = guests.join(F.broadcast(_profile_offers(model, top_n)), "profile")
-    return matched.select("request_id", "rank_no", "service", "score", "unit_revenue")
+    service = F.col("service")
+    return guests.join(F.broadcast(_profile_offers(model, top_n)), "profile").select(
+        "request_id",
+        "rank_no",
+        service,
+        "score",
+        "unit_revenue",
+        lookup(service, SERVICE_LABELS).alias("label"),
+        _offer_text(service).alias("offer_text"),
+    )
 
 
 def next_best_action(guests: DataFrame, model: TasteModel, top_n: int = 3) -> DataFrame:
@@ -110,13 +128,13 @@ def next_best_action(guests: DataFrame, model: TasteModel, top_n: int = 3) -> Da
         F.sum(F.col("unit_revenue") * F.col("score")).alias("estimated_upsell"),
     )
     action, stays = F.col("next_best_action"), F.col("previous_bookings_not_canceled")
-    upgrade_rate = F.when(action == "room_upgrade", (F.col("adr") - F.col("adr") % 1) * UPGRADE_FACTOR)
+    tier = first_match(((stays >= start, name) for name, start in LOYALTY_TIERS.items()), ENTRY_TIER)
     return guests.join(F.broadcast(offers), "profile").select(
         "request_id",
         "hotel_id",
-        first_match(((stays >= start, tier) for tier, start in LOYALTY_TIERS.items()), ENTRY_TIER).alias("loyalty_tier"),
+        tier.alias("loyalty_tier"),
         action,
         "estimated_upsell",
-        upgrade_rate.alias("upgrade_rate"),
-        F.printf(lookup(action, OFFERS), "total_stay", upgrade_rate, lookup(action, UNIT_REVENUE)).alias("offer_text"),
+        _upgrade_rate(action).alias("upgrade_rate"),
+        _offer_text(action).alias("offer_text"),
     )

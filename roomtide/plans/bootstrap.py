@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.operators.grouping import first_rows
 from roomtide.operators.quality import passing_grades
-from roomtide.operators.ranking import first_rows
 from roomtide.plans.cancellations import cancellation_train
 from roomtide.plans.data_quality import QUALITY_REPORT, quality_report
 from roomtide.plans.distillation import teacher_dataset_build

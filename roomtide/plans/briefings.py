@@ -1,4 +1,4 @@
-"""What each hotel manager is told in the morning."""
+"""What each hotel manager is told in the morning. Without a forecast, a briefing just has no outlook."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.defaults import TODAY
-from roomtide.operators import briefing, issued_forecasts
+from roomtide.operators import briefing
+from roomtide.plans.forecasts import current_forecasts
 from roomtide.plans.kpis import read_kpis
 from roomtide.sources.workspace import Workspace
 
@@ -15,8 +16,7 @@ __all__ = ["briefing_alerts", "briefing_actions", "briefing_messages", "morning_
 
 
 def _occupancy_forecast(workspace: Workspace) -> DataFrame:
-    """The current forecasts. Without a forecast log, briefings simply go out without an outlook."""
-    return issued_forecasts.current_runs(workspace.optional_input("forecast_log"), ["occupancy"])
+    return current_forecasts(workspace, ["occupancy"])
 
 
 def briefing_alerts(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TRAIN_CUTOFF
-from roomtide.operators import forecast_model, forecasting, series, signals
+from roomtide.operators import forecast_model, forecasting, issued_forecasts, series, signals
 from roomtide.plans.kpis import read_kpis
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -44,7 +44,8 @@ def _history(workspace: Workspace, calendar: DataFrame, metrics: Sequence[str] =
 
 def _fit_and_store(workspace: Workspace, calendar: DataFrame, run_id: str, cutoff: date, days: int) -> DataFrame:
     fitted = forecast_model.fit(_history(workspace, calendar), [cutoff])
-    return workspace.table(MODEL_TABLE).replace(fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)}), run_id)
+    models = fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)})
+    return workspace.table(MODEL_TABLE).replace(models, run_id)
 
 
 def train_forecasts(
@@ -61,6 +62,13 @@ def train_forecasts(
     return forecasts
 
 
+def current_forecasts(workspace: Workspace, metrics: Sequence[str]) -> DataFrame:
+    """The forecasts to act on: those trained into the store, or else the latest runs of the forecast log."""
+    if workspace.has_table(FORECAST_TABLE):
+        return workspace.table(FORECAST_TABLE).read().where(F.col("metric").isin(*metrics)).drop("y")
+    return issued_forecasts.current_runs(workspace.optional_input("forecast_log"), metrics)
+
+
 def regressor_calendar(
     spark: SparkSession, data_dir: str, *, first_day: date = HISTORY_START, last_day: date = CALENDAR_END
 ) -> DataFrame:
@@ -121,7 +129,8 @@ def ablation_study(
     """Measure what each outside signal adds to the forecasts. Stored results of other metrics are kept."""
     workspace = Workspace(spark, data_dir, store_dir)
     results = workspace.table(ABLATION_TABLE)
-    results.upsert(forecasting.ablate_signals(_history(workspace, _calendar(workspace, cutoff), metrics), cutoff), ["metric"])
+    history = _history(workspace, _calendar(workspace, cutoff), metrics)
+    results.upsert(forecasting.ablate_signals(history, cutoff), ["metric"])
     return results.read().where(F.col("metric").isin(*metrics))
 
 

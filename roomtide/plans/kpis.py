@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.concurrency import side_by_side
 from roomtide.defaults import HISTORY_END, HISTORY_START
 from roomtide.operators import daily_kpis, kpi_reports
+from roomtide.operators.grouping import add_up
 from roomtide.sources.store import StoredTable
-from roomtide.sources.workspace import Workspace
+from roomtide.sources.workspace import MAIN_BOOKINGS, Workspace
 
 __all__ = ["daily_kpis_build", "daily_kpis_refresh", "kpi_summary", "period_trends", "revenue_trend", "holiday_demand"]
 
@@ -61,11 +64,14 @@ def update_kpis(
     used = daily_kpis.arriving_between(bookings, first_day, last_day)
     # Summaries hold for one arrival period only; another period starts its own.
     period = f"daily_kpi_summaries/{first_day}_{last_day}"
-    totals = _extend_summary(workspace.table(f"{period}/totals"), daily_kpis.day_totals, used)
-    rates = _extend_summary(workspace.table(f"{period}/rates"), daily_kpis.rate_counts, used)
+    totals, rates = side_by_side(
+        workspace.spark,
+        partial(_extend_summary, workspace.table(f"{period}/totals"), daily_kpis.day_totals, used),
+        partial(_extend_summary, workspace.table(f"{period}/rates"), daily_kpis.rate_counts, used),
+    )
     fresh = daily_kpis.from_summaries(
-        daily_kpis.add_up(totals, *daily_kpis.KEYS),
-        daily_kpis.add_up(rates, "hotel_id", "value"),
+        add_up(totals, *daily_kpis.KEYS),
+        add_up(rates, "hotel_id", "value"),
         workspace.input("hotels"),
         last_day,
     )
@@ -84,10 +90,13 @@ def daily_kpis_refresh(
 ) -> DataFrame:
     """Refresh the stored KPI table with new and late bookings, and show what each day gained.
 
-    A store without the table first gets one from the bookings loaded before ``since``.
+    A store without the table first gets one from the bookings loaded before ``since``. A main table that
+    the feed loader rewrote may have lost rows, which only ``daily_kpis_build`` can follow.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    bookings = workspace.input("bookings", (*daily_kpis.REQUIRED_COLUMNS, "loaded_at"))
+    if workspace.has_table(MAIN_BOOKINGS):
+        raise ValueError("the feed loader keeps this store's bookings, so its KPIs must come from daily_kpis_build")
+    bookings = workspace.bookings((*daily_kpis.REQUIRED_COLUMNS, "loaded_at"))
     if not workspace.has_table(KPI_TABLE):
         update_kpis(workspace, bookings.where(F.col("loaded_at") < since), last_day=last_day)
     earlier = read_kpis(workspace)

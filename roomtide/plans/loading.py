@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.concurrency import side_by_side
 from roomtide.operators import feed
 from roomtide.plans.data_quality import publish_quality_report
 from roomtide.sources import csv_files, schemas
@@ -31,11 +32,14 @@ REQUIRED_BOOKING_COLUMNS = ("booking_id", "arrival_date", "hotel", "is_canceled"
 _STAY_COLUMNS = ("hotel_id", "arrival_date", "is_canceled", "adr", "total_stay", "revenue", "source")
 
 
-def _sort_out(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sort_out(workspace: Workspace, lines: DataFrame) -> list[DataFrame]:
     """Store the sound lines as a typed table and the rest in the quarantine; return both as stored."""
-    accepted = workspace.table("feed_accepted").replace(feed.accepted_lines(lines))
-    rejected = workspace.table("feed_quarantine").replace(feed.rejected_lines(lines))
-    return accepted, rejected
+    typed, quarantine = workspace.table("feed_accepted"), workspace.table("feed_quarantine")
+    return side_by_side(
+        workspace.spark,
+        lambda: typed.replace(feed.accepted_lines(lines)),
+        lambda: quarantine.replace(feed.rejected_lines(lines)),
+    )
 
 
 def feed_validate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -110,7 +114,7 @@ def load_feed_blend(spark: SparkSession, data_dir: str, store_dir: str | None =
 def bookings_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export all booking columns as CSV files and read the main ones back, unchanged."""
     workspace = Workspace(spark, data_dir, store_dir)
-    folder = csv_files.write_csv(workspace.bookings(), workspace.export("bookings"))
+    folder = csv_files.export_csv(workspace.bookings(), workspace.export("bookings"))
     return csv_files.read_csv(spark, folder, schemas.BOOKINGS, REQUIRED_BOOKING_COLUMNS).select(
         "booking_id", "hotel_id", "arrival_date", "is_canceled", "lead_time", "children", "country",
         "distribution_channel", "adr", "revenue", "source", "loaded_at",
@@ -120,5 +124,5 @@ def bookings_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None
 def reviews_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export guest reviews as CSV files and read them back with their free text intact."""
     workspace = Workspace(spark, data_dir, store_dir)
-    folder = csv_files.write_csv(workspace.input("reviews"), workspace.export("reviews"))
+    folder = csv_files.export_csv(workspace.input("reviews"), workspace.export("reviews"))
     return csv_files.read_csv(spark, folder, schemas.REVIEWS)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators import classifier_metrics, forecast_monitoring, issued_forecasts, risk
-from roomtide.operators.series import METRICS
+from roomtide.operators.series import METRICS, actuals
 from roomtide.plans.data_quality import hotel_quality_gate
+from roomtide.plans.forecasts import current_forecasts
 from roomtide.plans.kpis import read_kpis
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -37,7 +38,8 @@ def forecast_outlook(
 ) -> DataFrame:
     """Serve each hotel's coming forecast days beside its last 30 actual days."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return issued_forecasts.outlook(read_kpis(workspace), workspace.input("forecast_log"), metrics, horizon_days)
+    known = actuals(read_kpis(workspace), metrics)
+    return issued_forecasts.outlook(known, current_forecasts(workspace, metrics), horizon_days)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

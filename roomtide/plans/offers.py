@@ -19,6 +19,7 @@ __all__ = [
     "similar_guests",
     "approx_similar_guests",
     "upsell_recommend",
+    "upsell_messages",
     "next_best_action",
     "service_usage_completion",
 ]
@@ -71,12 +72,17 @@ def approx_similar_guests(
     return lookalikes.nearest_neighbours(_stored_model(Workspace(spark, data_dir, store_dir)).directions(), neighbours)
 
 
-def upsell_recommend(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:
-    """Recommend extra services to each new guest from what similar guests used."""
+def upsell_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:
+    """List each new guest's recommended services with their display names and the message that offers them."""
     workspace = Workspace(spark, data_dir, store_dir)
     return upsell.recommend(_guests(workspace), _stored_model(workspace), top_n)
 
 
+def upsell_recommend(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:
+    """Recommend extra services to each new guest from what similar guests used."""
+    return upsell_messages(spark, data_dir, store_dir, top_n=top_n).drop("label", "offer_text")
+
+
 def next_best_action(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:
     """Give each new guest a loyalty tier, one best offer with its message and an estimated upsell value."""
     workspace = Workspace(spark, data_dir, store_dir)

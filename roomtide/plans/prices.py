@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.defaults import HISTORY_START, TODAY, TRAIN_CUTOFF
-from roomtide.operators import forecast_model, forecasting, issued_forecasts, pricing, series, signals
+from roomtide.operators import forecast_model, forecasting, pricing, series, signals
+from roomtide.plans.forecasts import current_forecasts
 from roomtide.plans.kpis import read_kpis
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -17,8 +18,7 @@ __all__ = ["demand_index", "price_recommendation", "room_tier_prices", "forecast
 
 
 def _demand(workspace: Workspace, today: date, days: int) -> DataFrame:
-    forecast = issued_forecasts.current_runs(workspace.input("forecast_log"), ["occupancy"])
-    return pricing.demand_index(forecast, read_kpis(workspace), today, days)
+    return pricing.demand_index(current_forecasts(workspace, ["occupancy"]), read_kpis(workspace), today, days)
 
 
 def _rates(workspace: Workspace, demand: DataFrame, today: date, days: int) -> DataFrame:

@@ -20,7 +20,8 @@ WITH lists AS (
 SELECT review_id, coalesce(first(class ORDER BY score DESC, first_place), 'Neutral') AS label,
        sum(CASE class WHEN 'Positive' THEN score WHEN 'Negative' THEN -score ELSE 0 END) AS polarity,
        coalesce(max(score), 0.5) AS confidence,
-       review_id IN (SELECT review_id FROM entries WHERE task = 'irony' AND said IN ('irony', 'ironic') AND score > 0.65)
+       review_id IN (SELECT review_id FROM entries
+                     WHERE task = 'irony' AND said IN ('irony', 'ironic') AND score > 0.65)
            AS sarcasm_flag
 FROM lists
 LEFT JOIN classes USING (review_id)

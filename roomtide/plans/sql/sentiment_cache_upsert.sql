@@ -4,7 +4,8 @@ WITH runs AS (
     FROM $keyed_reviews
 )
 SELECT text_key, min(run) AS added_in_run, min(label) AS label, min(polarity) AS polarity,
-       min(confidence) AS confidence, count(*) AS n_reviews, if(min(run) = 1, count(*) FILTER (run = 2), 0) AS cache_hits
+       min(confidence) AS confidence, count(*) AS n_reviews,
+       if(min(run) = 1, count(*) FILTER (run = 2), 0) AS cache_hits
 FROM runs
 JOIN $lexicon_sentiment USING (review_id)
 GROUP BY text_key

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.concurrency import side_by_side
 from roomtide.defaults import FORECAST_DAYS, TRAIN_CUTOFF
 from roomtide.functions.numeric import lookup
 from roomtide.operators import cancellation, forecast_model, forecast_monitoring, forecasting, quality, series
@@ -53,9 +54,11 @@ def _stored_quality(workspace: Workspace) -> Row:
 def _has_drifted(workspace: Workspace, baseline: dict) -> bool:
     """Whether the stored forecasts, held against all actuals known by now, have drifted from the baseline."""
     forecasts = workspace.table(FORECAST_TABLE).read().drop("y")
-    errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, series.actuals(read_kpis(workspace))), ["metric"])
+    known = series.actuals(read_kpis(workspace))
+    errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, known), ["metric"])
     earlier = lookup(F.col("metric"), {metric: baseline[f"{metric}_mape"] for metric in series.METRICS}).cast("double")
-    judged = forecast_monitoring.judge_drift(errors.withColumns({"baseline_mape": earlier, "current_mape": F.col("mape")}))
+    compared = errors.withColumnRenamed("mape", "current_mape").withColumn("baseline_mape", earlier)
+    judged = forecast_monitoring.judge_drift(compared)
     drifted = forecast_monitoring.with_drift_reason(judged).where(F.col("status") == "drift").collect()
     for metric in drifted:
         log.warning(metric.reason)
@@ -64,8 +67,11 @@ def _has_drifted(workspace: Workspace, baseline: dict) -> bool:
 
 def _train_both(workspace: Workspace, run_id: str) -> dict:
     """Train the forecasts and the classifier, and describe the outcome."""
-    errors = forecasting.holdout_errors(train_forecasts(workspace, run_id), ["metric"]).collect()
-    train_classifier(workspace, run_id)
+    errors, _ = side_by_side(
+        workspace.spark,
+        lambda: forecasting.holdout_errors(train_forecasts(workspace, run_id), ["metric"]).collect(),
+        lambda: train_classifier(workspace, run_id),
+    )
     classes = [row.asDict() for row in workspace.report(EVALUATION_REPORT).read().collect()]
 
     metrics = dict.fromkeys(BASELINE_METRICS) | {f"{row.metric}_mape": row.mape for row in errors}

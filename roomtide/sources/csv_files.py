@@ -29,16 +29,21 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, export: VersionedFolder) -> str:
-    """Write the rows as the export's current version, and return the folder that holds the files."""
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write the rows into a new folder."""
+    rows.write.options(
+        **_DIALECT,
+        lineSep="\n",
+        timeZone="UTC",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        maxRecordsPerFile=ROWS_PER_FILE,
+    ).csv(folder)
+
+
+def export_csv(rows: DataFrame, export: VersionedFolder) -> str:
+    """Write the rows in place of an earlier export, and return the folder that holds the files."""
     with export.new_version() as folder:
-        rows.write.options(
-            **_DIALECT,
-            lineSep="\n",
-            timeZone="UTC",
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            maxRecordsPerFile=ROWS_PER_FILE,
-        ).csv(folder)
+        write_csv(rows, folder)
     return folder
 
 

@@ -51,19 +51,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by key into the session's full number of partitions.
-
-    Spark merges partitions that hold few bytes, which idles cores when the work per byte is heavy.
-    """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some rows before costly per-row work. A scan with enough partitions is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

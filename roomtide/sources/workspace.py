@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.sources import files
+from roomtide.sources.csv_files import read_csv
 from roomtide.sources.schemas import INPUT_SCHEMAS
 from roomtide.sources.scratch import scratch_folder, small_frame
 from roomtide.sources.store import StoredTable, VersionedFolder
@@ -15,7 +16,7 @@ REPLY_LOG = "model_replies"
 
 
 class Workspace:
-    """Input tables at ``data_dir/NAME.parquet`` (a file or a folder) and outputs under ``store_dir``.
+    """Input tables at ``data_dir/NAME.parquet`` or ``NAME.csv`` (a file or a folder), and outputs under ``store_dir``.
 
     Inputs are only read. Without a ``store_dir``, outputs go to a scratch folder of their own that lasts
     as long as the Spark application.
@@ -34,17 +35,19 @@ class Workspace:
 
     def input(self, name: str, required: tuple[str, ...] = ()) -> DataFrame:
         """An input table in its declared schema. Absent columns read as null unless they are ``required``."""
-        path = f"{self.data_dir}/{name}.parquet"
+        path, schema = f"{self.data_dir}/{name}", INPUT_SCHEMAS[name]
+        if self._input_formats(name) == {"csv"}:
+            return read_csv(self.spark, f"{path}.csv", schema, required)
         if required:
-            require_columns(path, self.spark.read.parquet(path).columns, required)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+            require_columns(f"{path}.parquet", self.spark.read.parquet(f"{path}.parquet").columns, required)
+        return self.spark.read.schema(schema).parquet(f"{path}.parquet")
 
     def optional_input(self, name: str) -> DataFrame:
         """An input table, or no rows in its schema if there is none."""
         return self.input(name) if self.has_input(name) else small_frame(self.spark, [], INPUT_SCHEMAS[name].toDDL())
 
     def input_stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
-        """An input table as a stream of the files that land in it; with 0 files per batch, all at once."""
+        """A Parquet input as a stream of the files that land in it; with 0 files per batch, all at once."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -64,7 +67,7 @@ class Workspace:
         return self.has_table(MAIN_BOOKINGS) or self.has_input("bookings")
 
     def has_input(self, name: str) -> bool:
-        return bool(files.glob(self.spark, f"{self.data_dir}/{name}.parquet"))
+        return bool(self._input_formats(name))
 
     def has_table(self, name: str) -> bool:
         return self._store_dir is not None and self.table(name).exists()
@@ -83,3 +86,6 @@ class Workspace:
 
     def stream_folder(self, name: str) -> str:
         return f"{self.store_dir}/streams/{name}"
+
+    def _input_formats(self, name: str) -> set[str]:
+        return {path.rpartition(".")[2] for path in files.glob(self.spark, f"{self.data_dir}/{name}.{{parquet,csv}}")}

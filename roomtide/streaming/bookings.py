@@ -42,7 +42,8 @@ def stream_feed_ingest(
     """Append each export line once to the typed table or the quarantine, and count both by outcome."""
     workspace = Workspace(spark, data_dir, store_dir)
     lines = workspace.input_stream("booking_feed", files_per_batch)
-    tables = append_streams(workspace, feed_accepted=feed.accepted_lines(lines), feed_quarantine=feed.rejected_lines(lines))
+    accepted, rejected = feed.accepted_lines(lines), feed.rejected_lines(lines)
+    tables = append_streams(workspace, feed_accepted=accepted, feed_quarantine=rejected)
     return feed.count_outcomes(feed.line_verdicts(*tables))
 
 
@@ -70,7 +71,8 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Score booking requests with the stored classifier as they arrive, once each."""
     workspace = Workspace(spark, data_dir, store_dir)
-    requests = features.complete_requests(once_each(workspace.input_stream("booking_requests", files_per_batch), "request_id"))
+    arriving = workspace.input_stream("booking_requests", files_per_batch)
+    requests = features.complete_requests(once_each(arriving, "request_id"))
     scored = risk.with_risk(stored_classifier(workspace).score(requests))
     (scores,) = append_streams(
         workspace,

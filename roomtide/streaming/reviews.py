@@ -47,7 +47,8 @@ def stream_review_sentiment(
         return added.join(earlier, keys, "left").withColumns(updated).drop("earlier")
 
     arriving = workspace.input_stream("reviews", files_per_batch)
-    dated = arriving.select("review_id", "hotel_id", week_start(utc_date(F.col("received_at"))).alias("week_start"), "text")
+    week = week_start(utc_date(F.col("received_at")))
+    dated = arriving.select("review_id", "hotel_id", week.alias("week_start"), "text")
     weeks = upsert_stream(workspace, name, once_each(dated, "review_id"), keys, new_totals)
     return weeks.withColumn("avg_polarity", F.col("sum_polarity") / F.col("n_reviews")).drop("sum_polarity")
 

@@ -30,7 +30,8 @@ def appended_folder(workspace: Workspace, name: str) -> str:
 def append_streams(workspace: Workspace, **streams: DataFrame) -> list[DataFrame]:
     """Append each stream to the Parquet table of its name, side by side, and return the tables."""
     folders = {name: appended_folder(workspace, name) for name in streams}
-    _drain(workspace, {name: rows.writeStream.format("parquet").option("path", folders[name]) for name, rows in streams.items()})
+    writers = {name: rows.writeStream.format("parquet").option("path", folders[name]) for name, rows in streams.items()}
+    _drain(workspace, writers)
     return [workspace.spark.read.schema(rows.schema).parquet(folders[name]) for name, rows in streams.items()]
 
 

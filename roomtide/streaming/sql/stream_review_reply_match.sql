@@ -1,4 +1,5 @@
-SELECT r.review_id, hotel_id, CASE task WHEN 'sentiment' THEN 'hosted' WHEN 'llm' THEN 'llm' ELSE 'lexicon' END AS engine,
+SELECT r.review_id, hotel_id,
+       CASE task WHEN 'sentiment' THEN 'hosted' WHEN 'llm' THEN 'llm' ELSE 'lexicon' END AS engine,
        reply_id, (epoch_us(m.received_at) - epoch_us(r.received_at)) // 1000000 AS wait_seconds
 FROM reviews r
 LEFT JOIN model_replies m

@@ -68,3 +68,9 @@ def uncoalesced(spark: SparkSession) -> Iterator[None]:
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Hand rows to Python in several batches per task, as large partitions would be."""
     yield from _with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+
+
+@pytest.fixture
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Have Spark shuffle every join that it would otherwise broadcast, as it must with large tables."""
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -101,7 +101,8 @@ def deliver(data_dir: str, **tables: Iterable[Mapping[str, Any]] | pa.Table) ->
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows if isinstance(rows, pa.Table) else make_table(name, rows), folder / f"{uuid4().hex}.parquet")
+        table = rows if isinstance(rows, pa.Table) else make_table(name, rows)
+        pq.write_table(table, folder / f"{uuid4().hex}.parquet")
 
 
 def damage_files(folder: str) -> None:
@@ -148,7 +149,8 @@ def _alike(left: Any, right: Any) -> bool:
 
 
 def _in_order(table: pa.Table) -> list[dict]:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    inexact = (pa.types.is_floating, pa.types.is_nested)
+    exact = [field.name for field in table.schema if not any(test(field.type) for test in inexact)]
     return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
 
 

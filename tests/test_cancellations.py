@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from roomtide.operators import attribution, cancellation, features, logistic
 from roomtide.operators.cancellation import CancellationModel
@@ -67,7 +66,8 @@ def test_boosting_stops_early_and_the_reloaded_model_scores_alike(workspace):
     assert 1 < model.trees.getNumTrees < cancellation.TREE_SETTINGS["maxIter"]
     cleaned = workspace.spark.createDataFrame(by_sql("cleaned_bookings", workspace.data_dir))
     columns = ["booking_id", "cancel_prob", "threshold"]
-    assert_same_rows(model.score(cleaned).select(columns), workspace.table(cancellations.PREDICTION_TABLE).read().select(columns))
+    stored = workspace.table(cancellations.PREDICTION_TABLE).read()
+    assert_same_rows(model.score(cleaned).select(columns), stored.select(columns))
 
 
 def test_a_model_stored_without_a_threshold_uses_one_half(workspace, tmp_path):
@@ -81,7 +81,7 @@ def test_training_does_not_depend_on_row_order(spark, small_data, data_dir):
     bookings = read_input(small_data, "bookings")
     for part in np.array_split(np.random.default_rng(0).permutation(bookings.num_rows), 3):
         deliver(data_dir, bookings=bookings.take(part))
-    assert_same_rows(cancellations.cancellation_train(spark, data_dir), cancellations.cancellation_train(spark, small_data))
+    assert_same_rows(*(cancellations.cancellation_train(spark, folder) for folder in (data_dir, small_data)))
 
 
 def test_tiny_tables_train_and_empty_ones_are_refused(spark, data_dir):
@@ -107,7 +107,8 @@ def test_a_resumed_stream_scores_each_request_once_like_the_batch(spark, workspa
     for delivery in (sent.slice(0, 900), sent.slice(600)):
         deliver(data_dir, booking_requests=delivery)
         streamed = stream_request_scoring(spark, data_dir, workspace.store_dir).drop("n_defaulted")
-    assert_same_rows(streamed, cancellations.cancellation_score_requests(spark, data_dir, workspace.store_dir).select(streamed.columns))
+    in_a_batch = cancellations.cancellation_score_requests(spark, data_dir, workspace.store_dir)
+    assert_same_rows(streamed, in_a_batch.select(streamed.columns))
 
 
 def test_explanations_add_up_to_the_log_odds(workspace, requests):
@@ -138,11 +139,13 @@ def shapley_by_enumeration(nodes, x):
         return sum(child["rawCount"] / node["rawCount"] * expected(known, child) for child in children)
 
     used = {node["split"]["featureIndex"] for node in nodes.values() if node["leftChild"] >= 0}
-    worth = {frozenset(known): expected(known, nodes[0]) for size in range(len(used) + 1) for known in combinations(used, size)}
+    subsets = (frozenset(known) for size in range(len(used) + 1) for known in combinations(used, size))
+    worth = {known: expected(known, nodes[0]) for known in subsets}
     values = np.zeros(len(x))
     for known in worth:
         for place in used - known:
-            values[place] += (worth[known | {place}] - worth[known]) / (len(used) * math.comb(len(used) - 1, len(known)))
+            gain = worth[known | {place}] - worth[known]
+            values[place] += gain / (len(used) * math.comb(len(used) - 1, len(known)))
     return values
 
 
@@ -152,9 +155,9 @@ def test_contributions_are_exact_shapley_values(spark, workspace):
     request = features.complete_requests(frame(spark, "booking_requests", [odd_request]))
     x = features.with_vectors(request, model.indicators).first().features.toArray()
 
-    stored = pq.read_table(Path(urlparse(model.folder).path, "trees", "data")).to_pylist()
+    stored = pq.read_table(Path(urlparse(model.folder).path, "trees", "data")).to_pandas()
     expected = sum(
-        2 * weight * shapley_by_enumeration({row["nodeData"]["id"]: row["nodeData"] for row in stored if row["treeID"] == tree}, x)
+        2 * weight * shapley_by_enumeration({node["id"]: node for node in stored.nodeData[stored.treeID == tree]}, x)
         for tree, weight in enumerate(model.trees.treeWeights)
     )
     found = keyed(attribution.explain_rows(model, request, "request_id", top_n=len(x)), "feature", "contribution")
@@ -173,7 +176,8 @@ def test_the_known_causes_lead_the_global_ranking(workspace):
 def test_the_linear_model_sits_at_the_minimum_of_its_loss(spark, small_data, store_dir):
     scored = to_pandas(cancellations.cancellation_logistic_fit(spark, small_data, store_dir))
     rows = by_sql("cleaned_bookings", small_data).to_pandas().merge(scored)
-    weights = pd.Series(keyed(Workspace(spark, small_data, store_dir).table("linear_weights").read(), "feature", "weight"))
+    stored = Workspace(spark, small_data, store_dir).table("linear_weights").read()
+    weights = pd.Series(keyed(stored, "feature", "weight"))
     intercept = weights.pop("intercept")
 
     numbers = rows[list(features.NUMERIC)]
@@ -186,7 +190,10 @@ def test_the_linear_model_sits_at_the_minimum_of_its_loss(spark, small_data, sto
 
 
 def test_both_solvers_find_the_same_linear_model(spark):
-    rows = [{"lead_time": no % 17, "is_canceled": int(no % 17 + no % 5 > 12), "meal": "" if no % 3 else "BB"} for no in range(200)]
+    rows = [
+        {"lead_time": no % 17, "is_canceled": int(no % 17 + no % 5 > 12), "meal": "" if no % 3 else "BB"}
+        for no in range(200)
+    ]
     bookings = frame(spark, "bookings", rows).coalesce(1)
     by_newton, by_lbfgs = (
         keyed(model.score(bookings, "booking_id"), "booking_id", "cancel_prob")

@@ -5,7 +5,7 @@ import pytest
 
 from roomtide import cli
 from roomtide.catalog import jobs
-from tests.support import utc
+from tests.support import assert_same_rows, by_sql, utc
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +34,12 @@ def test_a_result_can_be_shown_or_written(small_data, store_dir, capsys):
     assert set(pq.read_table(store_dir)["rank_no"].to_pylist()) == {1, 2}
 
 
+def test_csv_output_serves_as_input_again(spark, small_data, data_dir):
+    output = ["--output", f"{data_dir}/reviews.csv", "--output-format", "csv"]
+    cli.main(["reviews_csv_load", "--data-dir", small_data, *output])
+    assert_same_rows(jobs()["review_themes"](spark, data_dir), by_sql("review_themes", small_data))
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on ordinary, rough and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -63,10 +65,22 @@ def empty_data(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "rough_data", "empty_data"])
+@pytest.fixture(scope="module", params=["medium_data", "rough_data", "empty_data"])
+def outcomes(request, spark):
+    """Each selected job's result and its SQL's. Small jobs mostly wait for planning, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def both(name):
+        return jobs()[name](spark, folder).toArrow(), by_sql(name, folder)
+
+    with ThreadPoolExecutor(5) as pool:
+        return request.param, {name: pool.submit(both, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", CHECKED_JOBS)
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = by_sql(name, folder)
+def test_job_agrees_with_its_sql(outcomes, name):
+    tables, results = outcomes
+    actual, expected = results[name].result()
     assert expected.num_rows > 0 or tables == "empty_data"
-    assert_same_rows(jobs()[name](spark, folder), expected)
+    assert_same_rows(actual, expected)

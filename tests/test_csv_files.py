@@ -7,14 +7,15 @@ from hypothesis import strategies as st
 
 from roomtide.plans.loading import REQUIRED_BOOKING_COLUMNS
 from roomtide.sources import schemas
-from roomtide.sources.csv_files import read_csv, write_csv
+from roomtide.sources.csv_files import export_csv, read_csv
 from roomtide.sources.store import READ_ERRORS, VersionedFolder
 from tests.support import assert_same_rows, frame, utc
 
 # Made up for the test: texts that CSV writers and readers tend to damage.
 AWKWARD_TEXTS = [
-    None, "", " ", "NA", "NULL", "\\N", '"', '""', '"quoted", and more', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb",
-    "\r", "end\r", "\n", "\ttabbed\t", "  padded  ", "#comment", "nul\x00byte", "\x00", '"\x00', "\ufeffmark", "\u2028\x85",
+    None, "", " ", "NA", "NULL", "\\N", '"', '""', '"quoted", and more', "back\\slash\\", '\\"',
+    "a\nb", "a\r\nb", "a\rb", "\r", "end\r", "\n", "\ttabbed\t", "  padded  ", "#comment",
+    "nul\x00byte", "\x00", '"\x00', "\N{BYTE ORDER MARK}mark", "\N{LINE SEPARATOR}\x85",
     "部屋 🛏️", "text", "long " * 20_000,
 ]
 
@@ -25,21 +26,21 @@ AWKWARD_TEXTS = [
 def test_any_text_survives_the_trip(spark, tmp_path_factory, texts):
     reviews = frame(spark, "reviews", [{"text": text, "nationality": text} for text in texts])
     reviews = reviews.select("text", *reviews.drop("text", "nationality").columns, "nationality")
-    folder = write_csv(reviews, VersionedFolder(spark, str(tmp_path_factory.mktemp("export"))))
+    folder = export_csv(reviews, VersionedFolder(spark, str(tmp_path_factory.mktemp("export"))))
     assert_same_rows(read_csv(spark, folder, reviews.schema), reviews)
 
 
 def test_numbers_and_instants_survive_to_the_last_digit(spark, store_dir):
     odd = {"adr": 0.1 + 0.2, "revenue": 1e-300, "children": -1e21, "loaded_at": utc(2024, 4, 6, 14, 30, 1, 999_999)}
     bookings = frame(spark, "bookings", [odd, {"arrival_date": None, "booking_id": 2**62}])
-    loaded = read_csv(spark, write_csv(bookings, VersionedFolder(spark, store_dir)), schemas.BOOKINGS)
+    loaded = read_csv(spark, export_csv(bookings, VersionedFolder(spark, store_dir)), schemas.BOOKINGS)
     assert loaded.orderBy("booking_id").toArrow().to_pylist() == bookings.toArrow().to_pylist()
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, store_dir):
     export = VersionedFolder(spark, store_dir)
     for count in (5, 2):
-        write_csv(frame(spark, "reviews", [{}] * count), export)
+        export_csv(frame(spark, "reviews", [{}] * count), export)
     assert read_csv(spark, export.current(), schemas.REVIEWS).count() == 2
 
 

@@ -61,7 +61,8 @@ def test_cleaning_without_any_rate_keeps_nothing(spark):
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
-    bookings = frame(spark, "bookings", [{"adr": adr, "days_in_waiting_list": None} for adr in (-20.01, 10, 15, 20, 50)])
+    rates = (-20.01, 10, 15, 20, 50)
+    bookings = frame(spark, "bookings", [{"adr": adr, "days_in_waiting_list": None} for adr in rates])
     found = keyed(profiling.far_outliers(bookings), "measure", ("n_values", "q1", "q3", "n_outliers"))
     assert found["adr"] == (5, 10.0, 20.0, 1)
     assert found["days_in_waiting_list"] == (0, None, None, 0)
@@ -80,7 +81,8 @@ def test_sketched_quantiles_lie_within_a_thousandth_of_the_rows(spark, medium_da
 
 def test_sketches_of_an_empty_column_are_null_or_zero(spark):
     bookings = frame(spark, "bookings", [{"adr": None, "country": None, "market_segment": ""}])
-    assert keyed(profiling.sketch_quantiles(bookings), ("measure", "pct"), ("n_values", "estimate"))["adr", 50] == (0, None)
+    estimates = keyed(profiling.sketch_quantiles(bookings), ("measure", "pct"), ("n_values", "estimate"))
+    assert estimates["adr", 50] == (0, None)
     assert profiling.sketch_distinct(bookings).first()[1:] == (1, 0, 1, 1)
 
 

@@ -26,7 +26,8 @@ def test_strong_demand_raises_every_tier(spark, data_dir):
     sheet = prices.room_tier_prices(spark, data_dir).collect()
     assert [row.price for row in sheet] == pytest.approx([131.08, 163.85, 203.17, 275.26, 419.45, 852.00], abs=0.005)
     assert (sheet[0].valid_from, sheet[0].valid_to) == ("01 Jan 2025", "31 Jan 2025")
-    assert all(part in sheet[0].reasoning for part in ("80.0%", "65.0%", "1.23", "120.00", "131.08", "increase", "+26.86"))
+    for part in ("80.0%", "65.0%", "1.23", "120.00", "131.08", "increase", "+26.86"):
+        assert part in sheet[0].reasoning
 
 
 def test_a_forecast_that_ends_before_today_gives_its_last_days(spark, data_dir):
@@ -51,7 +52,8 @@ def test_events_rivals_and_the_floor_shape_the_rate(spark, index, current, signa
     columns = "hotel_id bigint, demand_index double, forecast_occupancy double, historical_occupancy double"
     demand = small_frame(spark, [(1, index, 0.3 * index, 0.3)], columns)
     hotels, readings = frame(spark, "hotels", [{"current_adr": current}]), frame(spark, "external_regs", [signals])
-    assert pricing.recommend_rates(demand, hotels, readings, TODAY).first().recommended_adr == pytest.approx(recommended)
+    rate = pricing.recommend_rates(demand, hotels, readings, TODAY).first()
+    assert rate.recommended_adr == pytest.approx(recommended)
 
 
 def tiers(*groups):
@@ -88,7 +90,8 @@ def test_overbooking_optima_and_rejected_requests(spark, data_dir, store_dir):
         9: "negative_bookings",
         10: "bad_cancel_prob",
     }
-    assert keyed(workspace.table("overbooking_tiers").read(), ("request_id", "tier_no"), ("adr", "stay_nights"))[1, 3] == (85, 2)
+    side_table = workspace.table("overbooking_tiers").read()
+    assert keyed(side_table, ("request_id", "tier_no"), ("adr", "stay_nights"))[1, 3] == (85, 2)
     messages = keyed(overbooking_plans.overbooking_advice(spark, data_dir), "request_id", "message")
     assert "17 extra rooms" in messages[2] and "18,820" in messages[2] and "even a full house" in messages[4]
 
@@ -114,7 +117,10 @@ def test_each_alert_and_action_has_its_case(spark, data_dir):
     )
     assert keyed(briefings.morning_briefing(spark, data_dir), "hotel_id", ("alerts", "actions")) == {
         1: (["stable"], ["guest_experience"] * 3),
-        2: (["high_cancellation", "low_occupancy", "demand_spike"], ["review_deposits", "flash_discount", "guest_experience"]),
+        2: (
+            ["high_cancellation", "low_occupancy", "demand_spike"],
+            ["review_deposits", "flash_discount", "guest_experience"],
+        ),
         3: (["cancellations_rising", "strong_occupancy"], ["raise_rates", "guest_experience", "guest_experience"]),
     }
     messages = keyed(briefings.briefing_messages(spark, data_dir), ("hotel_id", "topic"), "message")
@@ -133,9 +139,11 @@ def test_a_briefing_needs_no_forecast_and_may_cover_another_period(spark, data_d
 def test_drift_of_more_than_a_fifth_calls_for_training(spark, data_dir, store_dir):
     day = {"metric": "adr", "ds": date(2024, 12, 20)}
     log = [{**day, "hotel_id": hotel, "run_id": hotel, "yhat": 110.0} for hotel in (1, 2, 3)]
-    log += [{**day, "hotel_id": hotel, "run_id": -hotel, "yhat": yhat, "issued_at": utc(2024, 12, 9)} for hotel, yhat in ((1, 113.0), (2, 112.0))]
+    later = {**day, "issued_at": utc(2024, 12, 9)}
+    log += [{**later, "hotel_id": hotel, "run_id": -hotel, "yhat": yhat} for hotel, yhat in ((1, 113.0), (2, 112.0))]
     deliver(data_dir, hotels=[{}] * 4, bookings=[{"hotel_id": hotel} for hotel in (1, 2, 3)], forecast_log=log)
-    assert keyed(monitoring.retrain_decision(spark, data_dir), "hotel_id", ("decision", "reason", "drifted_metrics")) == {
+    decisions = monitoring.retrain_decision(spark, data_dir)
+    assert keyed(decisions, "hotel_id", ("decision", "reason", "drifted_metrics")) == {
         1: ("train", "drift", ["adr"]),
         2: ("skip", "no_drift", []),
         3: ("train", "no_baseline", []),
@@ -147,7 +155,7 @@ def test_drift_of_more_than_a_fifth_calls_for_training(spark, data_dir, store_di
 
 
 def test_risk_levels_follow_the_threshold_down_to_their_floors(spark):
-    cases = {(0.5, 0.70): "MODERATE", (0.5, 0.71): "HIGH", (0.5, 0.50): "LOW", (0.2, 0.55): "MODERATE", (0.2, 0.30): "LOW"}
+    cases = {(0.5, 0.7): "MODERATE", (0.5, 0.71): "HIGH", (0.5, 0.5): "LOW", (0.2, 0.55): "MODERATE", (0.2, 0.3): "LOW"}
     levelled = risk.with_risk(small_frame(spark, cases, "threshold double, cancel_prob double"))
     assert keyed(levelled, ("threshold", "cancel_prob"), "risk_level") == cases
 
@@ -157,4 +165,5 @@ def test_the_roc_area_counts_every_pair(spark):
     cases = [("a", score, (no * no + copy) % 3 % 2) for no, score in enumerate(scores) for copy in range(no + 1)]
     pairs = [(p > n) + (p == n) / 2 for _, p, hit in cases if hit for _, n, miss in cases if not miss]
     rows = small_frame(spark, [*cases, ("b", 0.5, 1)], "model string, cancel_prob double, is_canceled int")
-    assert keyed(classifier_metrics.roc_auc(rows, ["model"]), "model", "auc") == {"a": sum(pairs) / len(pairs), "b": None}
+    areas = keyed(classifier_metrics.roc_auc(rows, ["model"]), "model", "auc")
+    assert areas == {"a": sum(pairs) / len(pairs), "b": None}

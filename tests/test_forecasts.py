@@ -18,7 +18,8 @@ SERIES = ["hotel_id", "metric"]
 
 def series_frame(spark, days, y, **known_signals):
     values = {name: pa.array(known_signals.get(name, [None] * len(days)), pa.float64()) for name in SIGNALS}
-    return spark.createDataFrame(pa.table({"hotel_id": [1] * len(days), "metric": ["adr"] * len(days), "ds": days, "y": y, **values}))
+    rows = spark.createDataFrame(pa.table({"ds": days, "y": y, **values}))
+    return rows.withColumns({"hotel_id": F.lit(1).cast("long"), "metric": F.lit("adr")})
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,8 @@ def test_ablation_finds_the_signal_that_matters(planted):
 
 def test_days_after_the_cutoff_do_not_reach_the_model(planted):
     later = F.col("ds") > CUTOFF
-    tampered = planted.withColumns({name: F.when(later, 999.0).otherwise(F.col(name)) for name in ("y", "local_events")})
+    changed = {name: F.when(later, 999.0).otherwise(F.col(name)) for name in ("y", "local_events")}
+    tampered = planted.withColumns(changed)
     assert_same_rows(*(forecast_model.fit(rows, [CUTOFF]).drop("test_y", "test_yhat") for rows in (tampered, planted)))
 
 
@@ -93,7 +95,8 @@ def test_signal_gaps_are_filled_forward_then_backward_from_first_readings(spark)
         {"ds": date(2025, 1, 4), "cpi_yoy": 2.0},
     ]
     calendar = signals.signal_calendar(frame(spark, "external_regs", readings), date(2025, 1, 1), date(2025, 1, 5))
-    assert [(row.cpi_yoy, row.search_trend) for row in calendar.orderBy("ds").collect()] == [(1, None)] * 3 + [(2, None)] * 2
+    filled = [(row.cpi_yoy, row.search_trend) for row in calendar.orderBy("ds").collect()]
+    assert filled == [(1, None)] * 3 + [(2, None)] * 2
 
 
 @pytest.fixture(scope="module")
@@ -127,7 +130,7 @@ def test_stored_models_show_the_seasons_of_the_bookings(spark, trained, history)
     assert parts.groupby(SERIES).size().tolist() == [462] * rows.groupby(SERIES).ngroups
 
     def agrees(seen, component, cycle):
-        fitted = parts[(parts.hotel_id == seen.hotel_id.iloc[0]) & (parts.metric == "occupancy") & (parts.component == component)]
+        fitted = parts.groupby([*SERIES, "component"]).get_group((seen.hotel_id.iloc[0], "occupancy", component))
         profile = fitted.groupby(fitted.ds.map(cycle)).effect.mean()
         return abs(fitted.effect.mean()) < 0.15 and profile.corr(seen.groupby(seen.ds.map(cycle)).y.mean()) > 0
 
@@ -145,9 +148,11 @@ def test_backtests_count_their_rows_and_beat_the_mean(spark, medium_data, histor
     expected = {}
     for key, rows in history.groupby(SERIES):
         for cutoff in forecasts.BACKTEST_CUTOFFS:
-            train, test = rows.y[rows.ds <= cutoff], rows.y[(rows.ds > cutoff) & (rows.ds <= cutoff + timedelta(days=90))]
+            train = rows.y[rows.ds <= cutoff]
+            test = rows.y[rows.ds.between(cutoff, cutoff + timedelta(days=90), inclusive="right")]
             if len(train) >= 2 and len(test):
-                expected[(*key, cutoff)] = pytest.approx((len(train), len(test), (train.mean() / test - 1).abs().mean()))
+                baseline = (train.mean() / test - 1).abs().mean()
+                expected[(*key, cutoff)] = pytest.approx((len(train), len(test), baseline))
     assert {row[:3]: row[3:6] for row in results.itertuples(index=False)} == expected
     errors = results[results.n_train >= 365].groupby("metric")[["mape", "baseline_mape"]].mean()
     assert (errors.mape < errors.baseline_mape).all()
@@ -170,3 +175,6 @@ def test_prices_from_fresh_forecasts_rest_on_the_same_model(spark, trained):
     assert priced.forecast_occupancy.to_dict() == pytest.approx(january.groupby("hotel_id").yhat.mean().to_dict())
     assert priced.notna().all(axis=None)
     assert priced.forecast_occupancy.corr(priced.historical_occupancy) > 0.5
+    rates = prices.price_recommendation(spark, workspace.data_dir, workspace.store_dir)
+    from_store = keyed(rates, "hotel_id", "recommended_adr")
+    assert from_store == pytest.approx(priced.recommended_adr.to_dict())

@@ -31,7 +31,8 @@ def test_normal_cdf_is_exact_to_double_precision(evaluate):
 
 def test_student_p_matches_printed_critical_values(evaluate):
     five_percent = [(12.706205, 1), (4.302653, 2), (3.182446, 3), (-2.228139, 10), (2.039513, 31), (1.962339, 1000)]
-    assert evaluate(distributions.student_two_sided_p, "double bigint", *five_percent) == pytest.approx([0.05] * 6, abs=1e-7)
+    found = evaluate(distributions.student_two_sided_p, "double bigint", *five_percent)
+    assert found == pytest.approx([0.05] * 6, abs=1e-7)
     edges = [(0.0, 5), (1e9, 4), (None, 4), (None, 0), (None, -1)]
     assert evaluate(distributions.student_two_sided_p, "double bigint", *edges) == [1.0, 0.0, None, None, None]
 
@@ -53,7 +54,7 @@ def test_magnitude_bands_keep_order(evaluate):
 
 
 def test_impossible_date_parts_give_null(evaluate):
-    impossible = [(2015, "February", 29), (2016, "march", 1), (2016, "March", 0), (1899, "May", 1), (999999, "May", 999999)]
+    impossible = [(2015, "February", 29), (2016, "march", 1), (2016, "May", 0), (1899, "May", 1), (10**6, "May", 10**6)]
     assert evaluate(dates.date_from_parts, "int string int", (2016, "February", 29), *impossible) == [
         date(2016, 2, 29),
         *[None] * len(impossible),
@@ -65,22 +66,26 @@ def test_weeks_and_days_do_not_follow_the_session_zone(evaluate):
         date(2024, 12, 29),
         date(1969, 12, 31),
     ]
-    assert evaluate(dates.week_start, "date", date(2024, 12, 29), date(2024, 12, 30)) == [date(2024, 12, 23), date(2024, 12, 30)]
+    sunday, monday = date(2024, 12, 29), date(2024, 12, 30)
+    assert evaluate(dates.week_start, "date", sunday, monday) == [date(2024, 12, 23), monday]
 
 
 def test_text_keys_ignore_case_and_outer_white_space(evaluate):
     key, empty = (hashlib.md5(plain.encode()).hexdigest()[:20] for plain in ("ótimo  hotel", ""))
-    assert evaluate(text.text_key, "string", "\t ÓTIMO  Hotel\r\n", "ótimo  hotel", " ", None) == [key, key, empty, empty]
+    texts = ("\t ÓTIMO  Hotel\r\n", "ótimo  hotel", " ", None)
+    assert evaluate(text.text_key, "string", *texts) == [key, key, empty, empty]
 
 
 def test_words_are_runs_of_letters(evaluate):
-    assert evaluate(text.words, "string", "Péssimo! 5star wi-fi 部屋", None) == [["péssimo", "star", "wi", "fi", "部屋"], []]
+    found = evaluate(text.words, "string", "Péssimo! 5star wi-fi 部屋", None)
+    assert found == [["péssimo", "star", "wi", "fi", "部屋"], []]
 
 
 def test_only_a_single_whole_json_value_is_valid(evaluate):
     valid = ['{"a": 1}', " [1]\n", "null", "7"]
     broken = ['{"a": 1}{"a": 1}', '{"a": 1} bye', '{"a": 1}]', "1,2", '{"a": ', "{'a': 1}", "NaN", "", '"', None]
-    assert evaluate(json_values.is_one_json_value, "string", *valid, *broken) == [True] * len(valid) + [False] * len(broken)
+    assert set(evaluate(json_values.is_one_json_value, "string", *valid)) == {True}
+    assert set(evaluate(json_values.is_one_json_value, "string", *broken)) == {False}
 
 
 def test_json_fields_are_never_coerced(evaluate):

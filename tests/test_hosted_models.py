@@ -37,7 +37,8 @@ def moody_endpoints():
 
 def test_texts_are_retried_fall_back_and_are_never_paid_for_twice(spark, data_dir, store_dir):
     texts = ["busy once", "BUSY ONCE ", "always busy", "unreachable", "answered before"]
-    deliver(data_dir, lexicon=[], reviews=[{"text": text} for text in texts], model_replies=[{"reply_id": 40, "review_id": 5, "body": "[]"}])
+    earlier_reply = {"reply_id": 40, "review_id": 5, "body": "[]"}
+    deliver(data_dir, lexicon=[], reviews=[{"text": text} for text in texts], model_replies=[earlier_reply])
     workspace = Workspace(spark, data_dir, store_dir)
 
     calls = log_new_replies(workspace, moody_endpoints(), HURRIED).orderBy("reply_id").collect()
@@ -59,7 +60,9 @@ def test_calls_keep_to_the_rate_limit(spark):
     assert (calls[-1].received_at - calls[0].received_at).total_seconds() >= 0.95 * (len(calls) - 1) / 20
 
 
-@pytest.mark.parametrize(("body", "wait"), [('{"estimated_time": 12}', 12), ('{"estimated_time": 900}', 30), ("busy", 6), (None, 6)])
+@pytest.mark.parametrize(
+    ("body", "wait"), [('{"estimated_time": 12}', 12), ('{"estimated_time": 900}', 30), ("busy", 6), (None, 6)]
+)
 def test_a_loading_model_sets_the_wait(body, wait):
     assert CallPolicy().wait_before_retry(2, body) == wait
 
@@ -77,4 +80,5 @@ def test_http_outcomes_become_status_and_body(monkeypatch):
     monkeypatch.setattr(request, "urlopen", fake_urlopen)
     monkeypatch.setenv("MODEL_TOKEN", "made-up-token")
     endpoints = HttpEndpoints({"irony": "https://models.invalid/irony"}, "MODEL_TOKEN")
-    assert [endpoints("irony", {"inputs": status}) for status in (200, 503, None)] == [(200, "body"), (503, "body"), (None, None)]
+    outcomes = [endpoints("irony", {"inputs": status}) for status in (200, 503, None)]
+    assert outcomes == [(200, "body"), (503, "body"), (None, None)]

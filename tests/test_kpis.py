@@ -57,7 +57,8 @@ def test_a_stopped_refresh_can_be_repeated_and_writes_only_changed_days(spark, d
     workspace = Workspace(spark, data_dir, store_dir)
     deliver(data_dir, hotels=[{}], bookings=[{"arrival_date": december(day)} for day in (1, 10, 14, 31)])
     kpis.update_kpis(workspace, workspace.input("bookings"))
-    deliver(data_dir, bookings=[{"booking_id": 9, "arrival_date": december(12), "adr": 60.0, "loaded_at": utc(2025, 3, 1)}])
+    late = {"booking_id": 9, "arrival_date": december(12), "adr": 60.0, "loaded_at": utc(2025, 3, 1)}
+    deliver(data_dir, bookings=[late])
 
     def stop(*arguments):
         raise KeyboardInterrupt
@@ -94,7 +95,9 @@ def test_channels_tie_by_name_and_need_a_fulfilled_booking(spark):
 
 def test_the_heatmap_is_complete_for_a_single_booking(spark):
     cells = keyed(
-        business_mix.cancellation_heatmap(frame(spark, "bookings", [{"is_canceled": 1}])), ("day_name", "month_name"), "cancel_rate"
+        business_mix.cancellation_heatmap(frame(spark, "bookings", [{"is_canceled": 1}])),
+        ("day_name", "month_name"),
+        "cancel_rate",
     )
     assert cells.pop(("Friday", "December")) == 1.0
     assert list(cells.values()) == [0.0] * 83

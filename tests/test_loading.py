@@ -35,12 +35,14 @@ def test_each_line_gets_the_first_reason_that_applies(spark, data_dir, store_dir
     assert keyed(verdicts, "line_id", "reason") == {no: reason for no, (_, reason) in enumerate(VERDICTS, start=1)}
 
     workspace = Workspace(spark, data_dir, store_dir)
-    assert keyed(workspace.table("feed_accepted").read(), "line_id", ("adr", "is_canceled", "meal"))[2] == (99.5, 1, None)
+    typed = keyed(workspace.table("feed_accepted").read(), "line_id", ("adr", "is_canceled", "meal"))
+    assert typed[2] == (99.5, 1, None)
     assert keyed(workspace.table("feed_quarantine").read(), "line_id", "hotel")[4] == " hotel"
 
 
 def test_the_first_large_enough_origin_is_chosen(spark):
-    lines = frame(spark, "booking_feed", [{"origin": origin} for origin in ["cache"] * 2 + ["hub", "mirror", "Cache"] * 3])
+    origins = ["cache"] * 2 + ["hub", "mirror", "Cache"] * 3
+    lines = frame(spark, "booking_feed", [{"origin": origin} for origin in origins])
     assert keyed(feed.select_origin(lines, min_lines=2), "origin", ("usable", "chosen")) == {
         "cache": (False, False),
         "mirror": (True, True),

@@ -47,7 +47,8 @@ def test_factors_equal_a_dense_decomposition(spark, medium_data, usage, componen
     factors = to_pandas(offers.recommender_fit(spark, medium_data))
     singular_values, loadings = components
     by_component = factors.groupby("component").first()
-    assert factors.pivot(index="service", columns="component", values="loading").loc[list(SERVICES)].to_numpy() == pytest.approx(loadings, abs=1e-9)
+    found = factors.pivot(index="service", columns="component", values="loading").loc[list(SERVICES)]
+    assert found.to_numpy() == pytest.approx(loadings, abs=1e-9)
     assert by_component.singular_value.to_numpy() == pytest.approx(singular_values)
     explained = (usage.to_numpy() @ loadings).var(axis=0) / usage.to_numpy().var(axis=0).sum()
     assert by_component.explained_variance_ratio.to_numpy() == pytest.approx(explained)
@@ -74,12 +75,14 @@ def test_offers_follow_the_weighted_neighbours(spark, medium_data, usage, affini
 
     actions = to_pandas(offers.next_best_action(spark, medium_data)).sort_values("request_id")
     assert actions.next_best_action.tolist() == np.array(SERVICES)[best[:, 0]].tolist()
-    assert actions.estimated_upsell.to_numpy() == pytest.approx((np.array(list(UNIT_REVENUE.values()))[best] * best_scores).sum(axis=1))
+    unit_revenues = np.array(list(UNIT_REVENUE.values()))[best]
+    assert actions.estimated_upsell.to_numpy() == pytest.approx((unit_revenues * best_scores).sum(axis=1))
     assert (actions.offer_text.str.len() > 0).all()
 
 
 @pytest.mark.parametrize(
-    ("service", "rate", "quoted"), [("room_upgrade", pytest.approx(128.7), "at 129 a night"), ("spa_treatment", None, "4-night")]
+    ("service", "rate", "quoted"),
+    [("room_upgrade", pytest.approx(128.7), "at 129 a night"), ("spa_treatment", None, "4-night")],
 )
 def test_an_offer_quotes_the_guests_own_figures(spark, data_dir, service, rate, quoted):
     requests = [{"adr": 99.99, "previous_bookings_not_canceled": stays} for stays in (None, 2, 5)]
@@ -87,6 +90,10 @@ def test_an_offer_quotes_the_guests_own_figures(spark, data_dir, service, rate,
     actions = offers.next_best_action(spark, data_dir).orderBy("request_id").collect()
     assert [row.loyalty_tier for row in actions] == ["Bronze", "Silver", "Gold"]
     assert actions[0].upgrade_rate == rate and quoted in actions[0].offer_text
+    all_offers = offers.upsell_messages(spark, data_dir, top_n=10)
+    messages = keyed(all_offers, ("request_id", "service"), ("label", "offer_text"))
+    assert len(messages) == 30 and messages[1, service][1] == actions[0].offer_text
+    assert all(label and "null" not in text for label, text in messages.values())
 
 
 def test_a_stored_model_is_used_until_it_is_damaged(spark, data_dir, store_dir):
@@ -100,7 +107,8 @@ def test_a_stored_model_is_used_until_it_is_damaged(spark, data_dir, store_dir):
 
 @pytest.mark.parametrize("job", [name for name in offers.__all__ if name != "service_affinity"])
 def test_without_usable_postings_there_are_no_rows(spark, data_dir, job):
-    deliver(data_dir, service_usage=[{"service": "SPA_TREATMENT"}, {"service": "kids_club", "strength": None}], booking_requests=[{}])
+    unusable = [{"service": "SPA_TREATMENT"}, {"service": "kids_club", "strength": None}]
+    deliver(data_dir, service_usage=unusable, booking_requests=[{}])
     assert getattr(offers, job)(spark, data_dir).collect() == []
 
 
@@ -128,7 +136,8 @@ def test_lookalikes_of_past_guests_are_all_within_the_shortfall(spark, medium_da
 @pytest.mark.parametrize(("scattered", "copies", "crowded"), [(1, 0, 0), (7, 0, 0), (0, 50, 0), (2000, 1500, 1000)])
 def test_lookalikes_cope_with_copies_crowds_and_tiny_tables(spark, scattered, copies, crowded):
     random = np.random.default_rng(5)
-    vectors = unit(np.vstack([random.normal(size=(scattered, 8)), np.ones((copies, 8)), random.normal(1, 0.05, (crowded, 8))]))
+    crowd = random.normal(1, 0.05, (crowded, 8))
+    vectors = unit(np.vstack([random.normal(size=(scattered, 8)), np.ones((copies, 8)), crowd]))
     ids = np.arange(len(vectors)) * 7 - 20
     directions = spark.createDataFrame(pa.table({"booking_id": ids, "vector": list(vectors)}))
     assert_nearest(lookalikes.nearest_neighbours(directions), ids, vectors, 20)
@@ -145,5 +154,5 @@ def test_completion_finds_hidden_services_more_often_than_popularity(spark, medi
     assert not any(visible.at[row.booking_id, row.service] for row in suggested.itertuples())
 
     popular = visible.sum().sort_values(ascending=False).index
-    by_popularity = sum(service in [name for name in popular if not visible.at[key, name]][:3] for key, service in hidden.items())
+    by_popularity = sum(service in popular[~visible.loc[key, popular]][:3] for key, service in hidden.items())
     assert (suggested.service == suggested.hidden_service).sum() > by_popularity

@@ -40,7 +40,8 @@ def test_column_quantiles_are_exact(spark, shape):
 @given(st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=30))
 def test_column_quantiles_of_any_values(spark, values):
     rows = small_frame(spark, [(value,) for value in values], "x double")
-    assert column_quantiles(rows, ["x"], PROBABILITIES)["x"] == pytest.approx(np.quantile(values, PROBABILITIES), abs=1e-8)
+    expected = np.quantile(values, PROBABILITIES)
+    assert column_quantiles(rows, ["x"], PROBABILITIES)["x"] == pytest.approx(expected, abs=1e-8)
 
 
 def test_a_column_without_values_has_no_quantiles(spark):
@@ -89,7 +90,7 @@ def test_split_sizes_round_up_within_each_class(spark, n):
 def largest_share_gap(part, whole):
     def shares(rows):
         years = pd.to_datetime(rows.arrival_date).dt.year
-        return pd.concat({"hotel": rows.hotel_id.value_counts(normalize=True), "year": years.value_counts(normalize=True)})
+        return pd.concat({"hotel": rows.hotel_id.value_counts(), "year": years.value_counts()}) / len(rows)
 
     return shares(part).sub(shares(whole), fill_value=0).abs().max()
 

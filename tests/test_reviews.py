@@ -17,12 +17,14 @@ def scores(*entries):
 
 
 def one_per_review(spark, task, bodies):
-    return frame(spark, "model_replies", [{"review_id": no, "task": task, "body": body} for no, body in enumerate(bodies)])
+    replies = [{"review_id": no, "task": task, "body": body} for no, body in enumerate(bodies)]
+    return frame(spark, "model_replies", replies)
 
 
 def test_the_whole_text_is_scored_word_by_word(spark):
     texts = ["Not GOOD.", "goodness", None, "filler " * 5000 + "PÉSSIMO"]
-    found = sentiment.lexicon_scores(frame(spark, "reviews", [{"text": text} for text in texts]), ["review_id"], frame(spark, "lexicon", LEXICON))
+    rows = frame(spark, "reviews", [{"text": text} for text in texts])
+    found = sentiment.lexicon_scores(rows, ["review_id"], frame(spark, "lexicon", LEXICON))
     assert keyed(found, "review_id", ("n_matches", "label", "confidence")) == {
         1: (1, "Positive", pytest.approx(0.53)),
         2: (0, "Neutral", 0.35),
@@ -51,7 +53,8 @@ def test_odd_sentiment_replies(spark):
 
 
 def test_the_first_valid_reply_of_each_task_counts(spark):
-    aspects = {"labels": ["room quality", "staff service", "staff service", "value for money", "room quality"], "scores": [1, 0.9, 0.25, 0.375]}
+    topics = ["room quality", "staff service", "staff service", "value for money", "room quality"]
+    aspects = {"labels": topics, "scores": [1, 0.9, 0.25, 0.375]}
     replies = [
         {"http_status": 503, "body": scores(("positive", 1))},
         {"body": "cut off ["},
@@ -71,8 +74,9 @@ def test_the_first_valid_reply_of_each_task_counts(spark):
 
 
 def test_odd_chat_replies(spark):
+    answer = {"label": "so-so", "polarity": 1, "themes": ["a", 2, None, "b"], "aspects": {"food": -0.5}}
     usable = {
-        '```json\n{"label": "so-so", "polarity": 1, "themes": ["a", 2, null, "b"], "aspects": {"food": -0.5}}\n```': ("so-so", 1.0, "a, b", -0.5),
+        f"```json\n{json.dumps(answer)}\n```": ("so-so", 1.0, "a, b", -0.5),
         '{"label": 3, "polarity": "0.4", "themes": "a", "aspects": [1]}': ("Neutral", 0.0, "", None),
     }
     unusable = ["Sure! {}", "{} {}", "```JSON\n{}\n```", "[{}]", None]
@@ -109,7 +113,8 @@ def test_cached_results_never_change_unless_the_cache_is_lost(spark, data_dir, s
     received = [("fine", utc(2024, 6, 30, 23, 59)), ("FINE", utc(2024, 7, 1)), ("good", utc(2024, 7, 1))]
     deliver(data_dir, lexicon=LEXICON, reviews=[{"text": text, "received_at": at} for text, at in received])
     first = reviews.sentiment_cache_upsert(spark, data_dir, store_dir)
-    assert keyed(first, "added_in_run", ("label", "n_reviews", "cache_hits")) == {1: ("Neutral", 2, 1), 2: ("Positive", 1, 0)}
+    entries = keyed(first, "added_in_run", ("label", "n_reviews", "cache_hits"))
+    assert entries == {1: ("Neutral", 2, 1), 2: ("Positive", 1, 0)}
 
     deliver(data_dir, lexicon=[{"term": "fine", "polarity": 0.5}])
     assert_same_rows(reviews.sentiment_cache_upsert(spark, data_dir, store_dir), first)
@@ -119,11 +124,13 @@ def test_cached_results_never_change_unless_the_cache_is_lost(spark, data_dir, s
 
 def test_every_teacher_reply_is_either_an_example_or_reported(spark, data_dir, store_dir):
     bodies = ['{"text": "Caf\\u00e9\\n", "label": "Positive", "themes": ["food"]}', "{}", "{}", "{", None]
-    deliver(data_dir, model_replies=[*({"task": "teacher", "body": body} for body in bodies), {"task": "teacher", "http_status": None}])
+    timeout = {"task": "teacher", "http_status": None}
+    deliver(data_dir, model_replies=[*({"task": "teacher", "body": body} for body in bodies), timeout])
     examples = distillation.teacher_dataset_build(spark, data_dir, store_dir)
     assert keyed(examples, "reply_id", ("text", "label_rows")) == {1: ("Café\n", 1), 2: (None, 2), 3: (None, 2)}
     workspace = Workspace(spark, data_dir, store_dir)
-    assert keyed(workspace.table("teacher_skipped").read(), "reply_id", "reason") == {4: "unreadable", 5: "unreadable", 6: "call_failed"}
+    skipped = keyed(workspace.table("teacher_skipped").read(), "reply_id", "reason")
+    assert skipped == {4: "unreadable", 5: "unreadable", 6: "call_failed"}
     assert keyed(workspace.table("teacher_examples").read(), "reply_id", "themes")[1] == "food"
 
 
@@ -149,4 +156,5 @@ def test_the_student_learns_the_teachers_labels_and_agrees_with_guests(spark, me
 def test_the_student_copes_with_missing_classes(spark, data_dir, labels):
     bodies = [json.dumps({"text": f"quite {label}", "label": label}) for label in labels * 4]
     deliver(data_dir, model_replies=[{"task": "teacher", "body": body} for body in bodies])
-    assert all(row.label == row.predicted_label for row in distillation.student_sentiment_train(spark, data_dir).collect())
+    predicted = distillation.student_sentiment_train(spark, data_dir).collect()
+    assert all(row.label == row.predicted_label for row in predicted)
