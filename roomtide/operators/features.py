@@ -106,7 +106,7 @@ def with_vectors(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
 
     ``matched`` lists the places of the row's categories among the indicators.
     """
-    names = F.array_compact(F.array(*(_indicator_name(name, F.col(name)) for name in CATEGORICAL)))
+    names = F.array(*(or_else(_indicator_name(name, F.col(name)), "") for name in CATEGORICAL))
     one_hot = CountVectorizerModel.from_vocabulary(list(indicators), "_names", "_indicators")
     assembler = VectorAssembler(inputCols=[*NUMERIC, "_indicators"], outputCol="features")
     vectors = assembler.transform(one_hot.transform(rows.fillna(0, list(NUMERIC)).withColumn("_names", names)))

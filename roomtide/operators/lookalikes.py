@@ -4,7 +4,7 @@
    as anyone could need, and the others take those as neighbours, so a taste held by a third of all guests
    is no hot group.
 2. The space is cut into cells with equally many bookings. Each booking searches its own cell, which shows
-   how near its neighbours must at least be.
+   how near its neighbours must at least be: its floor.
 3. It then visits just those other cells that come nearer than that.
 
 No candidate is passed over unless it provably could not improve a similarity by more than ``MAX_SHORTFALL``.
@@ -76,6 +76,11 @@ class _Cuts(NamedTuple):
             who, gaps = np.concatenate([who, who[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
         return who, node
 
+    def reach_beyond(self, points: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``reach``, without the points' own parts."""
+        who, parts = self.reach(points, floors)
+        return who[len(points) :], parts[len(points) :]
+
 
 def _by_part(who: np.ndarray, parts: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(parts, kind="stable")
@@ -91,33 +96,40 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
 
 
-def _search(queries: pa.Table, members: pa.Table, k: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
-    """Search one cell. Yields each chunk of queries with its raised floors and the neighbours above the old."""
-    members = members.sort_by("booking_id")
-    member_ids, member_points = members["booking_id"].to_numpy(), _vectors(members)
-    cuts = _Cuts.of(member_points, len(member_ids) / _BLOCK_ROWS)
-    blocks = _by_part(*cuts.reach(member_points))
+def _chunks(rows: pa.Table) -> list[pa.RecordBatch]:
+    return rows.combine_chunks().to_batches(_QUERY_CHUNK)
+
+
+class _Cell:
+    """One cell's bookings, cut again into small blocks so that a search can skip most of them."""
+
+    def __init__(self, members: pa.Table):
+        members = members.sort_by("booking_id")
+        self.ids, self.points = members["booking_id"].to_numpy(), _vectors(members)
+        self.cuts = _Cuts.of(self.points, len(self.ids) / _BLOCK_ROWS)
+        self.blocks = _by_part(*self.cuts.reach(self.points))
 
-    for chunk in queries.combine_chunks().to_batches(_QUERY_CHUNK):
-        ids, points, floors = chunk["booking_id"].to_numpy(), _vectors(chunk), chunk["floor"].to_numpy()
+    def search(self, queries: pa.RecordBatch, k: int) -> tuple[dict, np.ndarray]:
+        """Each query's nearest ``k`` members above its ``floor``, and the floor as raised by them."""
+        ids, points, floors = queries["booking_id"].to_numpy(), _vectors(queries), queries["floor"].to_numpy()
         best, best_ids = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), dtype=np.int64)
 
         def visit(who: np.ndarray, parts: np.ndarray) -> np.ndarray:
             for part, asking in _by_part(who, parts).items():
-                block = blocks.get(part, [])
-                similarity = points[asking] @ member_points[block].T
-                similarity[ids[asking, None] == member_ids[block]] = -np.inf
+                block = self.blocks.get(part, [])
+                similarity = points[asking] @ self.points[block].T
+                similarity[ids[asking, None] == self.ids[block]] = -np.inf
                 pool = np.hstack([best[asking], similarity])
-                pool_ids = np.hstack([best_ids[asking], np.broadcast_to(member_ids[block], similarity.shape)])
+                pool_ids = np.hstack([best_ids[asking], np.broadcast_to(self.ids[block], similarity.shape)])
                 top = np.argpartition(pool, -k, axis=1)[:, -k:]
                 best[asking], best_ids[asking] = np.take_along_axis(pool, top, 1), np.take_along_axis(pool_ids, top, 1)
             return np.maximum(floors, best.min(axis=1))
 
-        who, parts = cuts.reach(points, visit(*cuts.reach(points)))
-        raised = visit(who[len(ids) :], parts[len(ids) :])
+        after_own_block = visit(*self.cuts.reach(points))
+        raised = visit(*self.cuts.reach_beyond(points, after_own_block))
         wins = best > floors[:, None]
         found = {"neighbour_ids": _lists(best_ids[wins], wins.sum(1)), "similarities": _lists(best[wins], wins.sum(1))}
-        yield chunk, raised, {"booking_id": ids, **found}
+        return {"booking_id": ids, **found}, raised
 
 
 def _cut_into_cells(points: DataFrame) -> _Cuts:
@@ -138,16 +150,18 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
             yield batch.append_column("cell", pa.array(cells.reach(_vectors(batch))[1]))
 
     def search_at_home(members: pa.Table) -> pa.Table:
-        results = []
-        for chunk, floors, found in _search(members, members, k):
-            who, parts = (pairs[chunk.num_rows :] for pairs in cells.reach(_vectors(chunk), floors))
+        cell, results = _Cell(members), []
+        for chunk in _chunks(members):
+            found, floors = cell.search(chunk, k)
+            who, parts = cells.reach_beyond(_vectors(chunk), floors)
             visits = _lists(parts[np.argsort(who, kind="stable")], np.bincount(who, minlength=chunk.num_rows))
             itinerary = {"vector": chunk["vector"], "cell": chunk["cell"], "floor": floors, "visits": visits}
             results.append(pa.table(found | itinerary))
         return pa.concat_tables(results)
 
     def search_away(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        results = [pa.table(found) for _, _, found in _search(visitors, members, k)]
+        cell = _Cell(members)
+        results = [pa.table(cell.search(chunk, k)[0]) for chunk in _chunks(visitors)]
         return pa.concat_tables(results) if results else pa.table({})
 
     at_home = materialize(
@@ -160,6 +174,7 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
     )
     visits = at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor")
     visitors = partition_by(visits, "visited")
+    # Both sides come from one table; naming the columns anew keeps Spark from mixing them up.
     members = at_home.select("cell", "booking_id", "vector").toDF("cell", "booking_id", "vector")
     away = visitors.groupBy("visited").cogroup(members.groupBy("cell")).applyInArrow(search_away, _FOUND_COLUMNS)
     return at_home.select(*away.columns).union(away.where(F.size("neighbour_ids") > 0))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.numeric import above, below
+from roomtide.functions.numeric import above, below, first_match
 from roomtide.functions.reshape import rows_of
 from roomtide.operators.quality import graded_columns
-from roomtide.operators.quantiles import grouped_quantiles
+from roomtide.operators.quantiles import grouped_quantiles, with_band
+from roomtide.sources.scratch import materialize
 
 MEASURES = ("adr", "lead_time", "days_in_waiting_list")
 GAP_DIMENSIONS = ("market_segment", "deposit_type")
@@ -59,25 +60,36 @@ def missing_by_segment(bookings: DataFrame) -> DataFrame:
 
 
 def far_outliers(bookings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Per hotel and measure, exact quartiles and the count of values over three interquartile ranges out."""
-    keys = ["hotel_id", "measure"]
-    value, n = F.col("value"), F.col("n")
-    counts = (
-        bookings.unpivot("hotel_id", [F.col(name).cast("double") for name in measures], "measure", "value")
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
-    )
+    """Per hotel and measure, exact quartiles and the count of values over three interquartile ranges out.
+
+    Whole bands of values are judged at once, and only a band that a limit runs through is opened. So a large
+    hotel's values never meet in one task.
+    """
+    keys, value = ["hotel_id", "measure"], F.col("value")
+    values = bookings.unpivot("hotel_id", [F.col(name).cast("double") for name in measures], "measure", "value")
+    counts = materialize(values.groupBy(*keys, "value").agg(F.count(value).alias("n")))
     quartiles = grouped_quantiles(counts.where(value.isNotNull()), keys, {"q1": 0.25, "q3": 0.75})
-    reach = FAR_OUT_RANGES * (F.col("q3") - F.col("q1"))
-    far_out = below(value, F.col("q1") - reach) | above(value, F.col("q3") + reach)
+
+    def side_of(position: Column) -> Column:
+        reach = FAR_OUT_RANGES * (F.col("q3") - F.col("q1"))
+        return first_match([(below(position, F.col("q1") - reach), -1), (above(position, F.col("q3") + reach), 1)], 0)
+
+    bands = (
+        with_band(counts)
+        .groupBy(*keys, "band")
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("n").alias("size"))
+        .join(quartiles, keys, "left")
+        .withColumn("is_open", side_of(F.col("low")) != side_of(F.col("high")))
+    )
+    size = F.coalesce("n", "size")
     return (
-        counts.join(quartiles, keys, "left")
+        bands.join(with_band(counts).withColumn("is_open", F.lit(True)), [*keys, "band", "is_open"], "left")
         .groupBy(*keys)
         .agg(
-            F.sum(F.when(value.isNotNull(), n).otherwise(0)).alias("n_values"),
+            F.sum(size).alias("n_values"),
             F.max("q1").alias("q1"),
             F.max("q3").alias("q3"),
-            F.sum(F.when(far_out, n).otherwise(0)).alias("n_outliers"),
+            F.sum(size * F.abs(side_of(F.coalesce(value, "low")))).alias("n_outliers"),
         )
     )
 

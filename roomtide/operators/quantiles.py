@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from roomtide.functions.numeric import any_of, first_match, magnitude_band
+from roomtide.functions.numeric import any_of, first_match, magnitude_band, or_else
 
 _SPLIT_BITS = 10
 _FIRST_PASS_RESOLUTION = 128
@@ -124,6 +124,12 @@ def column_medians(rows: DataFrame, *columns: str) -> dict[str, float | None]:
     return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5]).items()}
 
 
+def with_band(counts: DataFrame) -> DataFrame:
+    """Add the number of the narrow, ordered ``band`` that each non-null ``value`` lies in."""
+    # Spark adds no join filter for a key that it knows cannot be null, so branches go on sharing their shuffle.
+    return counts.withColumn("band", or_else(magnitude_band(F.col("value"), _GROUP_RESOLUTION), 0))
+
+
 def grouped_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles for any number of groups, one named column each.
 
@@ -131,7 +137,7 @@ def grouped_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Map
     task sees only its band totals, or the distinct values of one band (a range of about 0.4%).
     """
     positions = {name: (F.col("total") - 1) * probability for name, probability in probabilities.items()}
-    banded = counts.withColumn("band", magnitude_band(F.col("value"), _GROUP_RESOLUTION))
+    banded = with_band(counts)
 
     group = Window.partitionBy(*keys)
     before, size = F.col("before"), F.col("size")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.defaults import HISTORY_END, TRAIN_CUTOFF
 from roomtide.operators.grouping import first_rows
 from roomtide.operators.quality import passing_grades
 from roomtide.plans.cancellations import cancellation_train
@@ -35,6 +37,8 @@ def bootstrap(
     data_dir: str,
     store_dir: str,
     *,
+    last_day: date = HISTORY_END,
+    cutoff: date = TRAIN_CUTOFF,
     stop_after: int = len(STAGES),
     with_ablation: bool = False,
     with_teacher_dataset: bool = False,
@@ -50,6 +54,7 @@ def bootstrap(
     finished = {entry.stage for entry in entries if entry.status == "done"}
     attempt = max((entry.attempt for entry in entries), default=0) + 1
     switched_on = {ablation_study: with_ablation, teacher_dataset_build: with_teacher_dataset}
+    parameters = {daily_kpis_build: {"last_day": last_day}, forecast_train: {"cutoff": cutoff}}
 
     def note(stage_no: int, status: str, stored_rows: int = 0) -> None:
         entry = (stage_no, STAGES[stage_no - 1].__name__, attempt, status, stored_rows)
@@ -63,7 +68,7 @@ def bootstrap(
             note(stage_no, "blocked")
             continue
         try:
-            stored_rows = stage(spark, data_dir, store_dir).count()
+            stored_rows = stage(spark, data_dir, store_dir, **parameters.get(stage, {})).count()
         except Exception:
             note(stage_no, "failed")
             raise

@@ -9,7 +9,7 @@ SELECT *,
        e_walk * c_walk AS e_walk_cost,
        e_revenue - e_walk_cost - e_empty * c_empty AS e_profit
 FROM (
-    SELECT *, capacity + delta - expected_cancels AS arrivals,
+    SELECT *, capacity::BIGINT + delta - expected_cancels AS arrivals,
            least(greatest((delta - expected_cancels) / sd_cancels, -4.5), 4.5) AS z
     FROM (SELECT *, unnest(range(31))::INT AS delta FROM plans)
 )

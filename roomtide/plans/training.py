@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -65,11 +65,11 @@ def _has_drifted(workspace: Workspace, baseline: dict) -> bool:
     return bool(drifted)
 
 
-def _train_both(workspace: Workspace, run_id: str) -> dict:
+def _train_both(workspace: Workspace, run_id: str, cutoff: date) -> dict:
     """Train the forecasts and the classifier, and describe the outcome."""
     errors, _ = side_by_side(
         workspace.spark,
-        lambda: forecasting.holdout_errors(train_forecasts(workspace, run_id), ["metric"]).collect(),
+        lambda: forecasting.holdout_errors(train_forecasts(workspace, run_id, cutoff), ["metric"]).collect(),
         lambda: train_classifier(workspace, run_id),
     )
     classes = [row.asDict() for row in workspace.report(EVALUATION_REPORT).read().collect()]
@@ -78,7 +78,7 @@ def _train_both(workspace: Workspace, run_id: str) -> dict:
     if classes:
         metrics |= {"cancellation_auc": classes[0]["auc"], "cancellation_accuracy": classes[0]["accuracy"]}
     parameters = {
-        "cutoff": TRAIN_CUTOFF,
+        "cutoff": cutoff,
         "horizon_days": FORECAST_DAYS,
         "signals": SIGNALS,
         "seasons": forecast_model.SEASONS,
@@ -108,7 +108,9 @@ def _register(workspace: Workspace, report: dict, history: list[dict]) -> None:
         files.write_text(workspace.spark, f"{folder}/report.txt", _as_text(report) + "\n")
 
 
-def train_models(spark: SparkSession, data_dir: str, store_dir: str, *, force: bool = False) -> DataFrame:
+def train_models(
+    spark: SparkSession, data_dir: str, store_dir: str, *, force: bool = False, cutoff: date = TRAIN_CUTOFF
+) -> DataFrame:
     """Train the forecast and cancellation models if that is due, and return the outcome with the baseline.
 
     A stored quality report below the minimum grade blocks training, even with ``force``. Otherwise it is
@@ -127,7 +129,7 @@ def train_models(spark: SparkSession, data_dir: str, store_dir: str, *, force: b
             "run_id": run_id,
             "trained_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
             "trigger": "forced" if force else "drift" if baseline else "no_baseline",
-            **_train_both(workspace, run_id),
+            **_train_both(workspace, run_id, cutoff),
             "data_quality": data_quality.asDict(),
         }
         _register(workspace, report, history)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs pass over the same columns many times; kept code needs no compiling and warming up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution broadcasts a join side only after measuring it, and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,14 +25,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the legacy 96-bit type, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression slows the building of wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` override the defaults above."""
-    conf = SparkConf().setAppName("roomtide").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or return the running one.
+
+    ``settings`` override everything above, and the cluster's own configuration overrides the SQL defaults.
+    """
+    builder = SparkSession.builder.appName("roomtide").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        if name not in configured:
+            spark.conf.set(name, value)
+    return spark

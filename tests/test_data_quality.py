@@ -61,10 +61,10 @@ def test_cleaning_without_any_rate_keeps_nothing(spark):
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
-    rates = (-20.01, 10, 15, 20, 50)
+    rates = (-20.001, -20, 10, 12, 15, 17, 20, 50, 50.001)
     bookings = frame(spark, "bookings", [{"adr": adr, "days_in_waiting_list": None} for adr in rates])
     found = keyed(profiling.far_outliers(bookings), "measure", ("n_values", "q1", "q3", "n_outliers"))
-    assert found["adr"] == (5, 10.0, 20.0, 1)
+    assert found["adr"] == (9, 10.0, 20.0, 2)
     assert found["days_in_waiting_list"] == (0, None, None, 0)
 
 

@@ -63,3 +63,8 @@ def test_reports_without_rates_skip_the_median(plan_of):
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, small_data, monkeypatch, name):
     monkeypatch.setattr(business_mix, "MAX_BROADCAST_HOTELS", 0)
     assert_same_rows(jobs()[name](spark, small_data), by_sql(name, small_data))
+
+
+def test_the_session_keeps_stream_state_on_disk_and_respects_given_settings(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
