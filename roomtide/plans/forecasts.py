@@ -35,7 +35,8 @@ ABLATION_CUTOFF = date(2023, 12, 31)
 
 
 def _calendar(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
-    return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, cutoff + timedelta(days=days))
+    last_day = max(cutoff + timedelta(days=days), CALENDAR_END)
+    return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day)
 
 
 def _history(workspace: Workspace, calendar: DataFrame, metrics: Sequence[str] = series.METRICS) -> DataFrame:

@@ -43,14 +43,20 @@ def daily_kpis_build(
     return workspace.table(KPI_TABLE).replace(kpis)
 
 
-def _extend_summary(table: StoredTable, summarise: Callable[..., DataFrame], bookings: DataFrame) -> DataFrame:
-    """Append a summary of the bookings loaded after all that the table covers, and return all its rows."""
+def _extend_summary(
+    table: StoredTable, summarise: Callable[..., DataFrame], bookings: DataFrame, last_day: date
+) -> DataFrame:
+    """Append a summary of the bookings that were loaded, or arrive, after all it covers; return all its rows."""
+    reach = {"loaded_through": F.unix_micros("loaded_at"), "arrived_through": F.col("arrival_date")}
     if table.exists():
-        (covered,) = table.read().agg(F.unix_micros(F.max("loaded_through"))).first()
-        if covered is not None:
-            bookings = bookings.where(F.col("loaded_at") > F.timestamp_micros(F.lit(covered)))
-    table.append(summarise(bookings, F.max("loaded_at").alias("loaded_through")))
-    return table.read().drop("loaded_through")
+        loaded, arrived = table.read().agg(*map(F.max, reach)).first()
+        if arrived is not None:
+            if last_day < arrived:
+                raise ValueError(f"last_day must not lie before {arrived}, which the KPI table already covers")
+            is_later = F.col("loaded_at") > F.timestamp_micros(F.lit(loaded))
+            bookings = bookings.where(is_later | (F.col("arrival_date") > arrived))
+    table.append(summarise(bookings, *(F.max(column).alias(name) for name, column in reach.items())))
+    return table.read().drop(*reach)
 
 
 def update_kpis(
@@ -58,16 +64,16 @@ def update_kpis(
 ) -> DataFrame:
     """Bring the stored KPI table up to date with newly loaded bookings, however late they are, and return it.
 
-    Each stored summary records how far it reaches in ``loaded_at``. So only new bookings are read, and an
-    update that is repeated, whole or after a stop, counts none twice. Only new and changed days are written.
+    Each stored summary records how far it reaches, in load time and in arrivals. So only new bookings are
+    read, also when ``last_day`` moves on, and an update that is repeated after a stop counts none twice.
+    Only new and changed days are written.
     """
     used = daily_kpis.arriving_between(bookings, first_day, last_day)
-    # Summaries hold for one arrival period only; another period starts its own.
-    period = f"daily_kpi_summaries/{first_day}_{last_day}"
+    summaries = f"daily_kpi_summaries/from_{first_day}"
     totals, rates = side_by_side(
         workspace.spark,
-        partial(_extend_summary, workspace.table(f"{period}/totals"), daily_kpis.day_totals, used),
-        partial(_extend_summary, workspace.table(f"{period}/rates"), daily_kpis.rate_counts, used),
+        partial(_extend_summary, workspace.table(f"{summaries}/totals"), daily_kpis.day_totals, used, last_day),
+        partial(_extend_summary, workspace.table(f"{summaries}/rates"), daily_kpis.rate_counts, used, last_day),
     )
     fresh = daily_kpis.from_summaries(
         add_up(totals, *daily_kpis.KEYS),

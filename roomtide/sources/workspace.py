@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.sources import files
@@ -11,6 +13,8 @@ from roomtide.sources.scratch import scratch_folder, small_frame
 from roomtide.sources.store import StoredTable, VersionedFolder
 from roomtide.validation import require_columns
 
+log = logging.getLogger(__name__)
+
 MAIN_BOOKINGS = "bookings"
 REPLY_LOG = "model_replies"
 
@@ -44,7 +48,10 @@ class Workspace:
 
     def optional_input(self, name: str) -> DataFrame:
         """An input table, or no rows in its schema if there is none."""
-        return self.input(name) if self.has_input(name) else small_frame(self.spark, [], INPUT_SCHEMAS[name].toDDL())
+        if self.has_input(name):
+            return self.input(name)
+        log.warning("%s has no %s table; going on without it", self.data_dir, name)
+        return small_frame(self.spark, [], INPUT_SCHEMAS[name].toDDL())
 
     def input_stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
         """A Parquet input as a stream of the files that land in it; with 0 files per batch, all at once."""

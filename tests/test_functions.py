@@ -82,6 +82,7 @@ def test_words_are_runs_of_letters(evaluate):
 
 
 def test_only_a_single_whole_json_value_is_valid(evaluate):
+    # These reply bodies are made up for the test.
     valid = ['{"a": 1}', " [1]\n", "null", "7"]
     broken = ['{"a": 1}{"a": 1}', '{"a": 1} bye', '{"a": 1}]', "1,2", '{"a": ', "{'a': 1}", "NaN", "", '"', None]
     assert set(evaluate(json_values.is_one_json_value, "string", *valid)) == {True}

@@ -74,6 +74,17 @@ def test_a_stopped_refresh_can_be_repeated_and_writes_only_changed_days(spark, d
         assert sorted(row.ds.day for row in written.collect()) == changed_days
 
 
+def test_a_refresh_takes_in_early_loads_once_their_day_has_come(spark, data_dir, store_dir):
+    booked_ahead = {"arrival_date": date(2025, 1, 2), "adr": 300.0, "loaded_at": utc(2024, 1, 1)}
+    deliver(data_dir, hotels=[{}], bookings=[{}, {"adr": None}, booked_ahead])
+    for last_day in (december(31), date(2025, 1, 3)):
+        refreshed = kpis.daily_kpis_refresh(spark, data_dir, store_dir, last_day=last_day)
+    days = keyed(refreshed, "ds", ("avg_adr", "added_bookings", "is_new"))
+    assert (days[december(20)], days[date(2025, 1, 2)]) == ((150.0, 0, False), (300.0, 1, True))
+    with pytest.raises(ValueError, match="already covers"):
+        kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+
+
 def test_reports_read_the_stored_table_instead_of_the_bookings(spark, small_data, store_dir):
     kpis.daily_kpis_build(spark, small_data, store_dir)
     summary = kpis.kpi_summary(spark, small_data, store_dir)

@@ -8,6 +8,7 @@ from roomtide.plans import loading
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, deliver, frame, keyed
 
+# Export cells that are made up, and mostly corrupted on purpose, for the test; each with its verdict.
 VERDICTS = [
     ({}, None),
     ({"adr": " 99.50 ", "is_canceled": "01", "children": "NA", "meal": "", "agent": "junk"}, None),
