@@ -50,8 +50,8 @@ def _recent_totals(bookings: DataFrame, lookback_days: int, **dimensions: Column
 
     start = F.date_sub(F.max("arrival_date"), lookback_days).alias("start")
     starts = materialize(bookings.groupBy("hotel_id").agg(start))
-    n_hotels, earliest = starts.agg(F.count("*"), F.min("start")).first()
-    rows = rows.where(F.col("arrival_date") >= F.lit(earliest))
+    n_hotels, earliest = starts.agg(F.count("*"), F.unix_date(F.min("start"))).first()
+    rows = rows.where(F.col("arrival_date") >= F.date_from_unix_date(F.lit(earliest)))
     if n_hotels <= MAX_BROADCAST_HOTELS:
         dated = rows.join(F.broadcast(starts), "hotel_id")
     else:

@@ -23,9 +23,15 @@ def _known_metrics(forecast_log: DataFrame) -> DataFrame:
     return forecast_log.where(F.col("metric").isin(*METRICS))
 
 
-def _daily_errors(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
+def _actuals_since_first(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Actuals from the log's first day on. History is far longer than the log, and need not be read."""
+    (first_day,) = forecast_log.agg(F.unix_date(F.min("ds"))).first()
+    return actuals(kpis.where(F.col("ds") >= F.date_from_unix_date(F.lit(first_day))))
+
+
+def _daily_errors(forecast_log: DataFrame, known: DataFrame) -> DataFrame:
     """Each logged day once, with its percentage ``error`` if both forecast and actual are positive."""
-    days = forecast_log.distinct().join(actuals(kpis), [*SERIES_KEYS, "ds"], "left")
+    days = forecast_log.distinct().join(known, [*SERIES_KEYS, "ds"], "left")
     return days.withColumn("error", F.when(F.col("yhat") > 0, percentage_error()))
 
 
@@ -33,7 +39,8 @@ def run_accuracy(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
     """The error and the interval coverage of every run and metric."""
     y = F.col("y")
     covered = F.col("error").isNotNull() & at_least(y, F.col("yhat_lower")) & at_most(y, F.col("yhat_upper"))
-    return _daily_errors(_known_metrics(forecast_log), kpis).groupBy(*_RUN_KEYS).agg(
+    days = _daily_errors(_known_metrics(forecast_log), _actuals_since_first(forecast_log, kpis))
+    return days.groupBy(*_RUN_KEYS).agg(
         F.max("issued_at").alias("issued_at"),
         F.count("error").alias("n_days"),
         F.avg("error").alias("mape"),
@@ -51,7 +58,8 @@ def compare_last_runs(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
     def of_run(rank: int, column: str) -> Column:
         return F.max(F.when(F.col("rank_no") == rank, F.col(column)))
 
-    days = _daily_errors(logged.join(last_two, _RUN_KEYS), kpis).groupBy(*SERIES_KEYS, "ds").agg(
+    errors = _daily_errors(logged.join(last_two, _RUN_KEYS), _actuals_since_first(forecast_log, kpis))
+    days = errors.groupBy(*SERIES_KEYS, "ds").agg(
         of_run(1, "run_id").alias("latest_run_id"),
         of_run(2, "run_id").alias("previous_run_id"),
         (of_run(2, "error") - of_run(1, "error")).alias("difference"),

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.defaults import TODAY
 from roomtide.operators import briefing
 from roomtide.plans.forecasts import current_forecasts
-from roomtide.plans.kpis import read_kpis
+from roomtide.plans.kpis import read_recent_kpis
 from roomtide.sources.workspace import Workspace
 
 __all__ = ["briefing_alerts", "briefing_actions", "briefing_messages", "morning_briefing"]
 
 
+def _two_periods(workspace: Workspace, period_days: int = briefing.WEEK) -> DataFrame:
+    return read_recent_kpis(workspace, 2 * max(period_days, briefing.WEEK))
+
+
 def _occupancy_forecast(workspace: Workspace) -> DataFrame:
     return current_forecasts(workspace, ["occupancy"])
 
@@ -24,13 +28,13 @@ def briefing_alerts(
 ) -> DataFrame:
     """Raise every hotel's alerts on cancellations, occupancy and coming demand."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.alerts(read_kpis(workspace), _occupancy_forecast(workspace), today)
+    return briefing.alerts(_two_periods(workspace), _occupancy_forecast(workspace), today)
 
 
 def briefing_actions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Suggest three actions for the day to every hotel manager."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.actions(read_kpis(workspace), workspace.bookings())
+    return briefing.actions(_two_periods(workspace), workspace.bookings())
 
 
 def briefing_messages(
@@ -38,7 +42,7 @@ def briefing_messages(
 ) -> DataFrame:
     """Word every hotel's alerts and actions as sentences for its manager."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.messages(read_kpis(workspace), workspace.bookings(), _occupancy_forecast(workspace), today)
+    return briefing.messages(_two_periods(workspace), workspace.bookings(), _occupancy_forecast(workspace), today)
 
 
 def morning_briefing(
@@ -47,6 +51,6 @@ def morning_briefing(
     """Assemble every hotel's whole briefing and store it as one JSON record per hotel."""
     workspace = Workspace(spark, data_dir, store_dir)
     briefings = briefing.morning_briefing(
-        read_kpis(workspace), workspace.bookings(), _occupancy_forecast(workspace), today, period_days
+        _two_periods(workspace, period_days), workspace.bookings(), _occupancy_forecast(workspace), today, period_days
     )
     return workspace.report("morning_briefing").replace(briefings)

@@ -28,6 +28,18 @@ def read_kpis(workspace: Workspace) -> DataFrame:
     return daily_kpis.from_bookings(workspace.bookings(), workspace.input("hotels"))
 
 
+def read_recent_kpis(workspace: Workspace, days: int) -> DataFrame:
+    """The KPI table's last days. All hotels end on the same day, so a plain date filter spares reading the rest."""
+    kpis = read_kpis(workspace)
+    last_day = kpis.agg(F.max("ds")).first()[0] if workspace.has_table(KPI_TABLE) else HISTORY_END
+    return kpis.where(F.col("ds") > F.date_sub(F.lit(last_day), days))
+
+
+def _in_day_order(kpis: DataFrame) -> DataFrame:
+    """Rows ordered by day within each file, so that Parquet's statistics can skip the days not asked for."""
+    return kpis.sortWithinPartitions("ds")
+
+
 def daily_kpis_build(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +52,7 @@ def daily_kpis_build(
     workspace = Workspace(spark, data_dir, store_dir)
     bookings = workspace.bookings(daily_kpis.REQUIRED_COLUMNS)
     kpis = daily_kpis.from_bookings(bookings, workspace.input("hotels"), first_day, last_day)
-    return workspace.table(KPI_TABLE).replace(kpis)
+    return workspace.table(KPI_TABLE).replace(_in_day_order(kpis))
 
 
 def _extend_summary(
@@ -82,7 +94,8 @@ def update_kpis(
         last_day,
     )
     table = workspace.table(KPI_TABLE)
-    table.upsert(daily_kpis.changed_days(fresh, table.read()) if table.exists() else fresh, daily_kpis.KEYS)
+    changed = daily_kpis.changed_days(fresh, table.read()) if table.exists() else fresh
+    table.upsert(_in_day_order(changed), daily_kpis.KEYS)
     return table.read()
 
 
@@ -115,14 +128,15 @@ def daily_kpis_refresh(
 
 def kpi_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, days: int = 30) -> DataFrame:
     """Summarise each hotel's last days, with traffic lights."""
-    return kpi_reports.summarise(read_kpis(Workspace(spark, data_dir, store_dir)), days)
+    return kpi_reports.summarise(read_recent_kpis(Workspace(spark, data_dir, store_dir), days), days)
 
 
 def period_trends(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, period_days: int = 7
 ) -> DataFrame:
     """Compare each hotel's last period with the one before on four KPIs."""
-    return kpi_reports.period_trends(read_kpis(Workspace(spark, data_dir, store_dir)), period_days)
+    kpis = read_recent_kpis(Workspace(spark, data_dir, store_dir), 2 * period_days)
+    return kpi_reports.period_trends(kpis, period_days)
 
 
 def revenue_trend(
@@ -134,7 +148,8 @@ def revenue_trend(
     rolling_days: int = 7,
 ) -> DataFrame:
     """Give each hotel's recent daily revenue and occupancy with rolling means."""
-    return kpi_reports.revenue_trend(read_kpis(Workspace(spark, data_dir, store_dir)), lookback_days, rolling_days)
+    kpis = read_recent_kpis(Workspace(spark, data_dir, store_dir), lookback_days + 1)
+    return kpi_reports.revenue_trend(kpis, lookback_days, rolling_days)
 
 
 def holiday_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

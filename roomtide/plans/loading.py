@@ -114,7 +114,7 @@ def load_feed_blend(spark: SparkSession, data_dir: str, store_dir: str | None =
 def bookings_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export all booking columns as CSV files and read the main ones back, unchanged."""
     workspace = Workspace(spark, data_dir, store_dir)
-    folder = csv_files.export_csv(workspace.bookings(), workspace.export("bookings"))
+    folder = csv_files.export_csv(workspace.bookings(REQUIRED_BOOKING_COLUMNS), workspace.export("bookings"))
     return csv_files.read_csv(spark, folder, schemas.BOOKINGS, REQUIRED_BOOKING_COLUMNS).select(
         "booking_id", "hotel_id", "arrival_date", "is_canceled", "lead_time", "children", "country",
         "distribution_channel", "adr", "revenue", "source", "loaded_at",

@@ -15,3 +15,4 @@ SELECT row_number() OVER (ORDER BY arrival_date NULLS LAST, line_id NULLS FIRST,
        old_booking_id, line_id, hotel_id, arrival_date, is_canceled, if(broken, typical, adr) AS adr, total_stay,
        if(broken, if(is_canceled = 1, 0, typical * total_stay), revenue) AS revenue, source
 FROM judged
+WHERE (SELECT bool_or(chosen) FROM $feed_source_select)

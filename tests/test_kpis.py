@@ -85,10 +85,12 @@ def test_a_refresh_takes_in_early_loads_once_their_day_has_come(spark, data_dir,
         kpis.daily_kpis_refresh(spark, data_dir, store_dir)
 
 
-def test_reports_read_the_stored_table_instead_of_the_bookings(spark, small_data, store_dir):
+def test_reports_read_only_recent_days_of_the_stored_table(spark, small_data, store_dir, capsys):
     kpis.daily_kpis_build(spark, small_data, store_dir)
     summary = kpis.kpi_summary(spark, small_data, store_dir)
     assert all(store_dir in path for path in summary.inputFiles())
+    summary.explain("formatted")
+    assert "GreaterThan(ds,2024-12-01)" in capsys.readouterr().out
     assert_same_rows(summary, kpis.kpi_summary(spark, small_data))
 
 
