@@ -13,7 +13,7 @@ from roomtide.functions.numeric import lookup
 from roomtide.operators import forecast_model
 from roomtide.operators.forecast_model import FULL_VARIANT, held_out_days, seasonal_days
 from roomtide.operators.series import SERIES_KEYS, percentage_error
-from roomtide.operators.signals import SIGNALS, with_signals
+from roomtide.operators.signals import SIGNALS, with_market, with_signals
 from roomtide.operators.significance import pair_aggregates, with_paired_test
 
 # Ablation fits every series with all signals, with none, and with each one left out in turn.
@@ -26,16 +26,20 @@ MIN_ABLATION_TEST_ROWS = 2
 
 
 def forecast(models: DataFrame, hotels: DataFrame, calendar: DataFrame, days: int) -> DataFrame:
-    """Each model's forecast for the ``days`` after its cutoff, with the signals of a ``signal_calendar``."""
-    future = seasonal_days(models, F.date_add("cutoff", 1), days, forecast_model.SEASONS)
-    predicted = forecast_model.predict(with_signals(future, hotels, calendar))
-    return predicted.select(*SERIES_KEYS, "ds", "yhat", "yhat_lower", "yhat_upper")
+    """Each model's forecast for the ``days`` after its cutoff, with the actual ``y`` where the model holds it.
+
+    Markets are joined in before the models fan out into days, so that those need no shuffle.
+    """
+    future = seasonal_days(with_market(models, hotels), F.date_add("cutoff", 1), days, forecast_model.SEASONS)
+    actual = F.get("test_y", F.array_position("test_ds", F.col("ds")).cast("int") - 1)
+    predicted = forecast_model.predict(with_signals(future.withColumn("y", actual), calendar))
+    return predicted.select(*SERIES_KEYS, "ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
 def beside_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
-    """Forecast rows with the actual value ``y`` where it is already known."""
+    """Forecast rows with ``y`` brought up to date from the actual series."""
     keys = [*SERIES_KEYS, "ds"]
-    return series.select(*keys, "y").join(forecasts, keys, "right")
+    return series.select(*keys, "y").join(forecasts.drop("y"), keys, "right")
 
 
 def holdout_errors(forecasts: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

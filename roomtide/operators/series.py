@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.reshape import rows_of
 from roomtide.operators.grouping import partition_by
-from roomtide.operators.signals import SIGNALS, with_signals
+from roomtide.operators.signals import SIGNALS, with_market, with_signals
 from roomtide.validation import require_choice
 
 SERIES_KEYS = ["hotel_id", "metric"]
@@ -37,7 +37,7 @@ def actuals_with_signals(
 
     Days are shuffled before they fan out into metrics, so their signals travel only once.
     """
-    return actuals(partition_by(with_signals(kpis, hotels, calendar), "hotel_id"), metrics)
+    return actuals(partition_by(with_signals(with_market(kpis, hotels), calendar), "hotel_id"), metrics)
 
 
 def percentage_error(forecast: str = "yhat") -> Column:

@@ -40,10 +40,13 @@ def signal_calendar(readings: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
 
-def with_signals(days: DataFrame, hotels: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the signals of the hotel's market to rows keyed by ``hotel_id`` and ``ds``; null where unknown."""
-    located = days.join(hotels.select("hotel_id", "market_id"), "hotel_id", "left")
-    return located.join(calendar, ["market_id", "ds"], "left").select(*days.columns, *SIGNALS)
+def with_market(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+    return rows.join(hotels.select("hotel_id", "market_id"), "hotel_id", "left")
+
+
+def with_signals(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the signals of each row's ``market_id`` and ``ds``; null where unknown."""
+    return days.join(calendar, ["market_id", "ds"], "left").select(*days.columns, *SIGNALS)
 
 
 def market_outlook(readings: DataFrame, today: date, days: int) -> DataFrame:

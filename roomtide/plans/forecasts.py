@@ -57,8 +57,7 @@ def train_forecasts(
     calendar = materialize(_calendar(workspace, cutoff, days))
     models = _fit_and_store(workspace, calendar, run_id, cutoff, days)
     predicted = forecasting.forecast(models, workspace.input("hotels"), calendar, days)
-    known = models.select(*series.SERIES_KEYS, forecast_model.held_out_days())
-    forecasts = workspace.table(FORECAST_TABLE).replace(forecasting.beside_actuals(predicted, known), run_id)
+    forecasts = workspace.table(FORECAST_TABLE).replace(predicted, run_id)
     workspace.table(ERROR_TABLE).replace(forecasting.holdout_errors(forecasts), run_id)
     return forecasts
 

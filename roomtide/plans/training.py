@@ -53,7 +53,7 @@ def _stored_quality(workspace: Workspace) -> Row:
 
 def _has_drifted(workspace: Workspace, baseline: dict) -> bool:
     """Whether the stored forecasts, held against all actuals known by now, have drifted from the baseline."""
-    forecasts = workspace.table(FORECAST_TABLE).read().drop("y")
+    forecasts = workspace.table(FORECAST_TABLE).read()
     known = series.actuals(read_kpis(workspace))
     errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, known), ["metric"])
     earlier = lookup(F.col("metric"), {metric: baseline[f"{metric}_mape"] for metric in series.METRICS}).cast("double")

@@ -115,6 +115,8 @@ def test_forecasts_beat_the_mean_and_their_intervals_hold(trained, history):
     learned = history[history.split == "train"].groupby(SERIES).y.agg(n="size", train_mean="mean").reset_index()
     assert rows.groupby(SERIES).ds.nunique().tolist() == [400] * (learned.n >= 2).sum()
     assert ((rows.yhat_lower <= rows.yhat) & (rows.yhat <= rows.yhat_upper) & np.isfinite(rows.yhat_upper)).all()
+    known = rows.merge(history[history.split == "test"], how="outer", on=[*SERIES, "ds"]).dropna(subset="yhat")
+    assert known.y_x.to_numpy() == pytest.approx(known.y_y.to_numpy(), nan_ok=True)
     for _, tested in rows.dropna().merge(learned[learned.n >= 365]).groupby("metric"):
         assert (tested.yhat / tested.y - 1).abs().mean() < (tested.train_mean / tested.y - 1).abs().mean()
         assert 0.75 <= tested.y.between(tested.yhat_lower, tested.yhat_upper).mean() <= 0.97
