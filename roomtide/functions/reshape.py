@@ -1,7 +1,8 @@
-"""Turning one row into a fixed set of labelled rows, in place and without a join."""
+"""Building structs and constant lists, and turning one row into a fixed set of labelled rows."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
@@ -14,6 +15,11 @@ def record(**fields: Any) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def constant(values: list, sql_type: str) -> Column:
+    """A list of any length as one constant. ``F.lit`` would make an expression of every item."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
 def rows_of(label: str, cases: Mapping[Any, Mapping[str, Any]]) -> Column:
     """One output row per case: its name in the ``label`` column, followed by its fields."""
     return F.inline(F.array(*(record(**{label: name}, **fields) for name, fields in cases.items())))

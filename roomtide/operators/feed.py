@@ -37,6 +37,7 @@ _NUMBER_FORMS = {"double": r"-?[0-9]{1,9}(?:\.[0-9]+)?", "int": r"-?[0-9]{1,6}"}
 YEARS_BEHIND = 7
 FEED_FILLS = {"children": 0.0, "country": "UNK", "meal": "Undefined"}
 FEED_SOURCE, HOUSE_SOURCE = "real", "synthetic"
+_AFTER_ALL_DAYS = 2**31
 
 
 def _is_blank(name: str) -> Column:
@@ -79,7 +80,10 @@ def accepted_lines(feed: DataFrame) -> DataFrame:
 
 def rejected_lines(feed: DataFrame) -> DataFrame:
     """All other lines, with their cells untouched and a ``reason``."""
-    return feed.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    # Spark would copy a plain filter's long expression into the scan loop, which is slow when few rows pass.
+    # It cannot move one past a generator.
+    judged = feed.withColumn("reason", F.explode(F.array(rejection_reason())))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def line_verdicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -146,5 +150,7 @@ def blend(main: DataFrame | None, loaded: DataFrame) -> DataFrame:
         kept = kept.where(F.col("source") != FEED_SOURCE).withColumn("line_id", F.lit(None).cast("long"))
         shared = [name for name in rows.columns if name in kept.columns]
         rows = rows.select(*shared).unionByName(kept.select(*shared))
-    order = [F.asc_nulls_last("arrival_date"), F.asc_nulls_last("old_booking_id"), F.asc("line_id")]
+    # By arrival with undated rows last; within a day, kept rows by their old id and then added ones by line.
+    is_added = F.col("line_id").isNotNull().cast("int")
+    order = [or_else(F.unix_date("arrival_date"), _AFTER_ALL_DAYS), is_added, F.coalesce("old_booking_id", "line_id")]
     return number_rows(cleaning.repair_rates(rows).drop("repaired"), order, "booking_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numeric import add_all
+from roomtide.functions.reshape import constant
 from roomtide.operators import features
 from roomtide.sources.scratch import cached
 
@@ -43,7 +43,7 @@ class LinearModel:
     def score(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of the rows, and ``cancel_prob``."""
         of_numbers, of_indicators = (part.tolist() for part in np.split(self.weights, [len(features.NUMERIC)]))
-        table = F.from_json(F.lit(json.dumps(of_indicators)), "array<double>")
+        table = constant(of_indicators, "array<double>")
         linear = add_all(F.col(name) * weight for name, weight in zip(features.NUMERIC, of_numbers))
         log_odds = F.aggregate("matched", linear + self.intercept, lambda total, place: total + table[place])
         probability = (1 / (1 + F.exp(-log_odds))).alias("cancel_prob")

@@ -58,10 +58,17 @@ def test_grouped_quantiles_are_exact(spark):
     }
 
 
-def test_rows_are_numbered_without_gaps_across_ranges(spark, uncoalesced):
-    rows = spark.range(30_000).withColumn("day", F.when(F.col("id") % 3 > 0, F.col("id") % 101))
-    numbered = to_pandas(number_rows(rows, [F.asc_nulls_last("day"), F.desc("id")], "no"))
-    assert numbered.sort_values(["day", "id"], ascending=[True, False])["no"].tolist() == list(range(1, 30_001))
+@pytest.mark.parametrize("n", [0, 1, 5, 30_000])
+def test_rows_are_numbered_without_gaps_across_ranges(spark, n):
+    rows = spark.range(n).withColumn("day", F.when(F.col("id") % 3 > 0, F.col("id") % 101).otherwise(50))
+    numbered = to_pandas(number_rows(rows, [F.col("day"), -F.col("id")], "no"))
+    assert numbered.sort_values(["day", "id"], ascending=[True, False])["no"].tolist() == list(range(1, n + 1))
+
+
+def test_numbering_spreads_a_hot_leading_value_over_many_tasks(spark):
+    rows = spark.range(0, 30_000, numPartitions=12).withColumn("day", F.lit(7))
+    by_task = number_rows(rows, [F.col("day"), F.col("id")], "no").groupBy(F.spark_partition_id())
+    assert max(size for _, size in by_task.agg(F.count("no")).collect()) < 30_000 / 6
 
 
 def test_a_sample_has_its_exact_size_in_any_layout(spark):

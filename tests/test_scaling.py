@@ -6,7 +6,7 @@ import pytest
 
 from roomtide.catalog import jobs
 from roomtide.operators import business_mix
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, deliver
 
 
 @pytest.fixture
@@ -68,3 +68,21 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, small_data, m
 def test_the_session_keeps_stream_state_on_disk_and_respects_given_settings(spark):
     assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
+def test_spark_can_split_the_join_of_a_hot_review_text(spark, data_dir, capsys):
+    # The reviews are made up for the test. Their scores vary because Spark measures skew in compressed bytes.
+    reviews = [{"text": "fine" if no % 4 else f"stay {no}", "score": no**0.5 % 10} for no in range(8000)]
+    deliver(data_dir, reviews=reviews, lexicon=[], hotels=[], bookings=[], model_replies=[])
+    small_cluster = spark.newSession()
+    small_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # A partition is split by the tasks that wrote it, so those must not be merged into one.
+    small_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        small_cluster.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.1")
+
+    scorecard = jobs()["hotel_review_scorecard"](small_cluster, data_dir)
+    assert [row.n_reviews for row in scorecard.collect()] == [8000]
+    scorecard.explain()
+    assert "SortMergeJoin(skew=true) [text_key" in capsys.readouterr().out
