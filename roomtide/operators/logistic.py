@@ -14,9 +14,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.concurrency import side_by_side
 from roomtide.functions.numeric import add_all
 from roomtide.functions.reshape import constant
 from roomtide.operators import features
+from roomtide.operators.grouping import spread
 from roomtide.sources.scratch import cached
 
 # The loss is the mean log loss plus this multiple of the squared weights; the intercept is free.
@@ -101,16 +103,21 @@ def _fit_by_lbfgs(design: DataFrame) -> np.ndarray:
 def fit(bookings: DataFrame, max_newton_features: int = MAX_NEWTON_FEATURES) -> LinearModel:
     """Fit on all the cleaned bookings, with standardised numbers and one indicator per category."""
     cancelled = F.col("is_canceled") == 1
-    n_cancelled, n_kept = bookings.agg(F.count_if(cancelled), F.count_if(~cancelled)).first()
+    (n_cancelled, n_kept), numbers, categories = side_by_side(
+        bookings.sparkSession,
+        bookings.agg(F.count_if(cancelled), F.count_if(~cancelled)).first,
+        features.learn_scaling(bookings).collect,
+        features.learn_indicators(bookings).limit(MAX_INDICATORS + 1).collect,
+    )
     if n_cancelled + n_kept == 0:
         raise ValueError("there are no cleaned bookings to learn from")
-    scaling = {row.feature: (row.mean, row.deviation) for row in features.learn_scaling(bookings).collect()}
-    indicators = sorted(row.feature for row in features.learn_indicators(bookings).take(MAX_INDICATORS + 1))
+    scaling = {row.feature: (row.mean, row.deviation) for row in numbers}
+    indicators = sorted(row.feature for row in categories)
     if len(indicators) > MAX_INDICATORS:
         raise ValueError(f"the bookings have over {MAX_INDICATORS} categories; a code column holds free text")
 
     n_features = len(features.NUMERIC) + len(indicators)
-    design = _design(bookings, scaling, indicators).withColumn("label", cancelled.cast("double"))
+    design = _design(spread(bookings), scaling, indicators).withColumn("label", cancelled.cast("double"))
     if not (n_cancelled and n_kept):
         theta = np.append(np.zeros(n_features), math.inf if n_cancelled else -math.inf)
     elif n_features <= max_newton_features:
