@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.defaults import SEED
-from roomtide.functions.numeric import add_all, random_draw
-from roomtide.functions.reshape import record
+from roomtide.functions.numeric import TOLERANCE, add_all, random_draw
 from roomtide.operators.grouping import first_rows, partition_by
 from roomtide.operators.taste import N_FACTORS
 from roomtide.sources.scratch import materialize
@@ -201,23 +200,25 @@ def _settle_bystanders(spotted: DataFrame, searchers: DataFrame, k: int) -> Data
     )
 
 
-def nearest_neighbours(directions: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` other bookings most like each one, from rows of ``booking_id`` and a unit ``vector``."""
-    require_range("k", k, 1, 200)
-    spotted = directions.withColumn("spot", F.transform("vector", lambda part: F.floor(part / _SPOT_WIDTH)))
-    searchers = materialize(first_rows(spotted, ["spot"], ["booking_id"], k + 1))
-    pairs = F.zip_with("similarities", "neighbour_ids", lambda near, other: record(distance=-near, neighbour_id=other))
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, k)
+def _directions(tastes: DataFrame) -> DataFrame:
+    """The vectors at unit length, each with its ``spot``. Those at the origin have no direction."""
+    parts = [F.col("vector")[place] for place in range(N_FACTORS)]
     return (
-        _search_cells(searchers, k)
-        .union(_settle_bystanders(spotted, searchers, k))
-        .groupBy("booking_id")
-        .agg(nearest.alias("nearest"))
-        .select("booking_id", F.posexplode("nearest").alias("place", "pair"))
-        .select(
-            "booking_id",
-            (F.col("place") + 1).alias("rank_no"),
-            "pair.neighbour_id",
-            F.least(-F.col("pair.distance"), F.lit(1.0)).alias("similarity"),
-        )
+        tastes.withColumn("length", F.sqrt(add_all(part * part for part in parts)))
+        .where(F.col("length") >= TOLERANCE)
+        .select("booking_id", F.array(*(part / F.col("length") for part in parts)).alias("vector"))
+        .withColumn("spot", F.array(*(F.floor(part / _SPOT_WIDTH) for part in parts)))
     )
+
+
+def nearest_neighbours(tastes: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` other bookings most like each one by cosine, from rows of ``booking_id`` and ``vector``."""
+    require_range("k", k, 1, 200)
+    spotted = _directions(materialize(tastes))
+    searchers = materialize(first_rows(spotted, ["spot"], ["booking_id"], k + 1))
+
+    lists = _search_cells(searchers, k).union(_settle_bystanders(spotted, searchers, k))
+    pairs = F.inline(F.arrays_zip("neighbour_ids", "similarities")).alias("neighbour_id", "similarity")
+    nearest = first_rows(lists.select("booking_id", pairs), ["booking_id"], [F.desc("similarity"), "neighbour_id"], k)
+    cosine = F.least("similarity", F.lit(1.0))
+    return nearest.select("booking_id", "rank_no", "neighbour_id", cosine.alias("similarity"))

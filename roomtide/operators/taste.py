@@ -45,16 +45,14 @@ class TasteModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
-        factors = _read_factors(spark, folder)
-        return cls(spark.read.parquet(f"{folder}/usage"), factors, _loadings(factors))
+        """Open a stored model. Any damaged file fails here rather than in the middle of a later job."""
+        usage, factors = spark.read.parquet(f"{folder}/usage"), _read_factors(spark, folder)
+        usage.count()
+        return cls(usage, factors, _loadings(factors))
 
-    def directions(self) -> DataFrame:
-        """Each booking's place in the taste space as a unit ``vector``. Bookings at the origin have none."""
-        projection = [weighted_usage(loadings) for loadings in self.loadings.T]
-        length = F.sqrt(add_all(part * part for part in projection))
-        located = self.usage.select("booking_id", F.array(*projection).alias("projection"), length.alias("length"))
-        unit = F.transform("projection", lambda part: part / F.col("length"))
-        return located.where(F.col("length") >= TOLERANCE).select("booking_id", unit.alias("vector"))
+    def projections(self) -> DataFrame:
+        """Each booking's place in the taste space, as a ``vector``."""
+        return self.usage.select("booking_id", F.array(*map(_weighted_usage, self.loadings.T)).alias("vector"))
 
 
 def _read_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +66,7 @@ def _loadings(factors: DataFrame) -> np.ndarray:
     return loadings
 
 
-def weighted_usage(weights: np.ndarray) -> Column:
+def _weighted_usage(weights: np.ndarray) -> Column:
     return add_all(F.col(service) * weight for service, weight in zip(SERVICES, weights.tolist()))
 
 
@@ -143,7 +141,7 @@ def suggest_unused(usage: DataFrame, top_n: int = 3) -> DataFrame:
     precision = np.linalg.inv(cross - np.outer(means, means) + _COMPLETION_RIDGE * np.eye(len(SERVICES)))
     slopes = np.eye(len(SERVICES)) - precision / np.diag(precision)
     scores = {
-        name: F.when(F.col(name) == 0, weighted_usage(weights) + float(mean - means @ weights))
+        name: F.when(F.col(name) == 0, _weighted_usage(weights) + float(mean - means @ weights))
         for name, mean, weights in zip(SERVICES, means, slopes.T)
     }
     others = [name for name in usage.columns if name not in SERVICES]

@@ -69,7 +69,7 @@ def approx_similar_guests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, neighbours: int = 20
 ) -> DataFrame:
     """Find look-alikes for every past guest, each within 0.001 in similarity of the true ones."""
-    return lookalikes.nearest_neighbours(_stored_model(Workspace(spark, data_dir, store_dir)).directions(), neighbours)
+    return lookalikes.nearest_neighbours(_stored_model(Workspace(spark, data_dir, store_dir)).projections(), neighbours)
 
 
 def upsell_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:

@@ -20,7 +20,7 @@ AWKWARD_TEXTS = [
 ]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text() | st.text(' ,"\\\r\n\x00a'), min_size=20))
 @example(AWKWARD_TEXTS)
 def test_any_text_survives_the_trip(spark, tmp_path_factory, texts):

@@ -55,9 +55,10 @@ def test_texts_are_retried_fall_back_and_are_never_paid_for_twice(spark, data_di
 
 
 def test_calls_keep_to_the_rate_limit(spark):
-    texts = frame(spark, "reviews", [{"text": "fine"}] * 2)
+    texts = frame(spark, "reviews", [{"text": "fine"}] * 8)
     calls = ask_models(texts, moody_endpoints(), CallPolicy(calls_per_second=20, lanes=1)).collect()
-    assert (calls[-1].received_at - calls[0].received_at).total_seconds() >= 0.95 * (len(calls) - 1) / 20
+    # A reply may come at any point of its slot, but the slots between the first and the last are whole.
+    assert (calls[-1].received_at - calls[0].received_at).total_seconds() >= (len(calls) - 2) / 20
 
 
 @pytest.mark.parametrize(

@@ -139,8 +139,8 @@ def test_lookalikes_cope_with_copies_crowds_and_tiny_tables(spark, scattered, co
     crowd = random.normal(1, 0.05, (crowded, 8))
     vectors = unit(np.vstack([random.normal(size=(scattered, 8)), np.ones((copies, 8)), crowd]))
     ids = np.arange(len(vectors)) * 7 - 20
-    directions = spark.createDataFrame(pa.table({"booking_id": ids, "vector": list(vectors)}))
-    assert_nearest(lookalikes.nearest_neighbours(directions), ids, vectors, 20)
+    with_origin = spark.createDataFrame(pa.table({"booking_id": [*ids, -99], "vector": [*(3 * vectors), np.zeros(8)]}))
+    assert_nearest(lookalikes.nearest_neighbours(with_origin), ids, vectors, 20)
 
 
 def test_completion_finds_hidden_services_more_often_than_popularity(spark, medium_data, usage):

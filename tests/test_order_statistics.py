@@ -36,7 +36,7 @@ def test_column_quantiles_are_exact(spark, shape):
     assert column_quantiles(rows, ["x"], PROBABILITIES)["x"] == pytest.approx(expected, rel=1e-13, abs=0)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=30))
 def test_column_quantiles_of_any_values(spark, values):
     rows = small_frame(spark, [(value,) for value in values], "x double")
