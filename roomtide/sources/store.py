@@ -29,7 +29,7 @@ _WHOLE, _CHANGE = "whole", "change"
 # What reading a missing or damaged output can raise.
 READ_ERRORS = (FileNotFoundError, ValueError, Py4JJavaError, PySparkException)
 
-# After this many upserts the next one writes the table whole again, which keeps reading cheap.
+# After this many upserts the table is written whole again, which keeps reading cheap.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -107,13 +107,10 @@ class StoredTable(VersionedFolder):
         """Let these rows supersede all stored rows with the same non-null keys, writing only the change."""
         if self.has_write(write_id):
             return
-        if not self.exists():
-            self._write(rows, _WHOLE, write_id, keys)
-        elif len(self._live_versions()) > MAX_PENDING_UPSERTS:
-            kept = self.read().join(rows.select(*keys).distinct(), list(keys), "left_anti")
-            self._write(rows.unionByName(kept), _WHOLE, write_id, keys)
-        else:
-            self._write(rows, _CHANGE, write_id, keys)
+        self._write(rows, _CHANGE if self.exists() else _WHOLE, write_id, keys)
+        _, *pending = self._live_versions()
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            self._write(self.read(), _WHOLE, keys=keys)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""

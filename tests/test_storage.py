@@ -67,7 +67,7 @@ def test_the_newest_upsert_wins_before_and_after_a_rewrite(table, rows, monkeypa
         table.upsert(rows(**change), ["key"])
         expected |= change
         assert content(table) == expected
-    assert [version.kind for version in table.versions()] == ["whole", "change", "change", "whole", "change"]
+    assert [version.kind for version in table.versions()] == ["whole", *["change", "change", "whole"] * 2]
 
 
 def test_a_table_without_rows_keeps_its_columns(table, rows):

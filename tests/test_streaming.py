@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomtide.catalog import jobs
+from roomtide.sources import store
 from roomtide.sources.store import StoredTable
 from roomtide.streaming.reviews import stream_review_reply_match
 from tests.support import assert_same_rows, by_sql, deliver, keyed, read_input, utc
@@ -25,7 +26,8 @@ def shuffled_parts(folder, name, count):
 
 
 @pytest.mark.parametrize("job", STREAMED_INPUTS)
-def test_restarts_between_shuffled_and_repeated_deliveries(spark, small_data, data_dir, store_dir, job):
+def test_restarts_between_shuffled_and_repeated_deliveries(spark, small_data, data_dir, store_dir, monkeypatch, job):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
     deliver(data_dir, lexicon=read_input(small_data, "lexicon"))
     parts = {name: shuffled_parts(small_data, name, 3) for name in STREAMED_INPUTS[job]}
     for delivered in (slice(0, 2), slice(2, 4), slice(0, 0)):
