@@ -96,6 +96,15 @@ def test_overbooking_optima_and_rejected_requests(spark, data_dir, store_dir):
     assert "17 extra rooms" in messages[2] and "18,820" in messages[2] and "even a full house" in messages[4]
 
 
+def test_tier_order_does_not_matter_and_equal_profits_take_the_lowest_level(spark, data_dir):
+    groups = [(7, 0.1, 333.3), (31, 0.3, 99.9), (13, 0.7, 71.7)]
+    nothing_at_stake = {**tiers((80, 0.3, 0)), "c_empty": 0.0}
+    deliver(data_dir, overbooking_requests=[tiers(*groups), tiers(*reversed(groups)), nothing_at_stake])
+    forwards, backwards, level = overbooking_plans.overbooking_solve(spark, data_dir).orderBy("request_id").collect()
+    assert forwards[1:] == backwards[1:]
+    assert (level.feasible, level.optimal_overbooking) == (True, 0)
+
+
 def last_fortnight(hotel_id, earlier, latest):
     """Bookings for 14 days; each week is given as (fulfilled, cancelled) per day."""
     return [

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from roomtide.catalog import jobs
 from roomtide.sources import store
 from roomtide.sources.store import StoredTable
+from roomtide.streaming.bookings import stream_latest_risk
 from roomtide.streaming.reviews import stream_review_reply_match
 from tests.support import assert_same_rows, by_sql, deliver, keyed, read_input, utc
 
@@ -72,3 +73,11 @@ def test_a_reply_is_timely_for_exactly_an_hour(spark, data_dir):
         2: ("lexicon", None),
         3: ("llm", 1),
     }
+
+
+def test_a_score_sent_thousands_of_times_counts_once_and_never_overtakes(spark, data_dir, store_dir, small_batches):
+    deliver(data_dir, score_log=[{"score_id": 1, "cancel_prob": 0.7, "scored_at": utc(2024, 12, 9)}])
+    stream_latest_risk(spark, data_dir, store_dir)
+    deliver(data_dir, score_log=[{"score_id": 2, "cancel_prob": 0.9}] * 5000 + [{"score_id": 3, "cancel_prob": -1.0}])
+    risks = stream_latest_risk(spark, data_dir, store_dir)
+    assert keyed(risks, "score_id", ("n_scores", "peak_prob", "risk_level")) == {1: (2, 0.9, "MODERATE")}
