@@ -3,41 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.reshape import constant
+from roomtide.sources.scratch import materialize
 
-
-def _range_of(key: Column, starts: list[list[int]]) -> Column:
-    """The place of the last start that is not beyond the key, by binary search."""
-    listed = constant(starts, "array<array<bigint>>")
-    strides = constant([2**power for power in reversed(range(len(starts).bit_length()))], "array<int>")
-
-    def advance(place: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, place + stride) <= key, place + stride).otherwise(place)
-
-    return F.aggregate(strides, F.lit(0), advance)
+# A monotonically increasing id holds the row's place within its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add a first column that numbers the rows 1..N. ``order`` is non-null integers that tell all rows apart.
+    """Add a first column that numbers the rows 1..N. ``order`` must tell all rows apart.
 
-    A pass over the keys alone cuts them into equal ranges, so even a frequent leading value is spread over
-    many tasks. Only each range's first key and size are collected. A row's number then follows from its key,
-    whichever task handles it and however often, and the full rows are shuffled just once.
+    The rows are sorted in ranges, so even a frequent leading value is spread over many tasks, and written
+    down with their place in their range. A row's number is that place plus the sizes of all earlier ranges,
+    whichever ranges Spark chose and however often a task is run.
     """
-    n_ranges = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    keys = rows.select(*(part.cast("long").alias(f"part{place}") for place, part in enumerate(order)))
-    cut = keys.repartitionByRange(n_ranges, *keys.columns).groupBy(F.spark_partition_id())
-    ranges = sorted(cut.agg(F.min(F.array(*keys.columns)).alias("start"), F.count("*").alias("size")).collect())
-
-    rows_before = constant(list(accumulate((found.size for found in ranges), initial=0)), "array<bigint>")
-    number = F.get(rows_before, "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        rows.withColumn("_range", _range_of(F.array(*order).cast("array<bigint>"), [found.start for found in ranges]))
-        .repartitionById(n_ranges, "_range")
-        .select(number.alias(name), *rows.columns)
-    )
+    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
+    sizes = ranged.groupBy("_range").count()
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = materialize(sizes.select("_range", before.alias("_before")))
+    number = F.col("_before") + F.col("_id") % (1 << _PLACE_BITS) + 1
+    return ranged.join(offsets, "_range").select(number.alias(name), *rows.columns)
