@@ -2,8 +2,8 @@
 
 A document is toxic if any of its sentences is: P(document) = 1 - product of (1 - P(sentence)), where a
 sentence's probability is logistic in the cues it holds. Only documents have labels, yet the fit has to blame
-sentences, so the model can point at them. Cues are words and five-letter word stems, all learned from the
-labels; there is no word list.
+sentences, so the model can point at them. Cues are words and the stems that they begin with, all learned
+from the labels; there is no word list.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from roomtide.llm.training import Adam, SampleBound, labelled_sample
 OFFENDING_SCORE = 0.5
 
 _SENTENCE_ENDS = ".!?\n\r。！？"
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 5, 7)
 # The likelihood-ratio statistic from which a word's leaning towards toxic documents is not put down to chance.
-_MIN_EVIDENCE = 12.0
-_CUE_PENALTY = 0.2
+_MIN_EVIDENCE = 8.0
+# The penalty on a cue's weight at that evidence. It falls with the cube of the evidence, as an adaptive lasso.
+_CUE_PENALTY = 0.6
 _PRIOR_BIAS = -6.0
 _STEPS = 400
 
@@ -57,13 +58,12 @@ class Sentences(NamedTuple):
         bounds = np.append(run_starts(np.searchsorted(breaks, words.starts)), len(words.starts))
         text = owners_of(np.diff(words.bounds))[bounds[:-1]]
         origin = characters.bounds[text]
-        ends = np.stack([words.ends, np.minimum(words.ends, words.starts + _STEM_LETTERS)], axis=1)
+        ends = np.column_stack([words.ends, words.starts[:, None] + _STEM_LETTERS])
+        word, form = np.nonzero(ends <= words.ends[:, None])
         # The lowest bit tells a stem from a word that is spelled like it.
-        hashes = span_hashes(words.symbols, words.starts[:, None], ends).view(np.int64) & ~1 | [0, 1]
-        exists = (words.ends - words.starts)[:, None] >= [0, _STEM_LETTERS]
-        sentence = np.repeat(owners_of(np.diff(bounds)), exists.sum(axis=1))
+        hashes = span_hashes(words.symbols, words.starts[word], ends[word, form]).view(np.int64) & ~1 | (form > 0)
         start, end = words.starts[bounds[:-1]] - origin, words.ends[bounds[1:] - 1] - origin
-        return cls(text, start, end, hashes[exists], sentence)
+        return cls(text, start, end, hashes, owners_of(np.diff(bounds))[word])
 
     def holding(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the place of a cue in it."""
@@ -82,8 +82,8 @@ def _log_likelihood(toxic: Column, rows: Column) -> Column:
     return sum(F.when(part > 0, part * F.log(F.try_divide(part, rows))).otherwise(0) for part in (toxic, rows - toxic))
 
 
-def _find_cues(sample: DataFrame) -> np.ndarray:
-    """The words and stems that toxic documents of the sample hold significantly more often than the others."""
+def _find_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words and stems that toxic documents hold significantly more often than others, and their evidence."""
     n_rows, n_toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
     rows, toxic = F.col("rows"), F.col("toxic")
     split = _log_likelihood(toxic, rows) + _log_likelihood(n_toxic - toxic, n_rows - rows)
@@ -92,9 +92,12 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
         .select("label", F.explode("features").alias("cue"))
         .groupBy("cue")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
-        .where((toxic * n_rows > n_toxic * rows) & (2 * (split - _log_likelihood(n_toxic, n_rows)) >= _MIN_EVIDENCE))
+        .withColumn("evidence", 2 * (split - _log_likelihood(n_toxic, n_rows)))
+        .where((toxic * n_rows > n_toxic * rows) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .toArrow()
+        .sort_by("cue")
     )
-    return np.sort(cues.select("cue").toArrow()["cue"].to_numpy())
+    return cues["cue"].to_numpy(), cues["evidence"].to_numpy()
 
 
 class Bags(NamedTuple):
@@ -106,6 +109,12 @@ class Bags(NamedTuple):
     sentence_of_hit: np.ndarray
     cue_of_hit: np.ndarray
 
+    def thinned(self, random: np.random.Generator) -> Bags:
+        """Blank half the suspect sentences of toxic documents that have several, so each cue learns to stand alone."""
+        spare = (self.labels == 1) & (np.bincount(self.bag_of_sentence, minlength=len(self.labels)) > 2)
+        shown = (random.random(len(self.bag_of_sentence)) >= 0.5 * spare[self.bag_of_sentence])[self.sentence_of_hit]
+        return self._replace(sentence_of_hit=self.sentence_of_hit[shown], cue_of_hit=self.cue_of_hit[shown])
+
     def gradients(self, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the labels' negative log-likelihood under the noisy-or."""
         logits = bias + np.bincount(self.sentence_of_hit, weights[self.cue_of_hit], len(self.bag_of_sentence))
@@ -136,7 +145,7 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SampleBound(), seed: int = 0
 ) -> ToxicityModel:
     """Learn sentence scores from document labels, on a sample within ``bound``.
 
@@ -144,13 +153,14 @@ def fit_toxicity(
     others explain. With no labels, or labels of one kind only, there are no cues and all sentences score alike.
     """
     sample = labelled_sample(docs, labels, label, bound)
-    cues = _find_cues(sample)
+    cues, evidence = _find_cues(sample)
+    penalties = _CUE_PENALTY * (_MIN_EVIDENCE / evidence) ** 3
     bags = _collect_bags(sample, cues)
     weights, bias = np.zeros(len(cues)), np.full(1, _PRIOR_BIAS)
-    optimiser = Adam([weights, bias])
+    optimiser, random = Adam([weights, bias]), np.random.default_rng(seed)
     for step in range(_STEPS):
-        by_cue, by_bias = bags.gradients(weights, bias)
-        optimiser.step([by_cue + _CUE_PENALTY, by_bias + 0.1 * (bias - _PRIOR_BIAS)], 0.4 * (1 - step / _STEPS))
+        by_cue, by_bias = bags.thinned(random).gradients(weights, bias)
+        optimiser.step([by_cue + penalties, by_bias + 0.1 * (bias - _PRIOR_BIAS)], 0.4 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], float(bias[0]))
 

@@ -25,12 +25,16 @@ class SampleBound(NamedTuple):
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
     """``doc_id``, ``label`` (0 or 1) and ``text`` of labelled documents, taken in hash order while they fit.
 
-    Null ids and null labels are left out. An id counts once, with its highest label and its greatest text.
+    Null ids and null labels are left out. An id counts once, with its highest label and its greatest text,
+    and of exact copies only the labelled one with the smallest id counts.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     marks = labels.groupBy(doc_id).agg(F.max((F.col(label).cast("int") > 0).cast("int")).alias("label")).dropna()
-    sizes = docs.groupBy(doc_id).agg(F.max(F.octet_length("text")).alias("size")).fillna({"size": 0})
-    drawn = marks.join(sizes, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound.max_rows)
+    facts = docs.groupBy(doc_id).agg(
+        F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("size"), F.max(F.xxhash64("text")).alias("content")
+    )
+    distinct = first_rows(marks.join(facts, "doc_id"), ["content"], ["doc_id"], 1)
+    drawn = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound.max_rows)
     chosen, room = [], bound.max_bytes
     for row in drawn.collect():
         if row.size <= room:
