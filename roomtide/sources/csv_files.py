@@ -47,14 +47,19 @@ def export_csv(rows: DataFrame, export: VersionedFolder) -> str:
     return folder
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, required: Iterable[str] = (), line_end: str = "\n"
-) -> DataFrame:
-    """Read CSV files into a declared schema, matching columns by their header names.
+def _line_end(spark: SparkSession, path: str | list[str]) -> str:
+    """How the header line ends. Left to guess, Spark would also rewrite the line breaks inside quoted cells."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, required: Iterable[str] = ()) -> DataFrame:
+    """Read CSV files with LF or CRLF line ends into a declared schema, matching columns by their header names.
 
     A column that the files lack reads as null, unless it is ``required``. A cell that does not fit its
     type fails the job rather than turn into null unnoticed.
     """
+    line_end = _line_end(spark, path)
 
     def reader() -> DataFrameReader:
         # Spark hands over unquoted empty cells as nullValue; a random one cannot collide with any text.

@@ -6,10 +6,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from roomtide.plans.loading import REQUIRED_BOOKING_COLUMNS
+from roomtide.plans.reviews import review_themes
 from roomtide.sources import schemas
 from roomtide.sources.csv_files import export_csv, read_csv
 from roomtide.sources.store import READ_ERRORS, VersionedFolder
-from tests.support import assert_same_rows, frame, utc
+from roomtide.sources.workspace import Workspace
+from tests.support import assert_same_rows, frame, keyed, utc
 
 # Made up for the test: texts that CSV writers and readers tend to damage.
 AWKWARD_TEXTS = [
@@ -46,7 +48,7 @@ def test_a_new_export_replaces_the_earlier_one(spark, store_dir):
 
 def test_outside_files_are_matched_by_header_name(spark, data_dir):
     Path(data_dir, "export.csv").write_bytes(b"adr,note,arrival_date,booking_id\r\n99.5,ignored,2024-03-01,7\r\n")
-    row = read_csv(spark, data_dir, schemas.BOOKINGS, line_end="\r\n").first()
+    row = read_csv(spark, data_dir, schemas.BOOKINGS).first()
     assert (row.booking_id, row.arrival_date, row.adr, row.country) == (7, date(2024, 3, 1), 99.5, None)
 
 
@@ -60,3 +62,12 @@ def test_a_cell_of_the_wrong_type_fails_the_read(spark, data_dir):
     Path(data_dir, "export.csv").write_text("booking_id,adr\n1,cheap\n")
     with pytest.raises(READ_ERRORS, match="cheap"):
         read_csv(spark, data_dir, schemas.BOOKINGS).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_jobs_keep_the_last_column_under_either_line_end(spark, data_dir, line_end):
+    # The reviews are made up for the test.
+    lines = ["review_id,hotel_id,text", "1,1,great pool", '2,1,"two\r\nlines"', ""]
+    Path(data_dir, "reviews.csv").write_bytes(line_end.join(lines).encode())
+    assert keyed(review_themes(spark, data_dir), "review_id", "n_themes") == {1: 1, 2: 0}
+    assert keyed(Workspace(spark, data_dir).input("reviews"), "review_id", "text") == {1: "great pool", 2: "two\r\nlines"}
