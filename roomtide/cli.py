@@ -8,8 +8,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
+from types import UnionType
 from typing import Any, get_args, get_origin
 
 from roomtide.catalog import Job, jobs
@@ -27,6 +28,8 @@ _CONVERTERS = {int: int, float: float, date: date.fromisoformat, datetime: _inst
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:
@@ -43,10 +46,11 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roomtide", description="Hotel revenue analytics on Spark.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A command for each offered job; by default, for each job of the catalog."""
+    parser = argparse.ArgumentParser(prog="roomtide", description="Run one of Roomtide's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -57,8 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("roomtide").setLevel(logging.INFO)

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.numeric import above, below, lookup
 from roomtide.functions.reshape import record
 from roomtide.operators import kpi_reports
-from roomtide.operators.business_mix import agency_share
 from roomtide.operators.issued_forecasts import coming_days
-from roomtide.operators.quality import hotel_grades
 
 # Alerts and actions always look at the last week, whatever period the headline figures cover.
 WEEK = 7
@@ -71,8 +69,8 @@ def _action_list() -> Column:
     return F.slice(F.array_compact(F.array(*due, *[F.lit(SPARE_ACTION)] * ACTION_COUNT)), 1, ACTION_COUNT)
 
 
-def _last_week(kpis: DataFrame, bookings: DataFrame) -> DataFrame:
-    return kpi_reports.recent_periods(kpis, WEEK).join(agency_share(bookings), "hotel_id", "left")
+def _last_week(kpis: DataFrame, standings: DataFrame) -> DataFrame:
+    return kpi_reports.recent_periods(kpis, WEEK).join(standings, "hotel_id", "left")
 
 
 def alerts(kpis: DataFrame, occupancy_forecast: DataFrame, today: date) -> DataFrame:
@@ -81,22 +79,22 @@ def alerts(kpis: DataFrame, occupancy_forecast: DataFrame, today: date) -> DataF
     return week.select("hotel_id", F.inline(_alert_list()))
 
 
-def actions(kpis: DataFrame, bookings: DataFrame) -> DataFrame:
+def actions(kpis: DataFrame, standings: DataFrame) -> DataFrame:
     """Exactly three suggested actions per hotel."""
-    listed = _last_week(kpis, bookings).select("*", F.posexplode(_action_list()).alias("place", "action"))
+    listed = _last_week(kpis, standings).select("*", F.posexplode(_action_list()).alias("place", "action"))
     return listed.select("hotel_id", (F.col("place") + 1).alias("action_no"), "action", "ota_share")
 
 
 def morning_briefing(
-    kpis: DataFrame, bookings: DataFrame, occupancy_forecast: DataFrame, today: date, period_days: int = WEEK
+    kpis: DataFrame, standings: DataFrame, occupancy_forecast: DataFrame, today: date, period_days: int = WEEK
 ) -> DataFrame:
     """The whole briefing in one row per hotel."""
-    week = _with_outlook(_last_week(kpis, bookings), occupancy_forecast, today)
+    week = _with_outlook(_last_week(kpis, standings), occupancy_forecast, today)
     advised = week.withColumns({"alerts": _alert_list()["alert"], "actions": _action_list()})
     if period_days != WEEK:
-        advice = advised.select("hotel_id", "outlook", "alerts", "actions")
+        advice = advised.select("hotel_id", "outlook", "alerts", "actions", "grade")
         advised = kpi_reports.recent_periods(kpis, period_days).join(advice, "hotel_id")
-    return advised.join(hotel_grades(bookings), "hotel_id", "left").select(
+    return advised.select(
         "hotel_id",
         F.lit(today).alias("as_of"),
         *kpi_reports.TRENDED,
@@ -110,7 +108,7 @@ def morning_briefing(
     )
 
 
-def messages(kpis: DataFrame, bookings: DataFrame, occupancy_forecast: DataFrame, today: date) -> DataFrame:
+def messages(kpis: DataFrame, standings: DataFrame, occupancy_forecast: DataFrame, today: date) -> DataFrame:
     """Each hotel's alerts and actions as numbered sentences, ready to be sent to its manager."""
     percent = F.col("observed") * 100
     sentences = {
@@ -136,7 +134,7 @@ def messages(kpis: DataFrame, bookings: DataFrame, occupancy_forecast: DataFrame
         F.array_distinct(_action_list()), lambda name: record(alert=name, level="action", observed=None, peak_date=None)
     )
     return (
-        _with_outlook(_last_week(kpis, bookings), occupancy_forecast, today)
+        _with_outlook(_last_week(kpis, standings), occupancy_forecast, today)
         .select("*", F.posexplode(F.concat(_alert_list(), to_do)).alias("place", "item"))
         .select("*", "item.*")
         .select(

@@ -107,13 +107,6 @@ def commission_totals(channels: DataFrame) -> DataFrame:
     )
 
 
-def agency_share(bookings: DataFrame, days: int = 60) -> DataFrame:
-    """The share of each hotel's bookings in its last ``days`` arrival days that came through agencies."""
-    totals = _recent_totals(bookings, days - 1, by_agency=F.col("distribution_channel").eqNullSafe(AGENCY_CHANNEL))
-    through_agencies = F.sum(F.when(F.col("by_agency"), F.col("n_all")).otherwise(0))
-    return totals.groupBy("hotel_id").agg((through_agencies / F.sum("n_all")).alias("ota_share"))
-
-
 def top_countries(bookings: DataFrame, lookback_days: int = 365, top_n: int = 10) -> DataFrame:
     """Each hotel's guest countries with the most revenue."""
     require_range("lookback_days", lookback_days, 30, 2000)

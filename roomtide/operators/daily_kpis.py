@@ -56,10 +56,10 @@ def day_totals(bookings: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def rate_counts(bookings: DataFrame, *more: Column) -> DataFrame:
-    """How often each hotel charged each rate, and any further aggregates."""
+def rate_counts(bookings: DataFrame, *more_keys: Column) -> DataFrame:
+    """How often each hotel charged each rate, apart by any further keys."""
     rated = bookings.where(F.col("adr").isNotNull())
-    return rated.groupBy("hotel_id", F.col("adr").alias("value")).agg(F.count("*").alias("n"), *more)
+    return rated.groupBy("hotel_id", F.col("adr").alias("value"), *more_keys).agg(F.count("*").alias("n"))
 
 
 def _booked_days(totals: DataFrame, rates: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
-from functools import cache
 from itertools import compress
 
 import numpy as np
@@ -180,9 +179,13 @@ def seasonal_days(models: DataFrame, first_day: Column, days: Column | int, seas
 
     @F.arrow_udf("array<double>")
     def effects(weights: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        waves = cache(lambda start, length: _waves(np.arange(start, start + length)) * wanted)
-        spans = zip(weights.to_pylist(), starts.to_pylist(), lengths.to_pylist())
-        return pa.array([waves(start, length) @ weight for weight, start, length in spans], pa.list_(pa.float64()))
+        by_wave = weights.flatten().to_numpy().reshape(-1, len(wanted)) * wanted
+        starts, lengths = starts.to_numpy(), lengths.to_numpy()
+        steps = np.arange(lengths.max(initial=0))
+        paths = np.empty((len(starts), len(steps)))
+        for start in np.unique(starts):
+            paths[starts == start] = by_wave[starts == start] @ _waves(start + steps).T
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), paths[steps < lengths[:, None]])
 
     path = effects("wave_weights", F.unix_date(first_day), F.lit(days))
     model_days = models.select("*", F.posexplode(path).alias("offset", "log_season"))

@@ -104,6 +104,17 @@ def with_drift_reason(judged: DataFrame) -> DataFrame:
     return judged.withColumn("reason", F.when(F.col("status") == "drift", reason))
 
 
+def model_health(models: DataFrame, stored_errors: DataFrame, current_errors: DataFrame) -> DataFrame:
+    """Each stored model's error when it was trained and now, and whether it has drifted."""
+    keys = list(SERIES_KEYS)
+    compared = (
+        models.select(*keys, "cutoff")
+        .join(stored_errors.select(*keys, F.col("mape").alias("baseline_mape")), keys, "left")
+        .join(current_errors.withColumnsRenamed({"mape": "current_mape", "n_test": "n_days"}), keys, "left")
+    )
+    return with_drift_reason(judge_drift(compared.fillna({"n_days": 0})))
+
+
 def retrain_decisions(gate: DataFrame, drifts: DataFrame) -> DataFrame:
     """Whether each hotel's models are to be trained, skipped or blocked, and what a forced run would do."""
     by_hotel = drifts.groupBy("hotel_id").agg(

@@ -140,3 +140,24 @@ def summarise_ablation(results: DataFrame) -> DataFrame:
         "n_series",
     )
     return summary.withColumn("interpretation", reading)
+
+
+def read_ablation(results: DataFrame) -> DataFrame:
+    """Each result for a left-out signal with a ``verdict`` (helps, hurts or unclear) and a sentence."""
+    verdict = F.when(~F.col("significant"), "unclear").when(F.col("mape_delta") > 0, "helps").otherwise("hurts")
+    conclusions = {
+        "helps": "That is significantly worse, so keep it.",
+        "hurts": "That is significantly better, so it only adds noise here.",
+        "unclear": "The difference may be chance.",
+    }
+    reading = F.format_string(
+        "Without %s the %s forecast is off by %.1f%% in place of %.1f%%. %s",
+        lookup(F.col("variant"), {"none": "outside data"}, F.col("variant")),
+        "metric",
+        F.col("mape") * 100,
+        (F.col("mape") - F.col("mape_delta")) * 100,
+        lookup(verdict, conclusions),
+    )
+    return results.where(F.col("variant") != FULL_VARIANT).select(
+        *SERIES_KEYS, "variant", "mape_delta", "p_value", verdict.alias("verdict"), reading.alias("interpretation")
+    )

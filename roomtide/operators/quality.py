@@ -67,19 +67,25 @@ def _missing_pct(columns: Sequence[str]) -> Column:
     return 100 * (cells - F.sum(add_all(F.col(f"filled_{name}") for name in columns))) / cells
 
 
-def _grading(columns: Sequence[str]) -> list[Column]:
-    missing = _missing_pct(columns)
+def _drift_score() -> Column:
     gap = F.abs(F.max_by("cancel_rate", "year") - F.min_by("cancel_rate", "year"))
     # The inner rounding removes noise that could tip an exact half downwards.
-    drift = F.round(F.round(gap, 12), 4)
-    grade = first_match(
-        (((missing < most) & (drift < widest), name) for name, (most, widest) in GRADE_LIMITS.items()), FAILING_GRADE
-    )
+    return F.round(F.round(gap, 12), 4)
+
+
+def grade(missing_pct: Column) -> Column:
+    """An aggregate over rows with a ``year`` and its ``cancel_rate``: their grade, given their gaps."""
+    rules = (((missing_pct < most) & (_drift_score() < widest), name) for name, (most, widest) in GRADE_LIMITS.items())
+    return first_match(rules, FAILING_GRADE)
+
+
+def _grading(columns: Sequence[str]) -> list[Column]:
+    missing = _missing_pct(columns)
     return [
         or_else(F.sum("n"), 0).alias("total_rows"),
         missing.alias("total_missing_pct"),
-        drift.alias("drift_score"),
-        grade.alias("grade"),
+        _drift_score().alias("drift_score"),
+        grade(missing).alias("grade"),
     ]
 
 

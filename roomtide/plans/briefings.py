@@ -1,22 +1,25 @@
-"""What each hotel manager is told in the morning. Without a forecast, a briefing just has no outlook."""
+"""What each hotel manager is told in the morning about the days up to yesterday.
+
+Without a forecast, a briefing just has no outlook.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.defaults import TODAY
 from roomtide.operators import briefing
 from roomtide.plans.forecasts import current_forecasts
-from roomtide.plans.kpis import read_recent_kpis
+from roomtide.plans.kpi_store import read_kpis, read_kpis_and_standings
 from roomtide.sources.workspace import Workspace
 
 __all__ = ["briefing_alerts", "briefing_actions", "briefing_messages", "morning_briefing"]
 
 
-def _two_periods(workspace: Workspace, period_days: int = briefing.WEEK) -> DataFrame:
-    return read_recent_kpis(workspace, 2 * max(period_days, briefing.WEEK))
+def _facts(workspace: Workspace, today: date, period_days: int = briefing.WEEK) -> tuple[DataFrame, DataFrame]:
+    return read_kpis_and_standings(workspace, today - timedelta(1), 2 * max(period_days, briefing.WEEK))
 
 
 def _occupancy_forecast(workspace: Workspace) -> DataFrame:
@@ -28,13 +31,15 @@ def briefing_alerts(
 ) -> DataFrame:
     """Raise every hotel's alerts on cancellations, occupancy and coming demand."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.alerts(_two_periods(workspace), _occupancy_forecast(workspace), today)
+    kpis = read_kpis(workspace, today - timedelta(1), 2 * briefing.WEEK)
+    return briefing.alerts(kpis, _occupancy_forecast(workspace), today)
 
 
-def briefing_actions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def briefing_actions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = TODAY
+) -> DataFrame:
     """Suggest three actions for the day to every hotel manager."""
-    workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.actions(_two_periods(workspace), workspace.bookings())
+    return briefing.actions(*_facts(Workspace(spark, data_dir, store_dir), today))
 
 
 def briefing_messages(
@@ -42,7 +47,7 @@ def briefing_messages(
 ) -> DataFrame:
     """Word every hotel's alerts and actions as sentences for its manager."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return briefing.messages(_two_periods(workspace), workspace.bookings(), _occupancy_forecast(workspace), today)
+    return briefing.messages(*_facts(workspace, today), _occupancy_forecast(workspace), today)
 
 
 def morning_briefing(
@@ -51,6 +56,6 @@ def morning_briefing(
     """Assemble every hotel's whole briefing and store it as one JSON record per hotel."""
     workspace = Workspace(spark, data_dir, store_dir)
     briefings = briefing.morning_briefing(
-        _two_periods(workspace, period_days), workspace.bookings(), _occupancy_forecast(workspace), today, period_days
+        *_facts(workspace, today, period_days), _occupancy_forecast(workspace), today, period_days
     )
     return workspace.report("morning_briefing").replace(briefings)

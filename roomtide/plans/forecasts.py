@@ -9,9 +9,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TRAIN_CUTOFF
-from roomtide.operators import forecast_model, forecasting, issued_forecasts, series, signals
-from roomtide.plans.kpis import read_kpis
+from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TODAY, TRAIN_CUTOFF
+from roomtide.operators import forecast_model, forecast_monitoring, forecasting, issued_forecasts, series, signals
+from roomtide.plans.kpi_store import read_history
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 from roomtide.validation import require_range
@@ -24,6 +24,9 @@ __all__ = [
     "forecast_backtest",
     "ablation_study",
     "ablation_summary",
+    "ablation_readings",
+    "forecast_with_error",
+    "forecast_model_health",
 ]
 
 MODEL_TABLE, FORECAST_TABLE, ERROR_TABLE = "forecast_models", "forecasts", "forecast_errors"
@@ -39,12 +42,14 @@ def _calendar(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS) ->
     return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day)
 
 
-def _history(workspace: Workspace, calendar: DataFrame, metrics: Sequence[str] = series.METRICS) -> DataFrame:
-    return series.actuals_with_signals(read_kpis(workspace), workspace.input("hotels"), calendar, metrics)
+def _history(
+    workspace: Workspace, calendar: DataFrame, cutoff: date, metrics: Sequence[str] = series.METRICS
+) -> DataFrame:
+    return series.actuals_with_signals(read_history(workspace, cutoff), workspace.input("hotels"), calendar, metrics)
 
 
 def _fit_and_store(workspace: Workspace, calendar: DataFrame, run_id: str, cutoff: date, days: int) -> DataFrame:
-    fitted = forecast_model.fit(_history(workspace, calendar), [cutoff])
+    fitted = forecast_model.fit(_history(workspace, calendar, cutoff), [cutoff])
     models = fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)})
     return workspace.table(MODEL_TABLE).replace(models, run_id)
 
@@ -81,7 +86,7 @@ def forecast_frame(
 ) -> DataFrame:
     """Lay out the forecasting input: positive daily targets with scaled signals, split in time."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return series.scaled_frame(_history(workspace, _calendar(workspace, cutoff)), cutoff)
+    return series.scaled_frame(_history(workspace, _calendar(workspace, cutoff), cutoff), cutoff)
 
 
 def forecast_train(
@@ -115,7 +120,8 @@ def forecast_backtest(
     """Test the forecast model from several past cutoffs against always forecasting the mean."""
     require_range("horizon_days", horizon_days, 1, 365)
     workspace = Workspace(spark, data_dir, store_dir)
-    return forecasting.backtest(_history(workspace, _calendar(workspace, max(cutoffs))), cutoffs, horizon_days)
+    history = _history(workspace, _calendar(workspace, max(cutoffs)), max(cutoffs))
+    return forecasting.backtest(history, cutoffs, horizon_days)
 
 
 def ablation_study(
@@ -129,14 +135,50 @@ def ablation_study(
     """Measure what each outside signal adds to the forecasts. Stored results of other metrics are kept."""
     workspace = Workspace(spark, data_dir, store_dir)
     results = workspace.table(ABLATION_TABLE)
-    history = _history(workspace, _calendar(workspace, cutoff), metrics)
+    history = _history(workspace, _calendar(workspace, cutoff), cutoff, metrics)
     results.upsert(forecasting.ablate_signals(history, cutoff), ["metric"])
     return results.read().where(F.col("metric").isin(*metrics))
 
 
+def _stored_ablation(workspace: Workspace) -> DataFrame:
+    if not workspace.has_table(ABLATION_TABLE):
+        ablation_study(workspace.spark, workspace.data_dir, workspace.store_dir)
+    return workspace.table(ABLATION_TABLE).read()
+
+
 def ablation_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sum the stored ablation results up over all hotels, in figures and words; run the study if needed."""
+    return forecasting.summarise_ablation(_stored_ablation(Workspace(spark, data_dir, store_dir)))
+
+
+def ablation_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Say in a sentence what each signal does for each hotel's forecast; run the study if needed."""
+    return forecasting.read_ablation(_stored_ablation(Workspace(spark, data_dir, store_dir)))
+
+
+def _stored_forecasts(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The stored forecasts and their hold-out errors, after training if there are none."""
+    if not workspace.has_table(ERROR_TABLE):
+        train_forecasts(workspace, uuid4().hex)
+    return workspace.table(FORECAST_TABLE).read(), workspace.table(ERROR_TABLE).read()
+
+
+def forecast_with_error(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = TODAY, horizon_days: int = 90
+) -> DataFrame:
+    """Serve the stored forecasts from today on, each beside the error that its model made on held-out days."""
+    require_range("horizon_days", horizon_days, 1, 365)
+    forecasts, errors = _stored_forecasts(Workspace(spark, data_dir, store_dir))
+    coming = forecasts.where(F.col("ds").between(today, today + timedelta(horizon_days - 1))).drop("y")
+    return coming.join(errors, list(series.SERIES_KEYS), "left").withColumn("accuracy", 1 - F.col("mape"))
+
+
+def forecast_model_health(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = TODAY
+) -> DataFrame:
+    """Hold each stored forecast against all actuals known by now, and flag drift. A stored model is not retrained."""
     workspace = Workspace(spark, data_dir, store_dir)
-    if not workspace.has_table(ABLATION_TABLE):
-        ablation_study(spark, data_dir, workspace.store_dir)
-    return forecasting.summarise_ablation(workspace.table(ABLATION_TABLE).read())
+    forecasts, stored_errors = _stored_forecasts(workspace)
+    known = series.actuals(read_history(workspace, today - timedelta(1)))
+    current_errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, known))
+    return forecast_monitoring.model_health(workspace.table(MODEL_TABLE).read(), stored_errors, current_errors)

@@ -1,44 +1,23 @@
-"""Building, refreshing and reporting on the daily KPI table."""
+"""Building, refreshing and reporting on the daily KPI table.
+
+Reports end on ``last_day``, which by default is the stored table's last day.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.concurrency import side_by_side
 from roomtide.defaults import HISTORY_END, HISTORY_START
-from roomtide.operators import daily_kpis, kpi_reports
-from roomtide.operators.grouping import add_up
-from roomtide.sources.store import StoredTable
-from roomtide.sources.workspace import MAIN_BOOKINGS, Workspace
+from roomtide.operators import daily_kpis, kpi_reports, standings
+from roomtide.plans import kpi_store
+from roomtide.plans.kpi_store import read_kpis
+from roomtide.sources.workspace import Workspace
 
 __all__ = ["daily_kpis_build", "daily_kpis_refresh", "kpi_summary", "period_trends", "revenue_trend", "holiday_demand"]
 
-KPI_TABLE = "daily_kpis"
-
-
-def read_kpis(workspace: Workspace) -> DataFrame:
-    """The stored KPI table. If there is none, the same rows are derived from the bookings."""
-    if workspace.has_table(KPI_TABLE):
-        return workspace.table(KPI_TABLE).read()
-    return daily_kpis.from_bookings(workspace.bookings(), workspace.input("hotels"))
-
-
-def read_recent_kpis(workspace: Workspace, days: int) -> DataFrame:
-    """The KPI table's last days. All hotels end on the same day, so a plain date filter spares reading the rest."""
-    kpis = read_kpis(workspace)
-    last_day = kpis.agg(F.max("ds")).first()[0] if workspace.has_table(KPI_TABLE) else HISTORY_END
-    return kpis.where(F.col("ds") > F.date_sub(F.lit(last_day), days))
-
-
-def _in_day_order(kpis: DataFrame) -> DataFrame:
-    """Rows ordered by day within each file, so that Parquet's statistics can skip the days not asked for."""
-    return kpis.sortWithinPartitions("ds")
-
 
 def daily_kpis_build(
     spark: SparkSession,
@@ -48,55 +27,17 @@ def daily_kpis_build(
     first_day: date = HISTORY_START,
     last_day: date = HISTORY_END,
 ) -> DataFrame:
-    """Roll all bookings up into the gap-free daily KPI table and store it."""
-    workspace = Workspace(spark, data_dir, store_dir)
-    bookings = workspace.bookings(daily_kpis.REQUIRED_COLUMNS)
-    kpis = daily_kpis.from_bookings(bookings, workspace.input("hotels"), first_day, last_day)
-    return workspace.table(KPI_TABLE).replace(_in_day_order(kpis))
+    """Roll all bookings up into the gap-free daily KPI table and store it.
 
-
-def _extend_summary(
-    table: StoredTable, summarise: Callable[..., DataFrame], bookings: DataFrame, last_day: date
-) -> DataFrame:
-    """Append a summary of the bookings that were loaded, or arrive, after all it covers; return all its rows."""
-    reach = {"loaded_through": F.unix_micros("loaded_at"), "arrived_through": F.col("arrival_date")}
-    if table.exists():
-        loaded, arrived = table.read().agg(*map(F.max, reach)).first()
-        if arrived is not None:
-            if last_day < arrived:
-                raise ValueError(f"last_day must not lie before {arrived}, which the KPI table already covers")
-            is_later = F.col("loaded_at") > F.timestamp_micros(F.lit(loaded))
-            bookings = bookings.where(is_later | (F.col("arrival_date") > arrived))
-    table.append(summarise(bookings, *(F.max(column).alias(name) for name, column in reach.items())))
-    return table.read().drop(*reach)
-
-
-def update_kpis(
-    workspace: Workspace, bookings: DataFrame, first_day: date = HISTORY_START, last_day: date = HISTORY_END
-) -> DataFrame:
-    """Bring the stored KPI table up to date with newly loaded bookings, however late they are, and return it.
-
-    Each stored summary records how far it reaches, in load time and in arrivals. So only new bookings are
-    read, also when ``last_day`` moves on, and an update that is repeated after a stop counts none twice.
-    Only new and changed days are written.
+    A lasting store also gets each hotel's standing, so that briefings need not read bookings.
     """
-    used = daily_kpis.arriving_between(bookings, first_day, last_day)
-    summaries = f"daily_kpi_summaries/from_{first_day}"
-    totals, rates = side_by_side(
-        workspace.spark,
-        partial(_extend_summary, workspace.table(f"{summaries}/totals"), daily_kpis.day_totals, used, last_day),
-        partial(_extend_summary, workspace.table(f"{summaries}/rates"), daily_kpis.rate_counts, used, last_day),
-    )
-    fresh = daily_kpis.from_summaries(
-        add_up(totals, *daily_kpis.KEYS),
-        add_up(rates, "hotel_id", "value"),
-        workspace.input("hotels"),
-        last_day,
-    )
-    table = workspace.table(KPI_TABLE)
-    changed = daily_kpis.changed_days(fresh, table.read()) if table.exists() else fresh
-    table.upsert(_in_day_order(changed), daily_kpis.KEYS)
-    return table.read()
+    workspace = Workspace(spark, data_dir, store_dir)
+    coverage = kpi_store.present_coverage(workspace, first_day, last_day)
+    bookings = workspace.bookings(daily_kpis.REQUIRED_COLUMNS)
+    if store_dir:
+        kpi_store.store_standings(workspace, standings.day_facts(bookings), coverage)
+    kpi_store.store_kpis(workspace, bookings, coverage)
+    return kpi_store.stored_kpis(workspace)
 
 
 def daily_kpis_refresh(
@@ -109,33 +50,40 @@ def daily_kpis_refresh(
 ) -> DataFrame:
     """Refresh the stored KPI table with new and late bookings, and show what each day gained.
 
-    A store without the table first gets one from the bookings loaded before ``since``. A main table that
-    the feed loader rewrote may have lost rows, which only ``daily_kpis_build`` can follow.
+    A store without the table first gets one from the bookings loaded before ``since``. The first refresh
+    reads all booking files, as does one after a file was rewritten; any other reads only the new files.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    if workspace.has_table(MAIN_BOOKINGS):
-        raise ValueError("the feed loader keeps this store's bookings, so its KPIs must come from daily_kpis_build")
-    bookings = workspace.bookings((*daily_kpis.REQUIRED_COLUMNS, "loaded_at"))
-    if not workspace.has_table(KPI_TABLE):
-        update_kpis(workspace, bookings.where(F.col("loaded_at") < since), last_day=last_day)
-    earlier = read_kpis(workspace)
-    current = update_kpis(workspace, bookings, last_day=last_day)
-    shown = current.select(
+    bookings = workspace.bookings(daily_kpis.REQUIRED_COLUMNS)
+    if kpi_store.stored_coverage(workspace) is None:
+        is_early = F.col("loaded_at") < since if "loaded_at" in bookings.columns else F.lit(False)
+        coverage = kpi_store.present_coverage(workspace, HISTORY_START, last_day, bookings="some")
+        kpi_store.store_kpis(workspace, bookings.where(is_early), coverage)
+    earlier = kpi_store.stored_kpis(workspace)
+    kpi_store.update_kpis(workspace, last_day)
+    shown = kpi_store.stored_kpis(workspace).select(
         *daily_kpis.KEYS, "total_bookings", "cancellations", "revenue", "avg_adr", "occupancy_rate", "revpar"
     )
     return daily_kpis.growth_since(shown, earlier)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, days: int = 30) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Summarise each hotel's last days, with traffic lights."""
-    return kpi_reports.summarise(read_recent_kpis(Workspace(spark, data_dir, store_dir), days), days)
+    return kpi_reports.summarise(read_kpis(Workspace(spark, data_dir, store_dir), last_day, days), days)
 
 
 def period_trends(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, period_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    period_days: int = 7,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Compare each hotel's last period with the one before on four KPIs."""
-    kpis = read_recent_kpis(Workspace(spark, data_dir, store_dir), 2 * period_days)
+    kpis = read_kpis(Workspace(spark, data_dir, store_dir), last_day, 2 * period_days)
     return kpi_reports.period_trends(kpis, period_days)
 
 
@@ -146,12 +94,15 @@ def revenue_trend(
     *,
     lookback_days: int = 180,
     rolling_days: int = 7,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Give each hotel's recent daily revenue and occupancy with rolling means."""
-    kpis = read_recent_kpis(Workspace(spark, data_dir, store_dir), lookback_days + 1)
+    kpis = read_kpis(Workspace(spark, data_dir, store_dir), last_day, lookback_days + 1)
     return kpi_reports.revenue_trend(kpis, lookback_days, rolling_days)
 
 
-def holiday_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def holiday_demand(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, last_day: date | None = None
+) -> DataFrame:
     """Compare each hotel's business on public holidays with ordinary days."""
-    return kpi_reports.holiday_demand(read_kpis(Workspace(spark, data_dir, store_dir)))
+    return kpi_reports.holiday_demand(read_kpis(Workspace(spark, data_dir, store_dir), last_day))

@@ -10,7 +10,7 @@ from roomtide.operators import classifier_metrics, forecast_monitoring, issued_f
 from roomtide.operators.series import METRICS, actuals
 from roomtide.plans.data_quality import hotel_quality_gate
 from roomtide.plans.forecasts import current_forecasts
-from roomtide.plans.kpis import read_kpis
+from roomtide.plans.kpi_store import read_kpis
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.defaults import HISTORY_START, TODAY, TRAIN_CUTOFF
 from roomtide.operators import forecast_model, forecasting, pricing, series, signals
 from roomtide.plans.forecasts import current_forecasts
-from roomtide.plans.kpis import read_kpis
+from roomtide.plans.kpi_store import read_history
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 from roomtide.validation import require_range
@@ -18,7 +18,8 @@ __all__ = ["demand_index", "price_recommendation", "room_tier_prices", "forecast
 
 
 def _demand(workspace: Workspace, today: date, days: int) -> DataFrame:
-    return pricing.demand_index(current_forecasts(workspace, ["occupancy"]), read_kpis(workspace), today, days)
+    kpis = read_history(workspace, today - timedelta(1))
+    return pricing.demand_index(current_forecasts(workspace, ["occupancy"]), kpis, today, days)
 
 
 def _rates(workspace: Workspace, demand: DataFrame, today: date, days: int) -> DataFrame:
@@ -66,7 +67,8 @@ def forecast_to_price(
         raise ValueError(f"cutoff must lie before today, got {cutoff} and {today}")
     workspace = Workspace(spark, data_dir, store_dir)
     hotels, last_day = workspace.input("hotels"), today + timedelta(days=horizon_days - 1)
-    kpis = materialize(read_kpis(workspace).select("hotel_id", "ds", "month", "year", "occupancy_rate"))
+    history = read_history(workspace, today - timedelta(1))
+    kpis = materialize(history.select("hotel_id", "ds", "month", "year", "occupancy_rate"))
     calendar = materialize(signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day))
 
     models = forecast_model.fit(series.actuals_with_signals(kpis, hotels, calendar, ["occupancy"]), [cutoff])

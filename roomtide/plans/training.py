@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +18,7 @@ from roomtide.operators.signals import SIGNALS
 from roomtide.plans.cancellations import EVALUATION_REPORT, train_classifier
 from roomtide.plans.data_quality import QUALITY_REPORT, publish_quality_report
 from roomtide.plans.forecasts import FORECAST_TABLE, train_forecasts
-from roomtide.plans.kpis import read_kpis
+from roomtide.plans.kpi_store import kpi_period, read_kpis
 from roomtide.sources import files
 from roomtide.sources.scratch import small_frame
 from roomtide.sources.workspace import Workspace
@@ -28,6 +28,8 @@ __all__ = ["train_models", "training_run"]
 log = logging.getLogger(__name__)
 
 REGISTRY = "training_runs"
+# A run that drift has caused learns from all but this many last days, on which the new baseline is measured.
+DRIFT_HOLDOUT_DAYS = 28
 BASELINE_METRICS = (*(f"{metric}_mape" for metric in series.METRICS), "cancellation_auc", "cancellation_accuracy")
 _OUTCOME_COLUMNS = "status string, grade string, total_rows bigint, history_rows bigint, " + ", ".join(
     f"{name} double" for name in BASELINE_METRICS
@@ -114,7 +116,8 @@ def train_models(
     """Train the forecast and cancellation models if that is due, and return the outcome with the baseline.
 
     A stored quality report below the minimum grade blocks training, even with ``force``. Otherwise it is
-    due when forced, when there is no baseline, or when the stored forecasts have drifted.
+    due when forced, when there is no baseline, or when the stored forecasts have drifted. In that last
+    case the cutoff moves on, so that the days which drifted are learned.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     data_quality = _stored_quality(workspace)
@@ -125,10 +128,13 @@ def train_models(
         status = "skipped"
     else:
         status, run_id = "trained", uuid4().hex
+        trigger = "forced" if force else "drift" if baseline else "no_baseline"
+        if trigger == "drift":
+            cutoff = max(cutoff, kpi_period(workspace)[1] - timedelta(DRIFT_HOLDOUT_DAYS))
         report = {
             "run_id": run_id,
             "trained_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
-            "trigger": "forced" if force else "drift" if baseline else "no_baseline",
+            "trigger": trigger,
             **_train_both(workspace, run_id, cutoff),
             "data_quality": data_quality.asDict(),
         }

@@ -24,7 +24,7 @@ from roomtide.sources import files
 
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
-_WHOLE, _CHANGE = "whole", "change"
+WHOLE, CHANGE = "whole", "change"
 
 # What reading a missing or damaged output can raise.
 READ_ERRORS = (FileNotFoundError, ValueError, Py4JJavaError, PySparkException)
@@ -61,14 +61,19 @@ class VersionedFolder:
 
     def current(self) -> str:
         """The folder of the newest finished version."""
-        return self._live_versions()[-1].path
+        return self.live_versions()[-1].path
+
+    def current_write_id(self) -> str | None:
+        """The id under which the newest finished version was written; None if there is no version."""
+        found = self.versions()
+        return found[-1].write_id if found else None
 
     def has_write(self, write_id: str | None) -> bool:
         """Whether a write under this id has already finished."""
         return write_id is not None and any(found.write_id == write_id for found in self.versions())
 
     @contextmanager
-    def new_version(self, kind: str = _WHOLE, write_id: str | None = None) -> Iterator[str]:
+    def new_version(self, kind: str = WHOLE, write_id: str | None = None) -> Iterator[str]:
         """Yield a new folder to write into. It becomes current only if the block ends without an error."""
         number = max((found.number for found in self.versions()), default=0) + 1
         # The random part keeps this attempt apart from what a stopped one may have left behind.
@@ -76,12 +81,12 @@ class VersionedFolder:
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
-    def _live_versions(self) -> list[Version]:
+    def live_versions(self) -> list[Version]:
         """The newest whole version and the changes made since."""
         found = self.versions()
         if not found:
             raise FileNotFoundError(f"nothing is stored in {self.path}")
-        return found[max(place for place, version in enumerate(found) if version.kind == _WHOLE) :]
+        return found[max(place for place, version in enumerate(found) if version.kind == WHOLE) :]
 
 
 class StoredTable(VersionedFolder):
@@ -97,24 +102,24 @@ class StoredTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._scan(rows.schema, [self._write(rows, _WHOLE, write_id)])
+        return self._scan(rows.schema, [self._write(rows, WHOLE, write_id)])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         if not self.has_write(write_id):
-            self._write(rows, _CHANGE if self.exists() else _WHOLE, write_id)
+            self._write(rows, CHANGE if self.exists() else WHOLE, write_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], write_id: str | None = None) -> None:
         """Let these rows supersede all stored rows with the same non-null keys, writing only the change."""
         if self.has_write(write_id):
             return
-        self._write(rows, _CHANGE if self.exists() else _WHOLE, write_id, keys)
-        _, *pending = self._live_versions()
+        self._write(rows, CHANGE if self.exists() else WHOLE, write_id, keys)
+        _, *pending = self.live_versions()
         if len(pending) >= MAX_PENDING_UPSERTS:
-            self._write(self.read(), _WHOLE, keys=keys)
+            self._write(self.read(), WHOLE, keys=keys)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        whole, *changes = live = self._live_versions()
+        whole, *changes = live = self.live_versions()
         layout = json.loads(files.read_text(self.spark, f"{live[-1].path}/{_LAYOUT}"))
         schema, keys = schema or StructType.fromJson(layout["schema"]), layout["keys"]
         if not keys or not changes:
@@ -146,3 +151,30 @@ class StoredTable(VersionedFolder):
             layout = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
             files.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
         return folder
+
+
+class PartitionedTable(VersionedFolder):
+    """A Parquet table with a folder for each value of an integer column. A change replaces whole partitions."""
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        super().__init__(spark, path)
+        self.partition = partition
+
+    def replace(self, rows: DataFrame, write_id: str | None = None, *, only_their_partitions: bool = False) -> None:
+        with self.new_version(CHANGE if only_their_partitions else WHOLE, write_id) as folder:
+            rows.hint("rebalance", self.partition).write.parquet(folder, partitionBy=self.partition)
+            files.write_text(self.spark, f"{folder}/{_LAYOUT}", rows.schema.json())
+
+    def read(self) -> DataFrame:
+        """Each partition from the newest version that has it. Later writes do not change the returned rows."""
+        live = self.live_versions()
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{live[-1].path}/{_LAYOUT}")))
+        parts, superseded = [], set()
+        for version in reversed(live):
+            folders = files.glob(self.spark, f"{version.path}/{self.partition}=*")
+            own = {int(folder.rpartition("=")[2]) for folder in folders} - superseded
+            if own or not parts:
+                rows = self.spark.read.schema(schema).parquet(version.path).select(*schema.names)
+                parts.append(rows.where(~F.col(self.partition).isin(superseded)))
+            superseded |= own
+        return reduce(DataFrame.union, parts)

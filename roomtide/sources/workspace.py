@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.sources import files
 from roomtide.sources.csv_files import read_csv
@@ -19,6 +20,12 @@ MAIN_BOOKINGS = "bookings"
 REPLY_LOG = "model_replies"
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Sixteen hexadecimal digits that depend on a set of distinct rows, but not on their order."""
+    (digest,) = rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
 class Workspace:
     """Input tables at ``data_dir/NAME.parquet`` or ``NAME.csv`` (a file or a folder), and outputs under ``store_dir``.
 
@@ -40,7 +47,7 @@ class Workspace:
     def input(self, name: str, required: tuple[str, ...] = ()) -> DataFrame:
         """An input table in its declared schema. Absent columns read as null unless they are ``required``."""
         path, schema = f"{self.data_dir}/{name}", INPUT_SCHEMAS[name]
-        if self._input_formats(name) == {"csv"}:
+        if self._format(name) == "csv":
             return read_csv(self.spark, f"{path}.csv", schema, required)
         if required:
             require_columns(f"{path}.parquet", self.spark.read.parquet(f"{path}.parquet").columns, required)
@@ -65,6 +72,28 @@ class Workspace:
         """The main booking table: the one that the feed loader stored, or else the input table."""
         return self.table(MAIN_BOOKINGS).read() if self.has_table(MAIN_BOOKINGS) else self.input("bookings", required)
 
+    def booking_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each file of the main booking table, from a listing."""
+        if self.has_table(MAIN_BOOKINGS):
+            location = self.table(MAIN_BOOKINGS).current()
+        else:
+            location = f"{self.data_dir}/bookings.{self._format('bookings')}"
+        listing = self.spark.read.load(location, "binaryFile")
+        return listing.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+    def bookings_in(self, paths: list[str]) -> DataFrame:
+        """The rows of some of the ``booking_files``."""
+        everything = self.bookings()
+        if not paths:
+            return everything.limit(0)
+        if not self.has_table(MAIN_BOOKINGS) and self._format("bookings") == "csv":
+            return read_csv(self.spark, paths, everything.schema)
+        return self.spark.read.schema(everything.schema).parquet(*paths)
+
+    def bookings_version(self) -> str:
+        """A name for the present state of the booking files, by which a derived table tells if it is stale."""
+        return content_digest(self.booking_files())
+
     def replies(self) -> DataFrame:
         """The replies of outside text models: those delivered as input and those logged in the store."""
         delivered = self.optional_input("model_replies")
@@ -94,5 +123,8 @@ class Workspace:
     def stream_folder(self, name: str) -> str:
         return f"{self.store_dir}/streams/{name}"
 
+    def _format(self, name: str) -> str:
+        return "csv" if self._input_formats(name) == {"csv"} else "parquet"
+
     def _input_formats(self, name: str) -> set[str]:
         return {path.rpartition(".")[2] for path in files.glob(self.spark, f"{self.data_dir}/{name}.{{parquet,csv}}")}

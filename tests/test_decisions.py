@@ -140,8 +140,8 @@ def test_each_alert_and_action_has_its_case(spark, data_dir):
 
 def test_a_briefing_needs_no_forecast_and_may_cover_another_period(spark, data_dir):
     deliver(data_dir, hotels=[{}], bookings=last_fortnight(1, (3, 0), (1, 0)))
-    briefing = briefings.morning_briefing(spark, data_dir, period_days=14, today=date(2025, 2, 1)).first()
-    assert (briefing.as_of, briefing.outlook, briefing.occupancy) == (date(2025, 2, 1), [], 0.5)
+    briefing = briefings.morning_briefing(spark, data_dir, period_days=14).first()
+    assert (briefing.as_of, briefing.outlook, briefing.occupancy) == (date(2025, 1, 1), [], 0.5)
     assert briefing.alerts == ["low_occupancy"]
 
 

@@ -1,10 +1,12 @@
+import re
 from datetime import date
 
 import pytest
 
 from roomtide.operators import business_mix, daily_kpis, kpi_reports
-from roomtide.plans import kpis
-from roomtide.sources.store import StoredTable
+from roomtide.plans import briefings, kpi_store, kpis, loading
+from roomtide.sources import files
+from roomtide.sources.store import PartitionedTable
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, deliver, frame, keyed, make_table, utc
 
@@ -53,25 +55,66 @@ def test_building_names_a_missing_booking_column(spark, data_dir):
         kpis.daily_kpis_build(spark, data_dir)
 
 
-def test_a_stopped_refresh_can_be_repeated_and_writes_only_changed_days(spark, data_dir, store_dir, monkeypatch):
-    workspace = Workspace(spark, data_dir, store_dir)
-    deliver(data_dir, hotels=[{}], bookings=[{"arrival_date": december(day)} for day in (1, 10, 14, 31)])
-    kpis.update_kpis(workspace, workspace.input("bookings"))
-    late = {"booking_id": 9, "arrival_date": december(12), "adr": 60.0, "loaded_at": utc(2025, 3, 1)}
-    deliver(data_dir, bookings=[late])
+def assert_stored_equals_a_fresh_build(workspace):
+    fresh = daily_kpis.from_bookings(workspace.bookings(), workspace.input("hotels"))
+    assert_same_rows(kpi_store.stored_kpis(workspace), fresh)
+
 
-    def stop(*arguments):
+@pytest.mark.parametrize("stops_after_writing", [False, True])
+def test_a_stopped_refresh_can_be_repeated_and_rewrites_only_changed_months(
+    spark, data_dir, store_dir, monkeypatch, stops_after_writing
+):
+    workspace = Workspace(spark, data_dir, store_dir)
+    days = [date(2024, 10, 5), date(2024, 11, 10), date(2024, 11, 14), december(31)]
+    deliver(data_dir, hotels=[{}], bookings=[{"arrival_date": day} for day in days] + [{"hotel_id": 2}])
+    kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+    deliver(data_dir, bookings=[{"booking_id": 9, "arrival_date": date(2024, 11, 12), "adr": 60.0}])
+    replace, table = PartitionedTable.replace, kpi_store.kpi_table(workspace)
+    n_versions = len(table.versions())
+
+    def stop(*arguments, **options):
+        if stops_after_writing:
+            replace(*arguments, **options)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "upsert", stop)
-        kpis.update_kpis(workspace, workspace.input("bookings"))
+        patch.setattr(PartitionedTable, "replace", stop)
+        kpi_store.update_kpis(workspace, december(31))
+
+    kpi_store.update_kpis(workspace, december(31))
+    assert_stored_equals_a_fresh_build(workspace)
+    written = [path for version in table.versions()[n_versions:] for path in files.glob(spark, f"{version.path}/*=*")]
+    assert [path.rpartition("/")[2] for path in written] == ["year_month=202411"]
+    assert spark.read.parquet(f"{workspace.table(kpi_store.SUMMARIES).current()}/days").count() == 1
+
 
-    for changed_days in ([11, 12, 13], []):
-        refreshed = kpis.update_kpis(workspace, workspace.input("bookings"))
-        assert_same_rows(refreshed, kpis.daily_kpis_build(spark, data_dir))
-        written = spark.read.parquet(workspace.table("daily_kpis").current())
-        assert sorted(row.ds.day for row in written.collect()) == changed_days
+def test_a_refresh_loses_no_booking_whatever_its_load_time(spark, data_dir, store_dir):
+    deliver(data_dir, hotels=[{}], bookings=[{}])
+    kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+    deliver(data_dir, bookings=[{"booking_id": 2}, {"booking_id": 3, "adr": None, "loaded_at": utc(2020, 1, 1)}])
+    for added in (2, 0):
+        refreshed = kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+        assert keyed(refreshed, "ds", ("total_bookings", "added_bookings"))[december(20)] == (3, added)
+    assert_stored_equals_a_fresh_build(Workspace(spark, data_dir, store_dir))
+
+
+def test_after_a_feed_load_the_stale_table_is_passed_over_until_refreshed(spark, data_dir, store_dir, caplog):
+    deliver(data_dir, hotels=[{}], bookings=[{"hotel_id": 2}], booking_feed=[{"arrival_date_year": "2017"}] * 2)
+    kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+    loading.load_feed(spark, data_dir, store_dir, mode="replace", min_lines=1)
+    assert [row.hotel_id for row in kpis.kpi_summary(spark, data_dir, store_dir).collect()] == [1]
+    assert "out of date" in caplog.text
+    kpis.daily_kpis_refresh(spark, data_dir, store_dir)
+    assert_stored_equals_a_fresh_build(Workspace(spark, data_dir, store_dir))
+    assert all("daily_kpis" in path for path in kpis.kpi_summary(spark, data_dir, store_dir).inputFiles())
+
+
+def test_later_dates_see_later_bookings(spark, data_dir, store_dir):
+    deliver(data_dir, hotels=[{}], bookings=[{}, {"arrival_date": date(2025, 2, 26), "revenue": 70.0}])
+    kpis.daily_kpis_build(spark, data_dir, store_dir)
+    for store in (None, store_dir):
+        assert briefings.morning_briefing(spark, data_dir, store, today=date(2025, 3, 1)).first().n_bookings == 1
+    assert kpis.kpi_summary(spark, data_dir, last_day=date(2025, 2, 28)).first().total_revenue == 70.0
 
 
 def test_a_refresh_takes_in_early_loads_once_their_day_has_come(spark, data_dir, store_dir):
@@ -85,14 +128,19 @@ def test_a_refresh_takes_in_early_loads_once_their_day_has_come(spark, data_dir,
         kpis.daily_kpis_refresh(spark, data_dir, store_dir)
 
 
-def test_reports_read_only_recent_days_of_the_stored_table(spark, small_data, store_dir, capsys):
+def test_reports_read_only_recent_months_of_the_store_and_no_bookings(spark, small_data, store_dir, capsys, monkeypatch):
     kpis.daily_kpis_build(spark, small_data, store_dir)
     summary = kpis.kpi_summary(spark, small_data, store_dir)
     assert all(store_dir in path for path in summary.inputFiles())
     summary.explain("formatted")
-    assert "GreaterThan(ds,2024-12-01)" in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ds,2024-12-02)" in plan and re.search(r"PartitionFilters: .*year_month.* >= 202412", plan)
     assert_same_rows(summary, kpis.kpi_summary(spark, small_data))
 
+    expected = briefings.morning_briefing(spark, small_data)
+    monkeypatch.delattr(Workspace, "bookings")
+    assert_same_rows(briefings.morning_briefing(spark, small_data, store_dir), expected)
+
 
 def test_channels_tie_by_name_and_need_a_fulfilled_booking(spark):
     bookings = [{"distribution_channel": channel} for channel in ("direct", "Undefined", "TA/TO", None)]
