@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an object repeat a key, as JSON allows; the last value counts. Spark offers this only per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_one_json_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value with only white space around it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.json_values import (
+    accept_repeated_keys,
     flag_at,
     is_object,
     is_one_json_object,
@@ -43,6 +44,12 @@ def _answered(replies: DataFrame, *tasks: str) -> DataFrame:
     return succeeded.where(F.col("task").isin(*tasks))
 
 
+def reply_digests(replies: DataFrame) -> DataFrame:
+    """Per review, a number that changes whenever a model answers it anew."""
+    answered = _answered(replies, *HOSTED_TASKS, "llm")
+    return answered.groupBy("review_id").agg(F.bit_xor(F.xxhash64("reply_id", "task")).alias("reply_digest"))
+
+
 def _entries(body: Column) -> Column:
     """A classifier's (label in lower case, score) entries, whether or not their list is wrapped in another."""
     return F.transform(
@@ -60,6 +67,7 @@ def hosted_analyses(replies: DataFrame) -> DataFrame:
 
     For each task the first reply with a valid body counts; all three are picked in a single aggregation.
     """
+    accept_repeated_keys(replies.sparkSession)
     valid = _answered(replies, *HOSTED_TASKS).where(is_one_json_value(F.col("body")))
     bodies = valid.groupBy("review_id").agg(
         *(F.min_by("body", F.when(F.col("task") == task, F.col("reply_id"))).alias(task) for task in HOSTED_TASKS)
@@ -142,6 +150,7 @@ def _with_chat_fields(replies: DataFrame) -> DataFrame:
 
 def chat_analyses(replies: DataFrame) -> DataFrame:
     """One row per review that the chat model answered readably, from its first such reply."""
+    accept_repeated_keys(replies.sparkSession)
     first = _answered(replies, "llm").where(_is_readable_chat()).groupBy("review_id").agg(
         F.min("reply_id").alias("reply_id"), F.min_by("body", "reply_id").alias("body")
     )
@@ -157,6 +166,7 @@ def chat_analyses(replies: DataFrame) -> DataFrame:
 
 def teacher_examples(replies: DataFrame) -> DataFrame:
     """One labelled review per readable reply of the teacher model."""
+    accept_repeated_keys(replies.sparkSession)
     readable = replies.where((F.col("task") == "teacher") & (F.col("http_status") == HTTP_OK) & _is_readable_chat())
     return _with_chat_fields(readable).select(
         "reply_id", "text", "label", "polarity", "confidence", "sarcasm_flag", F.col("prompt").alias("prompt_template"),
@@ -166,6 +176,7 @@ def teacher_examples(replies: DataFrame) -> DataFrame:
 
 def skipped_teacher_replies(replies: DataFrame) -> DataFrame:
     """The teacher's other replies, each with the reason why it gives no example."""
+    accept_repeated_keys(replies.sparkSession)
     failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
     reason = first_match([(failed, "call_failed"), (~_is_readable_chat(), "unreadable")])
     judged = replies.where(F.col("task") == "teacher").select("reply_id", "http_status", "body", reason.alias("reason"))

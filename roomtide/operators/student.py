@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import json
+import math
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.defaults import SEED
-from roomtide.functions.numeric import lookup
+from roomtide.functions.numeric import add_all, or_else
 from roomtide.functions.text import words
 from roomtide.operators.classifier_metrics import multiclass_scores
 from roomtide.operators.model_replies import LABELS
 from roomtide.operators.sampling import TRAIN, VALIDATION, stratified_split
+from roomtide.sources import files
+from roomtide.sources.scratch import materialize
 
 HELD_OUT = {VALIDATION: Fraction(3, 20)}
-VOCABULARY_SIZE = 2**18
+# Decimals add up alike in any order, so equal texts get exactly equal results.
+_LOG_TYPE = "decimal(18, 12)"
+
+
+class StudentModel(NamedTuple):
+    """The log prior of each label, and a table with each ``word`` and its log likelihood under each label."""
+
+    log_priors: dict[str, float]
+    word_table: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.word_table.write.parquet(f"{folder}/words")
+        files.write_text(self.word_table.sparkSession, f"{folder}/priors.json", json.dumps(self.log_priors))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> StudentModel:
+        return cls(json.loads(files.read_text(spark, f"{folder}/priors.json")), spark.read.parquet(f"{folder}/words"))
 
 
 def split_examples(examples: DataFrame, seed: int = SEED) -> DataFrame:
@@ -28,29 +45,42 @@ def split_examples(examples: DataFrame, seed: int = SEED) -> DataFrame:
     return stratified_split(usable.select("reply_id", "text", "label"), "reply_id", "label", HELD_OUT, seed)
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on which words the ``train`` rows contain.
+def train(examples: DataFrame) -> StudentModel:
+    """Fit naive Bayes, with add-one smoothing, on which words the ``train`` rows contain.
 
-    It needs a single pass once the vocabulary is known, and copes with few examples better than regression.
+    The words stay in a table, so there may be any number of them. Without ``train`` rows all labels are
+    equally likely.
     """
     learning = examples.where(F.col("split") == TRAIN)
-    labels = sorted(row.label for row in learning.select("label").distinct().collect())
-    if not labels:
-        raise ValueError("there are no labelled reviews to learn from")
-    class_no = lookup(F.col("label"), {label: float(place) for place, label in enumerate(labels)})
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(labelCol="class_no"),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(learning.withColumns({"words": words(F.col("text")), "class_no": class_no}))
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` and its probability, ``confidence``, from each row's ``text`` alone."""
-    return model.transform(rows.withColumn("words", words(F.col("text")))).select(
-        *rows.columns, "predicted_label", F.array_max(vector_to_array("probability")).alias("confidence")
+    sizes = dict(sorted(learning.groupBy("label").count().collect())) or dict.fromkeys(LABELS, 1)
+    counts = materialize(
+        learning.select("label", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .groupBy("word")
+        .agg(*((F.count_if(F.col("label") == label) + 1).alias(label) for label in sizes))
+    )
+    totals = counts.agg(*map(F.sum, sizes)).first()
+    likelihoods = {label: F.log(F.col(label) / total).cast(_LOG_TYPE) for label, total in zip(sizes, totals)}
+    log_priors = {label: math.log(size / sum(sizes.values())) for label, size in sizes.items()}
+    return StudentModel(log_priors, counts.withColumns(likelihoods))
+
+
+def predict(model: StudentModel, rows: DataFrame) -> DataFrame:
+    """Put ``predicted_label`` and its probability, ``confidence``, in place of the ``text`` of distinct rows.
+
+    Words that the model has not seen count for nothing, and a tie goes to the first label by name.
+    """
+    keys = rows.drop("text").columns
+    evidence = F.array(*(or_else(F.sum(label).cast("double"), 0.0) + prior for label, prior in model.log_priors.items()))
+    scored = (
+        rows.select(*keys, F.explode_outer(F.array_distinct(words(F.col("text")))).alias("word"))
+        .join(model.word_table, "word", "left")
+        .groupBy(*keys)
+        .agg(evidence.alias("evidence"))
     )
+    best = F.array_max("evidence")
+    label = F.element_at(F.lit(list(model.log_priors)), F.array_position("evidence", best).cast("int"))
+    confidence = 1 / add_all(F.exp(F.col("evidence")[place] - best) for place in range(len(model.log_priors)))
+    return scored.select(*keys, label.alias("predicted_label"), confidence.alias("confidence"))
 
 
 def evaluate(predicted: DataFrame) -> DataFrame:

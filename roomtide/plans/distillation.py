@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators import model_replies, sentiment, student
@@ -22,7 +21,7 @@ def _train(workspace: Workspace) -> DataFrame:
     """Train and store the student with its metrics, and return its predictions for the teacher's examples."""
     examples = student.split_examples(_store_examples(workspace))
     model = student.train(examples)
-    predicted = student.predict(model, examples).drop("text")
+    predicted = student.predict(model, examples)
     with workspace.model(MODEL_NAME).new_version() as folder:
         model.save(f"{folder}/model")
         student.evaluate(predicted).write.json(f"{folder}/metrics")
@@ -49,6 +48,5 @@ def student_score_reviews(spark: SparkSession, data_dir: str, store_dir: str | N
     stored = workspace.model(MODEL_NAME)
     if not stored.exists():
         _train(workspace)
-    reviews = sentiment.each_review_once(workspace.input("reviews"))
-    labelled = student.predict(PipelineModel.load(f"{stored.current()}/model"), reviews)
-    return labelled.select("review_id", "hotel_id", "score", "predicted_label", "confidence")
+    reviews = sentiment.each_review_once(workspace.input("reviews")).select("review_id", "hotel_id", "score", "text")
+    return student.predict(student.StudentModel.load(spark, f"{stored.current()}/model"), reviews)

@@ -1,11 +1,14 @@
 """Review analysis. All review texts and model replies here are made up for the tests."""
 
 import json
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
-from roomtide.operators import model_replies, sentiment
+from roomtide.operators import model_replies, sentiment, student
 from roomtide.plans import distillation, reviews
+from roomtide.sources.scratch import small_frame
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, damage_files, deliver, frame, keyed, to_pandas, utc
 
@@ -158,3 +161,44 @@ def test_the_student_copes_with_missing_classes(spark, data_dir, labels):
     deliver(data_dir, model_replies=[{"task": "teacher", "body": body} for body in bodies])
     predicted = distillation.student_sentiment_train(spark, data_dir).collect()
     assert all(row.label == row.predicted_label for row in predicted)
+
+
+def test_the_student_has_even_odds_when_there_is_nothing_to_learn_from(spark, data_dir):
+    deliver(data_dir, model_replies=[])
+    assert distillation.student_sentiment_train(spark, data_dir).collect() == []
+    deliver(data_dir, model_replies=[{"task": "teacher", "body": json.dumps({"text": "fine", "label": "Neutral"})}])
+    (row,) = distillation.student_sentiment_train(spark, data_dir).collect()
+    assert (row.split, row.confidence) == ("validation", pytest.approx(1 / 3))
+
+
+def test_the_student_heeds_the_rarest_of_very_many_words(spark):
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 270_000)))
+    examples = [(1, f"{common} superb", "Positive", "train"), (2, f"{common} dismal", "Negative", "train")]
+    model = student.train(small_frame(spark, examples, "reply_id long, text string, label string, split string"))
+    predicted = student.predict(model, small_frame(spark, [(1, "Superb!"), (2, "dismal unseen")], "id long, text string"))
+    assert keyed(predicted, "id", ("predicted_label", "confidence")) == {
+        1: ("Positive", pytest.approx(2 / 3)),
+        2: ("Negative", pytest.approx(2 / 3)),
+    }
+
+
+def test_a_stored_analysis_follows_late_reviews_and_replies(spark, data_dir, store_dir):
+    hosted = {"review_id": 3, "reply_id": 2, "body": json.dumps([{"label": "positive", "score": 0.9}])}
+    steps = [
+        ({"reviews": [{"review_id": 7, "text": "Fine"}], "model_replies": [], "lexicon": []}, (7, "lexicon")),
+        ({"model_replies": [{"review_id": 7, "task": "llm", "body": "{}"}]}, (7, "llm")),
+        ({"reviews": [{"review_id": 3, "text": "fine "}], "model_replies": [hosted]}, (3, "hosted")),
+    ]
+    for delivery, expected in steps:
+        deliver(data_dir, **delivery)
+        enriched = reviews.reviews_enrich(spark, data_dir, store_dir)
+        assert set(keyed(enriched, "review_id", ("analysed_review_id", "nlp_engine")).values()) == {expected}
+
+
+def test_of_a_repeated_json_key_the_last_value_counts(spark, data_dir):
+    chat = '{"label": "Negative", "note": 1, "note": 2, "text": "fine", "label": "Positive"}'
+    hosted = '[{"label": "positive", "score": 0.1, "score": 0.8}]'
+    deliver(data_dir, model_replies=[{"body": hosted}, {"task": "llm", "body": chat}, {"task": "teacher", "body": chat}])
+    assert reviews.hosted_reply_parse(spark.newSession(), data_dir).first().confidence == 0.8
+    assert reviews.llm_reply_parse(spark.newSession(), data_dir).first().label == "Positive"
+    assert distillation.teacher_dataset_build(spark.newSession(), data_dir).first().label == "Positive"
