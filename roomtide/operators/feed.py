@@ -72,12 +72,16 @@ def rejection_reason() -> Column:
     )
 
 
-def accepted_lines(feed: DataFrame) -> DataFrame:
-    """The sound lines of a table or stream, with trimmed and typed cells."""
-    sound = feed.where(rejection_reason().isNull())
+def typed_lines(sound: DataFrame) -> DataFrame:
+    """Lines that are known to be sound, with trimmed and typed cells."""
     return sound.select(*LINE_KEYS, *(_parsed(name).alias(name) for name in USED_CELLS))
 
 
+def accepted_lines(feed: DataFrame) -> DataFrame:
+    """The sound lines of a table or stream, typed."""
+    return typed_lines(feed.where(rejection_reason().isNull()))
+
+
 def rejected_lines(feed: DataFrame) -> DataFrame:
     """All other lines, with their cells untouched and a ``reason``."""
     # Spark would copy a plain filter's long expression into the scan loop, which is slow when few rows pass.

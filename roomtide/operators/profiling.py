@@ -129,7 +129,7 @@ def sketch_quantiles(bookings: DataFrame, percents: Sequence[int] = (5, 25, 50,
 def sketch_distinct(bookings: DataFrame) -> DataFrame:
     """Estimated distinct counts per hotel. Far fewer contents than rows mean that a load was doubled."""
     # Hashing skips nulls; the flags keep a null in one column apart from a null in the next.
-    content = [F.col(name) for name in bookings.columns if name not in ("booking_id", "loaded_at")]
+    content = [F.col(name) for name in graded_columns(bookings) if name != "booking_id"]
     # The sketch would skip empty text, so even single columns are hashed.
     digests = {
         "n_countries": F.when(F.col("country").isNotNull(), F.xxhash64("country")),

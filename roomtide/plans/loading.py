@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.concurrency import side_by_side
 from roomtide.operators import feed
 from roomtide.plans.data_quality import publish_quality_report
 from roomtide.sources import csv_files, schemas
@@ -32,14 +31,14 @@ REQUIRED_BOOKING_COLUMNS = ("booking_id", "arrival_date", "hotel", "is_canceled"
 _STAY_COLUMNS = ("hotel_id", "arrival_date", "is_canceled", "adr", "total_stay", "revenue", "source")
 
 
-def _sort_out(workspace: Workspace, lines: DataFrame) -> list[DataFrame]:
-    """Store the sound lines as a typed table and the rest in the quarantine; return both as stored."""
-    typed, quarantine = workspace.table("feed_accepted"), workspace.table("feed_quarantine")
-    return side_by_side(
-        workspace.spark,
-        lambda: typed.replace(feed.accepted_lines(lines)),
-        lambda: quarantine.replace(feed.rejected_lines(lines)),
-    )
+def _sort_out(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the sound lines as a typed table and the rest in the quarantine; return both as stored.
+
+    Each line is judged once: whatever the quarantine does not hold is sound.
+    """
+    rejected = workspace.table("feed_quarantine").replace(feed.rejected_lines(lines))
+    sound = lines.join(rejected.select("line_id"), "line_id", "left_anti")
+    return workspace.table("feed_accepted").replace(feed.typed_lines(sound)), rejected
 
 
 def feed_validate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

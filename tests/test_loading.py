@@ -5,6 +5,7 @@ import pytest
 
 from roomtide.operators import feed
 from roomtide.plans import loading
+from roomtide.plans.data_quality import approx_distinct_profile
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, deliver, frame, keyed
 
@@ -95,3 +96,10 @@ def test_without_a_usable_origin_nothing_is_written(spark, data_dir, store_dir,
     assert loading.load_feed_blend(spark, data_dir, store_dir).isEmpty()
     assert not Path(store_dir).exists()
     assert "nothing was loaded" in caplog.text
+
+
+def test_a_doubled_load_shows_in_the_profile_of_the_stored_table(spark, data_dir, store_dir):
+    deliver(data_dir, booking_feed=[{"lead_time": str(no % 2)} for no in range(100)])
+    loading.load_feed(spark, data_dir, store_dir, min_lines=1)
+    profile = approx_distinct_profile(spark, data_dir, store_dir).first()
+    assert (profile.n_rows, profile.n_contents) == (100, 2)
