@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomtide.concurrency import side_by_side
 from roomtide.functions.numeric import add_all, or_else
 from roomtide.operators.quantiles import column_medians, column_quantiles
+from roomtide.sources.scratch import cached
 
 # Nightly rates above the first limit are typing errors; repairs draw on those below the second.
 MAX_POSSIBLE_ADR = 5000
@@ -107,35 +108,33 @@ def audit_revenue(bookings: DataFrame) -> DataFrame:
     )
 
 
-def trim_tails(rows: DataFrame, column: str) -> DataFrame:
-    """Keep the rows between a column's 5% and 95% quantiles, both included."""
-    low, high = column_quantiles(rows, [column], TRIM_QUANTILES)[column]
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+def _cleaning_rules(bookings: DataFrame) -> tuple[dict[str, float | None], Column]:
+    """The numbers that fill gaps, and the test that a filled booking must pass.
+
+    One scan counts the combinations of the few numbers involved; all quantiles are then found in those counts.
+    """
+    timely = F.col("lead_time").between(*MODEL_LEAD_TIME_RANGE)
+    combinations = bookings.groupBy(*IMPUTED_NUMBERS, "adults", "babies", timely.alias("timely")).count()
+    with cached(combinations) as counts:
+        medians = column_medians(counts, "children", "adr", weight=F.col("count"))
+        fills = {"children": medians["children"] or 0.0, "adr": medians["adr"], "days_in_waiting_list": 0.0}
+        filled = fill_nulls(counts.where("timely"), fills)
+        passes = F.col("adr").between(*MODEL_ADR_RANGE) & (guests() > 0)
+        for column in ("adr", "days_in_waiting_list"):
+            low, high = column_quantiles(filled.where(passes), [column], TRIM_QUANTILES, F.col("count"))[column]
+            passes &= F.col(column).between(F.lit(low), F.lit(high))
+    return fills, timely & passes
 
 
 def clean_bookings(bookings: DataFrame) -> DataFrame:
     """The bookings that models learn from: gaps filled, impossible rows dropped and the tails trimmed.
 
-    Waiting times are trimmed among the rows that survive the trim on rates.
+    Rates are kept between their 5% and 95% quantiles, both included, and then waiting times likewise.
     """
-    medians, country = side_by_side(
-        bookings.sparkSession,
-        partial(column_medians, bookings, "children", "adr"),
-        partial(most_frequent, bookings, "country"),
-    )
-    fills = {
-        "children": medians["children"] or 0.0,
-        "adr": medians["adr"],
-        "country": country,
-        "days_in_waiting_list": 0.0,
-        "meal": "Undefined",
-    }
-    possible = with_totals(fill_nulls(bookings, fills)).where(
-        F.col("adr").between(*MODEL_ADR_RANGE)
-        & F.col("lead_time").between(*MODEL_LEAD_TIME_RANGE)
-        & (F.col("total_guests") > 0)
+    (numbers, passes), country = side_by_side(
+        bookings.sparkSession, partial(_cleaning_rules, bookings), partial(most_frequent, bookings, "country")
     )
-    return trim_tails(trim_tails(possible, "adr"), "days_in_waiting_list")
+    return with_totals(fill_nulls(bookings, numbers | {"country": country, "meal": "Undefined"})).where(passes)
 
 
 def impute_bookings(bookings: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ class _Band(NamedTuple):
         return F.floor((F.col("value") - self.low) / (self.high - self.low) * 2**_SPLIT_BITS)
 
 
-def _count_bands(values: DataFrame, parent_rank: Column, part: Column) -> list[_Band]:
+def _count_bands(values: DataFrame, weight: Column, parent_rank: Column, part: Column) -> list[_Band]:
     """One pass over the values. Its result is bounded by the number of parts, whatever the row count."""
     counted = values.groupBy("group", parent_rank.alias("parent_rank"), part.alias("part")).agg(
-        F.min("value"), F.max("value"), F.count("*")
+        F.min("value"), F.max("value"), F.sum(weight)
     )
     bands, passed = [], Counter()
     for group, start, _, low, high, size in sorted(counted.collect()):
@@ -57,20 +57,20 @@ def _count_bands(values: DataFrame, parent_rank: Column, part: Column) -> list[_
 
 
 def values_at_ranks(
-    values: DataFrame, ranks_of: Callable[[int], Iterable[int]]
+    values: DataFrame, ranks_of: Callable[[int], Iterable[int]], weight: Column | int = 1
 ) -> dict[Hashable, tuple[int, dict[int, float]]]:
     """Select exact order statistics for a few known groups, such as columns or class labels.
 
     ``values`` has the columns ``group`` and ``value`` (double or bigint). ``ranks_of`` gives the wanted
     ranks, counted from 0, for a group's size. The result maps each group to its size and its values by
-    rank. Each pass narrows the search a thousandfold without shuffling rows.
+    rank. A row stands for ``weight`` values. Each pass narrows the search a thousandfold without shuffling rows.
     """
     values = values.where(F.col("value").isNotNull())
     if isinstance(values.schema["value"].dataType, LongType):
         first_part = F.shiftright("value", 64 - _SPLIT_BITS)
     else:
         first_part = magnitude_band(F.col("value"), _FIRST_PASS_RESOLUTION)
-    bands = _count_bands(values, F.lit(0), first_part)
+    bands = _count_bands(values, F.lit(weight), F.lit(0), first_part)
     sizes = {band.group: band.first_rank + band.size for band in bands}
     wanted = {group: set(ranks_of(size)) for group, size in sizes.items()}
     found = {group: {} for group in sizes}
@@ -91,13 +91,14 @@ def values_at_ranks(
         inside = {band: band.holds() for band in sorted(unsettled)}
         bands = _count_bands(
             values.where(any_of(inside.values())),
+            F.lit(weight),
             first_match((test, band.first_rank) for band, test in inside.items()),
             first_match((test, band.part()) for band, test in inside.items()),
         )
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], weight: Column | int = 1
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of whole columns, skipping nulls; None without values."""
 
@@ -108,20 +109,18 @@ def column_quantiles(
         return [side(position) for position in positions(size) for side in (math.floor, math.ceil)]
 
     # A union of one-column scans, unlike an unpivot, lets later passes push their ranges into the scan.
-    values = reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name).alias("group"), F.col(name).cast("double").alias("value")) for name in columns),
-    )
+    parts = (rows.select(F.lit(name), F.col(name).cast("double"), F.lit(weight)) for name in columns)
+    values = reduce(DataFrame.union, (part.toDF("group", "value", "n") for part in parts))
     quantiles = {name: [None] * len(probabilities) for name in columns}
-    for name, (size, by_rank) in values_at_ranks(values, neighbours).items():
+    for name, (size, by_rank) in values_at_ranks(values, neighbours, F.col("n")).items():
         for place, position in enumerate(positions(size)):
             low, high = by_rank[math.floor(position)], by_rank[math.ceil(position)]
             quantiles[name][place] = low + (high - low) * float(position % 1)
     return quantiles
 
 
-def column_medians(rows: DataFrame, *columns: str) -> dict[str, float | None]:
-    return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5]).items()}
+def column_medians(rows: DataFrame, *columns: str, weight: Column | int = 1) -> dict[str, float | None]:
+    return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5], weight).items()}
 
 
 def with_band(counts: DataFrame) -> DataFrame:
