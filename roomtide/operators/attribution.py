@@ -57,6 +57,8 @@ def _leaves(spark: SparkSession, model: CancellationModel) -> list[_Leaf]:
     """Every leaf of a stored model, read from MLlib's node table, whose size the tree settings bound."""
     if model.folder is None:
         raise ValueError("only a model loaded from storage can be explained")
+    if model.trees is None:
+        return []
     node_table = spark.read.parquet(f"{model.folder}/trees/data")
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in node_table.collect()}
     # MLlib's margin is half the log-odds.

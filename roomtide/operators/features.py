@@ -70,18 +70,23 @@ def learn_scaling(bookings: DataFrame) -> DataFrame:
     return moments.unpivot([], list(NUMERIC), "feature", "learned").select("feature", "learned.*").where("n_rows > 0")
 
 
-def learn_indicators(bookings: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """Every category that occurs, with its indicator's name and its weighted row count."""
+def learn_indicators(bookings: DataFrame) -> DataFrame:
+    """Every category that occurs, with its indicator's name and its row count."""
     cells = rows_of("column_name", {name: {"category": F.col(name)} for name in CATEGORICAL})
     return (
-        bookings.select(cells, F.lit(weight).alias("weight"))
+        bookings.select(cells)
         .where(F.col("category").isNotNull())
         .groupBy("column_name", "category")
-        .agg(F.sum("weight").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
         .withColumn("feature", _indicator_name(F.col("column_name"), F.col("category")))
     )
 
 
+def indicator_names(bookings: DataFrame) -> list[str]:
+    """The indicators of all categories, however rare, in alphabetical order. They are part of a model."""
+    return sorted(row.feature for row in learn_indicators(bookings).select("feature").collect())
+
+
 def learn_encoding(bookings: DataFrame) -> DataFrame:
     """Scaling and indicators as one table with a row per feature."""
     return learn_scaling(bookings).unionByName(learn_indicators(bookings), allowMissingColumns=True)
@@ -107,7 +112,8 @@ def with_vectors(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     ``matched`` lists the places of the row's categories among the indicators.
     """
     names = F.array(*(or_else(_indicator_name(name, F.col(name)), "") for name in CATEGORICAL))
-    one_hot = CountVectorizerModel.from_vocabulary(list(indicators), "_names", "_indicators")
+    # MLlib refuses an empty vocabulary; a name without an underscore matches no category.
+    one_hot = CountVectorizerModel.from_vocabulary(list(indicators) or ["none"], "_names", "_indicators")
     assembler = VectorAssembler(inputCols=[*NUMERIC, "_indicators"], outputCol="features")
     vectors = assembler.transform(one_hot.transform(rows.fillna(0, list(NUMERIC)).withColumn("_names", names)))
     return vectors.withColumn("matched", F.unwrap_udt("_indicators")["indices"]).drop("_names", "_indicators")

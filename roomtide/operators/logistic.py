@@ -1,16 +1,18 @@
-"""A linear cancellation model with readable weights, fitted to its exact optimum as a benchmark."""
+"""A linear cancellation model with readable weights, fitted to its exact optimum as a benchmark.
+
+Newton's method gets there in about six passes over the data, where MLlib's L-BFGS needs well over a hundred
+and stops short. Only features that occur together have an entry in its matrix, so it serves any width.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,10 @@ from roomtide.sources.scratch import cached
 # The loss is the mean log loss plus this multiple of the squared weights; the intercept is free.
 PENALTY = 0.005
 
-# Newton's method needs about six passes over the data where L-BFGS needs well over a hundred, but its
-# matrix grows with the square of the features. Wider models go to MLlib's L-BFGS.
-MAX_NEWTON_FEATURES = 1024
-MAX_INDICATORS = 1_000_000
-_MAX_NEWTON_PASSES = 100
+MAX_PASSES = 100
 _SETTLED_STEP = 1e-5
+_SLICE_ROWS = 1024
+_GRADIENT_LINE = -1
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,8 @@ class LinearModel:
 
     def score(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of the rows, and ``cancel_prob``."""
+        if not self.weights.any():
+            return rows.select(*kept, F.lit(1 / (1 + math.exp(-self.intercept))).alias("cancel_prob"))
         of_numbers, of_indicators = (part.tolist() for part in np.split(self.weights, [len(features.NUMERIC)]))
         table = constant(of_indicators, "array<double>")
         linear = add_all(F.col(name) * weight for name, weight in zip(features.NUMERIC, of_numbers))
@@ -57,71 +59,87 @@ def _design(rows: DataFrame, scaling: dict[str, tuple[float, float]], indicators
     return features.with_vectors(rows.withColumns(standardised), indicators)
 
 
-def _loss_derivatives(design: DataFrame, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _SparseMatrix(NamedTuple):
+    line: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+
+    def solve(self, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The x with (matrix + diag(ridge)) x = target, by conjugate gradients."""
+        found, residual, direction = np.zeros(len(target)), target, target
+        while (error := residual @ residual) > 1e-22 * (target @ target):
+            image = np.bincount(self.line, self.value * direction[self.place], len(target)) + ridge * direction
+            length = error / (direction @ image)
+            found, residual = found + length * direction, residual - length * image
+            direction = residual + (residual @ residual) / error * direction
+        return found
+
+
+def _slice_sums(rows: pa.RecordBatch, theta: np.ndarray) -> pa.RecordBatch:
+    """The non-zero gradient and Hessian entries of a few rows, worked out over just the features that they have."""
+    matched, n_numbers = rows["matched"], len(features.NUMERIC)
+    present, local = np.unique(matched.flatten().to_numpy(), return_inverse=True)
+    x = np.zeros((n_numbers + len(present) + 1, len(rows)))
+    x[:n_numbers], x[-1] = [rows[name].to_numpy() for name in features.NUMERIC], 1.0
+    x[n_numbers + local, np.repeat(np.arange(len(rows)), matched.value_lengths().to_numpy())] = 1.0
+    places = np.concatenate([np.arange(n_numbers), n_numbers + present, [len(theta) - 1]])
+
+    probability = (1 + np.tanh(theta[places] @ x / 2)) / 2
+    sums = np.vstack([(x * probability * (1 - probability)) @ x.T, x @ (probability - rows["label"].to_numpy())])
+    line, place = np.nonzero(sums)
+    lines = np.append(places, _GRADIENT_LINE)
+    return pa.record_batch({"line": lines[line], "place": places[place], "value": sums[line, place]})
+
+
+def _loss_derivatives(design: DataFrame, theta: np.ndarray) -> tuple[np.ndarray, _SparseMatrix]:
     """One pass: the summed log loss's gradient and Hessian at ``theta``, whose last entry is the intercept."""
-    size = len(theta)
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 1, size))
         for batch in batches:
-            x = features.feature_matrix(batch, size - len(features.NUMERIC))
-            x[-1] = 1.0
-            probability = (1 + np.tanh(theta @ x / 2)) / 2
-            sums[0] += x @ (probability - batch["label"].to_numpy())
-            x *= np.sqrt(probability * (1 - probability))
-            sums[1:] += x @ x.T
-        yield pa.record_batch({"line": np.arange(size + 1), "sums": list(sums)})
-
-    partial = design.mapInArrow(task_sums, "line bigint, sums array<double>")
-    lines = dict(partial.groupBy("line").agg(Summarizer.sum(array_to_vector("sums"))).collect())
-    return lines[0].toArray(), np.array([lines[line].toArray() for line in range(1, size + 1)])
-
-
-def _fit_by_newton(design: DataFrame, n_features: int, n_rows: int, intercept: float) -> np.ndarray:
-    """Newton steps, each halved for as long as it makes the gradient longer."""
-    ridge = np.append(np.full(n_features, 2 * PENALTY * n_rows), 0.0)
-    theta, step, slope = np.append(np.zeros(n_features), intercept), np.zeros(n_features + 1), math.inf
+            yield from (_slice_sums(batch.slice(at, _SLICE_ROWS), theta) for at in range(0, len(batch), _SLICE_ROWS))
+
+    partial = design.mapInArrow(task_sums, "line bigint, place bigint, value double")
+    line, place, value = (column.to_numpy() for column in partial.groupBy("line", "place").sum("value").toArrow())
+    of_gradient = line == _GRADIENT_LINE
+    hessian = _SparseMatrix(line[~of_gradient], place[~of_gradient], value[~of_gradient])
+    return np.bincount(place[of_gradient], value[of_gradient], len(theta)), hessian
+
+
+def _minimise(design: DataFrame, theta: np.ndarray, n_rows: int, max_passes: int) -> np.ndarray:
+    """Newton steps from ``theta``, each halved for as long as it makes the gradient longer."""
+    ridge = np.append(np.full(len(theta) - 1, 2 * PENALTY * n_rows), 0.0)
+    step, slope = np.zeros(len(theta)), math.inf
     with cached(design.select("label", "matched", *features.NUMERIC)) as rows:
-        for _ in range(_MAX_NEWTON_PASSES):
+        for _ in range(max_passes):
             gradient, hessian = _loss_derivatives(rows, theta + step)
             gradient = gradient + ridge * (theta + step)
             if np.linalg.norm(gradient) > slope:
                 step /= 2
                 continue
             theta, slope = theta + step, np.linalg.norm(gradient)
-            step = -np.linalg.solve(hessian + np.diag(ridge), gradient)
+            step = -hessian.solve(ridge, gradient)
             if np.abs(step).max() < _SETTLED_STEP:
                 return theta + step
-    raise RuntimeError(f"the linear model did not converge in {_MAX_NEWTON_PASSES} passes")
+    raise RuntimeError(f"the linear model did not converge in {max_passes} passes")
 
 
-def _fit_by_lbfgs(design: DataFrame) -> np.ndarray:
-    fitted = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-14, maxIter=2000).fit(design)
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+def fit(bookings: DataFrame, max_passes: int = MAX_PASSES) -> LinearModel:
+    """Fit on all the cleaned bookings, with standardised numbers and one indicator per category.
 
-
-def fit(bookings: DataFrame, max_newton_features: int = MAX_NEWTON_FEATURES) -> LinearModel:
-    """Fit on all the cleaned bookings, with standardised numbers and one indicator per category."""
+    With one outcome only, the model predicts it with certainty; with no bookings, it gives even odds.
+    """
     cancelled = F.col("is_canceled") == 1
-    (n_cancelled, n_kept), numbers, categories = side_by_side(
+    (n_cancelled, n_kept), numbers, indicators = side_by_side(
         bookings.sparkSession,
         bookings.agg(F.count_if(cancelled), F.count_if(~cancelled)).first,
         features.learn_scaling(bookings).collect,
-        features.learn_indicators(bookings).limit(MAX_INDICATORS + 1).collect,
+        lambda: features.indicator_names(bookings),
     )
-    if n_cancelled + n_kept == 0:
-        raise ValueError("there are no cleaned bookings to learn from")
     scaling = {row.feature: (row.mean, row.deviation) for row in numbers}
-    indicators = sorted(row.feature for row in categories)
-    if len(indicators) > MAX_INDICATORS:
-        raise ValueError(f"the bookings have over {MAX_INDICATORS} categories; a code column holds free text")
+    no_weights = np.zeros(len(features.NUMERIC) + len(indicators))
+    if not (n_cancelled and n_kept):
+        return LinearModel(scaling, indicators, no_weights, math.inf if n_cancelled else -math.inf if n_kept else 0.0)
 
-    n_features = len(features.NUMERIC) + len(indicators)
     design = _design(spread(bookings), scaling, indicators).withColumn("label", cancelled.cast("double"))
-    if not (n_cancelled and n_kept):
-        theta = np.append(np.zeros(n_features), math.inf if n_cancelled else -math.inf)
-    elif n_features <= max_newton_features:
-        theta = _fit_by_newton(design, n_features, n_cancelled + n_kept, math.log(n_cancelled / n_kept))
-    else:
-        theta = _fit_by_lbfgs(design)
+    theta = _minimise(design, np.append(no_weights, math.log(n_cancelled / n_kept)), n_cancelled + n_kept, max_passes)
     return LinearModel(scaling, indicators, theta[:-1], float(theta[-1]))

@@ -84,11 +84,30 @@ def test_training_does_not_depend_on_row_order(spark, small_data, data_dir):
     assert_same_rows(*(cancellations.cancellation_train(spark, folder) for folder in (data_dir, small_data)))
 
 
-def test_tiny_tables_train_and_empty_ones_are_refused(spark, data_dir):
+def test_with_nothing_to_learn_from_the_odds_are_even(spark, data_dir):
     deliver(data_dir, bookings=[], booking_requests=[{}])
-    with pytest.raises(ValueError, match="no cleaned bookings"):
-        cancellations.cancellation_train(spark, data_dir)
-    deliver(data_dir, bookings=[{}] * 5)
+    assert cancellations.cancellation_train(spark, data_dir).collect() == []
+    assert cancellations.cancellation_logistic_fit(spark, data_dir).collect() == []
+    deliver(data_dir, bookings=[{}])
+    assert keyed(cancellations.cancellation_train(spark, data_dir), "split", "cancel_prob") == {"test": 0.5}
+    explained = cancellations.explain_requests(spark, data_dir).collect()
+    assert {(row.cancel_prob, row.base_value, row.contribution) for row in explained} == {(0.5, 0.0, 0.0)}
+
+
+def test_a_very_rare_category_is_learned_and_explained(spark, data_dir):
+    rows = [{"country": "ISL", "is_canceled": 1}] * 70 + [{"is_canceled": no % 2} for no in range(80_000)]
+    deliver(data_dir, bookings=rows, booking_requests=[{"country": "ISL"}])
+    strongest = cancellations.explain_requests(spark, data_dir, top_n=1).first()
+    assert (strongest.feature, strongest.direction) == ("country_ISL", "increases_risk")
+
+
+def test_model_fits_share_the_stored_cleaned_bookings(workspace):
+    cancellations._stored_cleaned(workspace)
+    assert len(workspace.table(cancellations.EXAMPLE_TABLE).versions()) == 1
+
+
+def test_tiny_tables_train(spark, data_dir):
+    deliver(data_dir, bookings=[{}] * 5, booking_requests=[{}])
     assert cancellations.cancellation_train(spark, data_dir).count() == 5
     assert [row.contribution for row in cancellations.explain_requests(spark, data_dir).collect()] == [0.0] * 10
     assert {row.cancel_prob for row in cancellations.cancellation_logistic_fit(spark, data_dir).collect()} == {0.0}
@@ -189,14 +208,7 @@ def test_the_linear_model_sits_at_the_minimum_of_its_loss(spark, small_data, sto
     assert (residual @ design / len(rows) + 0.01 * weights).abs().max() < 1e-9
 
 
-def test_both_solvers_find_the_same_linear_model(spark):
-    rows = [
-        {"lead_time": no % 17, "is_canceled": int(no % 17 + no % 5 > 12), "meal": "" if no % 3 else "BB"}
-        for no in range(200)
-    ]
-    bookings = frame(spark, "bookings", rows).coalesce(1)
-    by_newton, by_lbfgs = (
-        keyed(model.score(bookings, "booking_id"), "booking_id", "cancel_prob")
-        for model in (logistic.fit(bookings), logistic.fit(bookings, max_newton_features=0))
-    )
-    assert by_lbfgs == pytest.approx(by_newton, abs=1e-6)
+def test_a_linear_fit_that_does_not_converge_fails(spark):
+    rows = [{"lead_time": no % 17, "is_canceled": int(no % 17 + no % 5 > 12)} for no in range(200)]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.fit(frame(spark, "bookings", rows), max_passes=2)
