@@ -9,8 +9,11 @@ from roomtide.functions.dates import week_start
 from roomtide.functions.numeric import TOLERANCE, above, first_match, lookup, or_else
 from roomtide.operators.classifier_metrics import threshold_sweep
 from roomtide.operators.cleaning import is_impossible_rate
+from roomtide.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
+# A shuffle on a few model versions would put all bookings into a few tasks. Beyond this many, it spreads them.
+MAX_BROADCAST_VERSIONS = 100_000
 
 # Risk is high this far above a model's threshold, and neither level starts below its floor.
 HIGH_MARGIN, HIGH_FLOOR, MODERATE_FLOOR = 0.20, 0.55, 0.30
@@ -51,7 +54,9 @@ def scored_cases(score_log: DataFrame, bookings: DataFrame) -> DataFrame:
 def risk_bands(cases: DataFrame) -> DataFrame:
     """Each booking's risk from its latest case, judged by the threshold that suits that case's model best."""
     best = threshold_sweep(cases, ["model_version"]).where("is_best")
-    thresholds = best.select("model_version", (F.col("threshold_pct") / 100).alias("threshold"))
+    thresholds = materialize(best.select("model_version", (F.col("threshold_pct") / 100).alias("threshold")))
+    if thresholds.count() <= MAX_BROADCAST_VERSIONS:
+        thresholds = F.broadcast(thresholds)
     probability = F.col("cancel_prob")
     band = first_match([(above(probability, RED_ABOVE), "red"), (above(probability, AMBER_ABOVE), "amber")], "green")
     judged = with_risk(latest_scores(cases, "booking_id").join(thresholds, "model_version"), TOLERANCE)

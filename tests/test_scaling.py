@@ -6,7 +6,7 @@ import pytest
 
 from roomtide.catalog import jobs
 from roomtide.operators import business_mix
-from tests.support import assert_same_rows, by_sql, deliver
+from tests.support import assert_same_rows, by_sql, deliver, read_input
 
 
 @pytest.fixture
@@ -86,3 +86,30 @@ def test_spark_can_split_the_join_of_a_hot_review_text(spark, data_dir, capsys):
     assert [row.n_reviews for row in scorecard.collect()] == [8000]
     scorecard.explain()
     assert "SortMergeJoin(skew=true) [text_key" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_bookings_are_never_shuffled_by_model_version(plan_of):
+    assert not re.search(r"hashpartitioning\(model_version", plan_of("risk_bands"))
+
+
+def scans_so_far(spark, table):
+    """The scans of a table in all queries run yet, each named by one of its counters, which a reused scan keeps."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    nodes = (
+        node
+        for execution in as_java(history.executionsList())
+        if table in execution.physicalPlanDescription()
+        for node in as_java(history.planGraph(execution.executionId()).allNodes())
+    )
+    return {node.metrics().head().accumulatorId() for node in nodes if "Scan parquet" in node.name() and table in node.desc()}
+
+
+@pytest.mark.parametrize("name, scans", [("bookings_clean", 3), ("cancellation_train", 3), ("morning_briefing", 2)])
+def test_the_bookings_are_scanned_only_a_few_times(spark, small_data, data_dir, name, scans):
+    deliver(data_dir, **{table: read_input(small_data, table) for table in ("bookings", "hotels")})
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    jobs()[name](session, data_dir).toArrow()
+    assert len(scans_so_far(session, f"{data_dir}/bookings.parquet")) == scans
