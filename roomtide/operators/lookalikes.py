@@ -5,7 +5,8 @@
    is no hot group.
 2. The space is cut into cells with equally many bookings. Each booking searches its own cell, which shows
    how near its neighbours must at least be: its floor.
-3. It then visits just those other cells that come nearer than that.
+3. It then visits just those other cells that come nearer than that. A much-visited cell receives its
+   visitors in parties of bounded size, each in a task of its own.
 
 No candidate is passed over unless it provably could not improve a similarity by more than ``MAX_SHORTFALL``.
 The denser the data, the fewer cells a booking visits.
@@ -35,8 +36,8 @@ MAX_SHORTFALL = 0.001
 _SPOT_WIDTH = 1e-4
 _SEARCH_SLACK = MAX_SHORTFALL - _SPOT_WIDTH * math.sqrt(N_FACTORS)
 
-# The cuts come from a sample of this many bookings per cell: about a million vectors at the very most.
-_CELL_ROWS, _MAX_CELLS, _SAMPLE_PER_CELL = 100_000, 2**15, 32
+# A task holds one cell and at most about as many visitors. The cuts come from a few sampled bookings per cell.
+_CELL_ROWS, _SAMPLE_PER_CELL = 100_000, 32
 _BLOCK_ROWS, _QUERY_CHUNK = 256, 20_000
 
 _FOUND_COLUMNS = "booking_id bigint, neighbour_ids array<bigint>, similarities array<double>"
@@ -134,12 +135,23 @@ class _Cell:
 def _cut_into_cells(points: DataFrame) -> _Cuts:
     n_points = points.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(max(n_points / _CELL_ROWS, min(cores, n_points / _BLOCK_ROWS)), _MAX_CELLS)
+    n_cells = max(n_points / _CELL_ROWS, min(cores, n_points / _BLOCK_ROWS))
     share = n_cells * _SAMPLE_PER_CELL / max(n_points, 1)
     sample = points.where(random_draw(F.col("booking_id"), SEED) / 2.0**64 + 0.5 < share)
     return _Cuts.of(_vectors(sample.select("booking_id", "vector").toArrow().sort_by("booking_id")), n_cells)
 
 
+def _in_parties(at_home: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visitors of each cell dealt into parties, and the cell's members once for every party."""
+    visits = at_home.select(F.explode("visits").alias("cell"), "booking_id", "vector", "floor")
+    parties = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / _CELL_ROWS).alias("n_parties")))
+    visitors = visits.join(parties, "cell").withColumn("party", F.pmod(F.xxhash64("booking_id"), "n_parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)).alias("party")
+    members = at_home.join(parties, "cell").select("cell", every_party, "booking_id", "vector")
+    # Both sides come from one table; naming the columns anew keeps Spark from mixing them up.
+    return visitors, members.toDF(*members.columns)
+
+
 def _search_cells(points: DataFrame, k: int) -> DataFrame:
     """Lists of candidates, several per booking, that together hold each booking's nearest ``k``."""
     cells = _cut_into_cells(points)
@@ -171,11 +183,8 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
         .groupBy("cell")
         .applyInArrow(search_at_home, f"{_FOUND_COLUMNS}, {_ITINERARY_COLUMNS}")
     )
-    visits = at_home.select(F.explode("visits").alias("visited"), "booking_id", "vector", "floor")
-    visitors = partition_by(visits, "visited")
-    # Both sides come from one table; naming the columns anew keeps Spark from mixing them up.
-    members = at_home.select("cell", "booking_id", "vector").toDF("cell", "booking_id", "vector")
-    away = visitors.groupBy("visited").cogroup(members.groupBy("cell")).applyInArrow(search_away, _FOUND_COLUMNS)
+    visitors, members = (partition_by(side, "cell", "party").groupBy("cell", "party") for side in _in_parties(at_home))
+    away = visitors.cogroup(members).applyInArrow(search_away, _FOUND_COLUMNS)
     return at_home.select(*away.columns).union(away.where(F.size("neighbour_ids") > 0))
 
 

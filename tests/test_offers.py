@@ -143,6 +143,24 @@ def test_lookalikes_cope_with_copies_crowds_and_tiny_tables(spark, scattered, co
     assert_nearest(lookalikes.nearest_neighbours(with_origin), ids, vectors, 20)
 
 
+def test_the_visitors_of_a_busy_cell_are_split_into_bounded_parties(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_CELL_ROWS", 100)
+    in_parties, sizes = lookalikes._in_parties, []
+
+    def watched(at_home):
+        visitors, members = in_parties(at_home)
+        sizes.extend(visitors.groupBy("cell", "party").count().collect())
+        return visitors, members
+
+    monkeypatch.setattr(lookalikes, "_in_parties", watched)
+    random = np.random.default_rng(6)
+    vectors = unit(np.vstack([random.normal(size=(600, 8)), random.normal(1, 0.2, (900, 8))]))
+    ids = np.arange(len(vectors))
+    tastes = spark.createDataFrame(pa.table({"booking_id": ids, "vector": list(vectors)}))
+    assert_nearest(lookalikes.nearest_neighbours(tastes), ids, vectors, 20)
+    assert max(row.party for row in sizes) > 3 and max(row["count"] for row in sizes) < 150
+
+
 def test_completion_finds_hidden_services_more_often_than_popularity(spark, medium_data, usage):
     suggested = to_pandas(offers.service_usage_completion(spark, medium_data))
     visible, hidden = usage > 0, {}
