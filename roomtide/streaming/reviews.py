@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.dates import utc_date, week_start
 from roomtide.functions.numeric import lookup, or_else
 from roomtide.operators import sentiment
 from roomtide.operators.model_replies import HTTP_OK, LABELS
+from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 from roomtide.streaming.repeats import once_each
 from roomtide.streaming.sinks import append_streams, appended_folder, upsert_stream
@@ -20,8 +21,6 @@ ENGINES = {"sentiment": "hosted", "llm": "llm"}
 FALLBACK_ENGINE = "lexicon"
 MAX_WAIT_SECONDS = 3600
 
-# Streams get no automatic help with hot keys, so the replies to one review are salted over this many lanes.
-REPLY_LANES = 8
 _MICROS = 1_000_000
 
 
@@ -53,29 +52,30 @@ def stream_review_sentiment(
     return weeks.withColumn("avg_polarity", F.col("sum_polarity") / F.col("n_reviews")).drop("sum_polarity")
 
 
-def _candidates(reviews: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each review once without a reply, and once more with every reply that came in time."""
-    asked = reviews.select("review_id", "hotel_id", F.unix_micros("received_at").alias("asked_at"))
-    answers = replies.where(F.col("task").isin(*ENGINES) & (F.col("http_status") == HTTP_OK)).select(
-        "review_id",
-        F.pmod(F.hash("reply_id"), F.lit(REPLY_LANES)).alias("lane"),
-        "task",
-        "reply_id",
-        F.unix_micros("received_at").alias("answered_at"),
+def _events(reviews: DataFrame, replies: DataFrame) -> DataFrame:
+    """Reviews and usable replies as one narrow stream. A review is an event without a ``task``."""
+    at = F.unix_micros("received_at").alias("at")
+    usable = replies.where(F.col("task").isin(*ENGINES) & (F.col("http_status") == HTTP_OK)).dropna(subset="review_id")
+    answers = usable.select("review_id", "task", "reply_id", at)
+    return reviews.select("review_id", "hotel_id", at).unionByName(answers, allowMissingColumns=True)
+
+
+def _best_matches(events: DataFrame) -> DataFrame:
+    is_review = F.col("task").isNull()
+    asked = events.where(is_review).select("review_id", "hotel_id", F.col("at").alias("asked_at")).distinct()
+    answers = events.where(~is_review).select("review_id", "task", "reply_id", "at")
+    wait = F.col("at") - F.col("asked_at")
+    preference = lookup(F.col("task"), {task: place for place, task in enumerate(ENGINES)})
+    offer = F.struct(preference, "reply_id", F.floor(wait / _MICROS).alias("wait_seconds"), "task")
+    # With the reviews as a table of their own, Spark can split the replies to a much-answered one.
+    best = (
+        materialize(asked)
+        .join(answers, "review_id", "left")
+        .groupBy("review_id", "hotel_id")
+        .agg(F.min(F.when(wait.between(0, MAX_WAIT_SECONDS * _MICROS), offer)).alias("best"))
     )
-    wait = F.col("answered_at") - F.col("asked_at")
-    timely = (
-        once_each(asked, "review_id")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(REPLY_LANES - 1))))
-        .join(answers, ["review_id", "lane"])
-        .where(wait.between(0, MAX_WAIT_SECONDS * _MICROS))
-        .select("review_id", "hotel_id", "task", "reply_id", F.floor(wait / _MICROS).alias("wait_seconds"))
-    )
-    return timely.unionByName(asked.drop("asked_at"), allowMissingColumns=True)
-
-
-def _preference() -> Column:
-    return lookup(F.col("task"), {task: place for place, task in enumerate(ENGINES)}, len(ENGINES))
+    engine = lookup(F.col("best.task"), ENGINES, FALLBACK_ENGINE).alias("engine")
+    return best.select("review_id", "hotel_id", engine, "best.reply_id", "best.wait_seconds")
 
 
 def stream_review_reply_match(
@@ -83,17 +83,17 @@ def stream_review_reply_match(
 ) -> DataFrame:
     """Match each review with the best reply that followed within an hour, or else with the word list.
 
-    An outer join would hold the last reviews back until a watermark passed them. Instead every review starts
-    out with the word list, and a timely reply improves on that whenever it is delivered.
+    Either side may come however late, so a join of the two streams could never drop its state. Instead both
+    are appended to a log, and each micro-batch matches anew just the reviews that it touches.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     reviews, replies = (workspace.input_stream(name, files_per_batch) for name in ("reviews", "model_replies"))
-    (logged,) = append_streams(workspace, reply_candidates=_candidates(reviews, replies))
+    (logged,) = append_streams(workspace, review_events=_events(reviews, replies))
+    folder = appended_folder(workspace, "review_events")
 
-    candidates = spark.readStream.schema(logged.schema).parquet(appended_folder(workspace, "reply_candidates"))
-    best = candidates.groupBy("review_id", "hotel_id").agg(
-        F.min(F.struct(_preference(), "reply_id", "wait_seconds", "task")).alias("best")
-    )
-    engine = lookup(F.col("best.task"), ENGINES, FALLBACK_ENGINE).alias("engine")
-    matches = best.select("review_id", "hotel_id", engine, "best.reply_id", "best.wait_seconds")
-    return upsert_stream(workspace, "live_review_matches", matches, ["review_id"])
+    def rematch(batch: DataFrame) -> DataFrame:
+        known = batch.sparkSession.read.schema(logged.schema).parquet(folder)
+        return _best_matches(known.join(batch.select("review_id").distinct(), "review_id", "left_semi"))
+
+    arriving = spark.readStream.schema(logged.schema).parquet(folder)
+    return upsert_stream(workspace, "live_review_matches", arriving, ["review_id"], rematch)

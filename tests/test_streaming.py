@@ -1,5 +1,7 @@
 """Streams must give the batch answer for any order of delivery, batch size and restart."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,3 +83,12 @@ def test_a_score_sent_thousands_of_times_counts_once_and_never_overtakes(spark,
     deliver(data_dir, score_log=[{"score_id": 2, "cancel_prob": 0.9}] * 5000 + [{"score_id": 3, "cancel_prob": -1.0}])
     risks = stream_latest_risk(spark, data_dir, store_dir)
     assert keyed(risks, "score_id", ("n_scores", "peak_prob", "risk_level")) == {1: (2, 0.9, "MODERATE")}
+
+
+def test_matching_keeps_each_review_once_and_no_stream_state(spark, data_dir, store_dir):
+    deliver(data_dir, reviews=[], model_replies=[{}])
+    assert stream_review_reply_match(spark, data_dir, store_dir).collect() == []
+    deliver(data_dir, reviews=[{}, {}])
+    assert keyed(stream_review_reply_match(spark, data_dir, store_dir), "review_id", "engine") == {1: "hosted", 2: "lexicon"}
+    assert spark.read.parquet(f"{store_dir}/streams/review_events/rows").count() == 3
+    assert not list(Path(store_dir).rglob("state"))
