@@ -16,6 +16,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from itertools import islice
 from math import log10
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import as_lists, bounds_of, count_distinct, run_starts
-from roomtide.llm.ngrams import Chunk, by_shard, packed, unpacked
+from roomtide.llm.blocks import CODECS, FAN_OUT, Records, Route, unpacked
+from roomtide.llm.ngrams import Chunk, ngram_keys
 from roomtide.llm.staging import stage, write_table
 from roomtide.llm.texts import text_slices, whole_text
+from roomtide.operators.numbering import number_rows
 from roomtide.sources import files
 from roomtide.sources.scratch import scratch_folder
 from roomtide.validation import require_range
@@ -37,16 +40,21 @@ ORDER = 2
 MAX_DISCOUNTED = 5
 # What the unigram baseline adds to every count.
 BASELINE_SMOOTHING = 0.1
-CHUNK_BYTES = 7 << 20
-SHARD_NGRAMS = 1 << 20
 
 _NGRAMS = "history long, suffix long, count long, `order` int"
 _HISTORIES = "history long, total long, log_backoff double, `order` int"
 _FACTS = ("count", "total", "log_backoff")
-_FACT_BLOCKS = "count binary, total binary, log_backoff binary"
 _BATCHES_PER_BLOCK = 64
 
 
+class Sizing(NamedTuple):
+    """How much one task holds at a time. No result depends on it."""
+
+    chunk_bytes: int = 7 << 20
+    shard_ngrams: int = 1 << 20
+    fan_out: int = FAN_OUT
+
+
 class KatzModel(NamedTuple):
     """A trained model: two tables in ``folder``, both partitioned by order, and a few numbers.
 
@@ -102,8 +110,12 @@ def _merge_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
+def _key_of_parts(records: Records) -> np.ndarray:
+    return ngram_keys(records["history"], records["suffix"])
+
+
 def _count_chunks(
-    max_order: int, n_shards: int, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+    max_order: int, route: Route, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, chunk_bytes, None):
         chunk = Chunk.of(batch["text"])
@@ -111,23 +123,16 @@ def _count_chunks(
             grams = chunk.ngrams(order)
             places, counts = _merge_equal(grams.key, grams.exist)
             places, counts = places[counts > 0], counts[counts > 0]
-            columns = {"history": grams.history[places], "suffix": grams.suffix[places], "count": counts}
-            yield from by_shard(grams.key[places], n_shards, columns, order=order)
+            yield route.send({"history": grams.history[places], "suffix": grams.suffix[places], "count": counts}, order)
 
 
 def _count_shard(blocks: pa.Table) -> pa.Table:
-    history, suffix, counts = unpacked(blocks, "history", "suffix", "count")
-    order = np.lexsort([suffix, history])
-    history, suffix = history[order].view(np.int64), suffix[order].view(np.int64)
-    starts = run_starts(history, suffix)
-    return pa.table(
-        {
-            "history": history[starts],
-            "suffix": suffix[starts],
-            "count": np.add.reduceat(counts[order], starts),
-            "order": np.full(len(starts), blocks["order"][0].as_py(), np.int32),
-        }
-    )
+    records = unpacked(blocks)
+    places, counts = _merge_equal(_key_of_parts(records), records["count"])
+    by_history = np.argsort(records["history"][places])
+    parts = {name: records[name][places[by_history]].view(np.int64) for name in ("history", "suffix")}
+    order = np.full(len(places), blocks["stream"][0].as_py(), np.int32)
+    return pa.table({**parts, "count": counts[by_history], "order": order})
 
 
 def _kept_count(discounts: list[float]) -> Column:
@@ -175,9 +180,7 @@ def _summarize(spark: SparkSession, folder: str, max_order: int) -> KatzModel:
     return KatzModel(folder, discounts, sizes, n_tokens, total, log10((freed or 1) / total / (sizes[0] + 1)))
 
 
-def fit_katz(
-    docs: DataFrame, order: int = ORDER, folder: str | None = None, chunk_bytes: int = CHUNK_BYTES
-) -> KatzModel:
+def fit_katz(docs: DataFrame, order: int = ORDER, folder: str | None = None, sizing: Sizing = Sizing()) -> KatzModel:
     """Count all n-grams of all rows, repeated ones included, into a new ``folder`` (by default a scratch one).
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end mark; a null or empty text
@@ -186,12 +189,10 @@ def fit_katz(
     require_range("order", order, 1, 6)
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     folder = folder or scratch_folder(spark)
-    n_shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
-    blocks = texts.mapInArrow(
-        partial(_count_chunks, order, n_shards, chunk_bytes),
-        "`order` long, shard long, history binary, suffix binary, count binary",
-    )
-    write_table(blocks.groupBy("order", "shard").applyInArrow(_count_shard, _NGRAMS), f"{folder}/ngrams", "order")
+    n_shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // sizing.chunk_bytes + 1
+    route = Route.to(n_shards, sizing.fan_out, _key_of_parts, "history", "suffix", "count")
+    blocks = route.deliver(texts.mapInArrow(partial(_count_chunks, order, route, sizing.chunk_bytes), route.schema))
+    write_table(blocks.groupBy("stream", "shard").applyInArrow(_count_shard, _NGRAMS), f"{folder}/ngrams", "order")
     model = _summarize(spark, folder, order)
     for higher in range(2, order + 1):
         write_table(_backoff_weights(spark, model, higher), f"{folder}/histories/order={higher}")
@@ -202,42 +203,47 @@ def fit_katz(
 def _pack_chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, chunk_bytes, None):
         chunk, doc_ids = Chunk.of(batch["text"]), as_lists(batch["doc_id"], [len(batch)])
-        blocks = {name: [block] for name, block in packed(chunk._asdict()).items()}
+        blocks = {name: [CODECS[name].pack(values)] for name, values in chunk._asdict().items()}
         yield pa.record_batch({"doc_ids": doc_ids, "size": [len(chunk.tokens)], **blocks})
 
 
-def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stage_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The documents in chunks, written down so that a retried task meets the same ones.
+
+    Each has a unique ``address`` below 2**32, and the addresses are evenly spread. A chunk's address and the
+    rank of one of its n-grams together form the ``slot`` to which the answer for that n-gram returns.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    schema = "doc_ids array<bigint>, size long, words binary, tokens binary, n_tokens binary"
+    chunks = texts.mapInArrow(partial(_pack_chunks, chunk_bytes), schema)
+    chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    numbered = number_rows(chunks.select("chunk"), [F.col("chunk")], "number")
+    address = (F.col("number") - 1) * (2**32 // max(chunks.count(), 1))
+    return chunks.join(stage(numbered.select("chunk", address.alias("address"))), "chunk")
+
+
+def _ask(order: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for place, number in enumerate(batch["chunk"].to_pylist()):
-            keys, _ = count_distinct(Chunk(*unpacked(batch[place : place + 1], *Chunk._fields)).ngrams(order).key)
-            yield from by_shard(keys, n_shards, {"key": keys}, chunk=number)
+        for row, address in enumerate(batch["address"].to_pylist()):
+            keys, _ = count_distinct(Chunk(**unpacked(batch[row : row + 1])).ngrams(order).key)
+            yield route.send({"key": keys, "slot": np.arange(len(keys), dtype=np.uint64) + (address << 32)})
 
 
-def _offer(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offer(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, _BATCHES_PER_BLOCK)):
         rows = pa.Table.from_batches(some)
-        keys = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        facts = {name: rows[name].to_numpy()[order] for name in _FACTS}
-        yield from by_shard(keys[order], n_shards, {"key": keys[order], **facts})
+        yield route.send({name: rows[name].to_numpy().astype(CODECS[name].dtype) for name in route.fields})
 
 
-def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """The facts of each asked key in the order of asking; zeros for a key that the model lacks."""
-    keys, *facts = unpacked(entries, "key", *_FACTS)
-    order = np.argsort(keys)
-    keys, facts = np.append(keys[order], np.uint64(0)), [np.append(values[order], 0) for values in facts]
-    answers = []
-    for row in range(len(questions)):
-        (asked,) = unpacked(questions[row : row + 1], "key")
-        places = np.searchsorted(keys[:-1], asked)
-        places[keys[places] != asked] = -1
-        answers.append(packed({name: values[places] for name, values in zip(_FACTS, facts)}))
-    blocks = {name: pa.array([answer[name] for answer in answers], pa.binary()) for name in _FACTS}
-    return pa.table({"chunk": questions["chunk"], "shard": questions["shard"], **blocks})
+def _answer(order: int, way_back: Route, questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """The facts of each asked key; zeros for a key that the model lacks."""
+    asked, known = unpacked(questions), unpacked(entries)
+    places = pc.index_in(asked["key"], pa.array(known["key"])).fill_null(-1).to_numpy()
+    facts = {name: np.append(known[name], 0)[places] for name in _FACTS}
+    return pa.table(way_back.send({"slot": asked["slot"], **facts}, order))
 
 
-def _look_up(chunks: DataFrame, model: KatzModel, order: int, n_shards: int) -> DataFrame:
+def _look_up(chunks: DataFrame, model: KatzModel, order: int, way_there: Route, way_back: Route) -> DataFrame:
     """For each chunk's distinct n-grams: their counts, and their totals and weights as histories."""
     spark = chunks.sparkSession
     entries = model.ngrams(spark, order).select("key", "count")
@@ -245,14 +251,15 @@ def _look_up(chunks: DataFrame, model: KatzModel, order: int, n_shards: int) ->
         entries = entries.join(model.histories(spark, order + 1).withColumnRenamed("history", "key"), "key", "left")
     else:
         entries = entries.withColumns({"total": F.lit(0), "log_backoff": F.lit(0.0)})
-    offered = entries.fillna(0).mapInArrow(partial(_offer, n_shards), f"shard long, key binary, {_FACT_BLOCKS}")
-    asked = chunks.mapInArrow(partial(_ask, order, n_shards), "chunk long, shard long, key binary")
+    offering = way_there._replace(fields=("key", *_FACTS))
+    offered = offering.deliver(entries.fillna(0).mapInArrow(partial(_offer, offering), offering.schema))
+    asked = way_there.deliver(chunks.mapInArrow(partial(_ask, order, way_there), way_there.schema))
     shards = asked.groupBy("shard").cogroup(offered.groupBy("shard"))
-    return shards.applyInArrow(_answer, f"chunk long, shard long, {_FACT_BLOCKS}").withColumn("order", F.lit(order))
+    return way_back.deliver(shards.applyInArrow(partial(_answer, order, way_back), way_back.schema))
 
 
 def _score_chunk(model: KatzModel, stored: pa.Table, answers: pa.Table) -> pa.Table:
-    chunk = Chunk(*unpacked(stored, *Chunk._fields))
+    chunk = Chunk(**unpacked(stored))
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(chunk.n_tokens)[:-1])
@@ -261,13 +268,12 @@ def _score_chunk(model: KatzModel, stored: pa.Table, answers: pa.Table) -> pa.Ta
     log_probability, total, log_backoff = model.log_unknown, model.unigram_total, 0.0
     for order in range(1, model.order + 1):
         key, _, _, exist = chunk.ngrams(order)
-        place = np.unique(key, return_inverse=True)[1]
-        own = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-        counts, totals, weights = unpacked(own, *_FACTS)
+        facts = unpacked(answers.filter(pc.equal(answers["stream"], order)))
+        counts, place = facts["count"], np.argsort(facts["slot"], kind="stable")[np.unique(key, return_inverse=True)[1]]
         kept = (counts * np.array(model.discounts[order - 1])[np.minimum(counts, MAX_DISCOUNTED + 1)])[place]
         log_probability = log_probability + log_backoff * exist
         np.log10(kept / np.maximum(total, 1), out=log_probability, where=exist & (kept > 0))
-        total, log_backoff = totals[np.roll(place, 1)], weights[np.roll(place, 1)]
+        total, log_backoff = facts["total"][np.roll(place, 1)], facts["log_backoff"][np.roll(place, 1)]
         if order == 1:
             smoothed_total = model.n_tokens + BASELINE_SMOOTHING * (model.n_ngrams[0] + 1)
             n_known = per_document((counts > 0).astype(np.int64)[place])
@@ -283,25 +289,24 @@ def _score_chunk(model: KatzModel, stored: pa.Table, answers: pa.Table) -> pa.Ta
     )
 
 
-def score_with_katz(
-    docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES, shard_ngrams: int = SHARD_NGRAMS
-) -> DataFrame:
+def score_with_katz(docs: DataFrame, model: KatzModel, sizing: Sizing = Sizing()) -> DataFrame:
     """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the text's log10 probability, and ``base_score`` that under add-0.1 unigram counts. A null or
     empty text is scored as its end mark. Rows with null or repeated ids are scored each on its own.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = "doc_ids array<bigint>, size long, words binary, tokens binary, n_tokens binary"
-    chunks = texts.mapInArrow(partial(_pack_chunks, chunk_bytes), schema)
-    # Answers are matched to questions by position, so chunks are written down and cannot change on a retry.
-    chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-    n_asking = chunks.agg(F.sum("size")).first()[0] or 0
-    answers = [
-        stage(_look_up(chunks, model, order, max(n_asking, model.n_ngrams[order - 1]) // shard_ngrams + 1))
-        for order in range(model.order, 0, -1)
-    ]
-    groups = chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, answers).groupBy("chunk"))
+    chunks = _stage_chunks(docs, sizing.chunk_bytes)
+    n_chunks, n_tokens = chunks.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    # With twice as many shards as chunks on the way back, no two chunks share one.
+    way_back = Route.to(2 * n_chunks + 1, sizing.fan_out, itemgetter("slot"), "slot", *_FACTS)
+    answers = []
+    for order in range(model.order, 0, -1):
+        n_shards = max(n_tokens, model.n_ngrams[order - 1]) // sizing.shard_ngrams + 1
+        way_there = Route.to(n_shards, sizing.fan_out, itemgetter("key"), "key", "slot")
+        answers.append(stage(_look_up(chunks, model, order, way_there, way_back)))
+
+    homes = chunks.withColumn("shard", F.shiftright(F.col("address") * way_back.levels[-1], 32))
+    groups = homes.groupBy("shard").cogroup(reduce(DataFrame.union, answers).groupBy("shard"))
     scores = groups.applyInArrow(
         partial(_score_chunk, model), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )

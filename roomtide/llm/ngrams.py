@@ -1,7 +1,4 @@
-"""The n-grams of a chunk of documents as 64-bit keys, and their travel between tasks in compressed blocks.
-
-A corpus has about as many distinct n-grams as words, and a shuffled row for each would be several times the
-size of the text. A task therefore sends each shard of the key space one row that holds whole arrays.
+"""The n-grams of a chunk of documents as 64-bit keys.
 
 In Spark SQL, a word's key is ``xxhash64(0L, xxhash64(word))`` and that of a longer n-gram is
 ``xxhash64(history, suffix)``: the keys of the n-gram without its last word, and without its first. The empty
@@ -10,23 +7,19 @@ word marks both the end of a document and, in a history, its start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from xxhash import xxh64_intdigest
 
-from roomtide.llm.arrays import bounds_of, owners_of, ranges, run_starts
+from roomtide.llm.arrays import bounds_of, owners_of, ranges
 
 # The five primes of XXH64, and the seed that Spark uses with it.
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 _SEED = 42
 
-Arrays = Mapping[str, np.ndarray]
-
 
 def _hash_long(values: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
     first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
@@ -86,59 +79,3 @@ class Chunk(NamedTuple):
             history, suffix = np.roll(key, 1), key
             key = ngram_keys(history, suffix)
         return Ngrams(key, history, suffix, ranges(2, self.n_tokens) >= order)
-
-
-class Codec(NamedTuple):
-    """How an array is compressed: as differences if it mostly rises, and byte place by byte place if it is small."""
-
-    dtype: type
-    rising: bool = False
-    by_byte: bool = True
-
-    def pack(self, values: np.ndarray) -> bytes:
-        values = np.ascontiguousarray(values, self.dtype)
-        values = np.diff(values, prepend=self.dtype(0)) if self.rising else values
-        data = values.view(np.uint8).reshape(-1, values.itemsize)
-        return zstandard.compress((data.T if self.by_byte else data).tobytes(), 1)
-
-    def _unpack(self, block: bytes) -> np.ndarray:
-        data = np.frombuffer(zstandard.decompress(block), np.uint8)
-        data = data.reshape(np.dtype(self.dtype).itemsize, -1).T.ravel() if self.by_byte else data
-        return np.cumsum(data.view(self.dtype)) if self.rising else data.view(self.dtype)
-
-    def unpack(self, blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The values of all these blocks, one after the other."""
-        return np.concatenate([np.empty(0, self.dtype), *map(self._unpack, blocks.to_pylist())])
-
-
-CODECS = {
-    "key": Codec(np.uint64, rising=True),
-    "history": Codec(np.uint64, by_byte=False),
-    "suffix": Codec(np.uint64, by_byte=False),
-    "count": Codec(np.int64),
-    "total": Codec(np.int64),
-    "log_backoff": Codec(np.float64, by_byte=False),
-    "words": Codec(np.uint64, rising=True),
-    "tokens": Codec(np.int32),
-    "n_tokens": Codec(np.int64),
-}
-
-
-def packed(columns: Arrays) -> dict[str, bytes]:
-    return {name: CODECS[name].pack(values) for name, values in columns.items()}
-
-
-def unpacked(blocks: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [CODECS[name].unpack(blocks[name]) for name in names]
-
-
-def by_shard(keys: np.ndarray, n_shards: int, columns: Arrays, **tags: int) -> Iterator[pa.RecordBatch]:
-    """One row of blocks for each shard that these sorted keys fall into. Shards are equal ranges of keys."""
-    shards = ((keys >> 32) * np.uint64(n_shards)) >> 32
-    bounds = np.append(run_starts(shards), len(keys))
-    rows = [
-        {**tags, "shard": int(shards[start]), **packed({name: values[start:stop] for name, values in columns.items()})}
-        for start, stop in zip(bounds, bounds[1:])
-    ]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)

@@ -9,7 +9,6 @@ best-fit decreasing is among the founders and the best always survives, so no sh
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np

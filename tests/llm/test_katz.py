@@ -8,7 +8,7 @@ from math import log10
 import pytest
 
 from roomtide.llm import jobs
-from roomtide.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_with_katz
+from roomtide.llm.katz import KatzModel, Sizing, fit_katz, good_turing_discounts, score_with_katz
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.support import keyed, read_input
 
@@ -77,7 +77,7 @@ def zipf_texts(seed, n_texts):
 
 def test_discounts_follow_the_good_turing_formula():
     discounts = good_turing_discounts({1: 1200, 2: 300, 3: 120, 4: 60, 5: 36, 6: 20})
-    assert discounts == pytest.approx([1, 0.4 / 0.9, 0.5 / 0.9, (2 / 3 - 0.1) / 0.9, 0.65 / 0.9, (2 / 3 - 0.1) / 0.9, 1])
+    assert discounts == pytest.approx([1, *((ratio - 0.1) / 0.9 for ratio in (0.5, 0.6, 2 / 3, 0.75, 2 / 3)), 1])
     assert good_turing_discounts({}) == good_turing_discounts({1: 2, 2: 9, 6: 5}) == [1] * 7
 
 
@@ -89,12 +89,13 @@ def test_every_history_has_probabilities_that_sum_to_one():
         assert unknown + sum(model.probability(word, history) for word in known) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_recursion_over_many_chunks_and_shards(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 100), (2, 3), (4, 100)])
+def test_scores_equal_the_recursion_over_many_chunks_shards_and_hops(spark, order, fan_out):
+    sizing = Sizing(chunk_bytes=700, shard_ngrams=100, fan_out=fan_out)
     training = [*zipf_texts(1, 300), "W1\tÉ é\x0bw2 w3\x1cw4 "]
     scored = [*training[-20:], *zipf_texts(2, 40), "", None]
-    model = fit_katz(documents(spark, training).repartition(3), order, chunk_bytes=2000)
-    result = score_with_katz(documents(spark, scored).repartition(3), model, chunk_bytes=500, shard_ngrams=100)
+    model = fit_katz(documents(spark, training).repartition(3), order, sizing=sizing)
+    result = score_with_katz(documents(spark, scored).repartition(3), model, sizing)
     textbook = TextbookKatz(training, order)
     assert keyed(result, "doc_id", RESULTS) == {no: textbook.row(text) for no, text in enumerate(scored)}
 
