@@ -22,13 +22,17 @@ def text(words):
     return {"type": "text", "text": words}
 
 
+def digest(words):
+    return sha256(words.encode()).hexdigest()
+
+
 def digests_of(ordered_rows):
     expected = {}
     for conv_id, rows in groupby(ordered_rows, lambda row: row[0]):
         turns = [(role or "", words or "") for _, _, role, words in rows]
         whole = "".join(f"{role}\n{words}\n" for role, words in turns)
         trained = "".join(words for role, words in turns if role == "assistant")
-        expected[conv_id] = len(turns), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        expected[conv_id] = len(turns), digest(whole), len(trained), digest(trained)
     return expected
 
 
@@ -44,8 +48,12 @@ def test_parts_become_placeholders_with_references_and_token_counts(spark):
         {"type": "document", "uri": "cats.pdf", "pages": 3},
     ]
     answer = [text("A "), text("cat:"), {"type": "image", "uri": "drawn.png"}, text("😀")]
-    (row,) = format_conversations(small_frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED)).collect()
-    assert row.text == "<turn>user<body>See é <image><audio><document></turn>\n<turn>assistant<body>A cat:<image>😀</turn>\n"
+    turns = small_frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED)
+    (row,) = format_conversations(turns).collect()
+    assert row.text.splitlines(keepends=True) == [
+        "<turn>user<body>See é <image><audio><document></turn>\n",
+        "<turn>assistant<body>A cat:<image>😀</turn>\n",
+    ]
     assert [found[:3] for found in row.attachments] == [
         ("image", "cat.png", 768),
         ("audio", "mew.wav", 51),

@@ -90,7 +90,8 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
         return " ".join(passages)
 
     marks = [int(no % 3 > 0) for no in range(90)]
-    model = quality.fit_quality(documents(spark, [text(no, not mark) for no, mark in enumerate(marks)]), labels(spark, marks))
+    docs = documents(spark, [text(no, not mark) for no, mark in enumerate(marks)])
+    model = quality.fit_quality(docs, labels(spark, marks))
     tried = [text(104, True), text(105, False)]
     found = keyed(quality.score_quality(documents(spark, tried), model), "doc_id", ("score", "focus"))
     (bad, focus), (good, _) = found[0], found[1]
@@ -104,7 +105,9 @@ def test_a_passage_is_described_alike_whatever_its_neighbours():
     assert np.array_equal(quality.Passages.of(texts).features, alone)
 
 
-@pytest.mark.parametrize("job, label, least", [(jobs.document_toxicity, "toxic", 0.95), (jobs.document_quality, "quality", 0.97)])
+@pytest.mark.parametrize(
+    "job, label, least", [(jobs.document_toxicity, "toxic", 0.95), (jobs.document_quality, "quality", 0.97)]
+)
 def test_held_out_accuracy_and_that_held_out_labels_are_not_read(spark, medium_data, data_dir, job, label, least):
     truth = jobs.read_table(spark, medium_data, "labels")
     scored = job(spark, medium_data)
@@ -113,7 +116,8 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_read(spark, medium_d
 
     flipped = F.when(F.col("held_out"), 1 - F.col(label)).otherwise(F.col(label))
     judged.select("doc_id", flipped.alias(label)).write.parquet(f"{data_dir}/labels.parquet")
-    jobs.read_table(spark, medium_data, "documents").select("doc_id", "text").write.parquet(f"{data_dir}/documents.parquet")
+    texts_only = jobs.read_table(spark, medium_data, "documents").select("doc_id", "text")
+    texts_only.write.parquet(f"{data_dir}/documents.parquet")
     assert keyed(job(spark, data_dir), "doc_id", "score") == pytest.approx(keyed(scored, "doc_id", "score"))
 
 

@@ -43,9 +43,8 @@ def test_members_of_a_crowded_bucket_meet_exactly_once_in_small_tiles(spark):
         return pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(["low", "high", "tile_rows"], pa.int64())))
 
     entries = [(node, 0 if node < 200 else node // 3) for node in range(600)]
-    rows = compare_within_buckets(
-        small_frame(spark, entries, "node long, bucket long"), ["bucket"], 20, meetings, "low long, high long, tile_rows long"
-    ).collect()
+    indexed = small_frame(spark, entries, "node long, bucket long")
+    rows = compare_within_buckets(indexed, ["bucket"], 20, meetings, "low long, high long, tile_rows long").collect()
     expected = [(a, b) for (a, bucket), (b, other_bucket) in combinations(entries, 2) if bucket == other_bucket]
     assert Counter((row.low, row.high) for row in rows) == Counter(expected)
     assert max(row.tile_rows for row in rows) < 70

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from roomtide.llm import jobs
 from roomtide.sources.scratch import small_frame
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import DOCUMENTS, documents, odd_documents, prose
 
 LEAKED = prose(5, 30)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -31,7 +31,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spa
         f"{prose(3, 50)} write to someone@example.org",
         prose(4, 50),
     ]
-    foreign = small_frame(spark, [(6, "слова другого алфавита", None, None, None)], documents(spark, []).schema.toDDL())
+    foreign = small_frame(spark, [(6, "слова другого алфавита", None, None, None)], DOCUMENTS)
     documents(spark, texts).union(foreign).write.parquet(f"{tables}/documents.parquet")
     ids = {}
     for row in corpus_pipeline.run(spark, tables).orderBy("piece").collect():

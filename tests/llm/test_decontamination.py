@@ -48,7 +48,8 @@ def test_every_verbatim_passage_that_reaches_the_threshold_is_found_and_no_short
     search = ItemSearch(texts, {}, 0.8, radius=0)
     for item, text in enumerate(texts):
         words = text.split()
-        passages = [" ".join(part) for cut in range(len(words) // 3) for part in (words[cut:], words[: len(words) - cut])]
+        cuts = range(len(words) // 3)
+        passages = [" ".join(part) for cut in cuts for part in (words[cut:], words[: len(words) - cut])]
         expected = [no for no, passage in enumerate(passages) if 5 * len(shingles(passage)) >= 4 * len(shingles(text))]
         assert [match[:2] for match in search.matches(passages)] == [(no, item) for no in expected]
 
@@ -59,14 +60,16 @@ def test_edited_items_are_nearly_always_found():
     for text in texts:
         words = text.split()
         start, end = words[: len(words) // 2], words[len(words) // 2 :]
-        edited += [" ".join([prose(-1, 50), *start, *middle, *end[1:], prose(-2, 50)]) for middle in (["new"], [], ["new", end[0]])]
+        for middle in (["new"], [], ["new", end[0]]):
+            edited.append(" ".join([prose(901, 50), *start, *middle, *end[1:], prose(902, 50)]))
     found = {match[0] for match in ItemSearch(texts, {}, 0.8, radius=10).matches(edited) if match[1] == match[0] // 3}
     assert len(found) > 0.95 * len(edited)
 
 
 def test_matches_point_at_the_passage_whatever_its_case_and_punctuation(spark):
     item = "Die große Straße führt zum alten Fluß"
-    texts = ["Maße ß: DIE GROSSE STRASSE, FÜHRT ZUM!! ALTEN FLUSS. Ende", f"ßß 😀 {item}", f"{LONG_TEXT} {item}.", "Die große Straße"]
+    shouted = "Maße ß: DIE GROSSE STRASSE, FÜHRT ZUM!! ALTEN FLUSS. Ende"
+    texts = [shouted, f"ßß 😀 {item}", f"{LONG_TEXT} {item}.", "Die große Straße"]
     found = keyed(find_contamination(documents(spark, texts).coalesce(1), items(spark, [item])), "doc_id", "matches")
     passages = [[text[match["start"] : match["end"]] for match in found[no]] for no, text in enumerate(texts)]
     assert passages == [["DIE GROSSE STRASSE, FÜHRT ZUM!! ALTEN FLUSS"], [item], [item], []]

@@ -52,7 +52,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
 def test_only_longer_documents_are_cut_and_the_short_piece_comes_first(spark):
     docs = documents(spark, [" a" * n_words for n_words in (2, 3, 4, 7)])
     rows = token_pieces(docs, jobs.default_tokenizer_file(), 4, 2).drop("token_ids").collect()
-    assert sorted(map(tuple, rows)) == [(0, 0, 0, 3), (1, 0, 0, 4), (2, 0, 0, 1), (2, 1, 1, 4), (3, 0, 0, 4), (3, 1, 4, 4)]
+    expected = [(0, 0, 0, 3), (1, 0, 0, 4), (2, 0, 0, 1), (2, 1, 1, 4), (3, 0, 0, 4), (3, 1, 4, 4)]
+    assert sorted(map(tuple, rows)) == expected
 
 
 def test_crossover_injects_a_full_bin_and_best_fit_places_the_displaced():
@@ -88,7 +89,8 @@ def test_odd_rows_come_back_whole_from_the_assembled_sequences(spark, encode):
     pieces = jobs.document_pieces(odd_documents(spark))
     found = defaultdict(Counter)
     for row in assemble_sequences(pack_pieces(with_clashing_columns(pieces), 1024)).collect():
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:]), strict=True):
+        parts = np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:])
+        for doc_id, ids in zip(row.doc_ids, parts, strict=True):
             found[doc_id][tuple(ids.tolist())] += 1
     expected = defaultdict(Counter)
     for doc_id, text, *_ in ODD_ROWS:

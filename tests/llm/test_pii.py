@@ -46,7 +46,7 @@ def finds(text):
     return [(span.kind, text[span.start : span.end]) for span in find_spans(text)]
 
 
-FRAGMENTS = [*"@.-+ (_aé😀\n", "b.c", "1", "25", "256", "007", "1.2", "3.4.5", "4111111111111111", "+1 555 0100", "x@y.z"]
+FRAGMENTS = [*"@.-+ (_aé😀\n", *"b.c 1 25 256 007 1.2 3.4.5 4111111111111111 x@y.z".split(), "+1 555 0100"]
 
 
 @settings(max_examples=1500, deadline=None)

@@ -56,7 +56,8 @@ def test_groups_equal_those_of_all_pairs_also_in_crowded_buckets(spark, distance
     draw = random.Random(distance)
     nodes = [draw.getrandbits(64) for _ in range(20)]
     for _ in range(500):
-        nodes.append(draw.choice([nodes[0], draw.choice(nodes)]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 9))))
+        flips = sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 9)))
+        nodes.append(draw.choice([nodes[0], draw.choice(nodes)]) ^ flips)
     signed = {node - 2**63 for node in nodes}
     found = group_fingerprints(small_frame(spark, [(node,) for node in signed], "node long"), distance, block_rows=16)
     assert keyed(found, "node", "root") == groups_by_all_pairs({node: node for node in signed}, distance)
