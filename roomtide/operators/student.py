@@ -70,12 +70,12 @@ def predict(model: StudentModel, rows: DataFrame) -> DataFrame:
     Words that the model has not seen count for nothing, and a tie goes to the first label by name.
     """
     keys = rows.drop("text").columns
-    evidence = F.array(*(or_else(F.sum(label).cast("double"), 0.0) + prior for label, prior in model.log_priors.items()))
+    evidence = [or_else(F.sum(label).cast("double"), 0.0) + prior for label, prior in model.log_priors.items()]
     scored = (
         rows.select(*keys, F.explode_outer(F.array_distinct(words(F.col("text")))).alias("word"))
         .join(model.word_table, "word", "left")
         .groupBy(*keys)
-        .agg(evidence.alias("evidence"))
+        .agg(F.array(*evidence).alias("evidence"))
     )
     best = F.array_max("evidence")
     label = F.element_at(F.lit(list(model.log_priors)), F.array_position("evidence", best).cast("int"))

@@ -70,4 +70,5 @@ def test_jobs_keep_the_last_column_under_either_line_end(spark, data_dir, line_e
     lines = ["review_id,hotel_id,text", "1,1,great pool", '2,1,"two\r\nlines"', ""]
     Path(data_dir, "reviews.csv").write_bytes(line_end.join(lines).encode())
     assert keyed(review_themes(spark, data_dir), "review_id", "n_themes") == {1: 1, 2: 0}
-    assert keyed(Workspace(spark, data_dir).input("reviews"), "review_id", "text") == {1: "great pool", 2: "two\r\nlines"}
+    reviews = Workspace(spark, data_dir).input("reviews")
+    assert keyed(reviews, "review_id", "text") == {1: "great pool", 2: "two\r\nlines"}

@@ -128,13 +128,14 @@ def test_a_refresh_takes_in_early_loads_once_their_day_has_come(spark, data_dir,
         kpis.daily_kpis_refresh(spark, data_dir, store_dir)
 
 
-def test_reports_read_only_recent_months_of_the_store_and_no_bookings(spark, small_data, store_dir, capsys, monkeypatch):
+def test_reports_read_only_recent_stored_months_and_no_bookings(spark, small_data, store_dir, capsys, monkeypatch):
     kpis.daily_kpis_build(spark, small_data, store_dir)
     summary = kpis.kpi_summary(spark, small_data, store_dir)
     assert all(store_dir in path for path in summary.inputFiles())
     summary.explain("formatted")
     plan = capsys.readouterr().out
-    assert "GreaterThanOrEqual(ds,2024-12-02)" in plan and re.search(r"PartitionFilters: .*year_month.* >= 202412", plan)
+    assert "GreaterThanOrEqual(ds,2024-12-02)" in plan
+    assert re.search(r"PartitionFilters: .*year_month.* >= 202412", plan)
     assert_same_rows(summary, kpis.kpi_summary(spark, small_data))
 
     expected = briefings.morning_briefing(spark, small_data)

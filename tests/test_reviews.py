@@ -175,8 +175,8 @@ def test_the_student_heeds_the_rarest_of_very_many_words(spark):
     common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 270_000)))
     examples = [(1, f"{common} superb", "Positive", "train"), (2, f"{common} dismal", "Negative", "train")]
     model = student.train(small_frame(spark, examples, "reply_id long, text string, label string, split string"))
-    predicted = student.predict(model, small_frame(spark, [(1, "Superb!"), (2, "dismal unseen")], "id long, text string"))
-    assert keyed(predicted, "id", ("predicted_label", "confidence")) == {
+    texts = small_frame(spark, [(1, "Superb!"), (2, "dismal unseen")], "id long, text string")
+    assert keyed(student.predict(model, texts), "id", ("predicted_label", "confidence")) == {
         1: ("Positive", pytest.approx(2 / 3)),
         2: ("Negative", pytest.approx(2 / 3)),
     }
@@ -198,7 +198,8 @@ def test_a_stored_analysis_follows_late_reviews_and_replies(spark, data_dir, sto
 def test_of_a_repeated_json_key_the_last_value_counts(spark, data_dir):
     chat = '{"label": "Negative", "note": 1, "note": 2, "text": "fine", "label": "Positive"}'
     hosted = '[{"label": "positive", "score": 0.1, "score": 0.8}]'
-    deliver(data_dir, model_replies=[{"body": hosted}, {"task": "llm", "body": chat}, {"task": "teacher", "body": chat}])
+    replies = [{"body": hosted}, {"task": "llm", "body": chat}, {"task": "teacher", "body": chat}]
+    deliver(data_dir, model_replies=replies)
     assert reviews.hosted_reply_parse(spark.newSession(), data_dir).first().confidence == 0.8
     assert reviews.llm_reply_parse(spark.newSession(), data_dir).first().label == "Positive"
     assert distillation.teacher_dataset_build(spark.newSession(), data_dir).first().label == "Positive"

@@ -96,14 +96,16 @@ def test_bookings_are_never_shuffled_by_model_version(plan_of):
 def scans_so_far(spark, table):
     """The scans of a table in all queries run yet, each named by one of its counters, which a reused scan keeps."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    history, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     nodes = (
         node
         for execution in as_java(history.executionsList())
         if table in execution.physicalPlanDescription()
         for node in as_java(history.planGraph(execution.executionId()).allNodes())
+        if "Scan parquet" in node.name() and table in node.desc()
     )
-    return {node.metrics().head().accumulatorId() for node in nodes if "Scan parquet" in node.name() and table in node.desc()}
+    return {node.metrics().head().accumulatorId() for node in nodes}
 
 
 @pytest.mark.parametrize("name, scans", [("bookings_clean", 3), ("cancellation_train", 3), ("morning_briefing", 2)])

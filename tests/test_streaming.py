@@ -89,6 +89,7 @@ def test_matching_keeps_each_review_once_and_no_stream_state(spark, data_dir, st
     deliver(data_dir, reviews=[], model_replies=[{}])
     assert stream_review_reply_match(spark, data_dir, store_dir).collect() == []
     deliver(data_dir, reviews=[{}, {}])
-    assert keyed(stream_review_reply_match(spark, data_dir, store_dir), "review_id", "engine") == {1: "hosted", 2: "lexicon"}
+    matches = stream_review_reply_match(spark, data_dir, store_dir)
+    assert keyed(matches, "review_id", "engine") == {1: "hosted", 2: "lexicon"}
     assert spark.read.parquet(f"{store_dir}/streams/review_events/rows").count() == 3
     assert not list(Path(store_dir).rglob("state"))

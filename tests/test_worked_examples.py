@@ -68,13 +68,15 @@ def test_the_billing_rules_differ_on_stays_without_a_night(run):
 
 
 def test_only_null_is_missing(run):
-    bookings = rows("market_segment meal adr", ("Groups", None, 0.0), ("Groups", "", None), (None, None, 1.0), ("groups", "BB", 1.0))
-    by_column = keyed(run("missing_by_column", bookings=bookings), "column_name", ("n_rows", "n_missing", "missing_pct"))
+    cells = [("Groups", None, 0.0), ("Groups", "", None), (None, None, 1.0), ("groups", "BB", 1.0)]
+    result = run("missing_by_column", bookings=rows("market_segment meal adr", *cells))
+    by_column = keyed(result, "column_name", ("n_rows", "n_missing", "missing_pct"))
     assert len(by_column) == 32
     gaps = {"meal": (4, 2, 50.0), "adr": (4, 1, 25.0), "market_segment": (4, 1, 25.0)}
     assert {name: found for name, found in by_column.items() if found[1]} == gaps
 
-    by_segment = keyed(run("missing_by_segment"), ("segment", "column_name"), ("n_rows", "missing_share", "overall_share"))
+    result = run("missing_by_segment")
+    by_segment = keyed(result, ("segment", "column_name"), ("n_rows", "missing_share", "overall_share"))
     assert len(by_segment) == 15
     assert by_segment["Groups", "adr"] == (2, 0.5, 0.25)
     assert (by_segment["groups", "meal"], by_segment["No Deposit", "meal"]) == ((1, 0.0, 0.5), (4, 0.5, 0.5))
@@ -151,7 +153,8 @@ def test_the_cancellation_matrix_has_a_row_per_weekday_and_a_column_per_month(ru
     matrix = run("no_show_matrix", bookings=rows("arrival_date is_canceled", *arrivals)).collect()
     cells = {(row.day_name, month): rate for row in matrix for month, rate in list(row.asDict().items())[2:]}
     assert len(cells) == 84
-    assert {cell: rate for cell, rate in cells.items() if rate != 0} == {("Friday", "december"): 0.5, ("Saturday", "november"): 1.0}
+    with_cancellations = {cell: rate for cell, rate in cells.items() if rate != 0}
+    assert with_cancellations == {("Friday", "december"): 0.5, ("Saturday", "november"): 1.0}
 
 
 def test_rolling_means_start_afresh_at_the_edge_of_the_lookback(run):
@@ -211,10 +214,11 @@ def test_the_two_newest_runs_are_compared_on_the_days_that_both_cover(run):
 def test_a_week_is_overbooked_up_to_the_allowed_risk(run):
     scores = [{"booking_id": no, "cancel_prob": 0.5} for no in (*range(1, 17), 18)]
     scores = [{"booking_id": 1, "cancel_prob": 0.9}, *scores, *rows("booking_id cancel_prob", (2, -1.0), (17, None))]
-    bookings = [{}] * 14 + [{"arrival_date": date(2024, 12, 16)}, {"arrival_date": date(2024, 12, 22)}, {}, {"arrival_date": None}]
+    bookings = [{}] * 14 + [{"arrival_date": day} for day in (date(2024, 12, 16), date(2024, 12, 22), LAST_DAY, None)]
     (row,) = run("weekly_overbooking_plan", bookings=bookings, hotels=[{}], score_log=scores).collect()
     # 8 cancellations are expected, give or take 2. Four extra rooms risk 2.3%, five would risk 6.7%.
-    assert tuple(row) == (1, date(2024, 12, 16), 16, 28, 8.0, True, 4, round(NormalDist().cdf(-2), 4), 24 * 200 - 4 * 500)
+    risk = round(NormalDist().cdf(-2), 4)
+    assert tuple(row) == (1, date(2024, 12, 16), 16, 28, 8.0, True, 4, risk, 24 * 200 - 4 * 500)
 
 
 def test_only_absent_request_fields_take_defaults(run):
@@ -227,7 +231,8 @@ def test_only_absent_request_fields_take_defaults(run):
 
 def test_requests_are_encoded_by_what_the_bookings_taught(run):
     bookings = rows("lead_time meal market_segment", (10, "HB", None), (10, None, None), (40, "BB", None))
-    result = run("feature_encode", bookings=bookings, booking_requests=[{"meal": "Undefined", "deposit_type": "no deposit"}])
+    request = {"meal": "Undefined", "deposit_type": "no deposit"}
+    result = run("feature_encode", bookings=bookings, booking_requests=[request])
     encoded = keyed(result, "feature", "encoded")
     assert len(encoded) == 15
     assert {name: value for name, value in encoded.items() if value} == {
@@ -283,7 +288,8 @@ def test_bookings_without_a_possible_rate_put_no_money_at_risk(run):
 
 
 def test_each_affinity_rule_starts_at_its_limit(run):
-    family = {"hotel": "City Hotel", "babies": 1, "country": "JPN", "total_of_special_requests": 2, "meal": "FB", "total_stay": 5}
+    family = {"hotel": "City Hotel", "babies": 1, "country": "JPN"}
+    family |= {"total_of_special_requests": 2, "meal": "FB", "total_stay": 5}
     requests = [{}, family, {"hotel": "City Hotel", "adr": 150.0, "country": "jpn", "is_repeated_guest": 1}]
     affinities = keyed(run("service_affinity", booking_requests=requests), ("request_id", "service"), "affinity")
     assert len(affinities) == 30
@@ -316,7 +322,9 @@ def test_the_scorecard_counts_each_dated_review_once(run):
     )
     body = '{"label": "Negative", "polarity": -0.2, "sarcasm_flag": true, "aspects": {"food": -0.4}}'
     replies = [{"review_id": 3, "task": "llm", "body": body}]
-    result = run("hotel_review_scorecard", reviews=reviews, model_replies=replies, lexicon=LEXICON, bookings=[{}], hotels=[{}])
+    result = run(
+        "hotel_review_scorecard", reviews=reviews, model_replies=replies, lexicon=LEXICON, bookings=[{}], hotels=[{}]
+    )
     assert {row.month_start.month: tuple(row)[2:] for row in result.collect()} == {
         11: (1, 2.0, 0, 1, 0, -0.5, None, None, None, None, None, None, None),
         12: approx((3, 6.0, 1, 1, 1, 0.2, None, None, -0.4, None, None, 0.25 / 12, 200)),
@@ -349,7 +357,7 @@ def test_every_streamed_feed_line_has_one_outcome(run):
 
 def test_streamed_reviews_fall_into_utc_weeks(run):
     sunday, monday = utc(2024, 12, 1, 23, 59), utc(2024, 12, 2)
-    arrivals = [(1, "grim", sunday), (2, "Lovely!", monday), (2, "Lovely!", monday), (3, "fair", monday), (4, None, monday)]
+    arrivals = [(1, "grim", sunday), *[(2, "Lovely!", monday)] * 2, (3, "fair", monday), (4, None, monday)]
     result = run("stream_review_sentiment", reviews=rows("review_id text received_at", *arrivals), lexicon=LEXICON)
     assert {row.week_start: tuple(row)[2:] for row in result.collect()} == {
         date(2024, 11, 25): (1, 0, 0, 1, -0.5),
