@@ -37,6 +37,13 @@ class Evolution(NamedTuple):
     seed: int = 0
 
 
+def _dissolve(packing: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The packing with the pieces of these bins set loose."""
+    new_name = np.append(np.arange(packing.max() + 1), _LOOSE)
+    new_name[bins] = _LOOSE
+    return new_name[packing]
+
+
 class Island:
     """Breeds packings of one shard. A packing is an array that names each piece's bin, counting from 0."""
 
@@ -90,8 +97,8 @@ class Island:
         present = np.bincount(donor, self.fills(receiver)[receiver]) / np.bincount(donor)
         promising = np.flatnonzero((fills >= np.median(fills)) & (fills > present))
         injected = self.random.permutation(promising)[: int(len(promising) ** self.random.random())]
-        moved = np.isin(donor, injected)
-        child = np.where(np.isin(receiver, receiver[moved]), _LOOSE, receiver)
+        moved = _dissolve(donor, injected) == _LOOSE
+        child = _dissolve(receiver, receiver[moved])
         child[moved] = receiver.max() + 1 + donor[moved]
         return child
 
@@ -99,7 +106,7 @@ class Island:
         """Dissolve a few bins, the emptier the likelier."""
         fills = self.fills(packing)
         urge = (self.capacity - fills) * (fills > 0) * self.random.random(len(fills))
-        return np.where(np.isin(packing, np.argsort(-urge)[: self.random.integers(1, 8)]), _LOOSE, packing)
+        return _dissolve(packing, np.argsort(-urge)[: self.random.integers(1, 8)])
 
     def evolve(self, population: list[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
         """The fittest packings after some breeding, best first. Of equally fit ones only the newest stays."""

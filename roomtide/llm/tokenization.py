@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -10,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,11 +23,10 @@ from roomtide.validation import require_range
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 21
-_WORDS_PER_CALL = 512
-# Remembered words are forgotten beyond this many bytes, counting a fixed overhead for each.
+_SLICE_BYTES = 1 << 22
+_WORDS_PER_PHRASE, _PHRASES_PER_CALL = 256, 64
+# Remembered words and their ids are forgotten once they take more than this.
 _MEMORY_BYTES = 1 << 26
-_BYTES_PER_ENTRY = 140
 
 
 def _binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -60,6 +62,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -71,39 +75,68 @@ class TextEncoder:
             and not parts["normalizer"]
             and all(token["special"] for token in parts["added_tokens"])
         )
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
-
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            bounds = (ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))).tolist()
-            self.known.update(zip(some, (ids[low:high] for low, high in zip(bounds, bounds[1:]))))
-            self.known_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(some)
+        # In a byte-level vocabulary, each character of a token stands for one byte of text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = array("I"), []
+        for some in (texts[at : at + _PHRASES_PER_CALL] for at in range(0, len(texts), _PHRASES_PER_CALL)):
+            for encoded in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                sizes.append(len(encoded))
+        return np.array(ids, ID_TYPE), bounds_of(sizes)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words, run together into phrases wherever a blank keeps them apart, and remember them."""
+        data, bounds = _content(words)
+        opens = np.asarray(pc.starts_with(words, " "))
+        closes = np.asarray(pc.equal(pc.utf8_rtrim_whitespace(words), words))
+        cut = np.ones(len(bounds), bool)
+        cut[1:-1] = ~(closes[:-1] & opens[1:])
+        cut[::_WORDS_PER_PHRASE] = True
+        ids, _ = self._encode_each(_binary(data, bounds[cut], pa.string()))
+        id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds) * ID_TYPE.itemsize
+        self.words = pa.concat_arrays([self.words, words])
+        self.word_ids = pa.concat_arrays([self.word_ids, _binary(ids, id_bounds, pa.binary())])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self.words.nbytes + self.word_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        wanted_as, entries = pc.index_in(self.words, distinct), np.full(len(distinct), -1)
+        entries[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self.words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return self.word_ids.take(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self.by_word:
-            each = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.concatenate([np.array(ids, ID_TYPE) for ids in each]), bounds_of(list(map(len, each)))
-        if self.known_bytes > _MEMORY_BYTES:
-            self.known, self.known_bytes = {}, 0
+            return self._encode_each(texts)
         data, text_bounds = _content(texts)
         cuts = _word_bounds(data, text_bounds)
         words = _binary(data, cuts, pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self.known])
-        ids, id_bounds = _content(pa.array([self.known[word] for word in distinct], pa.binary()).take(words.indices))
+        ids, id_bounds = _content(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
 
-def _cut(definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _encoder(shared: Broadcast) -> TextEncoder:
+    """A worker unpacks a broadcast once, so an encoder kept in it remembers its words from task to task."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
+def _cut(
+    shared: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES, None):
-        encoder = encoder or TextEncoder(definition)
-        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = _encoder(shared).encode(batch["text"])
         ids, n_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-n_tokens // max_tokens)
         doc, piece = owners_of(n_pieces), ranges(0, n_pieces)
@@ -126,11 +159,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     A document is its text's ids and then ``end_id``, so a null or empty text has one token. Only a document
     of more than ``max_tokens`` is cut, into full pieces after a first that may be shorter. Every row is a
     document of its own, also if its id is null or repeated. ``tokenizer_file`` is read where the application
-    runs, and travels with the tasks.
+    runs, and broadcast from there.
     """
     require_range("max_tokens", max_tokens, 1, 1 << 24)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        partial(_cut, definition, max_tokens, end_id),
+        partial(_cut, shared, max_tokens, end_id),
         "doc_id long, piece int, start long, length long, token_ids binary",
     )
