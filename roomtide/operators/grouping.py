@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,14 +22,17 @@ def add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key into the session's full number of partitions.
 
     Left to itself, Spark merges partitions that hold few bytes, which idles cores when each byte is much work.
     """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(full_parallelism(rows.sparkSession), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

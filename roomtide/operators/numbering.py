@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.operators.grouping import full_parallelism
 from roomtide.sources.scratch import materialize
 
 # A monotonically increasing id holds the row's place within its partition in this many low bits.
@@ -20,7 +21,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     down with their place in their range. A row's number is that place plus the sizes of all earlier ranges,
     whichever ranges Spark chose and however often a task is run.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = rows.repartitionByRange(full_parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
     sizes = ranged.groupBy("_range").count()
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
