@@ -42,8 +42,12 @@ class Coverage(NamedTuple):
 
 
 def present_coverage(workspace: Workspace, first_day: date, last_day: date, bookings: str | None = None) -> Coverage:
-    capacities = content_digest(workspace.input("hotels").select("hotel_id", "capacity"))
-    return Coverage(first_day, last_day, capacities, bookings or workspace.bookings_version())
+    digests = side_by_side(
+        workspace.spark,
+        lambda: content_digest(workspace.input("hotels").select("hotel_id", "capacity")),
+        lambda: bookings or workspace.bookings_version(),
+    )
+    return Coverage(first_day, last_day, *digests)
 
 
 def kpi_table(workspace: Workspace) -> PartitionedTable:

@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing some years of monthly folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Unlike the legacy 96-bit type, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
