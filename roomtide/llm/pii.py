@@ -30,6 +30,8 @@ _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _CARD_LAYOUT = re.compile(r"(?<![0-9])(?=([2-6][0-9]{3}(?:[0-9]{9,15}|([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}))(?![0-9]))")
+# A phone number told by its grouping, for when more digits follow it.
+_PHONE_LAYOUT = re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])")
 _ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b")
 _ASSIGNED = re.compile(r"""[=:] {0,2}["']?([A-Za-z0-9_+/-]{12,}+={0,2})""")
 # Every kind holds one of these characters, so a text without any needs no closer look.
@@ -147,6 +149,7 @@ RECOGNIZERS = (
     Recognizer("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.6, _PHONE_WORDS),
     Recognizer("iban", _bank_accounts, passes_mod97, 0.8, "account bank iban transfer"),
     Recognizer("pan", _cards_among_digits, passes_luhn, 0.55, _CARD_WORDS),
+    Recognizer("tel", _matches(_PHONE_LAYOUT), _is_phone, 0.55, _PHONE_WORDS),
     Recognizer(
         "ssn",
         _matches(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"),

@@ -71,6 +71,7 @@ def test_base_kinds_equal_the_plain_rules(text):
         ("call (202) 555-0143", [("localphone", "(202) 555-0143")]),
         ("rows 202 555 0143", []),
         ("call +1 202 555 0143", [("phone", "+1 202 555 0143")]),
+        ("+1 (202) 555-0143 4111111111111111", [("tel", "+1 (202) 555-0143"), ("pan", "4111111111111111")]),
         ("from 2001:db8::7 at 10:30:15", [("ipv6", "2001:db8::7")]),
         ('api_key = "0a1b2c3d4e5f60718293"', [("secret", "0a1b2c3d4e5f60718293")]),
         ("commit: 0a1b2c3d4e5f60718293", []),
