@@ -72,8 +72,8 @@ def most_frequent(rows: DataFrame, column: str) -> Any:
 def repair_rates(bookings: DataFrame) -> DataFrame:
     """Give impossible rates the median typical rate, bill those rows again and flag them as ``repaired``."""
     adr = F.col("adr")
-    typical = bookings.where((adr > 0) & (adr < MAX_TYPICAL_ADR))
-    median = F.lit(column_medians(typical, "adr")["adr"]).cast("double")
+    with cached(bookings.where((adr > 0) & (adr < MAX_TYPICAL_ADR)).groupBy("adr").count()) as typical:
+        median = F.lit(column_medians(typical, "adr", weight=F.col("count"))["adr"]).cast("double")
     broken = is_impossible_rate(adr)
     return bookings.withColumns(
         {

@@ -67,6 +67,8 @@ def _is_current(workspace: Workspace, last_day: date) -> bool:
     stored = stored_coverage(workspace)
     if stored is None:
         return False
+    if not workspace.has_bookings():
+        return True
     if stored.last_day >= last_day and stored == present_coverage(workspace, stored.first_day, stored.last_day):
         return True
     log.warning("The stored KPI table is out of date and is not used; daily_kpis_refresh brings it up to date")
