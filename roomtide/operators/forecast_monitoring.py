@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,13 +75,17 @@ def compare_last_runs(forecast_log: DataFrame, kpis: DataFrame) -> DataFrame:
 
 
 def judge_drift(errors: DataFrame) -> DataFrame:
-    """Add ``degradation`` and ``status`` to rows with a ``current_mape`` and, if known, a ``baseline_mape``."""
-    baseline = F.col("baseline_mape")
-    degradation = F.when(baseline.isNotNull(), ratio(F.col("current_mape") - baseline, baseline))
-    status = first_match([(baseline.isNull(), "no_baseline"), (above(degradation, DRIFT_LIMIT), "drift")], "ok")
+    """Add ``degradation`` and ``status`` to rows with a ``current_mape`` and a ``baseline_mape``, known or not."""
+    growth = F.col("current_mape") - F.col("baseline_mape")
+    degradation = F.when(growth.isNotNull(), ratio(growth, F.col("baseline_mape")))
+    status = first_match([(growth.isNull(), "no_baseline"), (above(degradation, DRIFT_LIMIT), "drift")], "ok")
     return errors.withColumns({"degradation": degradation, "status": status})
 
 
+def _with_hotel_drift(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("hotel_drift", F.bool_or(F.col("status") == "drift").over(Window.partitionBy("hotel_id")))
+
+
 def drift(accuracy: DataFrame) -> DataFrame:
     """Each series' latest scored run against its first, from ``run_accuracy``."""
     issued = F.struct("issued_at", "run_id")
@@ -87,8 +93,7 @@ def drift(accuracy: DataFrame) -> DataFrame:
         F.when(F.count("*") > 1, F.min_by("mape", issued)).alias("baseline_mape"),
         F.max_by("mape", issued).alias("current_mape"),
     )
-    any_drift = F.bool_or(F.col("status") == "drift").over(Window.partitionBy("hotel_id"))
-    return judge_drift(errors).withColumn("hotel_drift", any_drift)
+    return _with_hotel_drift(judge_drift(errors))
 
 
 def with_drift_reason(judged: DataFrame) -> DataFrame:
@@ -106,13 +111,28 @@ def with_drift_reason(judged: DataFrame) -> DataFrame:
 
 def model_health(models: DataFrame, stored_errors: DataFrame, current_errors: DataFrame) -> DataFrame:
     """Each stored model's error when it was trained and now, and whether it has drifted."""
-    keys = list(SERIES_KEYS)
-    compared = (
-        models.select(*keys, "cutoff")
-        .join(stored_errors.select(*keys, F.col("mape").alias("baseline_mape")), keys, "left")
-        .join(current_errors.withColumnsRenamed({"mape": "current_mape", "n_test": "n_days"}), keys, "left")
+    compared = models.select(*SERIES_KEYS, "cutoff")
+    for name, errors in (("baseline", stored_errors), ("current", current_errors)):
+        named = errors.withColumnsRenamed({"n_test": f"n_{name}", "mape": f"{name}_mape"})
+        compared = compared.join(named, SERIES_KEYS, "left").fillna({f"n_{name}": 0})
+    in_order = compared.select(*SERIES_KEYS, "cutoff", "n_baseline", "n_current", "baseline_mape", "current_mape")
+    return with_drift_reason(_with_hotel_drift(judge_drift(in_order)))
+
+
+def period_scores(forecasts: DataFrame, after: date, through: date) -> DataFrame:
+    """Per series, for the days of a period: how many have an actual ``y``, their error, and all the forecasts."""
+    days = forecasts.where((F.col("ds") > after) & (F.col("ds") <= through))
+    return days.groupBy(*SERIES_KEYS).agg(
+        F.count("y").alias("n_test"),
+        F.avg(F.when(F.col("yhat") > 0, percentage_error())).alias("mape"),
+        F.sort_array(F.collect_list(F.struct("ds", "yhat")))["yhat"].alias("stored_yhat"),
     )
-    return with_drift_reason(judge_drift(compared.fillna({"n_days": 0})))
+
+
+def refit_decisions(health: DataFrame, gate: DataFrame) -> DataFrame:
+    """Whether each series is to be trained, skipped or is blocked. A hotel's series are refitted together."""
+    decision = first_match([(~F.col("passed"), "blocked"), (F.col("hotel_drift"), "train")], "skip")
+    return health.join(gate, "hotel_id").select(*SERIES_KEYS, "status", decision.alias("decision"))
 
 
 def retrain_decisions(gate: DataFrame, drifts: DataFrame) -> DataFrame:

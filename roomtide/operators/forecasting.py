@@ -143,21 +143,21 @@ def summarise_ablation(results: DataFrame) -> DataFrame:
 
 
 def read_ablation(results: DataFrame) -> DataFrame:
-    """Each result for a left-out signal with a ``verdict`` (helps, hurts or unclear) and a sentence."""
-    verdict = F.when(~F.col("significant"), "unclear").when(F.col("mape_delta") > 0, "helps").otherwise("hurts")
-    conclusions = {
-        "helps": "That is significantly worse, so keep it.",
-        "hurts": "That is significantly better, so it only adds noise here.",
-        "unclear": "The difference may be chance.",
-    }
+    """Each result for one left-out signal with its ``effect`` on the forecast, and a sentence that says so."""
+
+    def quoted(pattern: str, figure: Column) -> Column:
+        return F.when(figure.isNotNull(), F.format_string(pattern, figure)).otherwise("")
+
+    effect = F.when(F.col("mape_delta") > 0, "degrades").otherwise("improves")
     reading = F.format_string(
-        "Without %s the %s forecast is off by %.1f%% in place of %.1f%%. %s",
-        lookup(F.col("variant"), {"none": "outside data"}, F.col("variant")),
-        "metric",
-        F.col("mape") * 100,
-        (F.col("mape") - F.col("mape_delta")) * 100,
-        lookup(verdict, conclusions),
+        "Leaving out %s %s the forecast%s, which is %s at the 0.05 level%s.",
+        "variant",
+        effect,
+        quoted(" by %.1f%% of its error", F.abs("mape_delta_pct")),
+        F.when(F.col("significant"), "significant").otherwise("not significant"),
+        quoted(" (p = %.4f)", F.col("p_value")),
     )
-    return results.where(F.col("variant") != FULL_VARIANT).select(
-        *SERIES_KEYS, "variant", "mape_delta", "p_value", verdict.alias("verdict"), reading.alias("interpretation")
+    return results.where(F.col("variant").isin(*SIGNALS)).select(
+        *SERIES_KEYS, "variant", "n_test", "mape_delta", "mape_delta_pct", "p_value", "significant", "impact_rank",
+        effect.alias("effect"), reading.alias("reading"),
     )

@@ -54,3 +54,13 @@ def outlook(actuals: DataFrame, forecasts: DataFrame, days: int = 90) -> DataFra
         within_span = F.when(~is_actual & (F.col("place") <= span), F.col("amount"))
         means[f"avg_next_{span}"] = F.when(~is_actual, F.avg(within_span).over(series))
     return shown.withColumns(means).drop("days_ahead", "place")
+
+
+def with_errors(known: DataFrame, forecasts: DataFrame, errors: DataFrame, days: int) -> DataFrame:
+    """Each series' first forecast days after its last actual, with its hold-out error and accuracy."""
+    last_actuals = known.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("last_actual"))
+    later = forecasts.join(last_actuals.join(errors, SERIES_KEYS, "left"), SERIES_KEYS).where("ds > last_actual")
+    return first_rows(later.fillna({"n_test": 0}), SERIES_KEYS, ["ds"], days).select(
+        *SERIES_KEYS, "ds", "last_actual", "yhat", "yhat_lower", "yhat_upper", "n_test", "mape",
+        (1 - F.col("mape")).alias("accuracy"),
+    )

@@ -9,8 +9,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TODAY, TRAIN_CUTOFF
-from roomtide.operators import forecast_model, forecast_monitoring, forecasting, issued_forecasts, series, signals
+from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TRAIN_CUTOFF
+from roomtide.operators import forecast_model, forecasting, issued_forecasts, series, signals
+from roomtide.plans.forecast_store import ERROR_TABLE, FORECAST_TABLE, MODEL_TABLE, finish_run, has_run, served
 from roomtide.plans.kpi_store import read_history
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -25,11 +26,8 @@ __all__ = [
     "ablation_study",
     "ablation_summary",
     "ablation_readings",
-    "forecast_with_error",
-    "forecast_model_health",
 ]
 
-MODEL_TABLE, FORECAST_TABLE, ERROR_TABLE = "forecast_models", "forecasts", "forecast_errors"
 ABLATION_TABLE = "ablation_results"
 
 CALENDAR_END = TRAIN_CUTOFF + timedelta(days=FORECAST_DAYS)
@@ -37,7 +35,7 @@ BACKTEST_CUTOFFS = (date(2023, 12, 31), date(2024, 3, 31), date(2024, 6, 30), da
 ABLATION_CUTOFF = date(2023, 12, 31)
 
 
-def _calendar(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
+def calendar_for(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
     last_day = max(cutoff + timedelta(days=days), CALENDAR_END)
     return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day)
 
@@ -48,29 +46,37 @@ def _history(
     return series.actuals_with_signals(read_history(workspace, cutoff), workspace.input("hotels"), calendar, metrics)
 
 
-def _fit_and_store(workspace: Workspace, calendar: DataFrame, run_id: str, cutoff: date, days: int) -> DataFrame:
-    fitted = forecast_model.fit(_history(workspace, calendar, cutoff), [cutoff])
-    models = fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)})
-    return workspace.table(MODEL_TABLE).replace(models, run_id)
+def fit_models(
+    workspace: Workspace, kpis: DataFrame, calendar: DataFrame, run_id: str, cutoff: date, days: int = FORECAST_DAYS
+) -> DataFrame:
+    """A model for each series of these KPI rows, in the shape of the stored table."""
+    fitted = forecast_model.fit(series.actuals_with_signals(kpis, workspace.input("hotels"), calendar), [cutoff])
+    return fitted.withColumns({"run_id": F.lit(run_id), "horizon_days": F.lit(days)})
 
 
 def train_forecasts(
-    workspace: Workspace, run_id: str, cutoff: date = TRAIN_CUTOFF, days: int = FORECAST_DAYS
+    workspace: Workspace,
+    run_id: str,
+    cutoff: date = TRAIN_CUTOFF,
+    days: int = FORECAST_DAYS,
+    kpis: DataFrame | None = None,
 ) -> DataFrame:
     """Fit all series, store the models, forecasts and hold-out errors under the run id; return the forecasts."""
     require_range("horizon_days", days, 1, 3650)
-    calendar = materialize(_calendar(workspace, cutoff, days))
-    models = _fit_and_store(workspace, calendar, run_id, cutoff, days)
+    kpis = read_history(workspace, cutoff) if kpis is None else kpis
+    calendar = materialize(calendar_for(workspace, cutoff, days))
+    models = workspace.table(MODEL_TABLE).replace(fit_models(workspace, kpis, calendar, run_id, cutoff, days), run_id)
     predicted = forecasting.forecast(models, workspace.input("hotels"), calendar, days)
     forecasts = workspace.table(FORECAST_TABLE).replace(predicted, run_id)
     workspace.table(ERROR_TABLE).replace(forecasting.holdout_errors(forecasts), run_id)
+    finish_run(workspace, run_id, "requested")
     return forecasts
 
 
 def current_forecasts(workspace: Workspace, metrics: Sequence[str]) -> DataFrame:
     """The forecasts to act on: those trained into the store, or else the latest runs of the forecast log."""
-    if workspace.has_table(FORECAST_TABLE):
-        return workspace.table(FORECAST_TABLE).read().where(F.col("metric").isin(*metrics)).drop("y")
+    if has_run(workspace):
+        return served(workspace, FORECAST_TABLE).where(F.col("metric").isin(*metrics)).drop("y")
     return issued_forecasts.current_runs(workspace.optional_input("forecast_log"), metrics)
 
 
@@ -86,7 +92,7 @@ def forecast_frame(
 ) -> DataFrame:
     """Lay out the forecasting input: positive daily targets with scaled signals, split in time."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return series.scaled_frame(_history(workspace, _calendar(workspace, cutoff), cutoff), cutoff)
+    return series.scaled_frame(_history(workspace, calendar_for(workspace, cutoff), cutoff), cutoff)
 
 
 def forecast_train(
@@ -105,7 +111,8 @@ def forecast_components(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Split each stored forecast model into trend, yearly and weekly pattern; fit models if none are stored."""
     workspace = Workspace(spark, data_dir, store_dir)
     if not workspace.has_table(MODEL_TABLE):
-        _fit_and_store(workspace, _calendar(workspace, TRAIN_CUTOFF), uuid4().hex, TRAIN_CUTOFF, FORECAST_DAYS)
+        kpis, calendar = read_history(workspace, TRAIN_CUTOFF), calendar_for(workspace, TRAIN_CUTOFF)
+        workspace.table(MODEL_TABLE).replace(fit_models(workspace, kpis, calendar, uuid4().hex, TRAIN_CUTOFF))
     return forecasting.components(workspace.table(MODEL_TABLE).read(), F.col("horizon_days"))
 
 
@@ -120,7 +127,7 @@ def forecast_backtest(
     """Test the forecast model from several past cutoffs against always forecasting the mean."""
     require_range("horizon_days", horizon_days, 1, 365)
     workspace = Workspace(spark, data_dir, store_dir)
-    history = _history(workspace, _calendar(workspace, max(cutoffs)), max(cutoffs))
+    history = _history(workspace, calendar_for(workspace, max(cutoffs)), max(cutoffs))
     return forecasting.backtest(history, cutoffs, horizon_days)
 
 
@@ -135,7 +142,7 @@ def ablation_study(
     """Measure what each outside signal adds to the forecasts. Stored results of other metrics are kept."""
     workspace = Workspace(spark, data_dir, store_dir)
     results = workspace.table(ABLATION_TABLE)
-    history = _history(workspace, _calendar(workspace, cutoff), cutoff, metrics)
+    history = _history(workspace, calendar_for(workspace, cutoff), cutoff, metrics)
     results.upsert(forecasting.ablate_signals(history, cutoff), ["metric"])
     return results.read().where(F.col("metric").isin(*metrics))
 
@@ -154,31 +161,3 @@ def ablation_summary(spark: SparkSession, data_dir: str, store_dir: str | None =
 def ablation_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say in a sentence what each signal does for each hotel's forecast; run the study if needed."""
     return forecasting.read_ablation(_stored_ablation(Workspace(spark, data_dir, store_dir)))
-
-
-def _stored_forecasts(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The stored forecasts and their hold-out errors, after training if there are none."""
-    if not workspace.has_table(ERROR_TABLE):
-        train_forecasts(workspace, uuid4().hex)
-    return workspace.table(FORECAST_TABLE).read(), workspace.table(ERROR_TABLE).read()
-
-
-def forecast_with_error(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = TODAY, horizon_days: int = 90
-) -> DataFrame:
-    """Serve the stored forecasts from today on, each beside the error that its model made on held-out days."""
-    require_range("horizon_days", horizon_days, 1, 365)
-    forecasts, errors = _stored_forecasts(Workspace(spark, data_dir, store_dir))
-    coming = forecasts.where(F.col("ds").between(today, today + timedelta(horizon_days - 1))).drop("y")
-    return coming.join(errors, list(series.SERIES_KEYS), "left").withColumn("accuracy", 1 - F.col("mape"))
-
-
-def forecast_model_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = TODAY
-) -> DataFrame:
-    """Hold each stored forecast against all actuals known by now, and flag drift. A stored model is not retrained."""
-    workspace = Workspace(spark, data_dir, store_dir)
-    forecasts, stored_errors = _stored_forecasts(workspace)
-    known = series.actuals(read_history(workspace, today - timedelta(1)))
-    current_errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, known))
-    return forecast_monitoring.model_health(workspace.table(MODEL_TABLE).read(), stored_errors, current_errors)

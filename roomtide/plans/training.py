@@ -17,7 +17,8 @@ from roomtide.operators import cancellation, forecast_model, forecast_monitoring
 from roomtide.operators.signals import SIGNALS
 from roomtide.plans.cancellations import EVALUATION_REPORT, train_classifier
 from roomtide.plans.data_quality import QUALITY_REPORT, publish_quality_report
-from roomtide.plans.forecasts import FORECAST_TABLE, train_forecasts
+from roomtide.plans.forecast_store import FORECAST_TABLE, served
+from roomtide.plans.forecasts import train_forecasts
 from roomtide.plans.kpi_store import kpi_period, read_kpis
 from roomtide.sources import files
 from roomtide.sources.scratch import small_frame
@@ -55,7 +56,7 @@ def _stored_quality(workspace: Workspace) -> Row:
 
 def _has_drifted(workspace: Workspace, baseline: dict) -> bool:
     """Whether the stored forecasts, held against all actuals known by now, have drifted from the baseline."""
-    forecasts = workspace.table(FORECAST_TABLE).read()
+    forecasts = served(workspace, FORECAST_TABLE)
     known = series.actuals(read_kpis(workspace))
     errors = forecasting.holdout_errors(forecasting.beside_actuals(forecasts, known), ["metric"])
     earlier = lookup(F.col("metric"), {metric: baseline[f"{metric}_mape"] for metric in series.METRICS}).cast("double")

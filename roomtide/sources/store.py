@@ -134,6 +134,12 @@ class StoredTable(VersionedFolder):
         winners = changed.join(newest, [*keys, "_version"], "left_semi").select(*base.columns)
         return winners.unionByName(base.join(newest, keys, "left_anti"))
 
+    def read_as_written(self, write_id: str) -> DataFrame:
+        """The rows of one write, whatever has been written since."""
+        folder = next(found.path for found in self.versions() if found.write_id == write_id)
+        layout = json.loads(files.read_text(self.spark, f"{folder}/{_LAYOUT}"))
+        return self._scan(StructType.fromJson(layout["schema"]), [folder])
+
     def is_readable(self) -> bool:
         """Whether the table exists and all its files can be opened."""
         try:
