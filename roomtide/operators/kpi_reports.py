@@ -111,3 +111,21 @@ def holiday_demand(kpis: DataFrame) -> DataFrame:
         F.avg("avg_adr").alias("avg_adr"),
         F.avg("revenue").alias("avg_revenue"),
     )
+
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each hotel's monthly figures in two KPI tables, and on how many days their bookings differ."""
+    daily = {"bookings": "total_bookings", "revenue": "revenue", "occupancy": "occupancy_rate", "adr": "avg_adr"}
+    sides = {"before": before, "after": after}
+    old, new = (
+        kpis.select("hotel_id", "ds", *(F.col(column).alias(f"{name}_{side}") for name, column in daily.items()))
+        for side, kpis in sides.items()
+    )
+    sums = [f"{name}_{side}" for name in ("bookings", "revenue") for side in sides]
+    means = [f"{name}_{side}" for name in ("occupancy", "adr") for side in sides]
+    months = old.join(new, ["hotel_id", "ds"], "full").groupBy("hotel_id", F.trunc("ds", "month").alias("month_start"))
+    return months.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums),
+        *(F.avg(name).alias(name) for name in means),
+        F.count_if(~F.col("bookings_before").eqNullSafe(F.col("bookings_after"))).cast("int").alias("days_changed"),
+    )

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators import feed
+from roomtide.operators import feed, kpi_reports
 from roomtide.plans.data_quality import publish_quality_report
+from roomtide.plans.kpi_store import kpi_period, stored_coverage, stored_kpis
+from roomtide.plans.kpis import daily_kpis_build
 from roomtide.sources import csv_files, schemas
 from roomtide.sources.workspace import MAIN_BOOKINGS, Workspace
 from roomtide.validation import require_choice
@@ -20,6 +22,7 @@ __all__ = [
     "load_feed_separate",
     "load_feed_replace",
     "load_feed_blend",
+    "feed_restatement",
     "bookings_csv_load",
     "reviews_csv_load",
 ]
@@ -110,6 +113,26 @@ def load_feed_blend(spark: SparkSession, data_dir: str, store_dir: str | None =
     return blended.select("booking_id", "old_booking_id", "line_id", *_STAY_COLUMNS)
 
 
+def feed_restatement(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_lines: int = feed.MIN_LINES
+) -> DataFrame:
+    """Blend the export in, bring the stored KPIs up to date, and show how each hotel's months are restated."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    first_day, last_day = kpi_period(workspace)
+
+    def current_kpis() -> DataFrame:
+        stored = stored_coverage(workspace)
+        if stored is None or stored.bookings != workspace.bookings_version():
+            daily_kpis_build(spark, data_dir, workspace.store_dir, first_day=first_day, last_day=last_day)
+        return stored_kpis(workspace)
+
+    if not workspace.has_table(MAIN_BOOKINGS):
+        workspace.table(MAIN_BOOKINGS).replace(workspace.input("bookings"))
+    before = current_kpis()
+    load_feed(spark, data_dir, workspace.store_dir, mode="blend", min_lines=min_lines)
+    return kpi_reports.restatement(before, current_kpis())
+
+
 def bookings_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export all booking columns as CSV files and read the main ones back, unchanged."""
     workspace = Workspace(spark, data_dir, store_dir)

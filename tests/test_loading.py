@@ -103,3 +103,16 @@ def test_a_doubled_load_shows_in_the_profile_of_the_stored_table(spark, data_dir
     loading.load_feed(spark, data_dir, store_dir, min_lines=1)
     profile = approx_distinct_profile(spark, data_dir, store_dir).first()
     assert (profile.n_rows, profile.n_contents) == (100, 2)
+
+
+def test_a_load_restates_the_stored_kpis_once(spark, data_dir, store_dir):
+    line = {"arrival_date_year": "2017", "arrival_date_month": "December", "arrival_date_day_of_month": "30"}
+    bookings = [{"arrival_date": date(2024, 12, 31)}, {"hotel_id": 2, "source": "real"}]
+    deliver(data_dir, hotels=[{}], bookings=bookings, booking_feed=[line] * 2)
+    restated = loading.feed_restatement(spark, data_dir, store_dir, min_lines=1).collect()
+    assert {row.hotel_id: row[2:] for row in restated} == {
+        1: (1, 3, 200, 600, 0.25, 0.375, 100, 100, 1),
+        2: pytest.approx((1, 0, 200, 0, 1 / 120 / 12, None, 100, None, 12)),
+    }
+    again = loading.feed_restatement(spark, data_dir, store_dir, min_lines=1)
+    assert keyed(again, "hotel_id", "days_changed") == {1: 0}
