@@ -101,9 +101,10 @@ def weekly_requests(bookings: DataFrame, scores: DataFrame, hotels: DataFrame) -
     scored = bookings.where(F.col("arrival_date").isNotNull()).join(scores, "booking_id")
     stay_value = or_else("adr", TIER_DEFAULTS["adr"]) * F.col("total_stay")
     measures = _measures(F.count("*"), F.sum("cancel_prob"), F.sum(stay_value))
+    cancelled = F.count_if(F.col("is_canceled") == 1).alias("actual_cancels")
     return (
         scored.groupBy("hotel_id", week_start(F.col("arrival_date")).alias("week_start"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(*(measure.alias(name) for name, measure in measures.items()), cancelled)
         .join(hotels.select("hotel_id", "capacity"), "hotel_id", "left")
         .withColumns({"capacity": 7 * usable_capacity(), **{name: F.lit(cost) for name, cost in COST_DEFAULTS.items()}})
     )
@@ -177,3 +178,25 @@ def advice_text() -> Column:
         ),
     }
     return lookup(F.col("advice"), sentences)
+
+
+def replay(plans: DataFrame) -> DataFrame:
+    """Per hotel, what its solved plans would have come to under their ``actual_cancels``."""
+
+    def outcome(extra_rooms: Column | int) -> tuple[Column, Column, Column]:
+        over = extra_rooms - F.col("actual_cancels")
+        walked, empty = F.greatest(over, F.lit(0)), F.greatest(-over, F.lit(0))
+        revenue = (F.col("capacity") - empty) * F.col("avg_revenue")
+        return walked, empty, revenue - walked * F.col("c_walk") - empty * F.col("c_empty")
+
+    walked, empty, profit = outcome(F.col("optimal_overbooking"))
+    return plans.groupBy("hotel_id").agg(
+        F.count("*").alias("n_weeks"),
+        F.sum("optimal_overbooking").alias("extra_rooms"),
+        F.sum(walked).alias("walked_guests"),
+        F.sum(empty).alias("empty_rooms"),
+        F.avg((walked > 0).cast("int")).alias("walk_rate"),
+        F.sum("e_profit").alias("expected_profit"),
+        F.sum(profit).alias("actual_profit"),
+        F.sum(profit - outcome(0)[2]).alias("profit_gain"),
+    )

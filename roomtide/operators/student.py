@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomtide.defaults import SEED
 from roomtide.functions.numeric import add_all, or_else
+from roomtide.functions.reshape import record
 from roomtide.functions.text import words
 from roomtide.operators.classifier_metrics import multiclass_scores
 from roomtide.operators.model_replies import LABELS
@@ -91,3 +94,20 @@ def evaluate(predicted: DataFrame) -> DataFrame:
         F.count_if(held_out).alias("validation_rows"),
         *multiclass_scores(held_out, F.col("label"), F.col("predicted_label"), LABELS),
     )
+
+
+def agreement(labelled: DataFrame, paid: Sequence[str], offline: Sequence[str]) -> DataFrame:
+    """How the labels in the ``offline`` columns compare with those in each ``paid`` one, taken as true.
+
+    Every pair of labels gets a row with its counts; accuracy and mean F1 are null for an engine without labels.
+    """
+    cells = []
+    for engine in paid:
+        truth, counted = F.col(engine), F.col(engine).isin(*LABELS)
+        scores = {name: multiclass_scores(counted, truth, F.col(name), LABELS) for name in offline}
+        overall = {f"{name}_accuracy": accuracy for name, (accuracy, _) in scores.items()}
+        overall |= {f"{name}_f1": F.when(F.count_if(counted) > 0, f1) for name, (_, f1) in scores.items()}
+        for label, guess in product(LABELS, LABELS):
+            counts = {f"n_{name}": F.count_if((truth == label) & (F.col(name) == guess)) for name in offline}
+            cells.append(record(paid_engine=engine, paid_label=label, offline_label=guess, **counts, **overall))
+    return labelled.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))

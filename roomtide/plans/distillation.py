@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.operators import model_replies, sentiment, student
 from roomtide.sources.workspace import Workspace
 
-__all__ = ["teacher_dataset_build", "student_sentiment_train", "student_score_reviews"]
+__all__ = ["teacher_dataset_build", "student_sentiment_train", "student_score_reviews", "distillation_gap"]
 
 EXAMPLE_TABLE = "teacher_examples"
 MODEL_NAME = "student_sentiment"
@@ -42,11 +43,31 @@ def student_sentiment_train(spark: SparkSession, data_dir: str, store_dir: str |
     return _train(Workspace(spark, data_dir, store_dir))
 
 
-def student_score_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Label all guest reviews with the stored student classifier, after training one if there is none."""
-    workspace = Workspace(spark, data_dir, store_dir)
+def _stored_student(workspace: Workspace) -> student.StudentModel:
     stored = workspace.model(MODEL_NAME)
     if not stored.exists():
         _train(workspace)
+    return student.StudentModel.load(workspace.spark, f"{stored.current()}/model")
+
+
+def student_score_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Label all guest reviews with the stored student classifier, after training one if there is none."""
+    workspace = Workspace(spark, data_dir, store_dir)
     reviews = sentiment.each_review_once(workspace.input("reviews")).select("review_id", "hotel_id", "score", "text")
-    return student.predict(student.StudentModel.load(spark, f"{stored.current()}/model"), reviews)
+    return student.predict(_stored_student(workspace), reviews)
+
+
+def distillation_gap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Measure how closely the word list and the student reproduce the paid engines' labels on real reviews."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    reviews, replies = sentiment.each_review_once(workspace.input("reviews")), workspace.replies()
+    by_student = student.predict(_stored_student(workspace), reviews.select("review_id", "text"))
+    labelled = by_student.select("review_id", F.col("predicted_label").alias("student"))
+    others = {
+        "lexicon": sentiment.lexicon_scores(reviews, ["review_id"], workspace.input("lexicon")),
+        "hosted": model_replies.hosted_analyses(replies),
+        "llm": model_replies.chat_analyses(replies),
+    }
+    for engine, results in others.items():
+        labelled = labelled.join(results.select("review_id", F.col("label").alias(engine)), "review_id", "left")
+    return student.agreement(labelled, ["hosted", "llm"], ["lexicon", "student"])

@@ -14,6 +14,7 @@ __all__ = [
     "overbooking_solve",
     "overbooking_advice",
     "weekly_overbooking_plan",
+    "overbooking_backtest",
 ]
 
 _REQUEST_KEYS = ["request_id", "hotel_id", "stay_date"]
@@ -55,12 +56,20 @@ def overbooking_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved.select(*_REQUEST_KEYS, "optimal_overbooking", "advice", overbooking.advice_text().alias("message"))
 
 
-def weekly_overbooking_plan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Plan overbooking for every hotel and arrival week from its bookings' logged cancellation scores."""
-    workspace = Workspace(spark, data_dir, store_dir)
+def _weekly_plans(workspace: Workspace, *carried: str) -> DataFrame:
     scores = risk.latest_scores(risk.valid_scores(workspace.input("score_log")).drop("model_version"), "booking_id")
     weeks = overbooking.weekly_requests(workspace.bookings(), scores, workspace.input("hotels"))
-    return overbooking.solve(weeks, ["hotel_id", "week_start"]).select(
+    return overbooking.solve(weeks, ["hotel_id", "week_start", *carried])
+
+
+def weekly_overbooking_plan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Plan overbooking for every hotel and arrival week from its bookings' logged cancellation scores."""
+    return _weekly_plans(Workspace(spark, data_dir, store_dir)).select(
         "hotel_id", "week_start", F.col("total_bookings").alias("n_bookings"), "capacity", "expected_cancels",
         "feasible", "optimal_overbooking", "p_walk", "e_profit",
     )
+
+
+def overbooking_backtest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replay each hotel's weekly plans against the cancellations that happened: guests walked, rooms empty, profit."""
+    return overbooking.replay(_weekly_plans(Workspace(spark, data_dir, store_dir), "actual_cancels"))

@@ -363,3 +363,29 @@ def test_streamed_reviews_fall_into_utc_weeks(run):
         date(2024, 11, 25): (1, 0, 0, 1, -0.5),
         date(2024, 12, 2): approx((3, 1, 2, 0, 0.8 / 3)),
     }
+
+
+def test_a_plan_is_replayed_against_what_happened(run):
+    scores = [{"booking_id": no, "cancel_prob": 0.5} for no in range(1, 33)]
+    bookings = [{"is_canceled": int(no < 3)} for no in range(16)]
+    bookings += [{"is_canceled": int(no < 6), "arrival_date": LAST_DAY} for no in range(16)]
+    (row,) = run("overbooking_backtest", bookings=bookings, hotels=[{}], score_log=scores).collect()
+    # Both weeks sell four extra rooms: one walks a guest, the other leaves two rooms empty.
+    assert tuple(row) == (1, 2, 8, 1, 2, 0.5, 2 * 2800, 4100 + 4200, 4100 - 3500 + 4200 - 1400)
+
+
+def test_offline_labels_are_held_against_each_paid_engine(run):
+    lessons = ['{"text": "lovely fair", "label": "Positive"}', '{"text": "grim", "label": "Negative"}'] * 3
+    answers = [(1, "Positive"), (2, "Positive"), (3, "Negative"), (4, "positive"), (99, "Neutral")]
+    replies = [{"task": "teacher", "review_id": None, "body": body} for body in lessons]
+    replies += [{"task": "llm", "review_id": no, "body": f'{{"label": "{label}"}}'} for no, label in answers]
+    reviews = [{"text": text} for text in ("lovely", "fair", "grim", "grim")]
+    result = run("distillation_gap", reviews=reviews, model_replies=replies, lexicon=LEXICON).collect()
+    assert len(result) == 18
+    assert {row[:3]: row[3:5] for row in result if any(row[3:5])} == {
+        ("llm", "Positive", "Positive"): (1, 2),
+        ("llm", "Positive", "Neutral"): (1, 0),
+        ("llm", "Negative", "Negative"): (1, 1),
+    }
+    scores = {row.paid_engine: row[5:] for row in result}
+    assert scores == {"hosted": (None,) * 4, "llm": approx((2 / 3, 1, 5 / 9, 2 / 3))}
