@@ -52,6 +52,23 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort for evenly spread unsigned keys, several times faster than NumPy's.
+
+    Each key lends its low bits to its place, so a plain sort does nearly all the work.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    nearly = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
+def distinct_ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each evenly spread key among the distinct ones in rising order."""
+    order, ranks = hash_order(keys), np.empty(len(keys), np.int64)
+    ranks[order] = owners_of(np.diff(run_starts(keys[order]), append=len(keys)))
+    return ranks
+
+
 def portions(sizes: np.ndarray, max_total: int, max_members: int | None = None) -> Iterator[slice]:
     """Cut a sequence into slices of bounded total size. A member beyond the bound gets a slice to itself."""
     bounds, start = bounds_of(sizes), 0

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import run_starts
+from roomtide.llm.arrays import hash_order, run_starts
 
 FAN_OUT = 2048
 
@@ -87,7 +87,7 @@ class Route(NamedTuple):
     def send(self, records: Records, stream: int = 0, hop: int = 0) -> pa.RecordBatch:
         """One row of blocks for each range that the records fall into. Different streams are never mixed."""
         keys = self.key_of(records)
-        order = np.argsort(keys)
+        order = hash_order(keys)
         shards = ((keys[order] >> 32) * np.uint64(self.levels[hop]) >> 32).view(np.int64)
         starts = run_starts(shards)
         blocks = {

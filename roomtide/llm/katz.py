@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import as_lists, bounds_of, count_distinct, run_starts
+from roomtide.llm.arrays import as_lists, bounds_of, count_distinct, distinct_ranks, hash_order, run_starts
 from roomtide.llm.blocks import CODECS, FAN_OUT, Records, Route, unpacked
 from roomtide.llm.ngrams import Chunk, ngram_keys
 from roomtide.llm.staging import stage, write_table
@@ -105,7 +105,7 @@ def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
 
 def _merge_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place for each distinct key, in the order of the keys, and the sum of its counts."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts = run_starts(keys[order])
     return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
@@ -129,7 +129,7 @@ def _count_chunks(
 def _count_shard(blocks: pa.Table) -> pa.Table:
     records = unpacked(blocks)
     places, counts = _merge_equal(_key_of_parts(records), records["count"])
-    by_history = np.argsort(records["history"][places])
+    by_history = hash_order(records["history"][places])
     parts = {name: records[name][places[by_history]].view(np.int64) for name in ("history", "suffix")}
     order = np.full(len(places), blocks["stream"][0].as_py(), np.int32)
     return pa.table({**parts, "count": counts[by_history], "order": order})
@@ -269,7 +269,7 @@ def _score_chunk(model: KatzModel, stored: pa.Table, answers: pa.Table) -> pa.Ta
     for order in range(1, model.order + 1):
         key, _, _, exist = chunk.ngrams(order)
         facts = unpacked(answers.filter(pc.equal(answers["stream"], order)))
-        counts, place = facts["count"], np.argsort(facts["slot"], kind="stable")[np.unique(key, return_inverse=True)[1]]
+        counts, place = facts["count"], np.argsort(facts["slot"], kind="stable")[distinct_ranks(key)]
         kept = (counts * np.array(model.discounts[order - 1])[np.minimum(counts, MAX_DISCOUNTED + 1)])[place]
         log_probability = log_probability + log_backoff * exist
         np.log10(kept / np.maximum(total, 1), out=log_probability, where=exist & (kept > 0))

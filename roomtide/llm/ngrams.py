@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from roomtide.llm.arrays import bounds_of, owners_of, ranges
+from roomtide.llm.arrays import bounds_of, hash_order, owners_of, ranges
 
 # The five primes of XXH64, and the seed that Spark uses with it.
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
@@ -67,7 +67,8 @@ class Chunk(NamedTuple):
         words = np.array([xxh64_intdigest(word, _SEED) for word in spellings], np.uint64)
         tokens = np.insert(encoded.indices.to_numpy(), bounds_of(n_words)[1:], len(words) - 1)
         # Frequent words get the small numbers, and equally frequent ones rising hashes; both compress well.
-        order = np.lexsort([words, -np.bincount(tokens)])
+        order = hash_order(words)
+        order = order[np.argsort(-np.bincount(tokens)[order], kind="stable")]
         return cls(words[order], np.argsort(order).astype(np.int32)[tokens], n_words + 1)
 
     def ngrams(self, order: int) -> Ngrams:
