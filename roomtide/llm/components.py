@@ -32,6 +32,13 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return root
 
 
+def smallest_of_group(nodes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each node the smallest one of its group, where a group is named by the place of one member."""
+    smallest = nodes.copy()
+    np.minimum.at(smallest, groups, nodes)
+    return smallest[groups]
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if links:
@@ -44,8 +51,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not a root.
 
     ``links`` has two non-null long columns and should be cheap to read twice. Links are dealt to tasks by
-    their larger end, so the centre of a huge star is met only by an aggregation and by a join that Spark
-    can split.
+    their larger end, so a huge star around its smallest node is spread evenly, and its centre is met only by
+    an aggregation and by a join that Spark can split.
     """
     ends = [links[0], links[1]]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")

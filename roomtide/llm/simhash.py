@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roomtide.llm.arrays import owners_of, portions, ranges
-from roomtide.llm.components import connected_components, smallest_reachable
+from roomtide.llm.components import connected_components, smallest_of_group, smallest_reachable
 from roomtide.llm.staging import stage
 from roomtide.llm.texts import map_texts
 from roomtide.llm.tiles import compare_within_buckets
@@ -102,7 +102,8 @@ def _link_tiles(ring: Ring, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.Reco
             viable = np.bitwise_count(differing & chain[start[left]]) <= budget
             left, right, differing = left[viable], right[viable], differing[viable]
         root = smallest_reachable(len(nodes), root[left], root[right])[root]
-    return pa.record_batch({"node": nodes[root != places], "other": nodes[root[root != places]]})
+    others = smallest_of_group(nodes, root)
+    return pa.record_batch({"node": nodes, "other": others}).filter(nodes != others)
 
 
 def _index_keys(ring: Ring) -> Column:
