@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import as_lists, flat_values
-from roomtide.llm.components import connected_components, smallest_reachable
+from roomtide.llm.components import connected_components, smallest_of_group, smallest_reachable
 from roomtide.llm.staging import stage
 from roomtide.llm.tiles import compare_within_buckets
 from roomtide.operators.grouping import first_rows
@@ -100,7 +100,7 @@ def _candidates(signatures: np.ndarray, pivot: int, side: np.ndarray, shape: Ind
 
 
 def _verify_tiles(min_cosine: float, shape: IndexShape, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """For each vector with links in a tile: how many vectors they reach, and one node of its group there."""
+    """For each vector with links in a tile: how many vectors they reach, and the smallest of its group there."""
     nodes, copies, pivots, side = (rows[name].to_numpy() for name in ("node", "copies", "pivot", "side"))
     signatures = flat_values(rows["signature"]).reshape(len(rows), -1)
     n_links, others = np.zeros(len(rows), np.int64), nodes.copy()
@@ -114,7 +114,7 @@ def _verify_tiles(min_cosine: float, shape: IndexShape, rows: pa.RecordBatch, bo
             vectors = _unit_rows(rows["embedding"][tile])
             linked[asking] &= vectors[asking] @ vectors.T >= min_cosine
             n_links[tile] = (linked | linked.T) @ copies[tile]
-            others[tile] = nodes[tile][smallest_reachable(stop - start, *np.nonzero(linked))]
+            others[tile] = smallest_of_group(nodes[tile], smallest_reachable(stop - start, *np.nonzero(linked)))
     return pa.record_batch({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)
 
 
