@@ -8,37 +8,42 @@
 3. The exact weighted share of the item's five-word shingles in that place decides. A shingle that k items
    have weighs 1/k, so an instruction that the items share does not make a match.
 
-Words are runs of letters and digits, whatever their case. Documents are never shuffled for the search: the
-items travel to them, in blocks of bounded size.
+Words are runs of letters and digits, whatever their case. Documents are neither shuffled nor joined: the
+items travel to them in blocks, and one pass over the documents serves a bounded number of blocks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import GOLDEN, owners_of, ranges, scramble
+from roomtide.llm.arrays import GOLDEN, owners_of, portions, ranges, scramble
 from roomtide.llm.hamming_index import HammingIndex
 from roomtide.llm.staging import stage
-from roomtide.llm.texts import Characters, Words, column_named, map_texts, text_slices, whole_text
+from roomtide.llm.texts import SLICE_BYTES, SLICE_ROWS, Characters, Words, column_named, map_texts, whole_text
 from roomtide.validation import require_range
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 10
-# The text of the items that one pass over the documents searches for. Their index takes some 100 MB a task.
+# The text of the items that are indexed together. Their index takes some 100 MB a task.
 BLOCK_CHARS = 1 << 20
+# Bounds what is broadcast. A larger benchmark takes more passes, and the rows are written down between them.
+BLOCKS_PER_PASS = 16
+MATCHES_TYPE = "array<struct<start: bigint, end: bigint, item_id: bigint, similarity: double>>"
 
 _SIZE_STEP = 1.25
 _WINDOWS_PER_STEP = 1 << 14
-_MATCH_SCHEMA = "digest binary, item_id long, similarity double, start long, end long"
+# So much text is searched with one block's index before the next is built.
+_BYTES_PER_INDEX_USE = 1 << 23
 
 
 def _words(texts: Sequence[str]) -> Words:
@@ -150,35 +155,59 @@ def _in_original_offsets(texts: Sequence[str], matches: list[tuple]) -> list[tup
     return located
 
 
-def _search_block(
-    items: pa.Table, n_sharing: Mapping[str, int], min_similarity: float, radius: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    search = ItemSearch(items["text"].to_pylist(), n_sharing, min_similarity, radius)
-    item_ids = items["item_id"].combine_chunks()
-    for batch in text_slices(batches):
-        if matches := search.matches(batch["text"].to_pylist()):
-            text, item, *measures = map(list, zip(*matches))
-            columns = [batch["digest"].take(text), item_ids.take(item), *map(pa.array, measures)]
-            yield pa.record_batch(columns, names=["digest", "item_id", "similarity", "start", "end"])
+class ItemBlock(NamedTuple):
+    """Some items (``item_id``, ``text``), and the ``count`` of each ``shingle`` of theirs that items share."""
 
+    items: pa.Table
+    shared: pa.Table
+
+
+class BlockSearch:
+    """Searches texts for the items of several blocks in turn, holding only one block's index at a time."""
+
+    def __init__(self, blocks: Broadcast, min_similarity: float, radius: int):
+        self.blocks, self.min_similarity, self.radius = blocks, min_similarity, radius
+        self.held: dict[int, ItemSearch] = {}
+
+    def _indexed(self, number: int) -> ItemSearch:
+        if number not in self.held:
+            self.held.clear()
+            items, shared = self.blocks.value[number]
+            n_sharing = dict(zip(shared["shingle"].to_pylist(), shared["count"].to_pylist()))
+            self.held[number] = ItemSearch(items["text"].to_pylist(), n_sharing, self.min_similarity, self.radius)
+        return self.held[number]
+
+    def __call__(self, texts: list[str]) -> list[list[list[tuple]]]:
+        found: list[list[tuple]] = [[] for _ in texts]
+        parts = list(portions(np.array([len(text) for text in texts]), SLICE_BYTES, SLICE_ROWS))
+        for number, block in enumerate(self.blocks.value):
+            item_ids = block.items["item_id"].to_pylist()
+            for part in parts:
+                for text, item, similarity, start, end in self._indexed(number).matches(texts[part]):
+                    found[part.start + text].append((start, end, item_ids[item], similarity))
+        return [found]
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[pa.Table, dict[str, int]]]:
-    """The items in blocks of about ``block_chars``, each with the counts of its shingles that items share."""
-    distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    items = stage(
-        map_texts(distinct, lambda texts: [_text_shingles(_words(texts))], "shingles array<string>", distinct.columns)
-    )
-    shingle = F.explode("shingles").alias("shingle")
-    shared = stage(items.select(shingle).groupBy("shingle").count().where("count > 1"))
-    n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    for number in range(n_blocks):
-        block = items.where((F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number) & (F.size("shingles") > 0))
-        counts = shared.join(block.select(shingle), "shingle", "left_semi").collect()
-        yield block.select("item_id", "text").toArrow(), dict(counts)
 
+class StagedBenchmark:
+    """The distinct items, with their shingles counted over the whole benchmark, dealt into blocks by hash."""
 
-def _digest() -> Column:
-    return F.unhex(F.md5(whole_text())).alias("digest")
+    def __init__(self, benchmark: DataFrame, block_chars: int):
+        rows = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+        self.items = stage(
+            map_texts(rows, lambda texts: [_text_shingles(_words(texts))], "shingles array<string>", rows.columns)
+        )
+        self.shared = stage(self._shingles_of(self.items).groupBy("shingle").count().where("count > 1"))
+        self.n_blocks = (self.items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+
+    @staticmethod
+    def _shingles_of(items: DataFrame) -> DataFrame:
+        return items.select(F.explode("shingles").alias("shingle"))
+
+    def block(self, number: int) -> ItemBlock:
+        own = F.pmod(F.xxhash64("item_id", "text"), self.n_blocks) == number
+        items = self.items.where(own & (F.size("shingles") > 0))
+        shared = self.shared.join(self._shingles_of(items), "shingle", "left_semi")
+        return ItemBlock(items.select("item_id", "text").toArrow(), shared.toArrow())
 
 
 def find_contamination(
@@ -187,31 +216,41 @@ def find_contamination(
     min_similarity: float = MIN_SIMILARITY,
     radius: int = RADIUS,
     block_chars: int = BLOCK_CHARS,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Per row ``contaminated``, the best ``similarity`` (0 without a match) and all ``matches``.
 
     A match has ``start`` and ``end`` in code points, ``item_id`` and ``similarity``, and they are listed in
-    that order. Repeated benchmark rows count once, an item with a null id matches like any other, and one of
+    that order. Every row is judged by its own whole text, also if its id is null or repeated; a null or empty
+    text is clean. Repeated benchmark rows count once, an item with a null id matches like any other, and one of
     fewer than five words has no shingle and matches nothing. With an empty benchmark every row is clean.
+    No result depends on ``block_chars`` or ``blocks_per_pass``.
     """
     require_range("min_similarity", min_similarity, 0.01, 1)
     require_range("radius", radius, 0, 15)
-    texts = docs.select(_digest(), whole_text().alias("text"))
-    found = [
-        stage(texts.mapInArrow(partial(_search_block, items, n_sharing, min_similarity, radius), _MATCH_SCHEMA))
-        for items, n_sharing in _item_blocks(benchmark, block_chars)
-    ]
-    # Matches belong to a text and not to an id, so copies count once and odd ids cannot mix rows up.
-    by_text = reduce(DataFrame.union, found).distinct().groupBy("digest")
-    match = F.struct("start", "end", "item_id", "similarity")
-    hits = stage(by_text.agg(F.max("similarity").alias("best"), F.sort_array(F.collect_list(match)).alias("all")))
-
+    require_range("blocks_per_pass", blocks_per_pass, 1, 256)
     results = {
-        "contaminated": F.col("best").isNotNull(),
-        "similarity": F.coalesce("best", F.lit(0.0)),
-        "matches": F.coalesce("all", F.array()),
+        "contaminated": F.size("matches") > 0,
+        "similarity": F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)),
+        "matches": F.sort_array("matches"),
     }
-    kept = F.struct(*(column_named(name) for name in keep if name.lower() not in results))
-    judged = docs.select(_digest(), kept.alias("kept")).join(hits, "digest", "left")
-    return judged.select("kept.*", *(value.alias(name) for name, value in results.items()))
+    kept = {f"own{place}": name for place, name in enumerate(keep) if name.lower() not in results}
+    rows = docs.select(
+        *(column_named(name).alias(alias) for alias, name in kept.items()),
+        whole_text().alias("text"),
+        F.array().cast(MATCHES_TYPE).alias("matches"),
+    )
+
+    staged = StagedBenchmark(benchmark, block_chars)
+    waiting = range(staged.n_blocks)
+    while waiting:
+        due, waiting = waiting[:blocks_per_pass], waiting[blocks_per_pass:]
+        blocks = docs.sparkSession.sparkContext.broadcast([staged.block(number) for number in due])
+        carried = [*kept, "matches", "text"] if waiting else [*kept, "matches"]
+        search = BlockSearch(blocks, min_similarity, radius)
+        rows = map_texts(rows, search, f"found {MATCHES_TYPE}", carried, _BYTES_PER_INDEX_USE, None)
+        rows = rows.withColumn("matches", F.concat("matches", "found")).drop("found")
+        if waiting:
+            rows = stage(rows)
+    return rows.select(*kept, *results.values()).toDF(*kept.values(), *results)

@@ -41,7 +41,12 @@ def text_slices(
 
 
 def map_texts(
-    docs: DataFrame, measure: Callable[[list[str]], Sequence[Sequence]], results: str, keep: Sequence[str]
+    docs: DataFrame,
+    measure: Callable[[list[str]], Sequence[Sequence]],
+    results: str,
+    keep: Sequence[str],
+    max_bytes: int = SLICE_BYTES,
+    max_rows: int | None = SLICE_ROWS,
 ) -> DataFrame:
     """The ``keep`` columns of each row, then ``results`` (in DDL), whose columns ``measure`` makes from texts."""
     fields = StructType.fromDDL(results).fields
@@ -54,7 +59,7 @@ def map_texts(
     schema = StructType([*rows.schema.fields[1:], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes, max_rows):
             measured = map(pa.array, measure(batch["text"].to_pylist()), types)
             yield pa.record_batch([*batch.columns[1:], *measured], names=schema.names)
 

@@ -83,6 +83,23 @@ def test_an_instruction_that_all_items_share_is_no_match_even_across_blocks(spar
     assert found[0] == [] and [(match["item_id"], match["similarity"]) for match in found[1]] == [(4, 1.0)]
 
 
+@pytest.mark.parametrize("blocks_per_pass", [2, 16])
+def test_matches_from_all_blocks_and_passes_add_up(spark, small_batches, blocks_per_pass):
+    questions = [prose(seed, 20) for seed in range(9)]
+    held = [[no % 9, (no + 4) % 9, (no + 5) % 9][: no % 4] for no in range(150)]
+    texts = [f" {prose(99, 10)} ".join(questions[item] for item in own) for own in held]
+    docs, benchmark = documents(spark, texts).coalesce(1), items(spark, questions)
+    result = find_contamination(docs, benchmark, block_chars=500, blocks_per_pass=blocks_per_pass, keep=docs.columns)
+    found = {row.doc_id: (row.text, [match.item_id for match in row.matches]) for row in result.collect()}
+    assert found == dict(enumerate(zip(texts, held)))
+
+
+def test_documents_are_scanned_once_and_never_shuffled(spark, small_data, nothing_is_small):
+    docs, benchmark = (jobs.read_table(spark, small_data, name) for name in ("documents", "benchmark"))
+    plan = find_contamination(docs, benchmark, keep=docs.columns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_the_job_equals_brute_force(spark, medium_data):
     wanted = [shingles(text) for text in read_input(medium_data, "benchmark")["text"].to_pylist()]
     held = {row["doc_id"]: shingles(row["text"]) for row in read_input(medium_data, "documents").to_pylist()}
