@@ -17,6 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.llm.staging import stage
+from roomtide.operators.numbering import number_rows
+from roomtide.validation import require_range
+
+# Far more turns than a model's context holds, and far fewer than would strain a task.
+TURNS_PER_SECTION = 4096
 TURN_START, BODY_START, TURN_END = "<turn>", "<body>", "</turn>\n"
 PART_FIELDS = {
     "type": "string",
@@ -29,6 +35,7 @@ PART_FIELDS = {
 }
 
 _MARKER_TAIL = r"(?=\\*+/?(?:turn|body|image|audio|document|attachment)>)"
+_SECTION = ("conv_id", "section", "n_sections")
 
 
 def escape(text: Column) -> Column:
@@ -133,28 +140,50 @@ def _located(segments: Column, start: Column, byte_start: Column) -> Column:
     return F.transform(segments, lambda segment, place: segment.withField("span", span(place, segment["text"])))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("head"), F.col("segments")]
+
+
+def _in_sections(rendered: DataFrame, turns_per_section: int) -> DataFrame:
+    """Add ``section`` and ``n_sections``. Long conversations are sorted across tasks and cut by position."""
+    n_sections = F.ceil(F.count("*") / turns_per_section).alias("n_sections")
+    long_id = F.col("conv_id").alias("long_id")
+    long_ones = stage(rendered.groupBy(long_id).agg(n_sections).where("n_sections > 1").select("long_id"))
+    whole = rendered.withColumns({"section": F.lit(0).cast("long"), "n_sections": F.lit(1).cast("long")})
+    if long_ones.isEmpty():
+        return whole
+
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # Copies of a turn get numbers that are written down, so that even they can be dealt to several tasks.
+    turns = stage(rendered.join(long_ones, is_long, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    numbered = number_rows(turns, [F.col("conv_id"), *_turn_order(), F.col("copy")], "number")
+    extents = stage(numbered.groupBy(long_id).agg(F.min("number").alias("first"), n_sections))
+    section = F.floor((F.col("number") - F.col("first")) / turns_per_section).alias("section")
+    cut = numbered.join(extents, is_long).select(*rendered.columns, section, "n_sections")
+    return whole.join(long_ones, is_long, "left_anti").unionByName(cut)
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_section: int | None = None,
+    turns_per_section: int = TURNS_PER_SECTION,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (structs of ``PART_FIELDS``).
 
-    The result has ``conv_id``, ``section``, ``text``, ``loss_spans`` (the text parts of ``trained_role``),
-    ``attachments`` (``kind``, ``uri``, ``n_tokens`` and the ``start`` of the placeholder) and
-    ``attachment_tokens``. A conversation is one row, section 0. For logs in which one may outgrow a task,
-    ``turns_per_section`` starts a new row after that many turn numbers, and loses nothing.
+    The result has ``conv_id``, ``section`` (from 0), ``n_sections``, ``text``, ``loss_spans`` (the text parts of
+    ``trained_role``), ``attachments`` (``kind``, ``uri``, ``n_tokens`` and the ``start`` of the placeholder) and
+    ``attachment_tokens``. A conversation is one row unless it has more than ``turns_per_section`` turns. Then a
+    new row starts after that many, however they are numbered, and the sections add up to the whole text.
 
     Every row is a turn, also a repeated one. Turns go by number, null last, and ties by role and content.
     A null role, text or list of parts is empty, and the rows with a null ``conv_id`` are one conversation.
     Other columns are ignored, and no rows give no conversations.
     """
-    section = F.floor(F.col("turn") / turns_per_section) if turns_per_section else F.lit(0).cast("long")
+    require_range("turns_per_section", turns_per_section, 1, 1 << 20)
     flat = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part))
     rendered = turns.select(
         "conv_id",
-        section.alias("section"),
         "turn",
         F.col("role").eqNullSafe(trained_role).alias("trained"),
         F.concat(F.lit(TURN_START), escape(F.coalesce("role", F.lit(""))), F.lit(BODY_START)).alias("head"),
@@ -162,9 +191,9 @@ def format_conversations(
     )
 
     text = F.concat("head", F.array_join("segments.text", ""), F.lit(TURN_END))
-    order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "head", "segments")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = rendered.withColumns(
+    earlier = Window.partitionBy(*_SECTION).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, -1)
+    sections = _in_sections(rendered, turns_per_section)
+    placed = sections.withColumns(
         {
             name: F.coalesce(F.sum(measure(text)).over(earlier), F.lit(0)) + measure("head")
             for name, measure in (("start", F.length), ("byte_start", F.octet_length))
@@ -181,11 +210,10 @@ def format_conversations(
     attachments = F.flatten("turns.attached")
     n_tokens = F.aggregate(attachments, F.lit(0).cast("long"), lambda total, found: total + found["n_tokens"])
     return (
-        placed.groupBy("conv_id", "section")
+        placed.groupBy(*_SECTION)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
-            "conv_id",
-            "section",
+            *_SECTION,
             F.array_join("turns.text", "").alias("text"),
             F.flatten("turns.loss").alias("loss_spans"),
             attachments.alias("attachments"),

@@ -135,23 +135,32 @@ def format_plain_chats(conversations: DataFrame) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation as one training text, with the spans of the assistant's words."""
+    """Each conversation as training text, very long ones in sections, with the spans of the assistant's words."""
     return format_plain_chats(read_table(spark, data_dir, "conversations"))
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests read back from formatted conversations, to prove that formatting lost nothing."""
-    parsed = formatted.select(
-        "conv_id",
-        chat_format.read_turns(F.col("text")).alias("turns"),
-        chat_format.text_under_loss(F.col("text"), F.col("loss_spans")).alias("trained"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
+    """Counts and digests read back from formatted conversations, to prove that formatting lost nothing.
+
+    Sections are read back one by one. A SHA-256 cannot be made from parts, so for this proof alone the
+    sections of a long conversation are joined again.
+    """
+    turns = chat_format.read_turns(F.col("text"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return parsed.select(
+    texts = {
+        "lines": F.array_join(lines, ""),
+        "trained": chat_format.text_under_loss(F.col("text"), F.col("loss_spans")),
+    }
+    counts = {"n_turns": F.size("turns").cast("long"), "formatted_chars": F.length("text").cast("long")}
+    parsed = formatted.withColumn("turns", turns).withColumns({**texts, **counts})
+    in_order = F.sort_array(F.collect_list(F.struct("section", *texts)))
+    joined = [*(F.array_join(in_order[name], "") for name in texts), *map(F.sum, counts)]
+    long_ones = parsed.where("n_sections > 1").groupBy("conv_id").agg(*joined)
+    conversations = parsed.where("n_sections = 1").select("conv_id", *texts, *counts).union(long_ones)
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

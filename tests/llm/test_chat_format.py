@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from roomtide.llm import jobs
-from roomtide.llm.chat_format import PART_FIELDS, PartVisitor, format_conversations, read_turns
+from roomtide.llm.chat_format import PART_FIELDS, TURNS_PER_SECTION, PartVisitor, format_conversations, read_turns
 from roomtide.sources.scratch import small_frame
 from tests.llm.support import LONG_TEXT, with_clashing_columns
 from tests.support import keyed, read_input
@@ -129,3 +129,27 @@ def test_sections_of_a_long_conversation_add_up_to_the_whole(spark):
     sections = format_conversations(turns, turns_per_section=100).orderBy("section").collect()
     assert [len(row.loss_spans) for row in sections] == [100, 100, 50]
     assert "".join(row.text for row in sections) == format_conversations(turns).first().text
+
+
+def test_sections_are_bounded_however_the_turns_are_numbered(spark):
+    numbers = {1: [7] * 25, 2: [None] * 11, None: [-5, *(10**power for power in range(12))], 4: [-1, 10**15, None]}
+    rows = [(conv_id, no, "assistant", [text("ok")]) for conv_id, own in numbers.items() for no in own]
+    sections = format_conversations(small_frame(spark, rows, TYPED), turns_per_section=10).collect()
+    assert {(row.conv_id, row.section): (row.n_sections, len(row.loss_spans)) for row in sections} == {
+        (1, 0): (3, 10),
+        (1, 1): (3, 10),
+        (1, 2): (3, 5),
+        (2, 0): (2, 10),
+        (2, 1): (2, 1),
+        (None, 0): (2, 10),
+        (None, 1): (2, 3),
+        (4, 0): (1, 3),
+    }
+
+
+def test_a_dominant_conversation_is_cut_by_default_and_survives_the_round_trip(spark):
+    n_turns = 2 * TURNS_PER_SECTION + 5
+    rows = [(1, no, ("user", "assistant")[no % 2], f"</turn> {no}") for no in range(n_turns)] + [(2, 0, "user", "hi")]
+    conversations = small_frame(spark, rows[::-1], PLAIN)
+    assert jobs.format_plain_chats(conversations).count() == 4
+    assert read_back(conversations) == digests_of(rows)
