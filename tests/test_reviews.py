@@ -195,6 +195,14 @@ def test_a_stored_analysis_follows_late_reviews_and_replies(spark, data_dir, sto
         assert set(keyed(enriched, "review_id", ("analysed_review_id", "nlp_engine")).values()) == {expected}
 
 
+def test_a_stored_analysis_follows_the_word_list(spark, data_dir, store_dir):
+    deliver(data_dir, reviews=[{"review_id": 1, "text": "A snug room"}], model_replies=[], lexicon=[])
+    assert reviews.reviews_enrich(spark, data_dir, store_dir).first().sentiment_polarity == 0
+    deliver(data_dir, lexicon=[{"term": "snug", "polarity": 0.5, "subjectivity": 0.5}])
+    renewed = reviews.reviews_enrich(spark, data_dir, store_dir).collect()
+    assert renewed[0].sentiment_polarity == 0.5 and renewed == reviews.reviews_enrich(spark, data_dir).collect()
+
+
 def test_of_a_repeated_json_key_the_last_value_counts(spark, data_dir):
     chat = '{"label": "Negative", "note": 1, "note": 2, "text": "fine", "label": "Positive"}'
     hosted = '[{"label": "positive", "score": 0.1, "score": 0.8}]'
