@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -90,5 +91,17 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False)
 
 
+def as_binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """An Arrow binary or string column whose values lie between these bounds of the data's bytes."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column, and the bounds of its values in them."""
+    packed = pa.concat_arrays([values])
+    bounds = bounds_of(pc.binary_length(packed).to_numpy())
+    return np.frombuffer(packed.buffers()[2] or b"", np.uint8)[: bounds[-1]], bounds
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

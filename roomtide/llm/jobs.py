@@ -13,8 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.llm import chat_format, katz, language_id, pii, quality, simhash, toxicity
+from roomtide.llm import chat_format, katz, language_id, pii, quality, repeats, simhash, token_alignment, toxicity
 from roomtide.llm.decontamination import find_contamination
+from roomtide.llm.hard_negatives import mine_hard_negatives
 from roomtide.llm.packing import assemble_sequences, pack_pieces
 from roomtide.llm.pivot_index import near_duplicate_vectors
 from roomtide.llm.tokenization import token_pieces
@@ -32,11 +33,18 @@ __all__ = [
     "document_quality",
     "packing_layout",
     "training_sequences",
+    "hard_negatives",
+    "documents_without_repeats",
+    "repeat_report",
+    "token_dictionary",
+    "alignment_report",
 ]
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+ANCHOR_EVERY = 100
 MIN_TOXIC_SCORE = 0.5
 # Lower than a half, because losing a good document costs more than keeping a poor one.
 MIN_QUALITY_SCORE = 0.3
@@ -55,11 +63,11 @@ def _held_out(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level BPE tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+def default_tokenizer_file(name: str = TOKENIZER_NAME) -> str:
+    """A tokenizer, by default the byte-level BPE, in the folder that the environment variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to a folder with {TOKENIZER_NAME}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to a folder with {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +196,57 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str |
     """All documents as packed sequences of token ids."""
     pieces = document_pieces(_documents(spark, data_dir), tokenizer_file)
     return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
+def training_triplets(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Positives and hard negatives, from among all vectors, for those whose id ``anchor_every`` divides."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Triplets of an anchor, a close vector of its label and a nearly as close one of another label."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"), anchor_every)
+
+
+def documents_without_repeats(
+    spark: SparkSession, data_dir: str, window_bytes: int = repeats.WINDOW_BYTES
+) -> DataFrame:
+    """The documents without the passages that repeat earlier text. A character cut in two becomes U+FFFD."""
+    cut = repeats.remove_repeats(_documents(spark, data_dir), window_bytes, keep=("doc_id", "lang", "source"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return cut.select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
+
+
+def repeat_report(spark: SparkSession, data_dir: str, window_bytes: int = repeats.WINDOW_BYTES) -> DataFrame:
+    """How much of each document repeats earlier text, in how many spans, and a digest of what remains."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return repeats.remove_repeats(_documents(spark, data_dir), window_bytes).select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _aligned(spark: SparkSession, data_dir: str, tokenizer_file: str | None, piece_model_file: str | None) -> DataFrame:
+    files = tokenizer_file or default_tokenizer_file(), piece_model_file or default_tokenizer_file(PIECE_MODEL_NAME)
+    return token_alignment.align_tokens(_documents(spark, data_dir), *files)
+
+
+def token_dictionary(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """Which ids of the two tokenizers cover the same text, in how many documents, and which pairs are the best."""
+    return token_alignment.count_linked_pairs(_aligned(spark, data_dir, tokenizer_file, piece_model_file))
+
+
+def alignment_report(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """How the two tokenizers' tokens of each document line up, how usual that is, and a digest of the groups."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = _aligned(spark, data_dir, tokenizer_file, piece_model_file).withColumn("groups_sha256", digest)
+    return token_alignment.rate_links(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

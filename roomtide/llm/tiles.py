@@ -19,7 +19,7 @@ from roomtide.llm.staging import stage
 Comparison = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_tiles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Sorted rows in batches that cut no tile in two, each with the bounds of its tiles."""
     unfinished = None
     for batch in filter(len, batches):
@@ -57,6 +57,6 @@ def compare_within_buckets(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(rows, bounds) for rows, bounds in _whole_tiles(batches, keys))
+        return (compare(rows, bounds) for rows, bounds in whole_tiles(batches, keys))
 
     return tiles.repartition(*keys).sortWithinPartitions(*keys, "side").mapInArrow(run, schema)

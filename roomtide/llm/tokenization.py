@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomtide.llm.arrays import bounds_of, owners_of, ranges
+from roomtide.llm.arrays import as_binary, bounds_of, flat_bytes, owners_of, ranges
 from roomtide.llm.texts import text_slices, whole_text
 from roomtide.validation import require_range
 
@@ -29,56 +30,32 @@ _WORDS_PER_PHRASE, _PHRASES_PER_CALL = 256, 64
 _MEMORY_BYTES = 1 << 26
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
-
-
-def _content(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary column, and the bounds of its values in them."""
-    packed = pa.concat_arrays([values])
-    bounds = bounds_of(pc.binary_length(packed).to_numpy())
-    return np.frombuffer(packed.buffers()[2] or b"", np.uint8)[: bounds[-1]], bounds
+class WordEncoder(ABC):
+    """A tokenizer for columns of texts. The strings of special tokens are ordinary text to it.
 
+    If no token can reach across words (``by_word``), each distinct word is encoded only once, which is several
+    times faster. Any other tokenizer encodes text by text, to the same effect.
+    """
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places where byte-level BPE always splits a text, whatever else surrounds them."""
-    visible, blank = (data > 0x20) & (data < 0x7F), data == 0x20
-    alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & (blank | (data == 0x0A))[1:] | alphanumeric[:-1] & (visible & ~alphanumeric)[1:]
-    cut[:-2] |= blank[:-1] & visible[1:]
-    # The letter that follows a text's last blank belongs to the next text and says nothing about this one.
-    last = text_bounds[text_bounds > 0] - 1
-    cut[last[blank[last]]] = False
-    cut[text_bounds] = True
-    return np.flatnonzero(cut)
+    def __init__(self, token_bytes: np.ndarray, by_word: bool):
+        self.token_bytes, self.by_word = token_bytes, by_word
+        self._forget()
 
+    @abstractmethod
+    def spellings(self) -> pa.Array:
+        """The bytes of text that each id stands for."""
 
-class TextEncoder:
-    """A tokenizer for columns of texts. The strings of special tokens are ordinary text to it.
+    @abstractmethod
+    def _encode_some(self, texts: list[str]) -> Iterable[list[int]]:
+        """Each text's ids, straight from the tokenizer."""
 
-    Byte-level BPE never merges across words, so with such a tokenizer each distinct word is encoded only
-    once, which is several times faster. Any other tokenizer encodes text by text, to the same effect.
-    """
+    @abstractmethod
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Places where the tokenizer always splits a text, whatever else surrounds them."""
 
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        parts = json.loads(definition)
-        plain_byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        self.by_word = (
-            plain_byte_level.items() <= (parts["pre_tokenizer"] or {}).items()
-            and not parts["normalizer"]
-            and all(token["special"] for token in parts["added_tokens"])
-        )
-        # In a byte-level vocabulary, each character of a token stands for one byte of text.
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._forget()
+    @abstractmethod
+    def _stay_apart(self, words: pa.Array) -> np.ndarray:
+        """Whether each word could be run together with the next and still be split from it."""
 
     def _forget(self) -> None:
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -86,23 +63,21 @@ class TextEncoder:
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = array("I"), []
         for some in (texts[at : at + _PHRASES_PER_CALL] for at in range(0, len(texts), _PHRASES_PER_CALL)):
-            for encoded in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
-                ids.fromlist(encoded.ids)
+            for encoded in self._encode_some(some.to_pylist()):
+                ids.fromlist(encoded)
                 sizes.append(len(encoded))
         return np.array(ids, ID_TYPE), bounds_of(sizes)
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words, run together into phrases wherever a blank keeps them apart, and remember them."""
-        data, bounds = _content(words)
-        opens = np.asarray(pc.starts_with(words, " "))
-        closes = np.asarray(pc.equal(pc.utf8_rtrim_whitespace(words), words))
+        """Encode new words, run together into phrases wherever they stay apart, and remember them."""
+        data, bounds = flat_bytes(words)
         cut = np.ones(len(bounds), bool)
-        cut[1:-1] = ~(closes[:-1] & opens[1:])
+        cut[1:-1] = ~self._stay_apart(words)
         cut[::_WORDS_PER_PHRASE] = True
-        ids, _ = self._encode_each(_binary(data, bounds[cut], pa.string()))
+        ids, _ = self._encode_each(as_binary(data, bounds[cut], pa.string()))
         id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds) * ID_TYPE.itemsize
         self.words = pa.concat_arrays([self.words, words])
-        self.word_ids = pa.concat_arrays([self.word_ids, _binary(ids, id_bounds, pa.binary())])
+        self.word_ids = pa.concat_arrays([self.word_ids, as_binary(ids, id_bounds, pa.binary())])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self.words.nbytes + self.word_ids.nbytes > _MEMORY_BYTES:
@@ -118,13 +93,62 @@ class TextEncoder:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self.by_word:
             return self._encode_each(texts)
-        data, text_bounds = _content(texts)
-        cuts = _word_bounds(data, text_bounds)
-        words = _binary(data, cuts, pa.string()).dictionary_encode()
-        ids, id_bounds = _content(self._ids_of(words.dictionary).take(words.indices))
+        data, text_bounds = flat_bytes(texts)
+        cuts = self._word_bounds(data, text_bounds)
+        words = as_binary(data, cuts, pa.string()).dictionary_encode()
+        ids, id_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
 
+class TextEncoder(WordEncoder):
+    """A tokenizer of the ``tokenizers`` library, from its JSON definition. Plain byte-level BPE goes by word."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        parts = json.loads(definition)
+        plain_byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        by_word = (
+            plain_byte_level.items() <= (parts["pre_tokenizer"] or {}).items()
+            and not parts["normalizer"]
+            and all(token["special"] for token in parts["added_tokens"])
+        )
+        # In a byte-level vocabulary, each character of a token stands for one byte of text.
+        vocabulary = self.tokenizer.get_vocab()
+        super().__init__(np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64), by_word)
+
+    def spellings(self) -> pa.Array:
+        # A visible byte stands for itself, and the others for the characters from 256 on, in their order.
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        as_latin = dict(enumerate(hidden, start=256))
+        entries = (self.tokenizer.id_to_token(id_) or "" for id_ in range(len(self.token_bytes)))
+        return pa.array([entry.translate(as_latin).encode("latin-1", "replace") for entry in entries], pa.binary())
+
+    def _encode_some(self, texts: list[str]) -> Iterable[list[int]]:
+        return (encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        visible, blank = (data > 0x20) & (data < 0x7F), data == 0x20
+        alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = visible[:-1] & (blank | (data == 0x0A))[1:] | alphanumeric[:-1] & (visible & ~alphanumeric)[1:]
+        cut[:-2] |= blank[:-1] & visible[1:]
+        # The letter that follows a text's last blank belongs to the next text and says nothing about this one.
+        last = text_bounds[text_bounds > 0] - 1
+        cut[last[blank[last]]] = False
+        cut[text_bounds] = True
+        return np.flatnonzero(cut)
+
+    def _stay_apart(self, words: pa.Array) -> np.ndarray:
+        opens = np.asarray(pc.starts_with(words, " "))
+        closes = np.asarray(pc.equal(pc.utf8_rtrim_whitespace(words), words))
+        return closes[:-1] & opens[1:]
+
+
 def _encoder(shared: Broadcast) -> TextEncoder:
     """A worker unpacks a broadcast once, so an encoder kept in it remembers its words from task to task."""
     if "encoder" not in shared.value:
@@ -148,7 +172,7 @@ def _cut(
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "token_ids": _binary(ids, bounds_of(end - start) * ID_TYPE.itemsize, pa.binary()),
+                "token_ids": as_binary(ids, bounds_of(end - start) * ID_TYPE.itemsize, pa.binary()),
             }
         )
 
