@@ -1,6 +1,6 @@
 """Streaming jobs, called like the batch jobs in ``plans``.
 
 Each takes in the input files that have landed since its last run in the same store, and then stops. No
-row is ever dropped for being late, so there are no watermarks; state should be kept in RocksDB, as
-``build_session`` arranges.
+row is ever lost for being late. Only the day close has a watermark and forgets state; that of the others
+should be kept in RocksDB, as ``build_session`` arranges.
 """

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtide.sources.workspace import Workspace
 
 
-def _drain(workspace: Workspace, writers: Mapping[str, DataStreamWriter]) -> None:
+def drain(workspace: Workspace, writers: Mapping[str, DataStreamWriter]) -> list[StreamingQuery]:
+    """Run the named streams side by side, each from its checkpoint, until they have read all that has landed."""
     running = []
     try:
         for name, writer in writers.items():
@@ -21,17 +22,21 @@ def _drain(workspace: Workspace, writers: Mapping[str, DataStreamWriter]) -> Non
     finally:
         for query in running:
             query.stop()
+    return running
 
 
 def appended_folder(workspace: Workspace, name: str) -> str:
     return f"{workspace.stream_folder(name)}/rows"
 
 
-def append_streams(workspace: Workspace, **streams: DataFrame) -> list[DataFrame]:
+def append_streams(workspace: Workspace, *partition_by: str, **streams: DataFrame) -> list[DataFrame]:
     """Append each stream to the Parquet table of its name, side by side, and return the tables."""
     folders = {name: appended_folder(workspace, name) for name in streams}
-    writers = {name: rows.writeStream.format("parquet").option("path", folders[name]) for name, rows in streams.items()}
-    _drain(workspace, writers)
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", folders[name]).partitionBy(list(partition_by))
+        for name, rows in streams.items()
+    }
+    drain(workspace, writers)
     return [workspace.spark.read.schema(rows.schema).parquet(folders[name]) for name, rows in streams.items()]
 
 
@@ -53,5 +58,5 @@ def upsert_stream(
         else:
             table.upsert(changes_of(batch), keys, write_id)
 
-    _drain(workspace, {name: stream.writeStream.outputMode("update").foreachBatch(apply)})
+    drain(workspace, {name: stream.writeStream.outputMode("update").foreachBatch(apply)})
     return table.read()
