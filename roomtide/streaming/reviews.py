@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.dates import utc_date, week_start
@@ -22,6 +22,8 @@ FALLBACK_ENGINE = "lexicon"
 MAX_WAIT_SECONDS = 3600
 
 _MICROS = 1_000_000
+# The event log has a folder for each period of this length, which must exceed the longest wait.
+_PERIOD_SECONDS = 7 * 86_400
 
 
 def stream_review_sentiment(
@@ -52,12 +54,26 @@ def stream_review_sentiment(
     return weeks.withColumn("avg_polarity", F.col("sum_polarity") / F.col("n_reviews")).drop("sum_polarity")
 
 
+def _period(at: Column) -> Column:
+    return F.floor(at / (_PERIOD_SECONDS * _MICROS))
+
+
 def _events(reviews: DataFrame, replies: DataFrame) -> DataFrame:
     """Reviews and usable replies as one narrow stream. A review is an event without a ``task``."""
     at = F.unix_micros("received_at").alias("at")
     usable = replies.where(F.col("task").isin(*ENGINES) & (F.col("http_status") == HTTP_OK)).dropna(subset="review_id")
     answers = usable.select("review_id", "task", "reply_id", at)
-    return reviews.select("review_id", "hotel_id", at).unionByName(answers, allowMissingColumns=True)
+    events = reviews.select("review_id", "hotel_id", at).unionByName(answers, allowMissingColumns=True)
+    return events.withColumn("period", _period(F.col("at")))
+
+
+def _touched(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The reviews whose match the batch's events can change, with all replies that could be timely for them."""
+    nearby = F.explode(F.array(_period(F.col("at") - MAX_WAIT_SECONDS * _MICROS), _period(F.col("at"))))
+    asked_in = {period for (period,) in batch.select(nearby).distinct().collect()}
+    recent = log.where(F.col("period").isin(asked_in | {period + 1 for period in asked_in}))
+    relevant = recent.where(F.col("task").isNotNull() | F.col("period").isin(asked_in))
+    return relevant.join(batch.select("review_id").distinct(), "review_id", "left_semi")
 
 
 def _best_matches(events: DataFrame) -> DataFrame:
@@ -84,16 +100,18 @@ def stream_review_reply_match(
     """Match each review with the best reply that followed within an hour, or else with the word list.
 
     Either side may come however late, so a join of the two streams could never drop its state. Instead both
-    are appended to a log, and each micro-batch matches anew just the reviews that it touches.
+    are appended to a log by week. Each micro-batch matches anew just the reviews that it touches, and reads only
+    the weeks around its events.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     reviews, replies = (workspace.input_stream(name, files_per_batch) for name in ("reviews", "model_replies"))
-    (logged,) = append_streams(workspace, review_events=_events(reviews, replies))
+    (logged,) = append_streams(workspace, "period", review_events=_events(reviews, replies))
+    if logged.isEmpty():
+        return _best_matches(logged)
     folder = appended_folder(workspace, "review_events")
 
     def rematch(batch: DataFrame) -> DataFrame:
-        known = batch.sparkSession.read.schema(logged.schema).parquet(folder)
-        return _best_matches(known.join(batch.select("review_id").distinct(), "review_id", "left_semi"))
+        return _best_matches(_touched(batch.sparkSession.read.schema(logged.schema).parquet(folder), batch))
 
     arriving = spark.readStream.schema(logged.schema).parquet(folder)
     return upsert_stream(workspace, "live_review_matches", arriving, ["review_id"], rematch)

@@ -11,7 +11,7 @@ from roomtide.sources import store
 from roomtide.sources.store import StoredTable
 from roomtide.streaming.bookings import stream_latest_risk
 from roomtide.streaming.reviews import stream_review_reply_match
-from tests.support import assert_same_rows, by_sql, deliver, keyed, read_input, utc
+from tests.support import assert_same_rows, by_sql, damage_files, deliver, keyed, read_input, utc
 
 STREAMED_INPUTS = {
     "stream_daily_bookings": ["bookings"],
@@ -93,3 +93,16 @@ def test_matching_keeps_each_review_once_and_no_stream_state(spark, data_dir, st
     assert keyed(matches, "review_id", "engine") == {1: "hosted", 2: "lexicon"}
     assert spark.read.parquet(f"{store_dir}/streams/review_events/rows").count() == 3
     assert not list(Path(store_dir).rglob("state"))
+
+
+def test_matching_reads_only_the_weeks_around_a_batch(spark, data_dir, store_dir):
+    # A week of the log ends as Thursday, 5 December begins.
+    asked = [{"received_at": utc(2024, 6, 1)}, {"received_at": utc(2024, 12, 4, 23, 45)}]
+    deliver(data_dir, reviews=asked, model_replies=[])
+    stream_review_reply_match(spark, data_dir, store_dir)
+    damage_files(min(Path(store_dir).rglob("period=*")))
+    deliver(data_dir, model_replies=[{"review_id": 2, "received_at": utc(2024, 12, 5, 0, 15)}])
+    stream_review_reply_match(spark, data_dir, store_dir)
+    deliver(data_dir, model_replies=[{"reply_id": 2, "review_id": 2, "received_at": utc(2024, 11, 25)}])
+    matches = stream_review_reply_match(spark, data_dir, store_dir)
+    assert keyed(matches, "review_id", "wait_seconds") == {1: None, 2: 1800}
