@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from roomtide.plans.joint_runs import versions_in_force
 from roomtide.sources import files
 from roomtide.sources.workspace import Workspace
 
@@ -15,18 +16,22 @@ RUNS = "forecast_runs"
 
 
 def has_run(workspace: Workspace) -> bool:
-    return workspace.has_table(FORECAST_TABLE) and workspace.model(RUNS).exists()
+    return workspace.has_table(FORECAST_TABLE) and bool(versions_in_force(workspace, RUNS))
+
+
+def served_run_id(workspace: Workspace) -> str:
+    return versions_in_force(workspace, RUNS)[-1].write_id
 
 
 def served(workspace: Workspace, table: str) -> DataFrame:
     """The models, forecasts or baseline errors of the newest finished run."""
-    return workspace.table(table).read_as_written(workspace.model(RUNS).current_write_id())
+    return workspace.table(table).read_as_written(served_run_id(workspace))
 
 
 def history(workspace: Workspace) -> list[dict]:
     """The finished runs, oldest first."""
-    runs = workspace.model(RUNS)
-    return json.loads(files.read_text(workspace.spark, f"{runs.current()}/history.json")) if runs.exists() else []
+    runs = versions_in_force(workspace, RUNS)
+    return json.loads(files.read_text(workspace.spark, f"{runs[-1].path}/history.json")) if runs else []
 
 
 def finish_run(workspace: Workspace, run_id: str, trigger: str, **details: object) -> None:

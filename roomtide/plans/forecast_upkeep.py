@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.defaults import FORECAST_DAYS, TRAIN_CUTOFF
+from roomtide.defaults import DRIFT_HOLDOUT_DAYS, FORECAST_DAYS, TRAIN_CUTOFF
 from roomtide.operators import daily_kpis, forecast_monitoring, forecasting, issued_forecasts, quality
 from roomtide.operators.series import METRICS, SERIES_KEYS, actuals
 from roomtide.plans.forecast_store import ERROR_TABLE, FORECAST_TABLE, MODEL_TABLE, finish_run, has_run, served
@@ -100,6 +100,14 @@ def _refit(workspace: Workspace, kpis: DataFrame, cutoff: date) -> None:
     finish_run(workspace, run_id, "drift", errors={row.metric: row.mape for row in errors})
 
 
+def _next_cutoff(drifted_models: DataFrame, wanted: date, last_day: date) -> date:
+    """The wanted cutoff, or a later one if these models have learned that far already."""
+    (reached,) = drifted_models.agg(F.max("cutoff")).first()
+    if reached is None or reached < wanted:
+        return wanted
+    return max(reached, last_day - timedelta(DRIFT_HOLDOUT_DAYS))
+
+
 def forecast_retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
@@ -110,8 +118,9 @@ def forecast_retrain_on_drift(
 ) -> DataFrame:
     """Refit the hotels whose forecasts drifted through a later cutoff, and compare the errors before and after.
 
-    Hotels that fail the quality gate, and those without drift, keep their forecasts. An empty store is first
-    trained on the bookings loaded before ``since``.
+    Hotels that fail the quality gate, and those without drift, keep their forecasts. If a drifted model has
+    already learned through ``cutoff``, the cutoff moves on to four weeks before the last known day. An empty
+    store is first trained on the bookings loaded before ``since``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     _train_if_absent(workspace, since)
@@ -119,7 +128,9 @@ def forecast_retrain_on_drift(
     earlier, health = _check(workspace, kpis)
     gate = quality.hotel_gate(workspace.bookings(), workspace.input("hotels"))
     decided = materialize(forecast_monitoring.refit_decisions(health, gate))
-    _refit(workspace, kpis.join(decided.where("decision = 'train'"), "hotel_id", "left_semi"), cutoff)
+    due = decided.where("decision = 'train'")
+    cutoff = _next_cutoff(served(workspace, MODEL_TABLE).join(due, "hotel_id", "left_semi"), cutoff, last_day)
+    _refit(workspace, kpis.join(due, "hotel_id", "left_semi"), cutoff)
 
     final = forecasting.beside_actuals(served(workspace, FORECAST_TABLE), actuals(kpis))
     before, after = (forecast_monitoring.period_scores(rows, cutoff, last_day) for rows in (earlier, final))

@@ -40,9 +40,10 @@ def calendar_for(workspace: Workspace, cutoff: date, days: int = FORECAST_DAYS)
     return signals.signal_calendar(workspace.input("external_regs"), HISTORY_START, last_day)
 
 
-def _history(
+def series_history(
     workspace: Workspace, calendar: DataFrame, cutoff: date, metrics: Sequence[str] = series.METRICS
 ) -> DataFrame:
+    """Every series' actual days, before and after the cutoff, with their signals."""
     return series.actuals_with_signals(read_history(workspace, cutoff), workspace.input("hotels"), calendar, metrics)
 
 
@@ -92,7 +93,7 @@ def forecast_frame(
 ) -> DataFrame:
     """Lay out the forecasting input: positive daily targets with scaled signals, split in time."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return series.scaled_frame(_history(workspace, calendar_for(workspace, cutoff), cutoff), cutoff)
+    return series.scaled_frame(series_history(workspace, calendar_for(workspace, cutoff), cutoff), cutoff)
 
 
 def forecast_train(
@@ -108,12 +109,11 @@ def forecast_train(
 
 
 def forecast_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Split each stored forecast model into trend, yearly and weekly pattern; fit models if none are stored."""
+    """Split each served forecast model into trend, yearly and weekly pattern. An empty store is trained first."""
     workspace = Workspace(spark, data_dir, store_dir)
-    if not workspace.has_table(MODEL_TABLE):
-        kpis, calendar = read_history(workspace, TRAIN_CUTOFF), calendar_for(workspace, TRAIN_CUTOFF)
-        workspace.table(MODEL_TABLE).replace(fit_models(workspace, kpis, calendar, uuid4().hex, TRAIN_CUTOFF))
-    return forecasting.components(workspace.table(MODEL_TABLE).read(), F.col("horizon_days"))
+    if not has_run(workspace):
+        train_forecasts(workspace, uuid4().hex)
+    return forecasting.components(served(workspace, MODEL_TABLE), F.col("horizon_days"))
 
 
 def forecast_backtest(
@@ -127,7 +127,7 @@ def forecast_backtest(
     """Test the forecast model from several past cutoffs against always forecasting the mean."""
     require_range("horizon_days", horizon_days, 1, 365)
     workspace = Workspace(spark, data_dir, store_dir)
-    history = _history(workspace, calendar_for(workspace, max(cutoffs)), max(cutoffs))
+    history = series_history(workspace, calendar_for(workspace, max(cutoffs)), max(cutoffs))
     return forecasting.backtest(history, cutoffs, horizon_days)
 
 
@@ -142,7 +142,7 @@ def ablation_study(
     """Measure what each outside signal adds to the forecasts. Stored results of other metrics are kept."""
     workspace = Workspace(spark, data_dir, store_dir)
     results = workspace.table(ABLATION_TABLE)
-    history = _history(workspace, calendar_for(workspace, cutoff), cutoff, metrics)
+    history = series_history(workspace, calendar_for(workspace, cutoff), cutoff, metrics)
     results.upsert(forecasting.ablate_signals(history, cutoff), ["metric"])
     return results.read().where(F.col("metric").isin(*metrics))
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from datetime import date, datetime, timedelta, timezone
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.concurrency import side_by_side
-from roomtide.defaults import FORECAST_DAYS, TRAIN_CUTOFF
+from roomtide.defaults import DRIFT_HOLDOUT_DAYS, FORECAST_DAYS, TRAIN_CUTOFF
 from roomtide.functions.numeric import lookup
 from roomtide.operators import cancellation, forecast_model, forecast_monitoring, forecasting, quality, series
 from roomtide.operators.signals import SIGNALS
@@ -19,6 +18,7 @@ from roomtide.plans.cancellations import EVALUATION_REPORT, train_classifier
 from roomtide.plans.data_quality import QUALITY_REPORT, publish_quality_report
 from roomtide.plans.forecast_store import FORECAST_TABLE, served
 from roomtide.plans.forecasts import train_forecasts
+from roomtide.plans.joint_runs import REGISTRY, new_run_id
 from roomtide.plans.kpi_store import kpi_period, read_kpis
 from roomtide.sources import files
 from roomtide.sources.scratch import small_frame
@@ -28,9 +28,6 @@ __all__ = ["train_models", "training_run"]
 
 log = logging.getLogger(__name__)
 
-REGISTRY = "training_runs"
-# A run that drift has caused learns from all but this many last days, on which the new baseline is measured.
-DRIFT_HOLDOUT_DAYS = 28
 BASELINE_METRICS = (*(f"{metric}_mape" for metric in series.METRICS), "cancellation_auc", "cancellation_accuracy")
 _OUTCOME_COLUMNS = "status string, grade string, total_rows bigint, history_rows bigint, " + ", ".join(
     f"{name} double" for name in BASELINE_METRICS
@@ -102,7 +99,7 @@ def _as_text(section: dict, indent: str = "") -> str:
 
 
 def _register(workspace: Workspace, report: dict, history: list[dict]) -> None:
-    """Store the report, the new baseline and the longer history in one version: all of them, or none."""
+    """Store the report, the new baseline and the longer history in one version, which puts the run into service."""
     entry = {name: report[name] for name in ("run_id", "trained_at", "trigger", "metrics")}
     documents = {"report": report, "baseline": report["metrics"], "history": [*history, entry]}
     with workspace.model(REGISTRY).new_version(write_id=report["run_id"]) as folder:
@@ -128,7 +125,7 @@ def train_models(
     elif baseline and not force and not _has_drifted(workspace, baseline):
         status = "skipped"
     else:
-        status, run_id = "trained", uuid4().hex
+        status, run_id = "trained", new_run_id()
         trigger = "forced" if force else "drift" if baseline else "no_baseline"
         if trigger == "drift":
             cutoff = max(cutoff, kpi_period(workspace)[1] - timedelta(DRIFT_HOLDOUT_DAYS))

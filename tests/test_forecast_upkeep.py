@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from roomtide.operators import forecasting
-from roomtide.plans import forecast_store, forecast_upkeep
+from roomtide.plans import forecast_store, forecast_upkeep, forecasts
 from roomtide.sources.scratch import small_frame
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, deliver, keyed, utc
@@ -43,6 +43,8 @@ def test_only_drifted_hotels_with_sound_data_are_refitted_and_only_once(spark, d
         patch.setattr(forecast_upkeep, "finish_run", stop)
         forecast_upkeep.forecast_retrain_on_drift(spark, data_dir, store_dir)
     assert_same_rows(forecast_store.served(workspace, forecast_store.ERROR_TABLE), first_errors)
+    trends = forecasts.forecast_components(spark, data_dir, store_dir).where("component = 'trend'")
+    assert max(row.ds for row in trends.collect()) == date(2025, 8, 4)
 
     outcome = forecast_upkeep.forecast_retrain_on_drift(spark, data_dir, store_dir).where("metric = 'adr'")
     steady, refitted, blocked = outcome.orderBy("hotel_id").collect()
@@ -58,6 +60,13 @@ def test_only_drifted_hotels_with_sound_data_are_refitted_and_only_once(spark, d
     forecast_upkeep.forecast_retrain_on_drift(spark, data_dir, store_dir)
     assert [entry["trigger"] for entry in forecast_store.history(workspace)] == ["requested", "drift"]
 
+    bargains = [{"booking_id": -no, "hotel_id": 2, "arrival_date": DAYS[no % 60 - 60], "adr": 1.0} for no in range(600)]
+    deliver(data_dir, bookings=bargains)
+    again = forecast_upkeep.forecast_retrain_on_drift(spark, data_dir, store_dir)
+    relearned = again.where("hotel_id = 2 AND metric = 'adr'").first()
+    assert (relearned.cutoff, relearned.n_test) == (date(2024, 12, 3), 28)
+    assert relearned.mape_after < relearned.mape_before
+
 
 def test_forecasts_are_served_from_the_last_actual_with_their_error(spark, data_dir):
     deliver(data_dir, bookings=[{"arrival_date": day} for day in DAYS[:60]], hotels=[{}], external_regs=[])
