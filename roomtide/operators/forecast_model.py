@@ -38,9 +38,9 @@ CEILINGS = {"occupancy": 1.0}
 
 # Expected sizes of the other effects on log y. They set the ridge penalties, and so keep short series tame.
 _LEVEL_SIZE, _SLOPE_SIZE, _BEND_SIZE, _SIGNAL_SIZE = 100.0, 0.05, 0.15, 0.05
-_MIN_NOISE = 0.01
+MIN_NOISE = 0.01
 # The trend may bend once a quarter, but not in the last fifth of the history: too few days would follow.
-_DAYS_PER_BEND, _BENDING_SHARE = 91, 0.8
+_DAYS_PER_BEND, BENDING_SHARE = 91, 0.8
 
 # One sine and one cosine wave per harmonic: (season, radians per day, phase, expected size).
 _WAVES = [
@@ -49,6 +49,8 @@ _WAVES = [
     for harmonic in range(1, harmonics + 1)
     for phase in (0.0, math.pi / 2)
 ]
+# The expected sizes of the weights that come before the bends: signals, waves, level and slope.
+UNBENT_SIZES = (*[_SIGNAL_SIZE] * len(SIGNALS), *(size for *_, size in _WAVES), _LEVEL_SIZE, _SLOPE_SIZE)
 
 _MODEL_COLUMNS = """
     hotel_id bigint, metric string, cutoff date, variant string, signals array<string>, n_train bigint,
@@ -58,12 +60,18 @@ _MODEL_COLUMNS = """
 """
 
 
-def _waves(day: np.ndarray) -> np.ndarray:
+def daily_noise(log_y: np.ndarray) -> float:
+    """The standard deviation of a series' noise, judged by its steps from one row to the next."""
+    return max(np.sqrt(np.mean(np.diff(log_y) ** 2) / 2), MIN_NOISE)
+
+
+def waves(day: np.ndarray) -> np.ndarray:
+    """One column for each wave of the seasons."""
     _, speeds, phases, _ = zip(*_WAVES)
     return np.sin(np.outer(day, speeds) + phases)
 
 
-def _standardise(signals: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def standardise(signals: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All rows' signals in units of the training rows, unknown ones at the mean, with the means and spreads."""
     known = ~np.isnan(signals)
     means = np.nansum(signals[:n_train], axis=0) / np.maximum(known[:n_train].sum(axis=0), 1)
@@ -76,10 +84,10 @@ def _standardise(signals: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndar
 def _calendar_terms(day: np.ndarray, last_day: int, flexibility: float) -> tuple[np.ndarray, list[float]]:
     """The columns for waves, level, slope and bends, with the expected size of each one's weight."""
     # Bends reach back into the past, so that beyond the last training day the trend is just level and slope.
-    knots = np.arange(day[0] + _DAYS_PER_BEND, day[0] + _BENDING_SHARE * (last_day - day[0]), _DAYS_PER_BEND)
+    knots = np.arange(day[0] + _DAYS_PER_BEND, day[0] + BENDING_SHARE * (last_day - day[0]), _DAYS_PER_BEND)
     wave_sizes = [size for *_, size in _WAVES]
     terms = [
-        _waves(day),
+        waves(day),
         np.ones(len(day)),
         (day - last_day) / DAYS_PER_YEAR,
         np.maximum(knots - day[:, None], 0) / DAYS_PER_YEAR,
@@ -98,13 +106,12 @@ def _fit_variants(rows: pa.Table, n: int, metric: str, variants: Mapping[str, Se
     """Fit each variant on the first ``n`` of a series' sorted rows, and try it on the rest."""
     day, y = rows["ds"].cast(pa.int32()).to_numpy(), rows["y"].to_numpy()
     signals = np.column_stack([rows[name].to_numpy() for name in SIGNALS]).astype(float)
-    standardised, means, spreads = _standardise(signals, n)
+    standardised, means, spreads = standardise(signals, n)
     calendar, sizes = _calendar_terms(day, day[n - 1], TREND_FLEXIBILITY[metric])
     design, sizes = np.hstack([standardised, calendar]), np.array([_SIGNAL_SIZE] * len(SIGNALS) + sizes)
 
     log_y = np.log(y[:n])
-    noise = max(np.sqrt(np.mean(np.diff(log_y) ** 2) / 2), _MIN_NOISE)
-    normal = design[:n].T @ design[:n] + np.diag((noise / sizes) ** 2)
+    normal = design[:n].T @ design[:n] + np.diag((daily_noise(log_y) / sizes) ** 2)
     # A wild signal cannot carry a forecast more than a factor of e beyond all that was seen.
     log_floor, log_ceiling = log_y.min() - 1, log_y.max() + 1
 
@@ -184,7 +191,7 @@ def seasonal_days(models: DataFrame, first_day: Column, days: Column | int, seas
         steps = np.arange(lengths.max(initial=0))
         paths = np.empty((len(starts), len(steps)))
         for start in np.unique(starts):
-            paths[starts == start] = by_wave[starts == start] @ _waves(start + steps).T
+            paths[starts == start] = by_wave[starts == start] @ waves(start + steps).T
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), paths[steps < lengths[:, None]])
 
     path = effects("wave_weights", F.unix_date(first_day), F.lit(days))
