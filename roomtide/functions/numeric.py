@@ -87,3 +87,8 @@ def magnitude_band(value: Column, resolution: int) -> Column:
 def random_draw(key: Column, seed: int) -> Column:
     """A repeatable uniform 64-bit draw. Different integer keys never get the same one."""
     return F.xxhash64(F.lit(seed), key.cast("long"))
+
+
+def random_share(key: Column, seed: int) -> Column:
+    """The same draw as a number from 0 to 1."""
+    return random_draw(key, seed) / 2.0**64 + 0.5

@@ -1,13 +1,15 @@
 """Why the cancellation model scores a booking as it does: exact Shapley values of its log-odds.
 
 When a feature counts as unknown, a booking follows both branches of a split on it, in proportion to the
-training rows that went each way (Lundberg, Erion and Lee, 2018). A leaf's part in every contribution then
+training rows that went each way (Lundberg, Erion and Lee, 2018). Given background bookings, the feature takes
+each of their values in turn instead (Lundberg et al., 2020). Either way a leaf's part in every contribution
 depends only on which of its few conditions the booking meets, so it is tabulated once per model, and tasks
-just look their rows up. Bookings are explained where they lie, without a shuffle.
+just look their rows up. Bookings are explained where they lie, without a shuffle or any sampling error.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from roomtide.operators import features
 from roomtide.operators.cancellation import CancellationModel
 from roomtide.operators.grouping import first_rows
+from roomtide.validation import require_range
+
+MAX_BACKGROUND = 10_000
 
 
 class _Condition(NamedTuple):
@@ -35,6 +40,29 @@ class _Leaf(NamedTuple):
     up_to: np.ndarray
     by_pattern: np.ndarray
     mean_output: float
+    output: float
+
+    def patterns(self, matrix: np.ndarray) -> np.ndarray:
+        """For each booking, the conditions that it meets as the bits of a number."""
+        values = matrix[self.places]
+        return 2 ** np.arange(len(self.places)) @ ((values > self.above) & (values <= self.up_to))
+
+    def against(self, background: np.ndarray) -> _Leaf:
+        """The leaf with its Shapley values measured against these background bookings.
+
+        A mix of a booking and a background booking reaches the leaf only if it has from the former all the
+        conditions that just the former meets, and likewise from the latter. Each of those gains or loses the
+        leaf's output in the share of all orders in which it is the one that tips the mix.
+        """
+        size = len(self.places)
+        shares = np.bincount(self.patterns(background), minlength=2**size) / max(background.shape[1], 1)
+        meets = ((np.arange(2**size) >> np.arange(size)[:, None]) & 1).astype(bool)
+        own, other = meets[:, :, None], meets[:, None, :]
+        gains, losses, reachable = own & ~other, other & ~own, (own | other).all(axis=0)
+        n_gains, n_losses = gains.sum(axis=0), losses.sum(axis=0)
+        stake = self.output * reachable / np.vectorize(math.comb)(n_gains + n_losses, n_gains)
+        by_pair = stake * (gains / np.maximum(n_gains, 1) - losses / np.maximum(n_losses, 1))
+        return self._replace(by_pattern=by_pair @ shares, mean_output=self.output * shares[-1])
 
 
 def _tabulate(output: float, path: dict[int, _Condition]) -> _Leaf:
@@ -50,7 +78,7 @@ def _tabulate(output: float, path: dict[int, _Condition]) -> _Leaf:
     for node, weight in zip(*np.polynomial.legendre.leggauss(size // 2 + 1)):
         passing = shares + (node + 1) / 2 * surprise
         by_pattern += weight / 2 * output * surprise * passing.prod(axis=0) / passing
-    return _Leaf(np.array(list(path), dtype=int), above, up_to, by_pattern, output * shares.prod())
+    return _Leaf(np.array(list(path), dtype=int), above, up_to, by_pattern, output * shares.prod(), output)
 
 
 def _leaves(spark: SparkSession, model: CancellationModel) -> list[_Leaf]:
@@ -79,16 +107,14 @@ def _leaves(spark: SparkSession, model: CancellationModel) -> list[_Leaf]:
 
 
 def _base_value(leaves: list[_Leaf]) -> float:
-    """The model's mean log-odds over the bookings that it learned from."""
+    """The model's mean log-odds over the bookings that it learned from, or over the background."""
     return float(sum(leaf.mean_output for leaf in leaves))
 
 
 def _contributions(matrix: np.ndarray, leaves: list[_Leaf]) -> np.ndarray:
     total = np.zeros_like(matrix)
     for leaf in leaves:
-        values = matrix[leaf.places]
-        pattern = 2 ** np.arange(len(leaf.places)) @ ((values > leaf.above) & (values <= leaf.up_to))
-        total[leaf.places] += leaf.by_pattern.take(pattern, axis=1)
+        total[leaf.places] += leaf.by_pattern.take(leaf.patterns(matrix), axis=1)
     return total
 
 
@@ -137,7 +163,11 @@ def explain_rows(model: CancellationModel, rows: DataFrame, key: str, top_n: int
 
 def rank_features(model: CancellationModel, bookings: DataFrame, top_n: int = 20) -> DataFrame:
     """The features with the greatest mean absolute contribution over all the bookings."""
-    leaves, names, n_indicators = _leaves(bookings.sparkSession, model), model.feature_names, len(model.indicators)
+    return _rank(model, _leaves(bookings.sparkSession, model), bookings, top_n)
+
+
+def _rank(model: CancellationModel, leaves: list[_Leaf], bookings: DataFrame, top_n: int) -> DataFrame:
+    names, n_indicators = model.feature_names, len(model.indicators)
 
     def magnitudes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,3 +184,37 @@ def rank_features(model: CancellationModel, bookings: DataFrame, top_n: int = 20
     return first_rows(means, [], [F.desc("mean_abs_contribution"), "feature"], top_n).select(
         "rank_no", "feature", "mean_abs_contribution", F.lit(_base_value(leaves)).alias("base_value"), "n_bookings"
     )
+
+
+def attribution_matrix(
+    model: CancellationModel, bookings: DataFrame, background: DataFrame, keep: list[str], top_n: int = 20
+) -> DataFrame:
+    """Each booking's ``contributions`` by the same leading ``features``, measured against background bookings.
+
+    The features are those of the greatest mean absolute contribution. ``base_value`` is the background's mean
+    log-odds; with the contributions and ``other_contribution`` it adds up to the log-odds of ``cancel_prob``.
+    """
+    n_indicators, inputs = len(model.indicators), ["matched", *features.NUMERIC]
+    drawn = features.with_vectors(background, model.indicators).select(inputs).limit(MAX_BACKGROUND + 1).toArrow()
+    require_range("the number of background bookings", len(drawn), 0, MAX_BACKGROUND)
+    as_batch = pa.record_batch([column.combine_chunks() for column in drawn.columns], inputs)
+    reference = features.feature_matrix(as_batch, n_indicators)
+    leaves = [leaf.against(reference) for leaf in _leaves(bookings.sparkSession, model)]
+    leading = [row.feature for row in sorted(_rank(model, leaves, bookings, top_n).collect())]
+    places = [model.feature_names.index(name) for name in leading]
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every = _contributions(features.feature_matrix(batch, n_indicators), leaves)
+            listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(places), every[places].T.ravel())
+            rest = pa.array(np.delete(every, places, axis=0).sum(axis=0))
+            kept = batch.select([*keep, "cancel_prob"])
+            yield kept.append_column("contributions", listed).append_column("other_contribution", rest)
+
+    scored = features.with_vectors(model.score(bookings), model.indicators)
+    kept_columns = scored.select(*keep, "cancel_prob").schema.toDDL()
+    explained = scored.select(*dict.fromkeys([*keep, "cancel_prob", *inputs])).mapInArrow(
+        explain, f"{kept_columns}, contributions array<double>, other_contribution double"
+    )
+    constants = F.lit(_base_value(leaves)).alias("base_value"), F.lit(leading).cast("array<string>").alias("features")
+    return explained.select(*keep, "cancel_prob", *constants, "contributions", "other_contribution")
