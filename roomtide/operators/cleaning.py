@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,15 +126,32 @@ def _cleaning_rules(bookings: DataFrame) -> tuple[dict[str, float | None], Colum
     return fills, timely & passes
 
 
+class CleaningRules(NamedTuple):
+    """What cleaning has learned from some bookings, to apply to them or to later ones."""
+
+    fills: dict[str, Any]
+    passes: Column
+
+    @classmethod
+    def of(cls, bookings: DataFrame) -> CleaningRules:
+        (numbers, passes), country = side_by_side(
+            bookings.sparkSession, partial(_cleaning_rules, bookings), partial(most_frequent, bookings, "country")
+        )
+        return cls(numbers | {"country": country, "meal": "Undefined"}, passes)
+
+    def fill(self, bookings: DataFrame) -> DataFrame:
+        return with_totals(fill_nulls(bookings, self.fills))
+
+    def clean(self, bookings: DataFrame) -> DataFrame:
+        return self.fill(bookings).where(self.passes)
+
+
 def clean_bookings(bookings: DataFrame) -> DataFrame:
     """The bookings that models learn from: gaps filled, impossible rows dropped and the tails trimmed.
 
     Rates are kept between their 5% and 95% quantiles, both included, and then waiting times likewise.
     """
-    (numbers, passes), country = side_by_side(
-        bookings.sparkSession, partial(_cleaning_rules, bookings), partial(most_frequent, bookings, "country")
-    )
-    return with_totals(fill_nulls(bookings, numbers | {"country": country, "meal": "Undefined"})).where(passes)
+    return CleaningRules.of(bookings).clean(bookings)
 
 
 def impute_bookings(bookings: DataFrame) -> DataFrame:
