@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.defaults import SEED
-from roomtide.functions.numeric import TOLERANCE, add_all, random_draw
+from roomtide.functions.numeric import TOLERANCE, add_all, random_share
 from roomtide.operators.grouping import first_rows, partition_by
 from roomtide.operators.taste import N_FACTORS
 from roomtide.sources.scratch import materialize
@@ -38,6 +38,8 @@ _SEARCH_SLACK = MAX_SHORTFALL - _SPOT_WIDTH * math.sqrt(N_FACTORS)
 
 # A task holds one cell and at most about as many visitors. The cuts come from a few sampled bookings per cell.
 _CELL_ROWS, _SAMPLE_PER_CELL = 100_000, 32
+# The driver cuts at most so many cells, from a sample of bounded size. Tasks cut those finer.
+_COARSE_CELLS = 1024
 _BLOCK_ROWS, _QUERY_CHUNK = 256, 20_000
 
 _FOUND_COLUMNS = "booking_id bigint, neighbour_ids array<bigint>, similarities array<double>"
@@ -132,13 +134,39 @@ class _Cell:
         return {"booking_id": ids, **found}, raised
 
 
+def _located(points: DataFrame, cells: _Cuts) -> DataFrame:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(cells.reach(_vectors(batch))[1]))
+
+    columns = "booking_id bigint, vector array<double>, cell bigint"
+    return partition_by(points.select("booking_id", "vector").mapInArrow(locate, columns), "cell")
+
+
 def _cut_into_cells(points: DataFrame) -> _Cuts:
     n_points = points.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_cells = max(n_points / _CELL_ROWS, min(cores, n_points / _BLOCK_ROWS))
-    share = n_cells * _SAMPLE_PER_CELL / max(n_points, 1)
-    sample = points.where(random_draw(F.col("booking_id"), SEED) / 2.0**64 + 0.5 < share)
-    return _Cuts.of(_vectors(sample.select("booking_id", "vector").toArrow().sort_by("booking_id")), n_cells)
+    n_coarse = min(n_cells, _COARSE_CELLS)
+
+    def sample(n_parts: float) -> DataFrame:
+        drawn = random_share(F.col("booking_id"), SEED) < n_parts * _SAMPLE_PER_CELL / max(n_points, 1)
+        return points.where(drawn).select("booking_id", "vector")
+
+    def cut_finer(members: pa.Table) -> pa.Table:
+        """A coarse cell's own cuts, each with its place in the heap of all cuts."""
+        cell, cuts = members["cell"][0].as_py(), _Cuts.of(_vectors(members.sort_by("booking_id")), n_cells / n_coarse)
+        nodes = [(cell << (node + 1).bit_length() - 1) + node for node in range(len(cuts.axes))]
+        return pa.table({"node": nodes, "axis": cuts.axes, "level": cuts.levels})
+
+    coarse = _Cuts.of(_vectors(sample(n_coarse).toArrow().sort_by("booking_id")), n_coarse)
+    if n_cells == n_coarse:
+        return coarse
+    by_cell = _located(sample(n_cells), coarse).groupBy("cell")
+    fine = by_cell.applyInArrow(cut_finer, "node bigint, axis bigint, level double").toArrow()
+    axes, levels = (np.pad(part, (0, 2 ** math.ceil(math.log2(n_cells)) - n_coarse)) for part in coarse)
+    axes[fine["node"]], levels[fine["node"]] = fine["axis"], fine["level"]
+    return _Cuts(axes, levels)
 
 
 def _in_parties(at_home: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,10 +184,6 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
     """Lists of candidates, several per booking, that together hold each booking's nearest ``k``."""
     cells = _cut_into_cells(points)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.reach(_vectors(batch))[1]))
-
     def search_at_home(members: pa.Table) -> pa.Table:
         cell, results = _Cell(members), []
         for chunk in _chunks(members):
@@ -176,9 +200,7 @@ def _search_cells(points: DataFrame, k: int) -> DataFrame:
         return pa.concat_tables(results) if results else pa.table({})
 
     at_home = materialize(
-        points.select("booking_id", "vector")
-        .mapInArrow(locate, "booking_id bigint, vector array<double>, cell bigint")
-        .transform(partition_by, "cell")
+        _located(points, cells)
         .withColumn("floor", F.lit(-math.inf))
         .groupBy("cell")
         .applyInArrow(search_at_home, f"{_FOUND_COLUMNS}, {_ITINERARY_COLUMNS}")

@@ -50,9 +50,9 @@ class TasteModel:
         usage.count()
         return cls(usage, factors, _loadings(factors))
 
-    def projections(self) -> DataFrame:
-        """Each booking's place in the taste space, as a ``vector``."""
-        return self.usage.select("booking_id", F.array(*map(_weighted_usage, self.loadings.T)).alias("vector"))
+    def projections(self, *more: Column) -> DataFrame:
+        """Each booking's place in the taste space, as a ``vector``, and any more columns made from its usage."""
+        return self.usage.select("booking_id", F.array(*map(_weighted_usage, self.loadings.T)).alias("vector"), *more)
 
 
 def _read_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +70,11 @@ def _weighted_usage(weights: np.ndarray) -> Column:
     return add_all(F.col(service) * weight for service, weight in zip(SERVICES, weights.tolist()))
 
 
+def used_services() -> Column:
+    """For a row of the usage matrix, a number whose bit n tells whether the booking uses the n-th service."""
+    return add_all((F.col(name) > 0).cast("int") * 2**place for place, name in enumerate(SERVICES))
+
+
 def usage_matrix(postings: DataFrame) -> DataFrame:
     """One row per booking and one column per service: the greatest strength posted, within 0..1."""
     service, strength = F.col("service"), F.col("strength")

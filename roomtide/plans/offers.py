@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators import lookalikes, services, taste, upsell
+from roomtide.operators import audiences, lookalikes, services, taste, upsell
 from roomtide.operators.taste import TasteModel
 from roomtide.sources.scratch import materialize
 from roomtide.sources.store import READ_ERRORS
@@ -18,6 +18,7 @@ __all__ = [
     "recommender_fit",
     "similar_guests",
     "approx_similar_guests",
+    "lookalike_audiences",
     "upsell_recommend",
     "upsell_messages",
     "next_best_action",
@@ -27,6 +28,7 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "recommender"
+AUDIENCE_EXPORT = "audiences"
 
 
 def _guests(workspace: Workspace) -> DataFrame:
@@ -72,6 +74,23 @@ def approx_similar_guests(
     return lookalikes.nearest_neighbours(_stored_model(Workspace(spark, data_dir, store_dir)).projections(), neighbours)
 
 
+def lookalike_audiences(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    min_similarity: float = audiences.MIN_SIMILARITY,
+    min_recall: float = audiences.MIN_RECALL,
+) -> DataFrame:
+    """Export each service's audience, in a folder of its own: past guests without it who resemble its users."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    guests = _stored_model(workspace).projections(taste.used_services().alias("uses"))
+    found = audiences.audiences(guests, min_similarity, min_recall)
+    with workspace.export(AUDIENCE_EXPORT).new_version() as folder:
+        found.write.parquet(folder, partitionBy="service")
+    return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
+
+
 def upsell_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, top_n: int = 3) -> DataFrame:
     """List each new guest's recommended services with their display names and the message that offers them."""
     workspace = Workspace(spark, data_dir, store_dir)

@@ -145,6 +145,7 @@ def test_lookalikes_cope_with_copies_crowds_and_tiny_tables(spark, scattered, co
 
 def test_the_visitors_of_a_busy_cell_are_split_into_bounded_parties(spark, monkeypatch):
     monkeypatch.setattr(lookalikes, "_CELL_ROWS", 100)
+    monkeypatch.setattr(lookalikes, "_COARSE_CELLS", 2)
     in_parties, sizes = lookalikes._in_parties, []
 
     def watched(at_home):
@@ -161,6 +162,15 @@ def test_the_visitors_of_a_busy_cell_are_split_into_bounded_parties(spark, monke
     assert max(row.party for row in sizes) > 3 and max(row["count"] for row in sizes) < 150
 
 
+def test_cells_cut_in_tasks_are_as_even_as_those_cut_by_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_CELL_ROWS", 250)
+    monkeypatch.setattr(lookalikes, "_COARSE_CELLS", 4)
+    vectors = unit(np.random.default_rng(7).normal(size=(16_000, 8)))
+    tastes = spark.createDataFrame(pa.table({"booking_id": np.arange(len(vectors)), "vector": list(vectors)}))
+    _, sizes = np.unique(lookalikes._cut_into_cells(tastes).reach(vectors)[1], return_counts=True)
+    assert len(sizes) == 64 and sizes.max() < 2 * 250
+
+
 def test_completion_finds_hidden_services_more_often_than_popularity(spark, medium_data, usage):
     suggested = to_pandas(offers.service_usage_completion(spark, medium_data))
     visible, hidden = usage > 0, {}
