@@ -5,13 +5,17 @@ An empty cell is null and a quoted empty cell is empty text, so no word has to b
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from roomtide.sources import files
 from roomtide.sources.store import VersionedFolder
 from roomtide.validation import require_columns
 
@@ -47,19 +51,25 @@ def export_csv(rows: DataFrame, export: VersionedFolder) -> str:
     return folder
 
 
-def _line_end(spark: SparkSession, path: str | list[str]) -> str:
-    """How the header line ends. Left to guess, Spark would also rewrite the line breaks inside quoted cells."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
-
-
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, required: Iterable[str] = ()) -> DataFrame:
     """Read CSV files with LF or CRLF line ends into a declared schema, matching columns by their header names.
 
-    A column that the files lack reads as null, unless it is ``required``. A cell that does not fit its
-    type fails the job rather than turn into null unnoticed.
+    Files may differ in both. A column that a file lacks reads as null, unless it is ``required``. A cell that
+    does not fit its type fails the job rather than turn into null unnoticed.
     """
-    line_end = _line_end(spark, path)
+    by_header = defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        by_header[files.first_line(spark, file)].append(file)
+    by_header.pop(b"", None)
+    alike = by_header.items() if len(by_header) > 1 else [(next(iter(by_header), b""), path)]
+    return reduce(DataFrame.union, (_read_alike(spark, *group, schema, tuple(required)) for group in alike))
+
+
+def _read_alike(
+    spark: SparkSession, header_line: bytes, path: str | list[str], schema: StructType, required: Iterable[str]
+) -> DataFrame:
+    # Left to guess the line end, Spark would also rewrite the line breaks inside quoted cells.
+    line_end = "\r\n" if header_line.endswith(b"\r") else "\n"
 
     def reader() -> DataFrameReader:
         # Spark hands over unquoted empty cells as nullValue; a random one cannot collide with any text.

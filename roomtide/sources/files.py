@@ -19,6 +19,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> bytes:
+    """What precedes the first line feed of a plain or compressed file."""
+    file_system, location = _resolve(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        start = (codec.createInputStream(stream) if codec else stream).readNBytes(max_bytes)
+    return bytes(start).partition(b"\n")[0]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file. One that already exists is never overwritten."""
     file_system, location = _resolve(spark, path)

@@ -1,9 +1,11 @@
+import gzip
 from datetime import date
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from roomtide.plans.loading import REQUIRED_BOOKING_COLUMNS
 from roomtide.plans.reviews import review_themes
@@ -72,3 +74,12 @@ def test_jobs_keep_the_last_column_under_either_line_end(spark, data_dir, line_e
     assert keyed(review_themes(spark, data_dir), "review_id", "n_themes") == {1: 1, 2: 0}
     reviews = Workspace(spark, data_dir).input("reviews")
     assert keyed(reviews, "review_id", "text") == {1: "great pool", 2: "two\r\nlines"}
+
+
+def test_files_of_one_folder_may_differ_in_line_ends_columns_and_compression(spark, tmp_path):
+    (tmp_path / "from unix.csv").write_bytes(b'review_id,text\n1,"a\r\nb"\n2,plain\n')
+    (tmp_path / "windows.csv").write_bytes(b'review_id,text\r\n3,"c\nd"\r\n4,plain\r\n')
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"text,review_id\r\nlast,5\r\n"))
+    (tmp_path / "empty.csv").write_bytes(b"")
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("review_id bigint, text string"))
+    assert sorted(rows.collect()) == [(1, "a\r\nb"), (2, "plain"), (3, "c\nd"), (4, "plain"), (5, "last")]
