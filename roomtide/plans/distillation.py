@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators import model_replies, sentiment, student
+from roomtide.operators import model_replies, sentiment, softmax_student, student
+from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 
-__all__ = ["teacher_dataset_build", "student_sentiment_train", "student_score_reviews", "distillation_gap"]
+__all__ = [
+    "teacher_dataset_build",
+    "student_sentiment_train",
+    "student_score_reviews",
+    "distillation_gap",
+    "student_comparison",
+    "softmax_score_reviews",
+]
 
 EXAMPLE_TABLE = "teacher_examples"
 MODEL_NAME = "student_sentiment"
+SOFTMAX_MODEL, COMPARISON_REPORT = "softmax_sentiment", "student_comparison"
 
 
 def _store_examples(workspace: Workspace) -> DataFrame:
@@ -71,3 +81,43 @@ def distillation_gap(spark: SparkSession, data_dir: str, store_dir: str | None =
     for engine, results in others.items():
         labelled = labelled.join(results.select("review_id", F.col("label").alias(engine)), "review_id", "left")
     return student.agreement(labelled, ["hosted", "llm"], ["lexicon", "student"])
+
+
+def student_comparison(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, hash_slots: int = softmax_student.HASH_SLOTS
+) -> DataFrame:
+    """Train and store the TF-IDF softmax student, and report it beside naive Bayes on the same split.
+
+    Without training examples no softmax is stored, and only naive Bayes is reported.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    examples = materialize(student.split_examples(_store_examples(workspace)))
+
+    def judged(name: str, predicted: DataFrame) -> DataFrame:
+        return student.evaluate(predicted).select(F.lit(name).alias("model"), "*")
+
+    report = judged("naive_bayes", student.predict(student.train(examples), examples))
+    if model := softmax_student.train(examples, hash_slots):
+        with workspace.model(SOFTMAX_MODEL).new_version() as folder:
+            model.save(f"{folder}/pipeline")
+        report = report.union(judged("tfidf_softmax", softmax_student.predict(model, examples)))
+    return workspace.report(COMPARISON_REPORT).replace(report)
+
+
+def softmax_score_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Label all guest reviews with the stored softmax student, after training one if there is none.
+
+    If the teacher has given no examples to train on, no review gets a label.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    stored = workspace.model(SOFTMAX_MODEL)
+    if not stored.exists():
+        student_comparison(spark, data_dir, workspace.store_dir)
+    reviews = workspace.input("reviews").select("review_id", "hotel_id", "score", "text")
+    if stored.exists():
+        labelled = softmax_student.predict(PipelineModel.load(f"{stored.current()}/pipeline"), reviews)
+    else:
+        unknown = {"predicted_label": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        labelled = reviews.drop("text").withColumns(unknown)
+    # Repeats are dropped after scoring, so that no text is shuffled.
+    return sentiment.each_review_once(labelled)

@@ -1,11 +1,11 @@
-"""Sending reviews to hosted text models. This is the only job that needs a network."""
+"""Sending reviews to hosted text models, the only job that needs a network, and rehearsing that without one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators import model_replies, sentiment
+from roomtide.operators import call_replay, model_replies, sentiment
 from roomtide.operators.model_calls import CallPolicy, Endpoints, ask_models
 from roomtide.operators.numbering import number_rows
 from roomtide.plans.reviews import ANALYSIS_CACHE
@@ -14,7 +14,9 @@ from roomtide.sources.model_endpoints import HttpEndpoints
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import REPLY_LOG, Workspace
 
-__all__ = ["hosted_sentiment_scoring"]
+__all__ = ["hosted_sentiment_scoring", "hosted_call_replay"]
+
+CALL_LOG, REPLAY_CACHE = "replayed_calls", "replayed_results"
 
 
 def log_new_replies(workspace: Workspace, endpoints: Endpoints, policy: CallPolicy) -> DataFrame:
@@ -54,3 +56,26 @@ def hosted_sentiment_scoring(
     urls = {"sentiment": sentiment_url, "irony": irony_url, "aspects": aspects_url, "llm": chat_url}
     policy = CallPolicy(calls_per_second, lanes, chat_fallback=bool(chat_url))
     return log_new_replies(Workspace(spark, data_dir, store_dir), HttpEndpoints(urls, token_variable), policy)
+
+
+def hosted_call_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Analyse each distinct review text against the recorded replies, and tell what calls and waits that takes.
+
+    Every call is logged and every result cached. A text that is already in the cache costs no call.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    cache = workspace.cache(REPLAY_CACHE, "text_key", call_replay.RESULT_COLUMNS)
+    reviews = sentiment.each_review_once(workspace.input("reviews").select("review_id", "text"))
+    texts = materialize(sentiment.distinct_texts(reviews, F.count("*").alias("n_reviews")))
+    due = cache.missing(texts)
+    calls = materialize(call_replay.replay(due, workspace.replies()))
+    if not calls.isEmpty():
+        workspace.table(CALL_LOG).append(calls)
+        cache.add(call_replay.results(due, calls, workspace.input("lexicon")))
+    return (
+        texts.join(cache.read(), "text_key")
+        .select("review_id", "n_reviews", "engine", "label")
+        .join(call_replay.call_costs(calls), "review_id", "left")
+        .fillna(0)
+        .withColumnRenamed("review_id", "analysed_review_id")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.sources import files
 from roomtide.sources.csv_files import read_csv
+from roomtide.sources.keyed_cache import KeyedCache
 from roomtide.sources.schemas import INPUT_SCHEMAS
 from roomtide.sources.scratch import scratch_folder, small_frame
 from roomtide.sources.store import StoredTable, VersionedFolder
@@ -120,6 +121,9 @@ class Workspace:
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.store_dir}/exports/{name}")
 
+    def cache(self, name: str, key: str, columns: str) -> KeyedCache:
+        return KeyedCache(self.spark, f"{self.store_dir}/caches/{name}", key, columns)
+
     def stream_folder(self, name: str) -> str:
         return f"{self.store_dir}/streams/{name}"
 
