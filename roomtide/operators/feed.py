@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.dates import date_from_parts
 from roomtide.functions.numeric import any_of, first_match, or_else
 from roomtide.operators import cleaning
-from roomtide.operators.numbering import number_rows
+from roomtide.operators.numbering import number_by_keys
 from roomtide.sources.schemas import BOOKINGS, FEED_CELLS
 
 # The copies of the export, best first, and the size that a copy must exceed to count as complete.
@@ -140,7 +140,7 @@ def normalise(lines: DataFrame) -> DataFrame:
 
 def number_by_line(loaded: DataFrame) -> DataFrame:
     """Loaded rows as a booking table of their own, with ids 1..N in delivery order."""
-    return number_rows(loaded, [F.col("line_id")], "booking_id")
+    return number_by_keys(loaded, F.col("line_id") >= 0, F.col("line_id"), "booking_id")
 
 
 def blend(main: DataFrame | None, loaded: DataFrame) -> DataFrame:
@@ -156,5 +156,6 @@ def blend(main: DataFrame | None, loaded: DataFrame) -> DataFrame:
         rows = rows.select(*shared).unionByName(kept.select(*shared))
     # By arrival with undated rows last; within a day, kept rows by their old id and then added ones by line.
     is_added = F.col("line_id").isNotNull().cast("int")
-    order = [or_else(F.unix_date("arrival_date"), _AFTER_ALL_DAYS), is_added, F.coalesce("old_booking_id", "line_id")]
-    return number_rows(cleaning.repair_rates(rows).drop("repaired"), order, "booking_id")
+    half_day = 2 * or_else(F.unix_date("arrival_date"), _AFTER_ALL_DAYS) + is_added
+    repaired = cleaning.repair_rates(rows).drop("repaired")
+    return number_by_keys(repaired, half_day, F.coalesce("old_booking_id", "line_id"), "booking_id")

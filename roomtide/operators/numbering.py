@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.defaults import SEED
+from roomtide.functions.numeric import random_draw
 from roomtide.operators.grouping import full_parallelism
 from roomtide.sources.scratch import materialize
 
 # A monotonically increasing id holds the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+ROWS_PER_TASK = 2_000_000
+_PIECES_PER_TASK = 8
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add a first column that numbers the rows 1..N. ``order`` must tell all rows apart.
@@ -29,3 +34,41 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     offsets = materialize(sizes.select("_range", before.alias("_before")))
     number = F.col("_before") + F.col("_id") % (1 << _PLACE_BITS) + 1
     return ranged.join(offsets, "_range").select(number.alias(name), *rows.columns)
+
+
+def _with_piece(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add how many of its group's sorted cuts each row's key has reached, found by bisection."""
+    most = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    if not most:
+        return keyed.withColumn("_piece", F.lit(0))
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.try_element_at("_cuts", reached + step) <= F.col("_key"), reached + step).otherwise(reached)
+
+    steps = F.lit([2**power for power in reversed(range(most.bit_length()))])
+    return keyed.join(cuts, "_group", "left").withColumn("_piece", F.aggregate(steps, F.lit(0), advance))
+
+
+def number_by_keys(
+    rows: DataFrame, group: Column, key: Column, name: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Number wide rows 1..N by ``group``, such as a day, and then by an integer ``key`` that is unique within it.
+
+    Unlike ``number_rows``, this writes nothing wide down. Some keys, drawn by their hash, cut each group into
+    pieces, and counting the pieces from those two columns alone tells where each one begins. The rows are then
+    shuffled once, into runs of consecutive numbers and of bounded size, however many rows or hot groups there are.
+    """
+    spark, keyed = rows.sparkSession, rows.withColumns({"_group": group, "_key": key})
+    is_cut = F.pmod(random_draw(F.col("_key"), SEED), max(rows_per_task // _PIECES_PER_TASK, 1)) == 0
+    cuts = keyed.where(is_cut).groupBy("_group").agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
+    in_pieces = _with_piece(keyed, materialize(cuts))
+    before = F.sum("count").over(Window.orderBy("_group", "_piece")) - F.col("count")
+    pieces = materialize(in_pieces.groupBy("_group", "_piece").count().withColumn("_before", before))
+
+    n_rows = pieces.agg(F.sum("count")).first()[0] or 0
+    n_tasks = max(n_rows // rows_per_task + 1, spark.sparkContext.defaultParallelism)
+    task = F.expr(f"_before div {n_rows // n_tasks + 1}").cast("int").alias("_task")
+    placed = in_pieces.join(pieces.select("_group", "_piece", "_before", task), ["_group", "_piece"])
+    dealt = placed.select("_task", "_before", "_key", *rows.columns).repartitionById(n_tasks, "_task")
+    place = F.row_number().over(Window.partitionBy("_task", "_before").orderBy("_key"))
+    return dealt.select((F.col("_before") + place).alias(name), *rows.columns)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roomtide.operators.numbering import number_rows
+from roomtide.operators.numbering import number_by_keys, number_rows
 from roomtide.operators.quantiles import column_quantiles, grouped_quantiles
 from roomtide.operators.sampling import stratified_split, uniform_sample
 from roomtide.plans import cancellations, preparation
@@ -114,3 +114,12 @@ def test_booking_splits_are_representative(spark, medium_data):
     bookings = read_input(medium_data, "bookings").to_pandas()
     split = to_pandas(cancellations.stratified_split(spark, medium_data)).merge(bookings)
     assert all(largest_share_gap(part, split) < 0.03 for _, part in split.groupby("split"))
+
+
+def test_numbering_by_keys_splits_a_hot_group_into_runs_of_bounded_size(spark):
+    day = F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 7)
+    rows = spark.range(20_000).select(day.alias("day"), F.xxhash64("id").alias("key"))
+    numbered = number_by_keys(rows, F.col("day"), F.col("key"), "no", rows_per_task=800)
+    found = to_pandas(numbered.withColumn("task", F.spark_partition_id())).sort_values(["day", "key"])
+    assert found.no.tolist() == list(range(1, 20_001))
+    assert found.task.is_monotonic_increasing and found.task.value_counts().max() < 2 * 800
