@@ -1,15 +1,16 @@
 """Finding benchmark items inside documents, also when they are cut short, lightly edited or re-punctuated.
 
-1. An item's window is as long as the shortest passage that could match it, rounded down to one of a few
-   sizes. A window of each size in use slides over every document word by word, and gets a SimHash of its word
-   pairs.
-2. A multi-index over the items' own windows returns every fingerprint within a Hamming radius. A verbatim
-   passage is at distance 0 and always returned; an edited one nearly always.
+1. An item's window is as long as the shortest passage that weighs enough to match it, rounded down to one of
+   a few sizes. A window of each size in use slides over every document word by word, and gets a SimHash of its
+   word pairs.
+2. A multi-index over the items' own telling windows returns every fingerprint within a Hamming radius. A
+   verbatim passage is at distance 0 and always returned; an edited one nearly always.
 3. The exact weighted share of the item's five-word shingles in that place decides. A shingle that k items
    have weighs 1/k, so an instruction that the items share does not make a match.
 
-Words are runs of letters and digits, whatever their case. Documents are neither shuffled nor joined: the
-items travel to them in blocks, and one pass over the documents serves a bounded number of blocks.
+Words are runs of letters and digits, whatever their case; in scripts without spaces each character is a word.
+Documents are neither shuffled nor joined: the items travel to them in blocks, and one pass over the documents
+serves a bounded number of blocks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from roomtide.llm.arrays import GOLDEN, owners_of, portions, ranges, scramble
 from roomtide.llm.hamming_index import HammingIndex
 from roomtide.llm.staging import stage
-from roomtide.llm.texts import SLICE_BYTES, SLICE_ROWS, Characters, Words, column_named, map_texts, whole_text
+from roomtide.llm.texts import SLICE_BYTES, SLICE_ROWS, Characters, Words, column_named, map_texts, runs_of, whole_text
 from roomtide.validation import require_range
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,11 @@ BLOCK_CHARS = 1 << 20
 BLOCKS_PER_PASS = 16
 MATCHES_TYPE = "array<struct<start: bigint, end: bigint, item_id: bigint, similarity: double>>"
 
+# The code points of Thai and Lao, Burmese, Khmer, kana, Han (two ranges), narrow kana and rare Han.
+_UNSPACED = (
+    range(0x0E00, 0x0F00), range(0x1000, 0x10A0), range(0x1780, 0x1800), range(0x3040, 0x3100),
+    range(0x3400, 0xA000), range(0xF900, 0xFB00), range(0xFF66, 0xFFA0), range(0x20000, 0x323B0),
+)
 _SIZE_STEP = 1.25
 _WINDOWS_PER_STEP = 1 << 14
 # So much text is searched with one block's index before the next is built.
@@ -47,24 +53,54 @@ _BYTES_PER_INDEX_USE = 1 << 23
 
 
 def _words(texts: Sequence[str]) -> Words:
-    return Words.of(Characters.of([text.casefold() for text in texts]))
-
+    characters = Characters.of([text.casefold() for text in texts])
+    words = Words.of(characters)
+    unspaced = {chr(point) for point in characters.alphabet.tolist() if any(point in script for script in _UNSPACED)}
+    if not unspaced:
+        return words
+    inside = words.symbols != 0
+    spaced = inside & ~characters.mapped(unspaced.__contains__, bool)
+    goes_on = np.pad(spaced[:-1] & spaced[1:], 1)
+    starts, ends = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:]) + 1
+    return Words(words.symbols, starts, ends, starts.searchsorted(characters.bounds))
+
+
+def _shingles(words: Words, first: int, end: int, item_words: int) -> list[str]:
+    """The shingle at each place of these words. For an item shorter than a shingle, they have its length."""
+    if first >= end:
+        return []
+    origin = words.starts[first]
+    text = words.symbols[origin : words.ends[end - 1]].astype("<u4").tobytes().decode("utf-32-le")
+    spans = zip((words.starts[first:end] - origin).tolist(), (words.ends[first:end] - origin).tolist())
+    spelled = [text[start:stop] for start, stop in spans]
+    return list(map(" ".join, zip(*(spelled[place:] for place in range(min(item_words, SHINGLE_WORDS))))))
 
-def _shingles(words: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(map(" ".join, zip(*(words[place:] for place in range(SHINGLE_WORDS))))))
 
+def _item_shingles(words: Words) -> list[list[str]]:
+    return [_shingles(words, first, end, end - first) for first, end in zip(words.bounds, words.bounds[1:])]
 
-def _text_shingles(words: Words) -> list[list[str]]:
-    return [_shingles(words.spelled(first, end)) for first, end in zip(words.bounds, words.bounds[1:])]
 
+def telling_windows(weights: np.ndarray, total: float, min_similarity: float) -> tuple[int, np.ndarray]:
+    """How many shingles an item's windows span, and where those to index begin, from the weight at each place.
 
-def window_words(item_words: int, min_similarity: float) -> int:
-    """The size of the windows in which an item of this length is looked for."""
-    shortest_match = ceil(min_similarity * (item_words - SHINGLE_WORDS + 1) - 1e-9) + SHINGLE_WORDS - 1
+    Every passage that reaches the share ``min_similarity`` of the ``total`` weight holds one of them. Windows that
+    no such passage needs, as those within a shared instruction, are left out. If the heaviest shingles suffice
+    for a match, the windows also fit their longest run, so they are found without what stands between them.
+    """
+    needed, running = (min_similarity - 1e-9) * total, np.append(0, weights.cumsum())
+    ends = running.searchsorted(running + needed)
+    starts = np.flatnonzero(ends < len(running))
+    shortest, heaviest = (ends[starts] - starts).min(), weights == weights.max()
+    if weights[heaviest].sum() >= needed:
+        shortest = min(shortest, ceil(min_similarity * np.diff(runs_of(heaviest), axis=0).max() - 1e-9))
     size = SHINGLE_WORDS
-    while ceil(size * _SIZE_STEP) <= shortest_match:
+    while ceil(size * _SIZE_STEP) < shortest + SHINGLE_WORDS:
         size = ceil(size * _SIZE_STEP)
-    return size
+    span = size - SHINGLE_WORDS + 1
+    by_window = running[span:] - running[:-span]
+    passages = np.column_stack([starts, ends[starts] - span + 1]).ravel()
+    least_needed = np.maximum.reduceat(np.append(by_window, 0), passages)[::2].min()
+    return span, np.flatnonzero(by_window >= least_needed - 1e-6)
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
@@ -76,8 +112,11 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np
     # Counters are added several at a time as 64-bit numbers. What overflows cancels out in the differences.
     running = np.cumsum(bits.view(np.uint64), axis=0)
     for size in sizes:
-        votes = (running[size - 1 :] - running[: 1 - size]).view(counter)
-        yield np.packbits(votes > (size - 1) // 2).view(np.uint64)
+        if size == 1:
+            yield hashes
+        else:
+            votes = (running[size - 1 :] - running[: 1 - size]).view(counter)
+            yield np.packbits(votes > (size - 1) // 2).view(np.uint64)
 
 
 class ItemSearch:
@@ -86,16 +125,20 @@ class ItemSearch:
     def __init__(self, texts: Sequence[str], n_sharing: Mapping[str, int], min_similarity: float, radius: int):
         words = _words(texts)
         self.min_similarity, self.lengths = min_similarity, np.diff(words.bounds)
-        self.weights = [{shingle: 1 / n_sharing.get(shingle, 1) for shingle in own} for own in _text_shingles(words)]
-        by_size = defaultdict(list)
-        for item in np.flatnonzero(self.lengths >= SHINGLE_WORDS):
-            by_size[window_words(self.lengths[item], min_similarity)].append(item)
+        shingles, by_size = _item_shingles(words), defaultdict(dict)
+        self.weights = [{shingle: 1 / n_sharing.get(shingle, 1) for shingle in own} for own in shingles]
+        for item in np.flatnonzero(self.lengths):
+            in_place = np.array([self.weights[item][shingle] for shingle in shingles[item]])
+            span, offsets = telling_windows(in_place, sum(self.weights[item].values()), min_similarity)
+            by_size[span - 1 + min(int(self.lengths[item]), SHINGLE_WORDS)][item] = offsets
 
         self.sizes, self.indexes = list(by_size), []
         for size, fingerprints in zip(self.sizes, window_fingerprints(words.hashes(), self.sizes)):
-            n_windows = self.lengths[by_size[size]] - size + 1
-            items, offsets = np.array(by_size[size])[owners_of(n_windows)], ranges(0, n_windows)
-            self.indexes.append((HammingIndex(fingerprints[words.bounds[items] + offsets], radius), items, offsets))
+            items = np.repeat(list(by_size[size]), list(map(len, by_size[size].values())))
+            offsets = np.concatenate(list(by_size[size].values()))
+            # An item of a single shingle can only match verbatim.
+            reach = radius if self.lengths[items].max() > SHINGLE_WORDS else 0
+            self.indexes.append((HammingIndex(fingerprints[words.bounds[items] + offsets], reach), items, offsets))
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Text, item and the word at which the item would begin, for each window close to one of the item's."""
@@ -128,13 +171,13 @@ class ItemSearch:
         """Text, item, similarity, and the code points from the first to the last shared shingle."""
         words, verified = _words(texts), []
         for text, item, first, end in self._places(words):
-            weights, spelled = self.weights[item], words.spelled(first, end)
-            present = set(_shingles(spelled))
+            weights, in_place = self.weights[item], _shingles(words, first, end, self.lengths[item])
+            present = set(in_place)
             shared = sum(weight for shingle, weight in weights.items() if shingle in present)
             similarity = round(shared / sum(weights.values()), 12)
             if similarity >= self.min_similarity:
-                at = [at for at in range(len(spelled)) if " ".join(spelled[at : at + SHINGLE_WORDS]) in weights]
-                span = words.starts[first + at[0]], words.ends[first + at[-1] + SHINGLE_WORDS - 1]
+                at = [at for at, shingle in enumerate(in_place) if shingle in weights]
+                span = words.starts[first + at[0]], words.ends[end - len(in_place) + at[-1]]
                 verified.append((text, item, similarity, *span))
         return _in_original_offsets(texts, verified)
 
@@ -194,14 +237,14 @@ class StagedBenchmark:
     def __init__(self, benchmark: DataFrame, block_chars: int):
         rows = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
         self.items = stage(
-            map_texts(rows, lambda texts: [_text_shingles(_words(texts))], "shingles array<string>", rows.columns)
+            map_texts(rows, lambda texts: [_item_shingles(_words(texts))], "shingles array<string>", rows.columns)
         )
         self.shared = stage(self._shingles_of(self.items).groupBy("shingle").count().where("count > 1"))
         self.n_blocks = (self.items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
 
     @staticmethod
     def _shingles_of(items: DataFrame) -> DataFrame:
-        return items.select(F.explode("shingles").alias("shingle"))
+        return items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
 
     def block(self, number: int) -> ItemBlock:
         own = F.pmod(F.xxhash64("item_id", "text"), self.n_blocks) == number
@@ -223,9 +266,10 @@ def find_contamination(
 
     A match has ``start`` and ``end`` in code points, ``item_id`` and ``similarity``, and they are listed in
     that order. Every row is judged by its own whole text, also if its id is null or repeated; a null or empty
-    text is clean. Repeated benchmark rows count once, an item with a null id matches like any other, and one of
-    fewer than five words has no shingle and matches nothing. With an empty benchmark every row is clean.
-    No result depends on ``block_chars`` or ``blocks_per_pass``.
+    text is clean. Repeated benchmark rows count once, and an item with a null id matches like any other. One of
+    fewer than five words is a single shingle, so it matches wherever all its words stand in order; one without
+    words matches nothing. With an empty benchmark every row is clean. No result depends on ``block_chars`` or
+    ``blocks_per_pass``.
     """
     require_range("min_similarity", min_similarity, 0.01, 1)
     require_range("radius", radius, 0, 15)
@@ -253,4 +297,5 @@ def find_contamination(
         rows = rows.withColumn("matches", F.concat("matches", "found")).drop("found")
         if waiting:
             rows = stage(rows)
+            blocks.destroy()
     return rows.select(*kept, *results.values()).toDF(*kept.values(), *results)

@@ -121,10 +121,3 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         return span_hashes(self.symbols, self.starts, self.ends)
-
-    def spelled(self, first: int, end: int) -> list[str]:
-        """The words from ``first`` up to ``end``, in lower case."""
-        if first >= end:
-            return []
-        stretch = self.symbols[self.starts[first] : self.ends[end - 1]].astype("<u4")
-        return stretch.tobytes().decode("utf-32-le").replace("\0", " ").split()

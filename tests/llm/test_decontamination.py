@@ -83,6 +83,43 @@ def test_an_instruction_that_all_items_share_is_no_match_even_across_blocks(spar
     assert found[0] == [] and [(match["item_id"], match["similarity"]) for match in found[1]] == [(4, 1.0)]
 
 
+@pytest.mark.parametrize("instruction_words", [8, 20, 50])
+def test_leaks_without_the_shared_instruction_are_found_as_weighted_brute_force_finds_them(instruction_words):
+    instruction, questions = prose(0, instruction_words), [prose(seed, 30).split() for seed in range(1, 91)]
+    cuts = [(0, 15, 30)[no % 3] for no in range(90)]
+    texts = [" ".join([*words[:cut], instruction, *words[cut:]]) for words, cut in zip(questions, cuts)]
+    leaks = [instruction, *map(" ".join, questions)]
+    leaks += [" ".join(words) for text in texts for words in (text.split()[-33:], text.split()[:33])]
+    brief = " ".join(instruction.split()[:4] + instruction.split()[-4:])
+    leaks += [text.replace(instruction, brief) for text in texts]
+    docs = [f"{prose(901, 70)} {leak} {prose(902, 70)}" for leak in leaks]
+    wanted, held = list(map(shingles, texts)), list(map(shingles, docs))
+    sharing = Counter(shingle for own in wanted for shingle in own)
+
+    def weight(some):
+        return sum(1 / sharing[shingle] for shingle in some)
+
+    expected = {
+        (doc, item)
+        for doc, present in enumerate(held)
+        for item, own in enumerate(wanted)
+        if weight(own & present) >= 0.8 * weight(own)
+    }
+    search = ItemSearch(texts, {" ".join(shingle): n for shingle, n in sharing.items()}, 0.8, radius=10)
+    assert {match[:2] for match in search.matches(docs)} == expected and len(expected) >= 200
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "地球绕太阳一周需要多少天", "โลกหมุนรอบดวงอาทิตย์กี่วัน"
+    short = [prose(length, length) for length in (1, 2, 3, 4)]
+    texts = [f"{prose(9, 20)} {item.upper()}, {prose(8, 20)}" for item in short]
+    texts += [f"quiz请问{chinese}？答案是", f"ถาม{thai}ครับ", f"{short[0]}x {short[3][:-1]} {chinese[:7]}"]
+    benchmark = items(spark, [*short, chinese, thai])
+    found = keyed(find_contamination(documents(spark, texts), benchmark), "doc_id", "matches")
+    passages = [[text[hit["start"] : hit["end"]].lower() for hit in found[no]] for no, text in enumerate(texts)]
+    assert passages == [*([item] for item in (*short, chinese, thai)), []]
+
+
 @pytest.mark.parametrize("blocks_per_pass", [2, 16])
 def test_matches_from_all_blocks_and_passes_add_up(spark, small_batches, blocks_per_pass):
     questions = [prose(seed, 20) for seed in range(9)]
@@ -115,7 +152,7 @@ def test_odd_rows(spark):
     result = find_contamination(docs, benchmark, keep=docs.columns)
     assert sorted(result.columns) == sorted(docs.columns)
     found = Counter((row.doc_id, *(match.item_id for match in row.matches)) for row in result.collect())
-    assert found == Counter([(1,), (2,), (3,), (4,), (5, 4), (5, 4), (None, None), (7,)])
+    assert found == Counter([(1,), (2,), (3,), (4, 3), (5, 4), (5, 4), (None, None), (7,)])
 
 
 def test_empty_tables(spark):
