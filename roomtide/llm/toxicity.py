@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning with a noisy-or (Maron and Lozano-Perez, 1998).
 
-A document is toxic if any of its sentences is: P(document) = 1 - product of (1 - P(sentence)), where a
-sentence's probability is logistic in the cues it holds. Only documents have labels, yet the fit has to blame
-sentences, so the model can point at them. Cues are words and the stems that they begin with, all learned
-from the labels; there is no word list.
+A document is toxic if any of its sentences is: P(document) = 1 - (1 - leak) * product of (1 - P(sentence)). The
+leak is the chance of toxicity without any cue. It counts once per document, so length alone is no evidence. A
+sentence's probability is what a logistic function of its cues adds beyond the leak, and 0 without a cue.
+
+Only documents have labels, yet the fit has to blame sentences, so the model can point at them. Cues are words
+and the stems that they begin with, all learned from the labels; there is no word list.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ _STEPS = 400
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the cues in rising order, their positive weights, and the logit of a sentence without any."""
+    """The hashes of the cues in rising order, their positive weights, and the logit of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -100,11 +102,15 @@ def _find_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return cues["cue"].to_numpy(), cues["evidence"].to_numpy()
 
 
+def _hazards(logits: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
+    """-log(1 - P(sentence)) for sentences with these logits. Under a noisy-or such terms add up."""
+    return np.logaddexp(0, logits) - np.logaddexp(0, bias)
+
+
 class Bags(NamedTuple):
-    """Labelled documents for the fit. Sentences without a cue are all alike, so they are only counted."""
+    """Labelled documents for the fit. Sentences without a cue count for nothing and are left out."""
 
     labels: np.ndarray
-    n_plain: np.ndarray
     bag_of_sentence: np.ndarray
     sentence_of_hit: np.ndarray
     cue_of_hit: np.ndarray
@@ -118,12 +124,12 @@ class Bags(NamedTuple):
     def gradients(self, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the labels' negative log-likelihood under the noisy-or."""
         logits = bias + np.bincount(self.sentence_of_hit, weights[self.cue_of_hit], len(self.bag_of_sentence))
-        hazard = np.bincount(self.bag_of_sentence, np.logaddexp(0, logits), len(self.labels))
-        hazard = np.clip(hazard + self.n_plain * np.logaddexp(0, bias), 1e-12, 50)
+        hazard = np.bincount(self.bag_of_sentence, _hazards(logits, bias), len(self.labels))
+        hazard = np.clip(hazard + np.logaddexp(0, bias), 1e-12, 50)
         pull = np.where(self.labels == 1, -1 / np.expm1(hazard), 1)
         by_sentence = pull[self.bag_of_sentence] * sigmoid(logits)
         by_cue = np.bincount(self.cue_of_hit, by_sentence[self.sentence_of_hit], len(weights))
-        return by_cue, by_sentence.sum() + pull @ self.n_plain * sigmoid(bias)
+        return by_cue, by_sentence.sum() + (pull.sum() - pull[self.bag_of_sentence].sum()) * sigmoid(bias)
 
 
 def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
@@ -140,8 +146,7 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
     bag = owners_of(pc.list_value_length(rows["cues"]).to_numpy())
     numbered = bounds_of(n_sentences)[bag] + flat_values(rows["sentences"])
     _, first_hit, sentence = np.unique(numbered, return_index=True, return_inverse=True)
-    n_plain = n_sentences - np.bincount(bag[first_hit], minlength=len(rows))
-    return Bags(rows["label"].to_numpy(), n_plain, bag[first_hit], sentence, flat_values(rows["cues"]))
+    return Bags(rows["label"].to_numpy(), bag[first_hit], sentence, flat_values(rows["cues"]))
 
 
 def fit_toxicity(
@@ -169,17 +174,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """Per row ``score`` from 0 to 1, and ``offending``: ``start``, ``end`` and ``score`` of the sentences to blame.
 
     Those are the sentences that reach 0.5 on their own, and in a document that reaches it, also those that tie
-    for its highest score. A text without words has no sentence and scores 0.
+    for its highest score. One without a cue is never blamed. A text without words has no sentence and scores 0.
     """
 
     def score(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
         sentences = Sentences.of(texts)
         text, (sentence, cue) = sentences.text, sentences.holding(model.cues)
-        logits = model.bias + np.bincount(sentence, model.weights[cue], len(text))
-        scores = 1.0 - np.exp(-np.bincount(text, np.logaddexp(0, logits), len(texts)))
-        own, worst = sigmoid(logits), np.zeros(len(texts))
+        hazards = _hazards(model.bias + np.bincount(sentence, model.weights[cue], len(text)), model.bias)
+        leaks = np.logaddexp(0, model.bias) * (np.bincount(text, minlength=len(texts)) > 0)
+        scores = 1.0 - np.exp(-leaks - np.bincount(text, hazards, len(texts)))
+        own, worst = -np.expm1(-hazards), np.zeros(len(texts))
         np.maximum.at(worst, text, own)
-        blamed = (scores[text] >= OFFENDING_SCORE) & (own >= np.minimum(worst[text], OFFENDING_SCORE))
+        blamed = (scores[text] >= OFFENDING_SCORE) & (own >= np.minimum(worst[text], OFFENDING_SCORE)) & (own > 0)
         spans = pa.StructArray.from_arrays([sentences.start, sentences.end, own], ["start", "end", "score"])
         return scores, as_lists(spans.filter(blamed), np.bincount(text[blamed], minlength=len(texts)))
 

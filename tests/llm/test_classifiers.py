@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.llm import jobs, quality, toxicity
+from roomtide.llm.arrays import sigmoid
 from roomtide.llm.training import SampleBound, labelled_sample
 from roomtide.sources.scratch import small_frame
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
@@ -34,12 +35,12 @@ def slopes(loss, values):
 
 
 def test_the_noisy_or_gradient():
-    bags = toxicity.Bags(*map(np.array, ([1, 0, 1], [2, 5, 1], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
+    bags = toxicity.Bags(*map(np.array, ([1, 0, 1], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
     weights, bias = np.array([0.7, 1.9]), np.array([-2.0])
 
     def loss():
         both, second, first, plain = 1 / (1 + np.exp(bias + [weights.sum(), weights[1], weights[0], 0]))
-        return -np.log((1 - both * second * plain**2) * (first * plain**5) * (1 - plain))
+        return -np.log((1 - both * second / plain) * first * (1 - plain))
 
     assert bags.gradients(weights, bias) == (slopes(loss, weights), slopes(loss, bias))
 
@@ -78,8 +79,23 @@ def test_sentences_combine_by_noisy_or_and_ties_share_the_blame(spark):
     cue = toxicity.Sentences.of(["zo"]).features
     model = toxicity.ToxicityModel(cue, np.array([np.log(6)]), np.log(1 / 9))
     (row,) = toxicity.score_toxicity(documents(spark, ["zo zo. calm. zo"]), model).collect()
-    assert row.score == pytest.approx(1 - 0.6 * 0.9 * 0.6)
-    assert row.offending == [(0, 5, pytest.approx(0.4)), (13, 15, pytest.approx(0.4))]
+    assert row.score == pytest.approx(1 - 0.9 * (2 / 3) ** 2)
+    assert row.offending == [(0, 5, pytest.approx(1 / 3)), (13, 15, pytest.approx(1 / 3))]
+
+
+def test_length_alone_is_not_toxic(spark, medium_data):
+    docs, marks = (jobs.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, marks)
+    rows = toxicity.score_toxicity(docs.join(marks, "doc_id"), model, ["text", "toxic"]).collect()
+    # A few clean documents hold a word that is an insult elsewhere. Such words are evidence, and do add up.
+    without_cue = [row.text for row in rows if row.toxic == 0 and row.score <= sigmoid(model.bias) + 1e-12]
+    assert len(without_cue) > 0.98 * sum(row.toxic == 0 for row in rows)
+    clean = "\n".join(without_cue)
+    _, insult = max((span.score, row.text[span.start : span.end]) for row in rows for span in row.offending)
+    tried = [clean, "Have a nice day. " * 20_000, f"{clean}\n{insult}\n{clean}"]
+    found = keyed(toxicity.score_toxicity(documents(spark, tried), model), "doc_id", ("score", "offending"))
+    assert len(clean.split()) > 100_000 and [found[no][0] >= 0.5 for no in range(3)] == [False, False, True]
+    assert [[tried[no][span["start"] : span["end"]] for span in found[no][1]] for no in range(3)] == [[], [], [insult]]
 
 
 def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
