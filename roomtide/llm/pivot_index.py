@@ -3,7 +3,10 @@
 Close vectors see the world alike. A vector's signature lists its nearest reference points (pivots) in order,
 and it is posted in the inverted lists of the first few. Two members of a list are candidates if their
 signatures share enough pivots, and the exact cosine then decides. A reported link is therefore always true,
-while a true one may, rarely, be missed.
+while a true one may, rarely, be missed. With the shape ``EXACT`` none is.
+
+Embeddings often lie in a narrow cone, where linked vectors are not much closer than any two. Pivots are then
+more numerous and are seen from the cone's middle, and signatures are made as long as trial pairs show they must be.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ from roomtide.validation import require_range
 MIN_COSINE = 0.98
 
 _VECTORS_PER_STEP = 128
+# Vectors count as crowded if more than this share of a sample is near an earlier one without being linked to it.
+_MAX_CROWDED_SHARE = 0.2
+# In crowded data the index must find this share of so many trial pairs that only just link.
+_TRIAL_RECALL, _TRIAL_PAIRS, _MAX_POSTED_PIVOTS = 0.95, 400, 64
 
 
 class IndexShape(NamedTuple):
@@ -44,6 +51,22 @@ class IndexShape(NamedTuple):
     block_rows: int = 256
 
 
+# One pivot and so one list: all vectors of a label are compared, in bounded tiles. The work is quadratic.
+EXACT = IndexShape(signature_pivots=1, posted_pivots=1, min_shared_pivots=1, max_pivots=1, block_rows=1024)
+
+
+class Pivots(NamedTuple):
+    """The directions in which the reference points lie, as seen from ``origin``."""
+
+    origin: np.ndarray
+    directions: np.ndarray
+
+    def signatures(self, unit_rows: np.ndarray, length: int) -> np.ndarray:
+        length, distances = min(length, len(self.directions)), (self.origin - unit_rows) @ self.directions.T
+        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
+        return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one size, scaled to length 1 in double precision without overflow."""
     rows = flat_values(vectors).astype(np.float64).reshape(len(vectors), -1)
@@ -60,32 +83,72 @@ def _at_width(vectors: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def choose_pivots(vectors: DataFrame, min_cosine: float, shape: IndexShape) -> np.ndarray:
-    """Pivots from a repeatable sample that grows with the square root of the number of distinct vectors.
+def _nearest_earlier(drawn: np.ndarray) -> np.ndarray:
+    """Each unit vector's greatest cosine with one before it."""
+    nearest = np.empty(len(drawn))
+    for start in range(0, len(drawn), _VECTORS_PER_STEP):
+        stop = start + _VECTORS_PER_STEP
+        cosines = drawn[start:stop] @ drawn[:stop].T
+        nearest[start:stop] = cosines.max(axis=1, initial=-np.inf, where=np.tri(*cosines.shape, start - 1, bool))
+    return nearest
+
+
+def _sufficient_shape(pivots: Pivots, probes: np.ndarray, min_cosine: float, shape: IndexShape) -> IndexShape | None:
+    """The shape, with signatures as much longer as it takes to find the trial pairs; None if none would do.
+
+    A probe's partner lies at the linking angle from it, on the way to the nearest probe beyond that angle.
+    """
+    cosines = probes @ probes.T
+    towards = probes[np.where(cosines < min_cosine, cosines, -1).argmax(axis=1)]
+    aside = towards - (towards * probes).sum(axis=1, keepdims=True) * probes
+    partners = min_cosine * probes + np.sqrt(1 - min_cosine**2) * _directions(aside)
+    own, other = (pivots.signatures(rows, 2 * _MAX_POSTED_PIVOTS) for rows in (probes, partners))
+    same = own[:, :, None] == other[:, None, :]
+    for posted in range(shape.posted_pivots, _MAX_POSTED_PIVOTS + 1):
+        length = max(shape.signature_pivots, 2 * posted)
+        enough = same[:, :length, :length].sum(axis=(1, 2)) >= min(shape.min_shared_pivots, own.shape[1])
+        if np.mean(enough & same[:, :posted, :posted].any(axis=(1, 2))) >= _TRIAL_RECALL:
+            return shape._replace(signature_pivots=length, posted_pivots=posted)
+    return None
+
+
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+def choose_pivots(vectors: DataFrame, min_cosine: float, shape: IndexShape) -> tuple[Pivots, IndexShape]:
+    """Pivots from a repeatable sample that grows with the number of distinct vectors, and the shape that they need.
 
     A drawn vector is passed over if an earlier one lies within twice the linking angle. Otherwise a large
-    group of near copies would get many pivots, among which its members would choose at random.
+    group of near copies would get many pivots, among which its members would choose at random. In crowded data
+    that would leave hardly any, so there only linked vectors are passed over.
     """
     n_vectors, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    wanted = min(shape.posted_pivots * isqrt(n_vectors), shape.max_pivots, shape.max_pivot_components // width)
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(max(wanted, 1)).select("embedding").toArrow()
-    drawn = _at_width(sample["embedding"].combine_chunks(), width)
-    crowded = np.zeros(len(drawn), bool)
-    for start in range(0, len(drawn), _VECTORS_PER_STEP):
-        stop = start + _VECTORS_PER_STEP
-        close = drawn[start:stop] @ drawn[:stop].T >= 2 * min_cosine**2 - 1
-        crowded[start:stop] = np.tril(close, start - 1).any(axis=1)
-    return drawn[~crowded]
-
 
-def _add_signatures(pivots: np.ndarray, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(wanted: int) -> np.ndarray:
+        size = max(min(wanted, shape.max_pivots, shape.max_pivot_components // width), 1)
+        sample = vectors.orderBy(F.xxhash64("node"), "node").limit(size).select("embedding").toArrow()
+        return _at_width(sample["embedding"].combine_chunks(), width)
+
+    drawn = draw(shape.posted_pivots * isqrt(n_vectors))
+    nearest = _nearest_earlier(drawn)
+    apart = nearest < 2 * min_cosine**2 - 1
+    if np.count_nonzero(~apart & (nearest < min_cosine)) > _MAX_CROWDED_SHARE * len(drawn):
+        crowd = draw(int(2 * n_vectors**0.75) + _TRIAL_PAIRS)
+        probes, others = np.split(crowd, [min(_TRIAL_PAIRS, len(crowd) // 2)])
+        middle = crowd.mean(axis=0)
+        pivots = Pivots(middle, _directions(others[_nearest_earlier(others) < min_cosine] - middle))
+        if wider := _sufficient_shape(pivots, probes, min_cosine, shape):
+            return pivots, wider
+    return Pivots(np.zeros(width), drawn[apart]), shape
+
+
+def _add_signatures(pivots: Pivots, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             rows = batch[start : start + _VECTORS_PER_STEP]
-            distances = -_at_width(rows["embedding"], pivots.shape[1]) @ pivots.T
-            nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-            in_order = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-            yield rows.append_column("signature", as_lists(in_order.astype(np.int32).ravel(), [length] * len(rows)))
+            in_order = pivots.signatures(_at_width(rows["embedding"], len(pivots.origin)), length).astype(np.int32)
+            yield rows.append_column("signature", as_lists(in_order.ravel(), [in_order.shape[1]] * len(rows)))
 
 
 def _candidates(signatures: np.ndarray, pivot: int, side: np.ndarray, shape: IndexShape) -> np.ndarray:
@@ -119,13 +182,13 @@ def _verify_tiles(min_cosine: float, shape: IndexShape, rows: pa.RecordBatch, bo
 
 
 def _search(distinct: DataFrame, min_cosine: float, shape: IndexShape) -> DataFrame:
-    pivots = choose_pivots(distinct, min_cosine, shape)
+    pivots, shape = choose_pivots(distinct, min_cosine, shape)
     # Vectors can be compared if label and size agree; the smallest node names each such space.
     sized = distinct.withColumn("size", F.size("embedding"))
     spaces = stage(sized.groupBy("label", "size").agg(F.min("node").alias("space")))
     vectors = sized.join(spaces, ["label", "size"]).select("node", "copies", "space", "embedding")
     signed = vectors.mapInArrow(
-        partial(_add_signatures, pivots, min(shape.signature_pivots, len(pivots))),
+        partial(_add_signatures, pivots, shape.signature_pivots),
         f"{vectors.schema.toDDL()}, signature array<int>",
     )
     postings = stage(signed).withColumn("pivot", F.explode(F.slice("signature", 1, shape.posted_pivots)))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from roomtide.llm import jobs
-from roomtide.llm.pivot_index import IndexShape, near_duplicate_vectors
+from roomtide.llm.pivot_index import EXACT, IndexShape, choose_pivots, near_duplicate_vectors
 from roomtide.sources.scratch import small_frame
 from tests.llm.support import components_by_search, with_clashing_columns
 from tests.support import keyed, read_input
@@ -51,6 +51,35 @@ def test_recall_of_pairs_that_only_just_link(spark):
     assert sum(row[0] for row in found.values()) >= 0.99 * 2000 == 0.99 * sum(row[0] for row in true.values())
 
 
+def narrow_cone(n_vectors, n_pairs):
+    """Unit vectors with a mean cosine of 0.94. The first ones have a partner among the last at a cosine near 0.98."""
+    random = np.random.default_rng(3)
+    offsets = random.standard_normal((n_vectors, 63))
+    offsets[n_vectors - n_pairs :] = 0.68 * offsets[:n_pairs] + 0.73 * offsets[n_vectors - n_pairs :]
+    vectors = np.column_stack([np.full(n_vectors, (0.94 / 0.06 * 63) ** 0.5), offsets])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_in_a_narrow_cone_the_lists_hold_an_ever_smaller_share_of_all_pairs(spark):
+    def share_of_pairs(n_vectors):
+        vectors = narrow_cone(n_vectors, 0)
+        nodes = frame(spark, vectors, np.zeros(n_vectors, int)).withColumnRenamed("vec_id", "node")
+        pivots, shape = choose_pivots(nodes, 0.98, IndexShape())
+        return (np.bincount(pivots.signatures(vectors, shape.posted_pivots).ravel()) ** 2).sum() / n_vectors**2
+
+    small, large = share_of_pairs(4000), share_of_pairs(16_000)
+    assert large < 0.7 * small < 0.25
+
+
+@pytest.mark.parametrize("shape, recall", [(IndexShape(), 0.93), (EXACT, 1)])
+def test_recall_in_a_narrow_cone(spark, shape, recall):
+    vectors, labels = narrow_cone(3000, 600), np.zeros(3000, int)
+    found = results(near_duplicate_vectors(frame(spark, vectors, labels), shape=shape))
+    true = by_all_pairs(vectors, labels)
+    assert all(found[node][0] <= true[node][0] for node in true)
+    assert sum(row[0] for row in found.values()) >= recall * sum(row[0] for row in true.values()) > 500
+
+
 def test_the_job_equals_brute_force(spark, small_data):
     table = read_input(small_data, "embeddings").sort_by("vec_id")
     expected = by_all_pairs(np.array(table["embedding"].to_pylist()), table["label"].to_numpy())
