@@ -17,23 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import count_distinct, owners_of, run_starts, scramble
-from roomtide.llm.texts import Characters, folded, map_texts, text_slices, whole_text
+from roomtide.llm.staging import stage
+from roomtide.llm.texts import Characters, column_named, folded, map_texts, text_slices, whole_text
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
 # Unrelated vectors have a cosine of 0 give or take 1/sqrt(DIMENSIONS); below this, a match means nothing.
 CHANCE_SCORE = 2.5 / DIMENSIONS**0.5
-# Bounds the prototypes, which every task receives, to 32 MB.
-MAX_LANGUAGES = 1024
+# Bounds the prototypes that a task holds to 32 MB. More languages take more passes over the texts.
+LANGUAGES_PER_PASS = 1024
 
 _TRIGRAMS_PER_STEP = 256
 
 
 class LanguagePrototypes(NamedTuple):
-    """Languages in alphabetical order, with one vector of unit length each."""
+    """Languages in alphabetical order, with one vector of unit length each. ``rest`` has the sums of any later ones."""
 
     languages: list[str]
     vectors: np.ndarray
+    rest: DataFrame | None = None
+
+    @classmethod
+    def first_of(cls, sums: DataFrame) -> LanguagePrototypes:
+        names = sums.where("dimension = 0").select("lang").orderBy("lang").take(LANGUAGES_PER_PASS + 1)
+        languages, rest = [row.lang for row in names], None
+        if len(languages) > LANGUAGES_PER_PASS:
+            is_later = F.col("lang") >= languages.pop()
+            sums, rest = sums.where(~is_later), sums.where(is_later)
+        values = sums.toArrow().sort_by([("lang", "ascending"), ("dimension", "ascending")])["value"]
+        return cls(languages, _unit_rows(values.to_numpy().reshape(-1, DIMENSIONS)), rest)
 
 
 def letter_vectors(points: np.ndarray) -> np.ndarray:
@@ -96,6 +108,9 @@ def _bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         profiles = bundle_profiles(Characters.of(batch["text"].to_pylist()), languages.indices.to_numpy())
         for language, profile in zip(languages.dictionary.to_pylist(), profiles):
             sums[language] += profile.astype(np.int64)
+        if len(sums) >= LANGUAGES_PER_PASS:
+            yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
+            sums.clear()
     if sums:
         yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
@@ -106,34 +121,43 @@ def fit_prototypes(docs: DataFrame) -> LanguagePrototypes:
     Tasks bundle their own texts first, so a dominant language costs no more shuffle than a rare one.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values")
-    sums = (
+    sums = stage(
         labelled.mapInArrow(_bundle_by_language, "lang string, profile array<bigint>")
         .select("lang", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
-    return LanguagePrototypes(languages, _unit_rows(sums["value"].to_numpy().reshape(-1, DIMENSIONS)))
-
-
-def identify_language(docs: DataFrame, prototypes: LanguagePrototypes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row ``lang_pred``, the nearest prototype, and ``score``, its cosine held within 0 to 1.
+    return LanguagePrototypes.first_of(sums)
 
-    A tie goes to the first language in alphabetical order. A text that is null or has no letter is "und" with
-    score 0, as is every text if no language was learned.
-    """
 
+def _nearest_among(docs: DataFrame, languages: list[str], vectors: np.ndarray, keep: Sequence[str]) -> DataFrame:
     def nearest(texts: list[str]) -> tuple[Sequence[str], np.ndarray]:
-        if not prototypes.languages:
+        if not languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         characters = Characters.of(texts)
         has_letter = np.logical_or.reduceat(characters.mapped(str.isalpha, bool), characters.bounds[:-1])
-        cosines = (_unit_rows(bundle_profiles(characters, np.arange(len(texts)))) @ prototypes.vectors.T).round(12)
-        best = np.array(prototypes.languages, object)[cosines.argmax(axis=1)]
+        cosines = (_unit_rows(bundle_profiles(characters, np.arange(len(texts)))) @ vectors.T).round(12)
+        best = np.array(languages, object)[cosines.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), cosines.max(axis=1).clip(0, 1) * has_letter
 
     return map_texts(docs, nearest, "lang_pred string, score double", keep)
+
+
+def identify_language(docs: DataFrame, prototypes: LanguagePrototypes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row ``lang_pred``, the nearest prototype, and ``score``, its cosine held within 0 to 1.
+
+    A tie goes to the first language in alphabetical order. A text that is null or has no letter is "und" with
+    score 0, as is every text if no language was learned.
+    """
+    if prototypes.rest is None:
+        return _nearest_among(docs, prototypes.languages, prototypes.vectors, keep)
+    kept = {f"own{place}": name for place, name in enumerate(keep) if name.lower() not in ("lang_pred", "score")}
+    best = F.lit(None).cast("struct<lang_pred: string, score: double>").alias("best")
+    rows = docs.select(*(column_named(name).alias(alias) for alias, name in kept.items()), "text", best)
+    better = F.when(F.col("best.score") >= F.col("score"), F.col("best")).otherwise(F.struct("lang_pred", "score"))
+    while True:
+        judged = _nearest_among(rows, prototypes.languages, prototypes.vectors, rows.columns)
+        rows = judged.select(*kept, "text", better.alias("best"))
+        if prototypes.rest is None:
+            return rows.select(*kept, "best.*").toDF(*kept.values(), "lang_pred", "score")
+        rows, prototypes = stage(rows), LanguagePrototypes.first_of(prototypes.rest)

@@ -1,5 +1,7 @@
 import re
+import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -8,11 +10,13 @@ from pyspark.sql import functions as F
 from roomtide.llm import jobs, language_id
 from roomtide.llm.language_id import bundle_profiles, fit_prototypes, identify_language, letter_vectors
 from roomtide.llm.texts import Characters
-from tests.llm.support import documents, odd_documents, prose
-from tests.support import keyed
+from roomtide.sources.scratch import small_frame
+from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, with_clashing_columns
+from tests.support import keyed, read_input
 
 
 def profile_by_definition(text):
+    @cache
     def vector(letter, place):
         bits = np.unpackbits(letter_vectors(np.array([ord(letter)]))[0]).astype(int)
         return np.roll(1 - 2 * bits, 8 * (2 - place))
@@ -76,7 +80,23 @@ def test_nothing_to_learn_from_and_nothing_to_judge(spark):
     assert identify_language(documents(spark, []), fit_prototypes(documents(spark, []))).collect() == []
 
 
-def test_a_free_text_language_column_is_refused(spark):
-    docs = spark.range(language_id.MAX_LANGUAGES + 1).select(F.col("id").alias("lang"), F.lit("a").alias("text"))
-    with pytest.raises(ValueError, match="different values"):
-        fit_prototypes(docs)
+def test_more_languages_than_one_pass_holds(spark):
+    # The last language has the first one's text, so the two tie across passes.
+    rows = [(no, prose(no % 2049, 8), f"l{no:04d}", None, None) for no in range(2050)] + [(-1, None, None, None, None)]
+    docs = with_clashing_columns(small_frame(spark, rows, DOCUMENTS))
+    found = keyed(identify_language(docs, fit_prototypes(docs), keep=docs.columns), "doc_id", "lang_pred")
+    assert found == {-1: "und", **{no: f"l{no % 2049:04d}" for no in range(2050)}}
+
+
+def test_the_job_equals_the_definition(spark, small_data):
+    docs = read_input(small_data, "documents").to_pandas()
+    held_out = docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
+    profiles = np.array([profile_by_definition(text) for text in docs.text])
+    languages = sorted(set(docs.lang[~held_out].dropna()))
+    prototypes = np.array([profiles[~held_out & (docs.lang == name)].sum(axis=0) for name in languages])
+    lengths = np.outer(np.linalg.norm(profiles, axis=1).clip(1), np.linalg.norm(prototypes, axis=1))
+    cosines = profiles @ prototypes.T / lengths
+    names = np.where(profiles.any(axis=1), np.array(languages)[cosines.argmax(axis=1)], "und")
+    expected = zip(held_out, names, map(pytest.approx, cosines.max(axis=1).clip(0)))
+    found = keyed(jobs.document_languages(spark, small_data), "doc_id", ("held_out", "lang_pred", "score"))
+    assert found == dict(zip(docs.doc_id, expected))
