@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ CHANCE_SCORE = 2.5 / DIMENSIONS**0.5
 LANGUAGES_PER_PASS = 1024
 
 _TRIGRAMS_PER_STEP = 256
+_MAX_LIKENESS_TO_NOISE = 0.6
 
 
 class LanguagePrototypes(NamedTuple):
@@ -130,6 +132,24 @@ def fit_prototypes(docs: DataFrame) -> LanguagePrototypes:
     return LanguagePrototypes.first_of(sums)
 
 
+def with_random_letters(prototypes: LanguagePrototypes) -> LanguagePrototypes:
+    """Add an "und" prototype for words of random letters from a to z, which outweighs any language in such a text.
+
+    Binding distributes over bundling, so the mean of all such trigrams is one binding of mean letters. It is left
+    out if it cannot be told from a language.
+    """
+    blank, *letters = 1 - 2.0 * np.unpackbits(letter_vectors(np.array([0, *map(ord, ascii_lowercase)])), axis=1)
+    letter = np.mean(letters, axis=0)
+    # In words of six letters, one neighbour in six is a blank.
+    neighbour = (blank + 5 * letter) / 6
+    noise = np.roll(neighbour, 16) * np.roll(letter, 8) * neighbour
+    noise /= np.linalg.norm(noise)
+    if (prototypes.vectors @ noise).max(initial=0) > _MAX_LIKENESS_TO_NOISE:
+        return prototypes
+    languages, vectors, rest = prototypes
+    return LanguagePrototypes([*languages, UNDETERMINED], np.vstack([vectors, noise]), rest)
+
+
 def _nearest_among(docs: DataFrame, languages: list[str], vectors: np.ndarray, keep: Sequence[str]) -> DataFrame:
     def nearest(texts: list[str]) -> tuple[Sequence[str], np.ndarray]:
         if not languages:

@@ -115,6 +115,28 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
     assert tried[0][focus["start"] : focus["end"]].count("$$$") == quality.PASSAGE_WORDS
 
 
+def test_quality_scores_equal_the_definition_and_the_first_of_tied_passages_is_the_focus(spark):
+    draw = np.random.default_rng(2)
+    network = quality.Network.untrained(draw)
+    network.classifier[:] = draw.standard_normal(len(network.classifier))
+    model = quality.QualityModel(network, np.zeros(quality.N_FEATURES))
+
+    def by_definition(text):
+        total, pooled = 0, 0
+        for passage in model.inputs(quality.Passages.of([text]).features):
+            encoding = np.tanh(passage @ network.encoder + network.encoder_bias)
+            weight = np.exp(np.tanh(encoding @ network.content) * sigmoid(encoding @ network.gate) @ network.attention)
+            total, pooled = total + weight, pooled + weight * encoding
+        return sigmoid(pooled / total @ network.classifier + network.classifier_bias[0])
+
+    texts = ["", prose(1, 3), prose(2, 5 * quality.PASSAGE_WORDS) + " $$$ 123"]
+    found = keyed(quality.score_quality(documents(spark, texts).coalesce(1), model), "doc_id", "score")
+    assert found == pytest.approx(dict(enumerate(map(by_definition, texts))))
+    network.attention[:] = 0
+    focus = quality.score_quality(documents(spark, texts[2:]), model).first().focus
+    assert focus.start == 0 and focus.weight <= 1 / 5
+
+
 def test_a_passage_is_described_alike_whatever_its_neighbours():
     texts = ["a a b", "", "b a " * 150, " \n", "É | 12"]
     alone = np.vstack([quality.Passages.of([text]).features for text in texts])

@@ -4,12 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roomtide.llm import jobs
 from roomtide.sources.scratch import small_frame
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose
+from tests.support import keyed
 
 LEAKED = prose(5, 30)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -61,6 +63,17 @@ def test_odd_rows_are_all_packed(spark, tables):
     assert Counter(row.doc_id for row in first_pieces) == Counter([1, 2, 3, 4, 5, 5, None, 7])
 
 
+def test_random_letters_go_and_real_texts_stay(spark, medium_data):
+    docs = jobs.read_table(spark, medium_data, "documents")
+    gibberish = documents(spark, [prose(seed, 20 + seed) for seed in range(100)]).withColumn("doc_id", F.lit(-1))
+    german = docs.where("lang = 'de' AND n_chars > 500").orderBy("doc_id").limit(1)
+    unlabelled = german.withColumns({"doc_id": F.lit(-2), "lang": F.lit(None)})
+    kept = keyed(STAGES["language_id"](spark, docs.union(gibberish).union(unlabelled), medium_data), "doc_id", "lang")
+    assert -1 not in kept and kept.pop(-2) == "de" and len(kept) == docs.count()
+    french = Counter(row.lang for row in STAGES["language_id"](spark, docs, medium_data, wanted=["fr"]).collect())
+    assert french["fr"] > 0.98 * max(french.total(), docs.where("lang = 'fr'").count())
+
+
 def test_without_language_labels_only_texts_without_letters_go(spark, tables):
     docs = documents(spark, ["words", "123", None], lang=None)
     assert [row.doc_id for row in STAGES["language_id"](spark, docs, tables).collect()] == [0]

@@ -73,6 +73,21 @@ def test_evolution_needs_fewer_sequences_than_best_fit_decreasing(spark):
     assert count_sequences(rows, 1000) < plain
 
 
+def fewest_sequences(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    joined = {(*loads[:at], *loads[at + 1 :], load + first) for at, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(rest, capacity, tuple(sorted(own))) for own in joined if max(own) <= capacity)
+
+
+@pytest.mark.parametrize("lengths", [[5, 4, 3, 3, 3, 2], [7, 6, 5, 4, 4, 3, 3, 3, 3, 2], [6, 6, 6, 5, 5, 5, 4, 1]])
+def test_small_cases_reach_the_exhaustive_optimum(spark, lengths):
+    rows = [(no, 0, length) for no, length in enumerate(lengths)]
+    pieces = small_frame(spark, rows, "doc_id long, piece int, length long")
+    assert count_sequences(pack_pieces(pieces, 10).collect(), 10) == fewest_sequences(lengths, 10)
+
+
 def test_the_layout_holds_every_token_once_and_wastes_little(spark, small_data, encode):
     ids = {row["doc_id"]: encode(row["text"]) for row in read_input(small_data, "documents").to_pylist()}
     rows = jobs.packing_layout(spark, small_data).orderBy("piece").collect()
