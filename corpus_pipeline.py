@@ -4,12 +4,14 @@ A stage takes the session, the documents that the stage before it kept, and the
 result is written as Parquet to the shared scratch folder and read again, so a lost executor never sets the job
 back further than the start of a stage.
 
-All stages but the last return the columns of ``documents`` and drop any others. Null ids, languages, sources
-and lengths pass through as they are, texts of any length are read whole, and no rows give no rows.
+All stages but the last return the columns of ``documents`` and drop any others. Null ids, sources and
+lengths pass through as they are, texts of any length are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,26 @@ from roomtide.llm.staging import stage
 from roomtide.operators.grouping import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A word or two of any language may look like random letters.
+MIN_GIBBERISH_CHARS = 40
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no labelled language more than chance would.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] = ()) -> DataFrame:
+    """Drop texts that are null, have no letter, are random letters, or resemble no language more than chance would.
 
     Languages are learned from all rows that have a ``lang``. If none has, only texts without a letter go.
-    Repeated rows share their fate.
+    Otherwise a row without a ``lang`` gets the predicted one, and if some languages are ``wanted``, texts
+    predicted as any other go too. Repeated rows share their fate.
     """
     docs = spread(docs.select(*DOCUMENT_COLUMNS))
     prototypes = language_id.fit_prototypes(docs)
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.identify_language(docs, prototypes, keep=DOCUMENT_COLUMNS)
-    return judged.where(F.col("score") >= language_id.CHANCE_SCORE).select(*DOCUMENT_COLUMNS)
+    judged = language_id.identify_language(docs, language_id.with_random_letters(prototypes), keep=DOCUMENT_COLUMNS)
+    predicted = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    accepted = predicted.isin(*wanted) if wanted else predicted.isNotNull() | (F.length("text") < MIN_GIBBERISH_CHARS)
+    kept = judged.where(accepted & (F.col("score") >= language_id.CHANCE_SCORE))
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
