@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from uuid import uuid4
@@ -21,6 +22,8 @@ from roomtide.validation import require_range
 
 __all__ = ["forecast_serve", "forecast_model_health", "forecast_drift_on_new_actuals", "forecast_retrain_on_drift"]
 
+log = logging.getLogger(__name__)
+
 FIRST_LOADS_BEFORE = datetime(2024, 10, 1, tzinfo=timezone.utc)
 REFIT_CUTOFF = date(2024, 9, 30)
 
@@ -53,11 +56,17 @@ def forecast_serve(
     metrics: Sequence[str] = METRICS,
     horizon_days: int = 90,
 ) -> DataFrame:
-    """Serve each stored forecast's days after its last actual, with the error it made on held-out days."""
+    """Serve each stored forecast's days after its last actual, with the error it made on held-out days.
+
+    A forecast that ends before ``horizon_days`` are reached is served to its end, with a warning.
+    """
     require_range("horizon_days", horizon_days, 1, 365)
     workspace = Workspace(spark, data_dir, store_dir)
     known = actuals(read_kpis(workspace), metrics)
     _train_if_absent(workspace)
+    (reach,) = served(workspace, MODEL_TABLE).agg(F.min(F.date_add("cutoff", "horizon_days"))).first()
+    if reach and reach < kpi_period(workspace)[1] + timedelta(horizon_days):
+        log.warning("Some stored forecasts end on %s; train a longer horizon to serve %d days", reach, horizon_days)
     forecasts, errors = served(workspace, FORECAST_TABLE), served(workspace, ERROR_TABLE)
     return issued_forecasts.with_errors(known, forecasts, errors, horizon_days)
 

@@ -106,7 +106,7 @@ def stream_review_reply_match(
     workspace = Workspace(spark, data_dir, store_dir)
     reviews, replies = (workspace.input_stream(name, files_per_batch) for name in ("reviews", "model_replies"))
     (logged,) = append_streams(workspace, "period", review_events=_events(reviews, replies))
-    if logged.isEmpty():
+    if not logged.inputFiles():
         return _best_matches(logged)
     folder = appended_folder(workspace, "review_events")
 
