@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import GOLDEN, owners_of, portions, ranges, scramble
+from roomtide.llm.arrays import GOLDEN, owners_of, portions, scramble
 from roomtide.llm.hamming_index import HammingIndex
 from roomtide.llm.staging import stage
 from roomtide.llm.texts import SLICE_BYTES, SLICE_ROWS, Characters, Words, column_named, map_texts, runs_of, whole_text
