@@ -55,9 +55,11 @@ def test_many_tiles_with_ties_and_a_hot_label_equal_brute_force(spark, nothing_i
 
 
 def test_both_ends_of_the_band_count_and_a_negative_score_has_no_band(spark):
-    scores = {1: (0, 101), 2: (0, 0), 3: (0, -5), 4: (1, 102), 5: (1, 101), 6: (1, 81), 7: (1, 80), 8: (1, 0), 9: (1, -5)}
+    scores = {1: (0, 101), 2: (0, 0), 3: (0, -5)}
+    scores |= {4: (1, 102), 5: (1, 101), 6: (1, 81), 7: (1, 80), 8: (1, 0), 9: (1, -5)}
     rows = [(0, [1 / 256], 0), *((id_, [score / 256], label) for id_, (label, score) in scores.items())]
-    assert mined(spark, rows, F.col("vec_id") == 0) == [(0, 1, 1, 5, 101, 101), (0, 1, 2, 6, 101, 81), (0, 2, 1, 8, 0, 0)]
+    found = mined(spark, rows, F.col("vec_id") == 0)
+    assert found == [(0, 1, 1, 5, 101, 101), (0, 1, 2, 6, 101, 81), (0, 2, 1, 8, 0, 0)]
 
 
 def test_odd_rows(spark):
@@ -75,6 +77,7 @@ def test_an_empty_table_gives_no_triplets_and_huge_vectors_are_refused(spark):
 
 
 def test_the_sample_vectors_equal_brute_force(spark, medium_data):
-    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in read_input(medium_data, "embeddings").to_pylist()]
+    table = read_input(medium_data, "embeddings")
+    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table.to_pylist()]
     expected = by_definition(rows, lambda id_: id_ % 10 == 0)
     assert expected and sorted(map(tuple, jobs.hard_negatives(spark, medium_data, 10).collect())) == expected

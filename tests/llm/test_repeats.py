@@ -42,7 +42,9 @@ def removed_from(spark, texts, *settings):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(FEW_BYTES | st.binary(max_size=40) | st.builds(bytes.__mul__, FEW_BYTES, st.integers(2, 5)), max_size=5))
+@given(
+    st.lists(FEW_BYTES | st.binary(max_size=40) | st.builds(bytes.__mul__, FEW_BYTES, st.integers(2, 5)), max_size=5)
+)
 def test_suffix_arrays_equal_sorted_suffixes(texts):
     sizes = np.array([len(text) for text in texts], np.int64)
     expected = [

@@ -105,13 +105,15 @@ def test_groups_and_links_equal_those_of_the_plain_tokenizers(aligner, groups_of
 
 def test_a_text_that_a_side_misspells_has_no_tokens(spark, files):
     rows = align_tokens(documents(spark, ["plain", "the sign ▁ reads as a blank", "", None]), *files).collect()
-    assert [(row.n_a, row.n_b, row.n_groups, row.n_links, len(row.links)) for row in rows] == [(1,) * 5] + [(0,) * 5] * 3
+    counts = [(row.n_a, row.n_b, row.n_groups, row.n_links, len(row.links)) for row in rows]
+    assert counts == [(1,) * 5] + [(0,) * 5] * 3
     assert [row.groups for row in rows[1:]] == [""] * 3
 
 
 def test_a_pair_counts_once_for_each_document_and_tied_pairs_are_all_best(spark, files, groups_of):
     texts = ["2024 2024 2024", "2024", "the"]
-    pairs = keyed(count_linked_pairs(align_tokens(documents(spark, texts), *files)), ("a_id", "b_id"), ("n_docs", "is_best"))
+    counted = count_linked_pairs(align_tokens(documents(spark, texts), *files))
+    pairs = keyed(counted, ("a_id", "b_id"), ("n_docs", "is_best"))
     year, article = links_of(groups_of("2024")), links_of(groups_of("the"))
     assert len(year) > 2 and pairs == dict.fromkeys(year, (2, True)) | dict.fromkeys(article, (1, True))
 
@@ -131,5 +133,6 @@ def test_the_report_on_the_sample_corpus_equals_brute_force(spark, small_data, g
     table = read_input(small_data, "documents")
     corpus = [groups_of(text) for text in table["text"].to_pylist()]
     digests = [sha256(written(groups).encode()).hexdigest() if groups else "" for groups in corpus]
-    expected = {id_: (*own, digest) for id_, own, digest in zip(table["doc_id"].to_pylist(), figures_of(corpus), digests)}
+    ids = table["doc_id"].to_pylist()
+    expected = {id_: (*own, digest) for id_, own, digest in zip(ids, figures_of(corpus), digests)}
     assert keyed(jobs.alignment_report(spark, small_data), "doc_id", (*FIGURES, "groups_sha256")) == expected
