@@ -53,6 +53,14 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def add_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge results of ``count_distinct``."""
+    values, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return values[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 def hash_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort for evenly spread unsigned keys, several times faster than NumPy's.
 

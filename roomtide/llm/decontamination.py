@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -26,10 +27,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import GOLDEN, owners_of, portions, scramble
+from roomtide.llm.arrays import GOLDEN, bounds_of, portions, scramble
 from roomtide.llm.hamming_index import HammingIndex
 from roomtide.llm.staging import stage
-from roomtide.llm.texts import SLICE_BYTES, SLICE_ROWS, Characters, Words, column_named, map_texts, runs_of, whole_text
+from roomtide.llm.texts import (
+    SLICE_BYTES,
+    SLICE_ROWS,
+    Characters,
+    Words,
+    column_named,
+    map_texts,
+    piece_bounds,
+    runs_of,
+    whole_text,
+)
 from roomtide.validation import require_range
 
 SHINGLE_WORDS = 5
@@ -140,27 +151,28 @@ class ItemSearch:
             reach = radius if self.lengths[items].max() > SHINGLE_WORDS else 0
             self.indexes.append((HammingIndex(fingerprints[words.bounds[items] + offsets], reach), items, offsets))
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Text, item and the word at which the item would begin, for each window close to one of the item's."""
-        hashes, text_of, found = words.hashes(), owners_of(np.diff(words.bounds)), set()
+        found = set()
         for start in range(0, len(hashes), _WINDOWS_PER_STEP) if self.sizes else ():
             stretch = hashes[start : start + _WINDOWS_PER_STEP + max(self.sizes) - 1]
             windows = window_fingerprints(stretch, self.sizes)
             for size, fingerprints, (index, items, offsets) in zip(self.sizes, windows, self.indexes):
                 for window, member in index.search(fingerprints[:_WINDOWS_PER_STEP]):
                     first = start + window
-                    hits = np.stack([text_of[first], items[member], first - offsets[member]], axis=1)
-                    found.update(map(tuple, hits[text_of[first] == text_of[first + size - 1]].tolist()))
+                    text = bounds.searchsorted(first, "right") - 1
+                    hits = np.stack([text, items[member], first - offsets[member]], axis=1)
+                    found.update(map(tuple, hits[first + size <= bounds[text + 1]].tolist()))
         return found
 
-    def _places(self, words: Words) -> list[list[int]]:
+    def _places(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         """Text, item, first and end word of each place to verify. Overlapping candidates form one place."""
         places: list[list[int]] = []
-        for text, item, begin in sorted(self._candidates(words)):
+        for text, item, begin in sorted(self._candidates(hashes, bounds)):
             # Inserted words may push the item's ends outwards.
             slack = ceil(self.lengths[item] * (1 - self.min_similarity))
-            first = max(begin - slack, words.bounds[text])
-            end = min(begin + self.lengths[item] + slack, words.bounds[text + 1])
+            first = max(begin - slack, bounds[text])
+            end = min(begin + self.lengths[item] + slack, bounds[text + 1])
             if places and places[-1][:2] == [text, item] and first < places[-1][3]:
                 places[-1][3] = end
             else:
@@ -169,8 +181,30 @@ class ItemSearch:
 
     def matches(self, texts: Sequence[str]) -> list[tuple[int, int, float, int, int]]:
         """Text, item, similarity, and the code points from the first to the last shared shingle."""
-        words, verified = _words(texts), []
-        for text, item, first, end in self._places(words):
+        if len(texts) == 1 and len(cuts := piece_bounds(texts[0])) > 2:
+            return list(self._matches_in_pieces(texts[0], cuts))
+        words = _words(texts)
+        return self._verified(texts, words, self._places(words.hashes(), words.bounds))
+
+    def _matches_in_pieces(self, text: str, cuts: list[int]) -> Iterator[tuple[int, int, float, int, int]]:
+        """Of a long text only the words' hashes are held whole. Pieces with a place to verify are read again."""
+        hashes = [_words([text[start:end]]).hashes() for start, end in pairwise(cuts)]
+        first_words, hashes = bounds_of(list(map(len, hashes))), np.concatenate(hashes)
+        by_stretch = defaultdict(list)
+        for _, item, first, end in self._places(hashes, first_words[[0, -1]]):
+            low, high = first_words.searchsorted(first, "right") - 1, first_words.searchsorted(end)
+            by_stretch[cuts[low], cuts[high]].append((item, first - first_words[low], end - first_words[low]))
+        for (origin, stop), own in by_stretch.items():
+            stretch = [text[origin:stop]]
+            words = _words(stretch)
+            # A word that had to be cut counted twice.
+            places = [[0, item, first, min(end, words.bounds[1])] for item, first, end in own]
+            for *match, start, end in self._verified(stretch, words, places):
+                yield *match, origin + start, origin + end
+
+    def _verified(self, texts: Sequence[str], words: Words, places: list[list[int]]) -> list[tuple]:
+        verified = []
+        for text, item, first, end in places:
             weights, in_place = self.weights[item], _shingles(words, first, end, self.lengths[item])
             present = set(in_place)
             shared = sum(weight for shingle, weight in weights.items() if shingle in present)

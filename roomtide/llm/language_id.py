@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import count_distinct, owners_of, run_starts, scramble
+from roomtide.llm.arrays import add_counts, bounds_of, count_distinct, owners_of, run_starts, scramble
 from roomtide.llm.staging import stage
-from roomtide.llm.texts import Characters, column_named, folded, map_texts, text_slices, whole_text
+from roomtide.llm.texts import PIECE_CHARS, code_points, column_named, folded, map_texts, text_slices, whole_text
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
@@ -56,31 +57,37 @@ def letter_vectors(points: np.ndarray) -> np.ndarray:
     return scramble((points[:, None] * lanes + np.arange(lanes)).astype(np.uint64)).view(np.uint8)
 
 
-def _count_trigrams(characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _count_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The alphabet, and sorted by trigram (a number in that base) the trigram, text and count of each pair.
 
     Case is ignored, and every run of other characters than letters reads as one blank, as do a text's ends.
+    Long texts are counted in pieces that overlap by two characters, which changes no count.
     """
-    alphabet = sorted({folded(chr(point), "LM") for point in characters.alphabet})
-    place_of = {point: place for place, point in enumerate(alphabet)}
-    letters = characters.mapped(lambda character: place_of[folded(character, "LM")], np.int64)
-    letters = np.pad(letters, 1)
-    n_texts, base = len(characters.bounds) - 1, len(alphabet)
-    trigrams = (letters[:-2] * base + letters[1:-1]) * base + letters[2:]
-    pairs = trigrams * n_texts + owners_of(np.diff(characters.bounds))
-    # Trigrams are centred on letters, so none spans two words or two texts.
-    distinct, counts = count_distinct(pairs[letters[1:-1] != 0])
-    return np.array(alphabet), *np.divmod(distinct, n_texts), counts
-
-
-def bundle_profiles(characters: Characters, bundle_of_text: np.ndarray) -> np.ndarray:
+    joined, bounds = "\n".join(["", *texts, "\n"]), bounds_of([len(text) + 1 for text in texts])
+    pieces = [slice(start, start + PIECE_CHARS + 2) for start in range(0, bounds[-1], PIECE_CHARS)]
+    points = reduce(np.union1d, (np.flatnonzero(np.bincount(code_points(joined[piece]))) for piece in pieces))
+    place_of = np.zeros(points[-1] + 1, np.int64)
+    alphabet, place_of[points] = np.unique([folded(chr(point), "LM") for point in points], return_inverse=True)
+
+    def count(piece: slice) -> tuple[np.ndarray, np.ndarray]:
+        letters = place_of.take(code_points(joined[piece]))
+        trigrams = (letters[:-2] * len(alphabet) + letters[1:-1]) * len(alphabet) + letters[2:]
+        pairs = trigrams * len(texts) + owners_of(np.diff(bounds.clip(piece.start, piece.stop - 2)))
+        # Trigrams are centred on letters, so none spans two words or two texts.
+        return count_distinct(pairs[letters[1:-1] != 0])
+
+    distinct, counts = reduce(add_counts, map(count, pieces))
+    return alphabet, *np.divmod(distinct, len(texts)), counts
+
+
+def bundle_profiles(texts: Sequence[str], bundle_of_text: np.ndarray) -> np.ndarray:
     """Add up the texts' profiles, each into the row that ``bundle_of_text`` names.
 
     A trigram weighs 1 + floor(log2 count) in a text, so a word repeated at length cannot drown the rest.
     All sums are whole numbers, and so do not depend on how texts are dealt to tasks.
     """
-    alphabet, trigrams, texts, counts = _count_trigrams(characters)
-    weights, bundles, n_bundles = np.frexp(counts)[1], bundle_of_text[texts], bundle_of_text.max() + 1
+    alphabet, trigrams, owners, counts = _count_trigrams(texts)
+    weights, bundles, n_bundles = np.frexp(counts)[1], bundle_of_text[owners], bundle_of_text.max() + 1
     bounds = np.append(run_starts(trigrams), len(trigrams))
     spelling = np.unravel_index(trigrams[bounds[:-1]], (len(alphabet),) * 3)
     rotated = [np.roll(letter_vectors(alphabet), 2 - place, axis=1) for place in range(3)]
@@ -107,7 +114,7 @@ def _bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(DIMENSIONS, np.int64))
     for batch in text_slices(batches):
         languages = batch["lang"].dictionary_encode()
-        profiles = bundle_profiles(Characters.of(batch["text"].to_pylist()), languages.indices.to_numpy())
+        profiles = bundle_profiles(batch["text"].to_pylist(), languages.indices.to_numpy())
         for language, profile in zip(languages.dictionary.to_pylist(), profiles):
             sums[language] += profile.astype(np.int64)
         if len(sums) >= LANGUAGES_PER_PASS:
@@ -154,9 +161,8 @@ def _nearest_among(docs: DataFrame, languages: list[str], vectors: np.ndarray, k
     def nearest(texts: list[str]) -> tuple[Sequence[str], np.ndarray]:
         if not languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        characters = Characters.of(texts)
-        has_letter = np.logical_or.reduceat(characters.mapped(str.isalpha, bool), characters.bounds[:-1])
-        cosines = (_unit_rows(bundle_profiles(characters, np.arange(len(texts)))) @ vectors.T).round(12)
+        has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
+        cosines = (_unit_rows(bundle_profiles(texts, np.arange(len(texts)))) @ vectors.T).round(12)
         best = np.array(languages, object)[cosines.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), cosines.max(axis=1).clip(0, 1) * has_letter
 

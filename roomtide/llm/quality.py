@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from roomtide.llm.arrays import GOLDEN, as_lists, bounds_of, flat_values, owners_of, ranges, scramble, sigmoid
-from roomtide.llm.texts import Characters, map_texts, runs_of, span_hashes
+from roomtide.llm.texts import Characters, in_pieces, map_texts, runs_of, span_hashes
 from roomtide.llm.training import Adam, SampleBound, labelled_sample
 
 PASSAGE_WORDS = 96
@@ -61,6 +61,18 @@ class Passages(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> Passages:
+        """All passages of texts of any length. In a very long text, each is described within its own piece."""
+        parts, sizes = [], np.zeros(len(texts), np.int64)
+        for pieces in in_pieces(texts):
+            own = cls._at_once(pieces.texts)
+            origin = np.repeat(pieces.origins, own.sizes)
+            parts.append((own.features, own.start + origin, own.end + origin))
+            np.add.at(sizes, pieces.owners, own.sizes)
+        features, start, end = map(np.concatenate, zip(*parts))
+        return cls(features, sizes, start, end)
+
+    @classmethod
+    def _at_once(cls, texts: Sequence[str]) -> Passages:
         characters = Characters.of(texts)
         symbols = characters.mapped(_word_symbol, np.uint32)
         starts, ends = runs_of(symbols != 0)

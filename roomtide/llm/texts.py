@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,12 @@ from roomtide.llm.arrays import GOLDEN, bounds_of, portions, scramble
 # A slice of this size keeps its per-character arrays within the processor's cache or close to it.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 256
+# Per-character arrays take some fifty times a text's size, so a longer text than this is read piece by piece.
+PIECE_CHARS = 1 << 19
+SENTENCE_ENDS = ".!?\n\r。！？"
+
+# The characters after which a piece may end, best first.
+_PIECE_ENDS = (SENTENCE_ENDS, string.whitespace, string.punctuation + "，、")
 
 
 def whole_text() -> Column:
@@ -66,6 +74,40 @@ def map_texts(
     return rows.mapInArrow(run, schema).toDF(*kept, *result_names)
 
 
+def piece_bounds(text: str) -> list[int]:
+    """Where the text's pieces start, followed by its end. They are about even, and at most about ``PIECE_CHARS`` long.
+
+    A piece ends with a sentence, or else with a word, if that shortens it by less than an eighth of that size.
+    """
+
+    def moved_back(cut: int) -> int:
+        found = (max(text.rfind(mark, cut - PIECE_CHARS // 8, cut) for mark in marks) for marks in _PIECE_ENDS)
+        return next((place + 1 for place in found if place >= 0), cut)
+
+    n_pieces = -(-len(text) // PIECE_CHARS)
+    return [0, *(moved_back(len(text) * piece // n_pieces) for piece in range(1, n_pieces)), len(text)]
+
+
+class Pieces(NamedTuple):
+    """Some pieces of texts, each with the number of its text and the place there at which it starts."""
+
+    texts: list[str]
+    owners: np.ndarray
+    origins: np.ndarray
+
+
+def in_pieces(texts: Sequence[str]) -> Iterator[Pieces]:
+    """All of every text, in order and in portions of bounded size. An empty text is one empty piece."""
+    spans = [(owner, *span) for owner, text in enumerate(texts) for span in pairwise(piece_bounds(text))]
+    owners, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+    for part in portions(ends - starts, PIECE_CHARS):
+        yield Pieces([texts[owner][start:end] for owner, start, end in spans[part]], owners[part], starts[part])
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+
+
 class Characters(NamedTuple):
     """The code points of several texts in one array. A line feed follows each text and counts as part of it."""
 
@@ -75,7 +117,7 @@ class Characters(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> Characters:
-        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+        points = code_points("\n".join([*texts, ""]))
         return cls(points, bounds_of([len(text) + 1 for text in texts]), np.flatnonzero(np.bincount(points)))
 
     def mapped(self, value_of: Callable[[str], int], dtype: type) -> np.ndarray:

@@ -10,7 +10,7 @@ and the stems that they begin with, all learned from the labels; there is no wor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import as_lists, bounds_of, count_distinct, flat_values, owners_of, run_starts, sigmoid
-from roomtide.llm.texts import Characters, Words, map_texts, span_hashes
+from roomtide.llm.texts import SENTENCE_ENDS, Characters, Words, in_pieces, map_texts, span_hashes
 from roomtide.llm.training import Adam, SampleBound, labelled_sample
 
 OFFENDING_SCORE = 0.5
 
-_SENTENCE_ENDS = ".!?\n\r。！？"
 _STEM_LETTERS = (3, 5, 7)
 # The likelihood-ratio statistic from which a word's leaning towards toxic documents is not put down to chance.
 _MIN_EVIDENCE = 8.0
@@ -56,7 +55,7 @@ class Sentences(NamedTuple):
     def of(cls, texts: Sequence[str]) -> Sentences:
         characters = Characters.of(texts)
         words = Words.of(characters)
-        breaks = np.flatnonzero(characters.mapped(lambda character: character in _SENTENCE_ENDS, bool))
+        breaks = np.flatnonzero(characters.mapped(lambda character: character in SENTENCE_ENDS, bool))
         bounds = np.append(run_starts(np.searchsorted(breaks, words.starts)), len(words.starts))
         text = owners_of(np.diff(words.bounds))[bounds[:-1]]
         origin = characters.bounds[text]
@@ -67,6 +66,14 @@ class Sentences(NamedTuple):
         start, end = words.starts[bounds[:-1]] - origin, words.ends[bounds[1:] - 1] - origin
         return cls(text, start, end, hashes, owners_of(np.diff(bounds))[word])
 
+    @classmethod
+    def read(cls, texts: Sequence[str]) -> Iterator[Sentences]:
+        """The sentences of texts of any length, in portions. One of over 65,000 characters may count as several."""
+        for pieces in in_pieces(texts):
+            own = cls.of(pieces.texts)
+            origin = pieces.origins[own.text]
+            yield own._replace(text=pieces.owners[own.text], start=own.start + origin, end=own.end + origin)
+
     def holding(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the place of a cue in it."""
         places = pc.index_in(self.features, pa.array(cues)).fill_null(-1).to_numpy()
@@ -74,10 +81,36 @@ class Sentences(NamedTuple):
         return np.divmod(pairs, max(len(cues), 1))
 
 
+class Suspects(NamedTuple):
+    """The sentences that hold a cue, the pairs of such a sentence and a cue in it, and which texts have words."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    sentence_of_hit: np.ndarray
+    cue_of_hit: np.ndarray
+    has_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str], cues: np.ndarray) -> Suspects:
+        parts, n_before, has_words = [], 0, np.zeros(len(texts), bool)
+        for sentences in Sentences.read(texts):
+            sentence, cue = sentences.holding(cues)
+            own, numbers = np.unique(sentence, return_inverse=True)
+            parts.append((sentences.text[own], sentences.start[own], sentences.end[own], n_before + numbers, cue))
+            n_before += len(own)
+            has_words[sentences.text] = True
+        return cls(*map(np.concatenate, zip(*parts)), has_words)
+
+
 def _distinct_features(texts: list[str]) -> list[list[np.ndarray]]:
-    sentences = Sentences.of(texts)
-    bounds = np.searchsorted(sentences.text[sentences.sentence_of_feature], np.arange(1, len(texts)))
-    return [[count_distinct(own)[0] for own in np.split(sentences.features, bounds)]]
+    found = [np.zeros(0, np.int64)] * len(texts)
+    for sentences in Sentences.read(texts):
+        owners = sentences.text[sentences.sentence_of_feature]
+        starts = run_starts(owners)
+        for text, own in zip(owners[starts], np.split(sentences.features, starts[1:])):
+            found[text], _ = count_distinct(np.append(found[text], own))
+    return [found]
 
 
 def _log_likelihood(toxic: Column, rows: Column) -> Column:
@@ -134,10 +167,10 @@ class Bags(NamedTuple):
 
 def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
     def hits(texts: list[str]) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        sentences = Sentences.of(texts)
-        sentence, cue = sentences.holding(cues)
-        text = sentences.text[sentence]
-        n_sentences, n_hits = (np.bincount(owner, minlength=len(texts)) for owner in (sentences.text, text))
+        suspects = Suspects.of(texts, cues)
+        sentence, cue = suspects.sentence_of_hit, suspects.cue_of_hit
+        text = suspects.text[sentence]
+        n_sentences, n_hits = (np.bincount(owner, minlength=len(texts)) for owner in (suspects.text, text))
         return n_sentences, as_lists(sentence - bounds_of(n_sentences)[text], n_hits), as_lists(cue, n_hits)
 
     results = "n_sentences long, sentences array<int>, cues array<int>"
@@ -178,15 +211,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """
 
     def score(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
-        sentences = Sentences.of(texts)
-        text, (sentence, cue) = sentences.text, sentences.holding(model.cues)
+        text, start, end, sentence, cue, has_words = Suspects.of(texts, model.cues)
         hazards = _hazards(model.bias + np.bincount(sentence, model.weights[cue], len(text)), model.bias)
-        leaks = np.logaddexp(0, model.bias) * (np.bincount(text, minlength=len(texts)) > 0)
+        leaks = np.logaddexp(0, model.bias) * has_words
         scores = 1.0 - np.exp(-leaks - np.bincount(text, hazards, len(texts)))
         own, worst = -np.expm1(-hazards), np.zeros(len(texts))
         np.maximum.at(worst, text, own)
         blamed = (scores[text] >= OFFENDING_SCORE) & (own >= np.minimum(worst[text], OFFENDING_SCORE)) & (own > 0)
-        spans = pa.StructArray.from_arrays([sentences.start, sentences.end, own], ["start", "end", "score"])
+        spans = pa.StructArray.from_arrays([start, end, own], ["start", "end", "score"])
         return scores, as_lists(spans.filter(blamed), np.bincount(text[blamed], minlength=len(texts)))
 
     results = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"

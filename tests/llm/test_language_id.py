@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roomtide.llm import jobs, language_id
 from roomtide.llm.language_id import bundle_profiles, fit_prototypes, identify_language, letter_vectors
-from roomtide.llm.texts import Characters
 from roomtide.sources.scratch import small_frame
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, with_clashing_columns
 from tests.support import keyed, read_input
@@ -29,12 +28,12 @@ def profile_by_definition(text):
 
 def test_profiles_are_bundles_of_bound_and_rotated_letter_vectors():
     texts = ["The cat, the CAT; the cat!", "", "12 34", "ñandú 東京 a", prose(1, 200)]
-    profiles = bundle_profiles(Characters.of(texts), np.arange(len(texts)))
+    profiles = bundle_profiles(texts, np.arange(len(texts)))
     assert np.array_equal(profiles, [profile_by_definition(text) for text in texts])
 
 
 def test_the_order_of_letters_matters():
-    forwards, backwards = bundle_profiles(Characters.of(["abcdef", "fedcba"]), np.arange(2))
+    forwards, backwards = bundle_profiles(["abcdef", "fedcba"], np.arange(2))
     assert abs(forwards @ backwards) / (forwards @ forwards) < 0.1
 
 
