@@ -6,22 +6,44 @@ are of no further use, so Spark is told to free them at once and not at some lat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.sources.scratch import scratch_folder
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = Lock()
+_n_writers: Counter[SparkSession] = Counter()
+_own_setting: dict[SparkSession, str] = {}
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have the session free shuffle files early. Of blocks that overlap in threads, the last restores its setting."""
+    with _lock:
+        if not _n_writers[spark]:
+            _own_setting[spark] = spark.conf.get(FREE_SHUFFLE_FILES)
+            spark.conf.set(FREE_SHUFFLE_FILES, "true")
+        _n_writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_writers[spark] -= 1
+            if not _n_writers[spark]:
+                del _n_writers[spark]
+                spark.conf.set(FREE_SHUFFLE_FILES, _own_setting.pop(spark))
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows to a new Parquet folder."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffle_files(rows.sparkSession):
         rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def stage(rows: DataFrame) -> DataFrame:
