@@ -102,7 +102,7 @@ def test_a_very_rare_category_is_learned_and_explained(spark, data_dir):
 
 
 def test_model_fits_share_the_stored_cleaned_bookings(workspace):
-    cancellations._stored_cleaned(workspace)
+    cancellations.stored_cleaned(workspace)
     assert len(workspace.table(cancellations.EXAMPLE_TABLE).versions()) == 1
 
 
