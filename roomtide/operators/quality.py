@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.numeric import add_all, first_match, lookup, or_else
@@ -92,26 +92,26 @@ def _grading(columns: Sequence[str]) -> list[Column]:
 def quality_report(bookings: DataFrame) -> DataFrame:
     """One row that profiles and grades the whole table, unrounded, in the shape of ``REPORT_SCHEMA``.
 
-    The drift score is how far the cancellation rate moved between the first and the last arrival year.
+    The drift score is how far the cancellation rate moved between the first and the last arrival year. The bookings
+    are read once, into totals by year, country and segment.
     """
     columns = graded_columns(bookings)
     means = {"cancellation_rate": "is_canceled", "avg_adr": "adr", "avg_lead_time": "lead_time"}
-    years = _yearly_totals(
+    cells = _yearly_totals(
         bookings,
-        [],
+        ["country", "market_segment"],
         *(F.count_if(F.col(column) > limit).alias(name) for name, (column, limit) in EXTREMES.items()),
         *(F.sum(column).alias(f"sum_{column}") for column in means.values()),
         F.count_if(F.col("source") == "real").alias("n_real"),
         F.min("arrival_date").alias("date_min"),
         F.max("arrival_date").alias("date_max"),
     )
-
-    def distinct(column: str) -> Column:
-        return bookings.agg(F.count_distinct(column)).scalar()
+    of_year = (F.sum(name).over(Window.partitionBy("year")) for name in ("sum_is_canceled", "filled_is_canceled"))
+    rated = cells.withColumn("cancel_rate", F.try_divide(*of_year))
 
     real_share = F.sum("n_real") / F.sum("n")
     yearly_rate = F.when(F.col("year").isNotNull(), F.struct(F.col("year").cast("string"), "cancel_rate"))
-    return years.agg(
+    return rated.agg(
         *_grading(columns),
         *(or_else(F.sum(name), 0).alias(name) for name in EXTREMES),
         real_share.alias("real_share"),
@@ -119,10 +119,10 @@ def quality_report(bookings: DataFrame) -> DataFrame:
         F.min("date_min").alias("date_min"),
         F.max("date_max").alias("date_max"),
         *(F.try_divide(F.sum(f"sum_{of}"), F.sum(f"filled_{of}")).alias(name) for name, of in means.items()),
-        distinct("country").alias("n_countries"),
-        distinct("market_segment").alias("n_segments"),
+        F.count_distinct("country").alias("n_countries"),
+        F.count_distinct("market_segment").alias("n_segments"),
         F.map_from_arrays(F.lit(columns), F.array(*(_missing_pct([name]) for name in columns))).alias("missing_pct"),
-        F.map_from_entries(F.sort_array(F.collect_list(yearly_rate))).alias("cancel_rate_by_year"),
+        F.map_from_entries(F.sort_array(F.collect_set(yearly_rate))).alias("cancel_rate_by_year"),
     )
 
 

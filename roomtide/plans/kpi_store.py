@@ -91,7 +91,8 @@ def read_kpis(workspace: Workspace, last_day: date | None = None, days: int | No
     start = last_day - timedelta(days - 1) if days else first_day
     if _is_current(workspace, last_day):
         return stored_kpis(workspace, start, last_day).where(F.col("ds").between(start, last_day))
-    derived = daily_kpis.from_bookings(workspace.bookings(), workspace.input("hotels"), first_day, last_day)
+    bookings = workspace.bookings_arriving(first_day, last_day)
+    derived = daily_kpis.from_bookings(bookings, workspace.input("hotels"), first_day, last_day)
     return derived.where(F.col("ds") >= start) if days else derived
 
 

@@ -33,9 +33,9 @@ def daily_kpis_build(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     coverage = kpi_store.present_coverage(workspace, first_day, last_day)
-    bookings = workspace.bookings(daily_kpis.REQUIRED_COLUMNS)
+    bookings = workspace.bookings_arriving(first_day, last_day, daily_kpis.REQUIRED_COLUMNS)
     if store_dir:
-        kpi_store.store_standings(workspace, standings.day_facts(bookings), coverage)
+        kpi_store.store_standings(workspace, standings.day_facts(workspace.bookings()), coverage)
     kpi_store.store_kpis(workspace, bookings, coverage)
     return kpi_store.stored_kpis(workspace)
 

@@ -89,7 +89,7 @@ def load_feed(
         rows = feed.number_by_line(loaded)
     else:
         rows = feed.blend(workspace.bookings() if workspace.has_bookings() else None, loaded)
-    stored = workspace.table(MAIN_BOOKINGS).replace(rows)
+    stored = workspace.store_bookings(rows)
     publish_quality_report(workspace, stored)
     return stored
 

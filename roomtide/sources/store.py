@@ -100,9 +100,9 @@ class StoredTable(VersionedFolder):
         super().__init__(spark, path)
         self.file_format = file_format
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, write_id: str | None = None, partition: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._scan(rows.schema, [self._write(rows, WHOLE, write_id)])
+        return self._scan(rows.schema, [self._write(rows, WHOLE, write_id, partition=partition)])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         if not self.has_write(write_id):
@@ -115,7 +115,7 @@ class StoredTable(VersionedFolder):
         self._write(rows, CHANGE if self.exists() else WHOLE, write_id, keys)
         _, *pending = self.live_versions()
         if len(pending) >= MAX_PENDING_UPSERTS:
-            self._write(self.read(), WHOLE, keys=keys)
+            self._write(self.read(), WHOLE, None, keys)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -151,9 +151,11 @@ class StoredTable(VersionedFolder):
     def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).format(self.file_format).load(folders)
 
-    def _write(self, rows: DataFrame, kind: str, write_id: str | None = None, keys: Sequence[str] = ()) -> str:
+    def _write(
+        self, rows: DataFrame, kind: str, write_id: str | None, keys: Sequence[str] = (), partition: str | None = None
+    ) -> str:
         with self.new_version(kind, write_id) as folder:
-            rows.write.format(self.file_format).option("ignoreNullFields", False).save(folder)
+            rows.write.format(self.file_format).option("ignoreNullFields", False).save(folder, partitionBy=partition)
             layout = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
             files.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
         return folder

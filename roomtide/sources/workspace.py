@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.sources import files
@@ -18,6 +19,8 @@ from roomtide.validation import require_columns
 log = logging.getLogger(__name__)
 
 MAIN_BOOKINGS = "bookings"
+# The main table has a folder for each month of arrival, such as 202412. Undated bookings lie in folder 0.
+ARRIVAL_MONTH = "arrival_month"
 REPLY_LOG = "model_replies"
 
 
@@ -27,6 +30,10 @@ def content_digest(rows: DataFrame) -> str:
     return f"{(digest or 0) % 2**64:016x}"
 
 
+def _month_of(day: Column) -> Column:
+    return F.coalesce(100 * F.year(day) + F.month(day), F.lit(0))
+
+
 class Workspace:
     """Input tables at ``data_dir/NAME.parquet`` or ``NAME.csv`` (a file or a folder), and outputs under ``store_dir``.
 
@@ -71,7 +78,19 @@ class Workspace:
 
     def bookings(self, required: tuple[str, ...] = ()) -> DataFrame:
         """The main booking table: the one that the feed loader stored, or else the input table."""
-        return self.table(MAIN_BOOKINGS).read() if self.has_table(MAIN_BOOKINGS) else self.input("bookings", required)
+        return self._main_table(required).drop(ARRIVAL_MONTH)
+
+    def bookings_arriving(self, first_day: date, last_day: date, required: tuple[str, ...] = ()) -> DataFrame:
+        """The bookings that arrive on these days or between them. Of a stored table no other month is opened."""
+        rows = self._main_table(required).where(F.col("arrival_date").between(first_day, last_day))
+        if ARRIVAL_MONTH in rows.columns:
+            rows = rows.where(F.col(ARRIVAL_MONTH).between(_month_of(F.lit(first_day)), _month_of(F.lit(last_day))))
+        return rows.drop(ARRIVAL_MONTH)
+
+    def store_bookings(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the main booking table, without a shuffle. Rows in order of arrival give the fewest files."""
+        by_month = rows.withColumn(ARRIVAL_MONTH, _month_of(F.col("arrival_date")))
+        return self.table(MAIN_BOOKINGS).replace(by_month, partition=ARRIVAL_MONTH).drop(ARRIVAL_MONTH)
 
     def booking_files(self) -> DataFrame:
         """The ``path``, ``length`` and ``modified`` time of each file of the main booking table, from a listing."""
@@ -127,6 +146,9 @@ class Workspace:
     def stream_folder(self, name: str) -> str:
         return f"{self.store_dir}/streams/{name}"
 
+    def _main_table(self, required: tuple[str, ...]) -> DataFrame:
+        return self.table(MAIN_BOOKINGS).read() if self.has_table(MAIN_BOOKINGS) else self.input("bookings", required)
+
     def _format(self, name: str) -> str:
         return "csv" if self._input_formats(name) == {"csv"} else "parquet"
 

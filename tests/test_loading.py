@@ -7,7 +7,7 @@ from roomtide.operators import feed
 from roomtide.plans import loading
 from roomtide.plans.data_quality import approx_distinct_profile
 from roomtide.sources.workspace import Workspace
-from tests.support import assert_same_rows, deliver, frame, keyed
+from tests.support import assert_same_rows, damage_files, deliver, frame, keyed
 
 # Export cells that are made up, and mostly corrupted on purpose, for the test; each with its verdict.
 VERDICTS = [
@@ -116,3 +116,19 @@ def test_a_load_restates_the_stored_kpis_once(spark, data_dir, store_dir):
     }
     again = loading.feed_restatement(spark, data_dir, store_dir, min_lines=1)
     assert keyed(again, "hotel_id", "days_changed") == {1: 0}
+
+
+def test_the_blend_is_stored_by_month_and_other_months_are_not_opened(spark, data_dir, store_dir):
+    arrivals = [date(2024, 12, 31), date(2024, 12, 1), date(2024, 11, 30), None]
+    deliver(data_dir, bookings=[{"arrival_date": day} for day in arrivals], booking_feed=[{}] * 2)
+    blended = loading.load_feed(spark, data_dir, store_dir, min_lines=1)
+    workspace = Workspace(spark, data_dir, store_dir)
+    folders = {path.name[-6:]: path for path in Path(store_dir).glob("tables/bookings/*/arrival_month=2*")}
+    assert folders.keys() == {"202303", "202411", "202412"}
+    assert "arrival_month" not in blended.columns and workspace.bookings().columns == blended.columns
+    assert keyed(blended, "booking_id", "old_booking_id") == {1: None, 2: None, 3: 3, 4: 2, 5: 1, 6: 4}
+    assert_same_rows(workspace.bookings_in([row.path for row in workspace.booking_files().collect()]), blended)
+
+    damage_files(folders["202411"])
+    december = workspace.bookings_arriving(date(2024, 12, 2), date(2025, 1, 1))
+    assert keyed(december, "booking_id", "arrival_date") == {5: date(2024, 12, 31)}
