@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from roomtide.operators.grouping import full_parallelism
 from roomtide.sources import files
 from roomtide.sources.scratch import small_frame
-from roomtide.sources.store import VersionedFolder
+from roomtide.sources.store import CHANGE, READ_ERRORS, WHOLE, VersionedFolder
+
+# Each addition leaves a file in every bucket. Beyond this many they are merged, which keeps lookups cheap.
+MAX_ADDITIONS = 32
 
 _BUCKETS = "buckets.json"
 
@@ -49,21 +52,39 @@ class KeyedCache:
 
     def read(self) -> DataFrame:
         """The cache as it is now. Later additions do not change the returned rows."""
-        complete = [version.write_id for version in self._additions.versions()]
-        if not complete:
+        if not self._additions.exists():
             return small_frame(self.spark, [], self.columns)
-        name = self._table()
+        name, complete = self._table(), [version.write_id for version in self._additions.live_versions()]
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name).where(F.col("addition").isin(complete)).drop("addition")
 
+    def is_damaged(self) -> bool:
+        """Whether any of the cache's files cannot be opened."""
+        try:
+            self.read().count()
+        except READ_ERRORS:
+            return True
+        return False
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the cache."""
         return rows.join(self.read(), self.key, "left_anti")
 
     def add(self, rows: DataFrame) -> None:
         """Add rows whose keys are distinct and ``missing``, as at most one file per bucket."""
+        self._write(rows, CHANGE if self._additions.exists() else WHOLE)
+        if len(self._additions.live_versions()) > MAX_ADDITIONS:
+            self._write(self.read(), WHOLE)
+
+    def start_afresh(self) -> None:
+        """Forget all rows. Their files stay, but are no longer read."""
+        self._write(small_frame(self.spark, [], self.columns), WHOLE)
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
         name, addition = self._table(), f"a{uuid4().hex}"
-        with self._additions.new_version(write_id=addition) as folder:
-            marked = rows.repartition(self.n_buckets, self.key).withColumn("addition", F.lit(addition))
+        # By the bucket's number, because Spark skips a shuffle by key for rows that come from the cache itself.
+        bucket = F.pmod(F.hash(self.key), self.n_buckets)
+        with self._additions.new_version(kind, addition) as folder:
+            marked = rows.repartitionById(self.n_buckets, bucket).withColumn("addition", F.lit(addition))
             marked.select(self.spark.table(name).columns).write.insertInto(name)
             files.write_text(self.spark, f"{folder}/{_BUCKETS}", json.dumps(self.n_buckets))
