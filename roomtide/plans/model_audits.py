@@ -10,7 +10,6 @@ from roomtide.operators.boosting import BoostedModel
 from roomtide.operators.features import FEATURE_COLUMNS
 from roomtide.operators.sampled_attribution import N_ORDERS, Scorer, compare_reliance, explain_fields
 from roomtide.plans import cancellations
-from roomtide.plans.cancellations import N_BACKGROUND
 from roomtide.plans.challengers import BOOSTED_MODEL
 from roomtide.sources.workspace import Workspace
 from roomtide.validation import require_choice
@@ -18,6 +17,9 @@ from roomtide.validation import require_choice
 __all__ = ["explain_request_fields", "model_reliance"]
 
 MODELS = ("served", "linear", "boosted")
+BACKGROUND_TABLE = "audit_background"
+# Each background booking costs up to 21 scores for every order and explained booking.
+N_BACKGROUND = 10
 
 
 def _scorer(workspace: Workspace, model: str) -> Scorer:
@@ -43,11 +45,12 @@ def explain_request_fields(
     """Say by how much each field of every new booking raises or lowers its chance of cancelling.
 
     The ``model`` is the ``served`` classifier, the ``linear`` benchmark, or the ``boosted`` one, which
-    ``cancellation_learning_curve`` must have stored. The background is that of ``explain_bookings``.
+    ``cancellation_learning_curve`` must have stored. All are measured against one stored, seeded background;
+    a larger one is more typical of the bookings, and costs time in proportion.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     score, requests = _scorer(workspace, model), cancellations.complete_requests(workspace)
-    background = cancellations.stored_background(workspace, n_background, seed)
+    background = cancellations.stored_background(workspace, BACKGROUND_TABLE, n_background, seed)
     return explain_fields(score, requests, background, "request_id", FEATURE_COLUMNS, n_orders, seed)
 
 
