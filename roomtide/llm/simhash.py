@@ -152,13 +152,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each group of ``near_duplicate_groups``: the one with the smallest id.
 
-    Null ids come last, a digest of the text settles ties, and of a repeated row one copy stays.
+    Null ids come last, a digest of the text settles ties, and of a repeated row one copy stays. All of that is
+    decided on digests. The documents meet only the list of those that lose or are repeated, so they are not
+    shuffled while Spark finds that list small enough to broadcast, and beyond that size once.
     """
     digest = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
     rows = docs.select("doc_id", "text", digest.alias("digest"), F.struct("*").alias("row"))
     precedence = [F.col("doc_id").asc_nulls_last(), "digest"]
-    prints = _fingerprints(rows, shingle_words, ["doc_id", "digest"])
+    prints = stage(_fingerprints(rows, shingle_words, ["doc_id", "digest"]))
     distinct = stage(first_rows(prints, ["node"], precedence, 1).drop("rank_no"))
-    winners = stage(first_rows(group_fingerprints(distinct, max_distance), ["root"], precedence, 1).select("digest"))
-    once = first_rows(rows.drop("text"), ["digest"], ["doc_id"], 1)
-    return once.join(winners, "digest", "left_semi").select("row.*")
+    winners = first_rows(group_fingerprints(distinct, max_distance), ["root"], precedence, 1)
+    fates = prints.groupBy("digest").count().join(winners.select("digest", F.lit(True).alias("wins")), "digest", "left")
+    exceptions = stage(fates.where(F.col("wins").isNull() | (F.col("count") > 1)).select("digest", "wins"))
+    kept = rows.join(exceptions, "digest", "left_anti").select("row.*")
+    repeated = exceptions.where("wins")
+    if repeated.isEmpty():
+        return kept
+    copies = rows.drop("text").join(stage(repeated), "digest", "left_semi")
+    return kept.union(first_rows(copies, ["digest"], ["doc_id"], 1).select("row.*"))

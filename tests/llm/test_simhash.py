@@ -90,3 +90,9 @@ def test_rows_are_told_apart_by_text_where_ids_do_not(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_documents_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(no % 40, 50) for no in range(50)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
