@@ -8,7 +8,8 @@ ever missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, repeat
 
@@ -34,8 +35,23 @@ BLOCK_ROWS = 512
 _SEED = 42
 # At distance 4, this gives 25 keys of about 26 bits: ten billion fingerprints make buckets of a few hundred.
 _HALVES_PER_KEY = 4
-_SHINGLES_PER_STEP = 1 << 15
+# A step this long holds few enough shingles for 16-bit counts.
+_BYTES_PER_STEP = 1 << 16
 _PAIRS_PER_STEP = 1 << 20
+_SPACE = re.compile(rb"\s")
+
+
+def _shingles_in_steps(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """Every shingle once, without ever holding all the words of a long text."""
+    start, words, is_short = 0, [], True
+    while start < len(text):
+        gap = _SPACE.search(text, start + _BYTES_PER_STEP)
+        end = gap.end() if gap else len(text)
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:end].lower().split()
+        yield zip(*(words[place:] for place in range(shingle_words)))
+        start, is_short = end, is_short and len(words) < shingle_words
+    if words and is_short:
+        yield [words]
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -44,14 +60,12 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are split at ASCII white space and only A-Z is lowered. A text shorter than a shingle is one
     shingle, and one without words has fingerprint 0.
     """
-    words = text.encode().lower().split()
-    shingles = zip(*(words[place:] for place in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles_in_steps(text.encode(), shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return int(np.packbits(2 * votes > n_shingles).view(np.int64)[0])
 
 
 class Ring:

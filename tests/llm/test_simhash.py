@@ -1,7 +1,9 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -36,6 +38,22 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text) & ALL_BITS == fingerprint_by_definition(text)
 
 
+@given(st.text("aAbé \t\n", max_size=60), st.integers(1, 12))
+def test_fingerprints_do_not_depend_on_the_steps_in_which_a_text_is_read(text, step):
+    with patch("roomtide.llm.simhash._BYTES_PER_STEP", step):
+        assert fingerprint(text) & ALL_BITS == fingerprint_by_definition(text)
+
+
+def test_a_long_text_takes_little_more_memory_than_its_bytes():
+    text = "lengthy wording " * 500_000
+    tracemalloc.start()
+    try:
+        fingerprint(text)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
     assert fingerprint("One  twö\n") == spark.range(1).select(F.xxhash64(F.lit("one twö"))).first()[0]
 
