@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from roomtide.llm.arrays import owners_of, portions, ranges
 from roomtide.llm.components import connected_components, smallest_of_group, smallest_reachable
+from roomtide.llm.sieve import MAX_BYTES, may_be_among
 from roomtide.llm.staging import stage
 from roomtide.llm.texts import map_texts
 from roomtide.llm.tiles import compare_within_buckets
@@ -162,13 +163,13 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, sieve_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Exactly one whole row of each group of ``near_duplicate_groups``: the one with the smallest id.
 
     Null ids come last, a digest of the text settles ties, and of a repeated row one copy stays. All of that is
-    decided on digests. The documents meet only the list of those that lose or are repeated, so they are not
-    shuffled while Spark finds that list small enough to broadcast, and beyond that size once.
+    decided on digests. Two Bloom filters of at most ``sieve_bytes`` each then tell which documents surely stay and
+    which surely go. Only the rest is shuffled and looked up, so the filters' size never affects the result.
     """
     digest = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
     rows = docs.select("doc_id", "text", digest.alias("digest"), F.struct("*").alias("row"))
@@ -176,11 +177,13 @@ def drop_near_duplicates(
     prints = stage(_fingerprints(rows, shingle_words, ["doc_id", "digest"]))
     distinct = stage(first_rows(prints, ["node"], precedence, 1).drop("rank_no"))
     winners = first_rows(group_fingerprints(distinct, max_distance), ["root"], precedence, 1)
-    fates = prints.groupBy("digest").count().join(winners.select("digest", F.lit(True).alias("wins")), "digest", "left")
-    exceptions = stage(fates.where(F.col("wins").isNull() | (F.col("count") > 1)).select("digest", "wins"))
-    kept = rows.join(exceptions, "digest", "left_anti").select("row.*")
-    repeated = exceptions.where("wins")
-    if repeated.isEmpty():
+    winning = winners.select("digest", F.lit(True).alias("wins"))
+    fates = stage(prints.groupBy("digest").count().join(winning, "digest", "left"))
+    may_go = may_be_among(fates.where(F.col("wins").isNull() | (F.col("count") > 1)), "digest", 0, sieve_bytes)
+    kept = rows.where(~may_go).select("row.*")
+    reprieved = stage(fates.where(F.col("wins") & may_go).select("digest"))
+    if reprieved.isEmpty():
         return kept
-    copies = rows.drop("text").join(stage(repeated), "digest", "left_semi")
+    undecided = rows.drop("text").where(may_go & may_be_among(reprieved, "digest", 1, sieve_bytes))
+    copies = undecided.join(reprieved, "digest", "left_semi")
     return kept.union(first_rows(copies, ["digest"], ["doc_id"], 1).select("row.*"))

@@ -110,7 +110,22 @@ def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_documents_are_not_shuffled_to_drop_a_few_copies(spark):
+def test_documents_are_not_shuffled_to_drop_a_few_copies(spark, nothing_is_small):
     kept = drop_near_duplicates(documents(spark, [prose(no % 40, 50) for no in range(50)]))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sieve_bytes", [8, 64])
+def test_overfull_filters_keep_the_same_documents(spark, nothing_is_small, sieve_bytes):
+    rows = [(no, prose(no % 100, 50)) for no in range(200)]
+    docs = small_frame(spark, rows + rows[::7], "doc_id long, text string")
+    kept = drop_near_duplicates(docs, sieve_bytes=sieve_bytes)
+    assert sorted(map(tuple, kept.collect())) == rows[:100]
+
+
+def test_documents_are_sieved_before_the_undecided_ones_are_looked_up(spark, nothing_is_small):
+    rows = [(no, prose(no % 40, 50)) for no in range(50)]
+    kept = drop_near_duplicates(small_frame(spark, rows + rows[:1], "doc_id long, text string"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython" in plan[plan.index("Join") :]
