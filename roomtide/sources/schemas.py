@@ -133,6 +133,8 @@ MODEL_REPLIES = _struct(
 
 LEXICON = _struct(term=TEXT, polarity=DOUBLE, subjectivity=DOUBLE)
 
+EVENTS = _struct(event_id=LONG, ts=INSTANT, user_id=LONG, event_type=TEXT, value=DOUBLE)
+
 INPUT_SCHEMAS = {
     "hotels": HOTELS,
     "bookings": BOOKINGS,
@@ -146,4 +148,5 @@ INPUT_SCHEMAS = {
     "reviews": REVIEWS,
     "model_replies": MODEL_REPLIES,
     "lexicon": LEXICON,
+    "events": EVENTS,
 }

@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.numeric import or_else
-from roomtide.sources.scratch import small_frame
 from roomtide.sources.workspace import Workspace
-from roomtide.streaming.journal import LoadJournal
-from roomtide.streaming.sinks import appended_folder, drain
-from roomtide.validation import require_range
+from roomtide.streaming.ledger import Ledger
 
 __all__ = ["stream_day_close", "day_close_state"]
 
@@ -57,38 +54,23 @@ def closed_days(journal: DataFrame) -> DataFrame:
     )
 
 
-def _take_in(workspace: Workspace, journal: LoadJournal, days_per_batch: int) -> None:
-    """File all newly landed bookings in the journal, and set the late ones aside."""
+_DAYS = Ledger(
+    name=LEDGER,
+    intake=_INTAKE,
+    late_table=LATE_TABLE,
+    state_report=STATE_REPORT,
+    journal_columns=_JOURNAL_COLUMNS,
+    columns=_LEDGER_COLUMNS,
+    state_columns=_STATE_COLUMNS,
+    is_late=lambda: _days_left() == 0,
+    closes=closed_days,
+)
 
-    def file_delivery(delivered: DataFrame, batch_id: int) -> None:
-        delivery = f"delivery{batch_id}"
-        filed = journal.file(delivered, delivery, days_per_batch)
-        workspace.table(LATE_TABLE).append(filed.where(_days_left() == 0), delivery)
 
+def _close(workspace: Workspace, days_per_batch: int) -> None:
     dated = workspace.input_stream("bookings").withColumnRenamed("arrival_date", "ds").dropna(subset="ds")
     narrow = dated.select("booking_id", "hotel_id", "ds", "is_canceled", "revenue", "loaded_at")
-    drain(workspace, {_INTAKE: narrow.writeStream.foreachBatch(file_delivery)})
-
-
-def _close(workspace: Workspace, days_per_batch: int) -> None:
-    """Show the stream the journal's periods in turn. Its checkpoint knows which files it has already read."""
-    require_range("days_per_batch", days_per_batch, 1, 100_000)
-    spark, report = workspace.spark, workspace.report(STATE_REPORT)
-    journal = LoadJournal(spark, f"{workspace.stream_folder(_INTAKE)}/journal")
-    _take_in(workspace, journal, days_per_batch)
-    finished = {version.write_id for version in report.versions()}
-    for period in journal.periods():
-        if period.name in finished:
-            continue
-        totals = closed_days(spark.readStream.schema(_JOURNAL_COLUMNS).parquet(period.file_pattern))
-        to_ledger = totals.writeStream.outputMode("append").option("path", appended_folder(workspace, LEDGER))
-        (query,) = drain(workspace, {LEDGER: to_ledger.format("parquet")})
-        sizes = [
-            (batch.batchId, batch.eventTime["watermark"], batch.numInputRows, state.numRowsTotal, state.numRowsRemoved)
-            for batch in query.recentProgress
-            for state in batch.stateOperators
-        ]
-        report.append(small_frame(spark, sizes, _STATE_COLUMNS).coalesce(1), period.name)
+    _DAYS.update(workspace, narrow, days_per_batch)
 
 
 def stream_day_close(
@@ -102,10 +84,7 @@ def stream_day_close(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     _close(workspace, days_per_batch)
-    ledger, late = small_frame(spark, [], _LEDGER_COLUMNS), small_frame(spark, [], _JOURNAL_COLUMNS)
-    if workspace.report(STATE_REPORT).exists():
-        ledger = spark.read.schema(_LEDGER_COLUMNS).parquet(appended_folder(workspace, LEDGER))
-        late = workspace.table(LATE_TABLE).read()
+    ledger, late = _DAYS.closed(workspace), _DAYS.late(workspace)
     latecomers = late.groupBy("hotel_id", "ds").agg(
         F.count("*").alias("late_bookings"), F.sum("revenue").alias("late_revenue")
     )
@@ -118,5 +97,4 @@ def day_close_state(
     """Close the days that are due, and tell for each micro-batch how many hotel days it closed and left open."""
     workspace = Workspace(spark, data_dir, store_dir)
     _close(workspace, days_per_batch)
-    report = workspace.report(STATE_REPORT)
-    return report.read() if report.exists() else small_frame(spark, [], _STATE_COLUMNS)
+    return _DAYS.state(workspace)

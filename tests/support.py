@@ -81,6 +81,7 @@ _PLAIN_ROWS = {
     "reviews": {"review_date": date(2024, 12, 2), "score": 8.0, "received_at": utc(2024, 12, 2, 12)},
     "model_replies": {"review_id": 1, "task": "sentiment", "http_status": 200, "received_at": utc(2024, 12, 2, 12)},
     "lexicon": {"subjectivity": 0.5},
+    "events": {"user_id": 1, "event_type": "view", "value": 10.0},
 }
 
 

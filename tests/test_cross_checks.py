@@ -27,9 +27,16 @@ NULLABLE = {
     "reviews": ["review_date", "nationality", "score", "text"],
     "model_replies": ["review_id", "http_status", "prompt", "body"],
     "lexicon": [],
+    "events": INPUT_SCHEMAS["events"].names[1:],
+}
+MAY_REPEAT = ("external_regs", "forecast_log", "score_log", "booking_requests", "service_usage", "reviews", "events")
+HOT_KEYS = {
+    "bookings": "hotel_id",
+    "score_log": "booking_id",
+    "reviews": "text",
+    "model_replies": "review_id",
+    "events": "user_id",
 }
-MAY_REPEAT = ("external_regs", "forecast_log", "score_log", "booking_requests", "service_usage", "reviews")
-HOT_KEYS = {"bookings": "hotel_id", "score_log": "booking_id", "reviews": "text", "model_replies": "review_id"}
 
 
 @pytest.fixture(scope="module")
