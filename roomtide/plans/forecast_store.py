@@ -7,11 +7,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from roomtide.operators.intervals import with_calibrated_bounds
 from roomtide.plans.joint_runs import versions_in_force
 from roomtide.sources import files
 from roomtide.sources.workspace import Workspace
 
 MODEL_TABLE, FORECAST_TABLE, ERROR_TABLE = "forecast_models", "forecasts", "forecast_errors"
+CALIBRATION_TABLE = "interval_calibration"
 RUNS = "forecast_runs"
 
 
@@ -28,6 +30,19 @@ def served(workspace: Workspace, table: str) -> DataFrame:
     return workspace.table(table).read_as_written(served_run_id(workspace))
 
 
+def served_forecasts(workspace: Workspace) -> DataFrame:
+    """The served forecasts, with intervals by weekday and horizon if their run has been calibrated.
+
+    A calibration belongs to the run that it was made for, so a newer run starts with its models' own intervals.
+    """
+    forecasts = served(workspace, FORECAST_TABLE)
+    calibration = workspace.table(CALIBRATION_TABLE)
+    if calibration.current_write_id() != served_run_id(workspace):
+        return forecasts
+    bounded = with_calibrated_bounds(forecasts, served(workspace, MODEL_TABLE), calibration.read())
+    return bounded.select(*forecasts.columns)
+
+
 def history(workspace: Workspace) -> list[dict]:
     """The finished runs, oldest first."""
     runs = versions_in_force(workspace, RUNS)

@@ -12,7 +12,7 @@ from roomtide.defaults import FORECAST_DAYS, TRAIN_CUTOFF
 from roomtide.operators import forecasting, intervals, pooled_forecast, trend_changes
 from roomtide.operators.forecast_model import TREND_FLEXIBILITY, held_out_days
 from roomtide.operators.series import SERIES_KEYS
-from roomtide.plans.forecast_store import FORECAST_TABLE, MODEL_TABLE, has_run, served, served_run_id
+from roomtide.plans.forecast_store import CALIBRATION_TABLE, FORECAST_TABLE, MODEL_TABLE, has_run, served, served_run_id
 from roomtide.plans.forecasts import calendar_for, series_history, train_forecasts
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -22,7 +22,7 @@ __all__ = ["forecast_young_hotels", "forecast_interval_calibration", "forecast_t
 
 POOLED_MODELS, POOLED_LEVELS, POOLED_FORECASTS = "pooled_models", "pooled_levels", "young_hotel_forecasts"
 SIGNAL_REPORT = "pooled_signal_weights"
-CALIBRATION_TABLE, COVERAGE_REPORT = "interval_calibration", "interval_coverage"
+COVERAGE_REPORT = "interval_coverage"
 TREND_MODELS, TREND_ERRORS = "trend_models", "trend_model_errors"
 
 
@@ -58,7 +58,7 @@ def forecast_interval_calibration(
     """Give the served forecasts intervals that widen with the horizon, and report how many actuals they cover.
 
     The intervals are learned at ``n_cutoffs`` earlier cutoffs, from days that every served model was trained on.
-    An empty store is trained first.
+    From then on they are served with that run's forecasts, also in briefings. An empty store is trained first.
     """
     require_range("n_cutoffs", n_cutoffs, 2, 100)
     require_range("days_apart", days_apart, 1, 365)

@@ -14,7 +14,7 @@ from roomtide.defaults import DRIFT_HOLDOUT_DAYS, FORECAST_DAYS, TRAIN_CUTOFF
 from roomtide.operators import daily_kpis, forecast_monitoring, forecasting, issued_forecasts, quality
 from roomtide.operators.series import METRICS, SERIES_KEYS, actuals
 from roomtide.plans.forecast_store import ERROR_TABLE, FORECAST_TABLE, MODEL_TABLE, finish_run, has_run, served
-from roomtide.plans.forecasts import calendar_for, fit_models, train_forecasts
+from roomtide.plans.forecasts import calendar_for, current_forecasts, fit_models, train_forecasts
 from roomtide.plans.kpi_store import kpi_period, read_kpis
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -58,7 +58,8 @@ def forecast_serve(
 ) -> DataFrame:
     """Serve each stored forecast's days after its last actual, with the error it made on held-out days.
 
-    A forecast that ends before ``horizon_days`` are reached is served to its end, with a warning.
+    A forecast that ends before ``horizon_days`` are reached is served to its end, with a warning. The intervals
+    are those of ``forecast_interval_calibration`` once that has run on the served forecasts.
     """
     require_range("horizon_days", horizon_days, 1, 365)
     workspace = Workspace(spark, data_dir, store_dir)
@@ -67,7 +68,7 @@ def forecast_serve(
     (reach,) = served(workspace, MODEL_TABLE).agg(F.min(F.date_add("cutoff", "horizon_days"))).first()
     if reach and reach < kpi_period(workspace)[1] + timedelta(horizon_days):
         log.warning("Some stored forecasts end on %s; train a longer horizon to serve %d days", reach, horizon_days)
-    forecasts, errors = served(workspace, FORECAST_TABLE), served(workspace, ERROR_TABLE)
+    forecasts, errors = current_forecasts(workspace, metrics), served(workspace, ERROR_TABLE)
     return issued_forecasts.with_errors(known, forecasts, errors, horizon_days)
 
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from roomtide.defaults import FORECAST_DAYS, HISTORY_START, TRAIN_CUTOFF
 from roomtide.operators import forecast_model, forecasting, issued_forecasts, series, signals
-from roomtide.plans.forecast_store import ERROR_TABLE, FORECAST_TABLE, MODEL_TABLE, finish_run, has_run, served
+from roomtide.plans.forecast_store import (
+    ERROR_TABLE,
+    FORECAST_TABLE,
+    MODEL_TABLE,
+    finish_run,
+    has_run,
+    served,
+    served_forecasts,
+)
 from roomtide.plans.kpi_store import read_history
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
@@ -77,7 +85,7 @@ def train_forecasts(
 def current_forecasts(workspace: Workspace, metrics: Sequence[str]) -> DataFrame:
     """The forecasts to act on: those trained into the store, or else the latest runs of the forecast log."""
     if has_run(workspace):
-        return served(workspace, FORECAST_TABLE).where(F.col("metric").isin(*metrics)).drop("y")
+        return served_forecasts(workspace).where(F.col("metric").isin(*metrics)).drop("y")
     return issued_forecasts.current_runs(workspace.optional_input("forecast_log"), metrics)
 
 

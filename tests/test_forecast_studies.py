@@ -10,6 +10,8 @@ from roomtide.functions.sparse_fit import sparse_weights
 from roomtide.operators import forecast_model, forecasting, intervals, pooled_forecast, trend_changes
 from roomtide.operators.signals import SIGNALS
 from roomtide.plans import forecast_store, forecast_studies
+from roomtide.plans.forecast_upkeep import forecast_serve
+from roomtide.plans.forecasts import forecast_train
 from roomtide.sources.scratch import materialize
 from roomtide.sources.workspace import Workspace
 from tests.support import assert_same_rows, by_sql, deliver, frame, keyed, to_pandas
@@ -163,6 +165,20 @@ def test_calibrated_intervals_cover_the_served_forecasts(spark, medium_data, sto
         assert shares["mean"][shares["size"] >= 300].between(0.8, 0.97).all()
 
 
+def test_calibrated_intervals_are_served_until_the_next_run(spark, small_data, store_dir):
+    keys, bounds = (*SERIES, "ds"), ("yhat_lower", "yhat", "yhat_upper")
+
+    def served_days():
+        return keyed(forecast_serve(spark, small_data, store_dir), keys, bounds)
+
+    own = served_days()
+    learned = forecast_studies.forecast_interval_calibration(spark, small_data, store_dir, n_cutoffs=2, days_apart=200)
+    calibrated = keyed(learned, keys, bounds)
+    assert served_days() == {day: calibrated[day] for day in own} != own
+    retrained = keyed(forecast_train(spark, small_data, store_dir), keys, bounds)
+    assert served_days() == {day: retrained[day] for day in own}
+
+
 @pytest.mark.parametrize(
     "job, rows_per_series",
     [
