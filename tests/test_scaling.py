@@ -5,8 +5,9 @@ import re
 import pytest
 
 from roomtide.catalog import jobs
-from roomtide.operators import business_mix
-from tests.support import assert_same_rows, by_sql, deliver, read_input
+from roomtide.operators import business_mix, sentiment, student
+from roomtide.sources.scratch import small_frame
+from tests.support import assert_same_rows, by_sql, deliver, frame, read_input
 
 
 @pytest.fixture
@@ -70,18 +71,38 @@ def test_the_session_keeps_stream_state_on_disk_and_respects_given_settings(spar
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
 
 
-def test_spark_can_split_the_join_of_a_hot_review_text(spark, data_dir, capsys):
+@pytest.fixture
+def small_cluster(spark):
+    """A session to which a few kilobytes are a large partition, and no table is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # A partition is split by the tasks that wrote it, so those must not be merged into one.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.1")
+    return session
+
+
+@pytest.mark.parametrize("key", ["term", "word"])
+def test_spark_can_split_the_join_of_a_word_that_every_text_has(small_cluster, capsys, key):
+    texts = small_cluster.range(8000, numPartitions=4).selectExpr("xxhash64(id) AS id", "'fine' AS text")
+    if key == "term":
+        lexicon = frame(small_cluster, "lexicon", [{"term": "fine", "polarity": 0.5}])
+        labels = sentiment.lexicon_scores(texts, ["id"], lexicon).select("label")
+    else:
+        word_table = small_frame(small_cluster, [("fine", -2.0, -1.0)], "word string, Negative double, Positive double")
+        model = student.StudentModel({"Negative": 0.0, "Positive": 0.0}, word_table)
+        labels = student.predict(model, texts).select("predicted_label")
+    assert labels.collect() == [("Positive",)] * 8000
+    labels.explain()
+    assert f"SortMergeJoin(skew=true) [{key}" in capsys.readouterr().out
+
+
+def test_spark_can_split_the_join_of_a_hot_review_text(small_cluster, data_dir, capsys):
     # The reviews are made up for the test. Their scores vary because Spark measures skew in compressed bytes.
     reviews = [{"text": "fine" if no % 4 else f"stay {no}", "score": no**0.5 % 10} for no in range(8000)]
     deliver(data_dir, reviews=reviews, lexicon=[], hotels=[], bookings=[], model_replies=[])
-    small_cluster = spark.newSession()
-    small_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    # A partition is split by the tasks that wrote it, so those must not be merged into one.
-    small_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        small_cluster.conf.set(f"spark.sql.adaptive.{setting}", "1k")
-    small_cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.1")
-
     scorecard = jobs()["hotel_review_scorecard"](small_cluster, data_dir)
     assert [row.n_reviews for row in scorecard.collect()] == [8000]
     scorecard.explain()
