@@ -1,24 +1,22 @@
 """Campaign audiences: the guests who have not used a service but closely resemble guests who have.
 
-This is a similarity join by threshold. Tastes are dense, so a fixed share of all pairs is linked, and no method
-that visits the links one by one could scale. They are counted in bulk instead.
+This is a similarity join by threshold. Tastes are dense, so a fixed share of all pairs is linked. Links are
+therefore only counted, within tasks, and never become rows.
 
 1. Bookings of one direction that use the same services are merged into a spot.
-2. Spots are hashed by their rounded projections into balls, each with a centre, a radius and a head count.
-3. Every spot is held against the balls, in tiles of bounded size. A ball that lies wholly within the threshold
-   adds its head count to the spot's links; one that straddles it adds to their upper bound only.
-4. The few counted balls that could hold a spot's nearest user are opened, to name that user exactly.
-
-So no link is invented, and the upper bounds prove what share of the rows and links was found. If that is too
-little, the balls are made smaller. They also shrink as the table grows, which keeps both steps well below
-quadratic work.
+2. The spots are sorted by their services and cut into pages. Each party of spots meets each page in a tile of
+   bounded size.
+3. A tile splits its page into small boxes of like spots. A spot skips every box that is out of its reach, or
+   whose users have no service that it lacks, and is held against all users of the few others.
+
+No link is invented or missed. The work grows with the number of linked pairs of distinct spots.
 """
 
 from __future__ import annotations
 
-import logging
-import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roomtide.functions.numeric import TOLERANCE, add_all, ratio
-from roomtide.operators.grouping import partition_by
+from roomtide.functions.numeric import TOLERANCE, add_all
+from roomtide.operators.numbering import number_rows
 from roomtide.operators.services import SERVICES
 from roomtide.operators.taste import N_FACTORS
 from roomtide.sources.scratch import materialize
 from roomtide.validation import require_range
 
-log = logging.getLogger(__name__)
-
 MIN_SIMILARITY = 0.9
 MIN_RECALL = 0.9
 
-# A cosine this close to the threshold may count either way, so at last no ball straddles it.
-_LEEWAY, _SPOT_WIDTH = 4e-7, 1e-8
-# Balls are this wide up to so many spots, and narrower beyond.
-_BALL_WIDTH, _FEW_SPOTS = 0.03, 100_000
-_TILE_ROWS, _PAIRS_PER_STEP = 100_000, 1 << 22
-_TALLY_COLUMNS = """
-    spot_id bigint, service_no int, n_links bigint, n_possible bigint, nearest_within double,
-    leads array<struct<ball_id: bigint, no_nearer: double>>
-"""
+# A cosine in single precision is off by less than this, and counts as a link from this far below the threshold.
+_LEEWAY = 4.5e-7
+# Bounds on cosines are loosened by far more than their rounding error.
+_SLACK = 1e-4
+_SPOT_WIDTH = 1e-8
+_TILE_ROWS, _SEEKERS_PER_STEP, _PAIRS_PER_STEP = 1_000_000, 1 << 17, 1 << 17
+# A count of links within one box fits a byte.
+_BOX_USERS = 255
+_TALLY_COLUMNS = "spot_id bigint, service_no int, n_links bigint, lookalike_id bigint, similarity double"
 
 
 def _parts(name: str) -> list[Column]:
@@ -68,95 +64,149 @@ def _directions(guests: DataFrame) -> DataFrame:
     return placed.withColumn("spot", _bucket(_SPOT_WIDTH))
 
 
-def _balls(spots: DataFrame, width: float) -> DataFrame:
-    return spots.groupBy(_bucket(width).alias("ball")).agg(
-        F.min("spot_id").alias("ball_id"),
-        F.sum("n").alias("n"),
-        F.array(*map(F.min, _parts("vector"))).alias("low"),
-        F.array(*map(F.max, _parts("vector"))).alias("high"),
-    )
-
-
-def _tally_tile(min_similarity: float, spots: pa.Table, balls: pa.Table) -> pa.Table:
-    """Per spot and unused service, the sure and the possible links with these balls, and the balls to open."""
-    if not (len(spots) and len(balls)):
+class _Box(NamedTuple):
+    """Some spots with the same services, and their extent along their own principal ``axes``."""
+
+    uses: int
+    ids: np.ndarray
+    heads: np.ndarray
+    points: np.ndarray
+    axes: np.ndarray
+    middle: np.ndarray
+    half_widths: np.ndarray
+
+    @classmethod
+    def around(cls, uses: int, ids: np.ndarray, heads: np.ndarray, points: np.ndarray) -> _Box:
+        axes = np.linalg.eigh(points.T @ points).eigenvectors.T[::-1]
+        axes = axes * np.copysign(1, axes @ points.sum(axis=0))[:, None]
+        along = axes @ points.T
+        low, high = along.min(axis=1), along.max(axis=1)
+        return cls(uses, ids, heads, points, *map(np.float32, (axes, (low + high) / 2, (high - low) / 2)))
+
+    def within_reach(self, seekers: np.ndarray, min_similarity: float) -> np.ndarray:
+        """The places of all seekers that may be linked with a spot in here, by its cone and then by its sides."""
+        reach = np.arccos(np.clip(self.middle[0] - self.half_widths[0] - _SLACK, -1, 1)) + np.arccos(min_similarity)
+        near = np.flatnonzero(seekers @ self.axes[0] >= np.float32(np.cos(min(reach, np.pi)) - _SLACK))
+        along = self.axes @ seekers.take(near, axis=0).T
+        at_corner = self.middle @ along + self.half_widths @ np.abs(along)
+        # Users of few services span few dimensions, and only a seeker's length within those can add to a cosine.
+        spanned = np.float32(np.abs(self.middle) + self.half_widths > _SLACK / N_FACTORS)
+        return near[np.minimum(at_corner, np.sqrt(spanned @ (along * along))) >= min_similarity - _SLACK]
+
+    def links(self, seekers: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each seeker's number of linked users in here, and its greatest cosine in single precision."""
+        counts, greatest = np.empty(len(seekers), np.int64), np.empty(len(seekers), np.float32)
+        points, crowded = np.float32(self.points), np.flatnonzero(self.heads > 1)
+        step = _PAIRS_PER_STEP // len(points)
+        for some in (slice(start, start + step) for start in range(0, len(seekers), step)):
+            cosines = points @ seekers[some].T
+            linked = cosines >= min_similarity - _LEEWAY
+            counts[some] = linked.view(np.uint8).sum(axis=0, dtype=np.uint8)
+            if len(crowded):
+                counts[some] += ((self.heads[crowded] - 1.0) @ linked[crowded]).astype(np.int64)
+            greatest[some] = cosines.max(axis=0)
+        return counts, greatest
+
+    def nearest(self, seekers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each seeker's nearest spot in here, and their cosine."""
+        steps = np.array_split(seekers, len(seekers) * len(self.ids) // _PAIRS_PER_STEP + 1)
+        found = np.concatenate([(some @ self.points.T).argmax(axis=1) for some in steps])
+        return self.ids[found], np.einsum("ij,ij->i", seekers, self.points.take(found, axis=0))
+
+
+def _boxes(users: pa.Table) -> Iterator[list[_Box]]:
+    """For each set of services, its users halved along their widest direction until the parts are small."""
+    points, (ids, heads, uses) = _points(users, "vector"), (users[name].to_numpy() for name in ("spot_id", "n", "uses"))
+
+    def halved(members: np.ndarray) -> list[_Box]:
+        own = points[members]
+        if len(members) <= _BOX_USERS:
+            return [_Box.around(int(uses[members[0]]), ids[members], heads[members], own)]
+        ordered = members[np.argsort(own @ np.linalg.eigh(np.cov(own.T)).eigenvectors[:, -1])]
+        n_boxes = -(-len(members) // _BOX_USERS)
+        cut = len(members) * (n_boxes // 2) // n_boxes
+        return halved(ordered[:cut]) + halved(ordered[cut:])
+
+    by_services = np.lexsort([ids, uses])
+    return map(halved, np.split(by_services, np.flatnonzero(np.diff(uses[by_services])) + 1))
+
+
+def _meet(boxes: list[_Box], exact: np.ndarray, rough: np.ndarray, min_similarity: float) -> tuple[np.ndarray, ...]:
+    """The seekers with links into these boxes: their places, numbers of links, nearest users and cosines."""
+    n_links, greatest, opened = np.zeros(len(exact), np.int64), np.full(len(exact), -1, np.float32), []
+    for box in boxes:
+        near = box.within_reach(rough, min_similarity)
+        counts, cosines = box.links(rough.take(near, axis=0), min_similarity)
+        n_links[near] += counts
+        leads = (counts > 0) & (cosines >= greatest[near] - 2 * _LEEWAY)
+        near, cosines = near[leads], cosines[leads]
+        greatest[near] = np.maximum(greatest[near], cosines)
+        opened.append((box, near, cosines))
+    nearest, similarity = np.zeros(len(exact), np.int64), np.full(len(exact), -np.inf)
+    for box, near, cosines in opened:
+        near = near[cosines >= greatest[near] - 2 * _LEEWAY]
+        ids, cosines = box.nearest(exact.take(near, axis=0))
+        nearer = cosines > similarity[near]
+        nearest[near[nearer]], similarity[near[nearer]] = ids[nearer], cosines[nearer]
+    linked = np.flatnonzero(n_links)
+    return linked, n_links[linked], nearest[linked], similarity[linked]
+
+
+def _tally_tile(min_similarity: float, seekers: pa.Table, users: pa.Table) -> pa.Table:
+    """Per seeking spot and service that it lacks, the links with these users and the nearest of them."""
+    if not (len(seekers) and len(users)):
         return pa.table({})
-    low, high = _points(balls, "low"), _points(balls, "high")
-    lengths = np.linalg.norm(low + high, axis=1)
-    centres, radii = (low + high) / lengths[:, None], np.arcsin(np.linalg.norm(high - low, axis=1) / lengths)
-    surely = np.cos(np.maximum(math.acos(min_similarity - _LEEWAY) - radii, 0)) + (radii > math.acos(min_similarity))
-    possibly = np.minimum(np.cos(math.acos(min_similarity + _LEEWAY) + radii), surely)
-    ball_ids, heads, ball_uses = (balls[name].to_numpy() for name in ("ball_id", "n", "uses"))
+    families = [
+        (_Box.around(boxes[0].uses, *map(np.concatenate, zip(*(box[1:4] for box in boxes)))), boxes)
+        for boxes in _boxes(users)
+    ]
     tallies = []
-    for some in spots.combine_chunks().to_batches(max(_PAIRS_PER_STEP // len(balls), 1)):
-        cosines = _points(some, "vector") @ centres.T
-        spot, ball = np.divmod(np.flatnonzero(cosines >= possibly), len(balls))
-        cosines, unused = cosines[spot, ball], ball_uses[ball] & ~some["uses"].to_numpy()[spot]
-        angles = np.where(cosines >= surely[ball], np.arccos(np.minimum(cosines, 1)), np.inf)
-        for service_no in range(len(SERVICES)):
-            pairs = np.flatnonzero(unused & (1 << service_no))
-            starts = np.flatnonzero(np.diff(spot[pairs], prepend=-1))
-            met, angle = ball[pairs], angles[pairs]
-            within = np.minimum.reduceat(angle + radii[met], starts)
-            is_lead = np.isfinite(angle) & (angle - radii[met] <= within.repeat(np.diff(starts, append=len(pairs))))
-            leads = pa.StructArray.from_arrays(
-                [ball_ids[met[is_lead]], (angle - radii[met])[is_lead]], ["ball_id", "no_nearer"]
-            )
-            tally = {
-                "spot_id": some["spot_id"].take(spot[pairs[starts]]),
-                "service_no": np.full(len(starts), service_no, np.int32),
-                "n_links": np.add.reduceat(heads[met] * np.isfinite(angle), starts),
-                "n_possible": np.add.reduceat(heads[met], starts),
-                "nearest_within": within,
-                "leads": pa.ListArray.from_arrays(np.append(0, np.add.reduceat(is_lead * 1, starts).cumsum()), leads),
-            }
-            tallies.append(pa.table(tally))
-    return pa.concat_tables(tallies).combine_chunks()
-
-
-def _tally(spots: DataFrame, balls: DataFrame, min_similarity: float) -> DataFrame:
-    n_pages = balls.count() // _TILE_ROWS + 1
-    cores = spots.sparkSession.sparkContext.defaultParallelism
-    counts = {"party": max(spots.count() // _TILE_ROWS + 1, 2 * cores // n_pages), "page": n_pages}
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other)
-        copies = rows.select("*", F.pmod(F.xxhash64(key), counts[own]).cast("int").alias(own), every_other)
-        return partition_by(copies, *counts).groupBy(*counts)
-
-    seekers = tiled(spots.select("spot_id", "uses", "vector"), "spot_id", "party", "page")
-    pages = tiled(balls.select("ball_id", "ball.uses", "n", "low", "high"), "ball_id", "page", "party")
-    merged = (
-        seekers.cogroup(pages)
+    for some in seekers.sort_by("uses").combine_chunks().to_batches(_SEEKERS_PER_STEP):
+        exact, lacks = _points(some, "vector"), ~some["uses"].to_numpy()
+        rough, similarity = np.float32(exact), np.full((len(SERVICES), len(some)), -np.inf)
+        n_links, nearest = np.zeros((2, *similarity.shape), np.int64)
+        for whole, boxes in families:
+            near = whole.within_reach(rough, min_similarity)
+            near = near[lacks[near] & whole.uses != 0]
+            linked, counts, ids, cosines = _meet(boxes, exact.take(near, 0), rough.take(near, 0), min_similarity)
+            near = near[linked]
+            for service_no in np.flatnonzero(whole.uses >> np.arange(len(SERVICES)) & 1):
+                n_links[service_no][near] += counts
+                nearer = cosines > similarity[service_no][near]
+                nearest[service_no][near[nearer]], similarity[service_no][near[nearer]] = ids[nearer], cosines[nearer]
+        found = service_nos, places = np.nonzero(n_links * (lacks >> np.arange(len(SERVICES))[:, None] & 1))
+        tally = {
+            "spot_id": some["spot_id"].take(places),
+            "service_no": service_nos.astype(np.int32),
+            "n_links": n_links[found],
+            "lookalike_id": nearest[found],
+            "similarity": np.minimum(similarity[found], 1),
+        }
+        tallies.append(pa.table(tally))
+    return pa.concat_tables(tallies)
+
+
+def _tally(spots: DataFrame, min_similarity: float) -> DataFrame:
+    n_pages, cores = spots.count() // _TILE_ROWS + 1, spots.sparkSession.sparkContext.defaultParallelism
+    counts = {"party": max(n_pages, cores), "page": n_pages}
+
+    def tiled(rows: DataFrame, other: str) -> GroupedData:
+        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
+        tile = (F.col("page") * counts["party"] + F.col("party")).cast("int")
+        dealt = copies.withColumn("tile", tile).drop(*counts).repartitionById(n_pages * counts["party"], "tile")
+        return dealt.groupBy("tile")
+
+    seekers = spots.select("spot_id", "uses", "vector", F.pmod(F.xxhash64("spot_id"), counts["party"]).alias("party"))
+    users = number_rows(spots.drop("spot"), [F.col("uses"), F.col("vector")[0], F.col("spot_id")], "no")
+    pages = users.withColumn("page", F.expr(f"(no - 1) div {_TILE_ROWS}")).drop("no")
+    nearest = F.max(F.struct("similarity", "lookalike_id"))
+    return (
+        tiled(seekers, "page")
+        .cogroup(tiled(pages, "party"))
         .applyInArrow(partial(_tally_tile, min_similarity), _TALLY_COLUMNS)
         .groupBy("spot_id", "service_no")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_links", "n_possible")),
-            F.min("nearest_within").alias("nearest_within"),
-            F.flatten(F.collect_list("leads")).alias("leads"),
-        )
-    )
-    still_open = F.filter("leads", lambda lead: lead["no_nearer"] <= F.col("nearest_within"))
-    return merged.select("spot_id", "service_no", "n_links", "n_possible", still_open["ball_id"].alias("ball_ids"))
-
-
-def _proven_recall(tallies: DataFrame) -> float:
-    rows = ratio(F.count_if(F.col("n_links") > 0), F.count("*"), 1.0)
-    links = ratio(*(F.sum(F.col(name).cast("double")) for name in ("n_links", "n_possible")), 1.0)
-    return min(tallies.agg(rows, links).first())
-
-
-def _nearest_users(tallies: DataFrame, spots: DataFrame, balls: DataFrame, width: float) -> DataFrame:
-    users = spots.select(_bucket(width).alias("ball"), F.col("spot_id").alias("user_id"), F.col("vector").alias("user"))
-    members = materialize(users.join(balls, "ball").select("ball_id", "user_id", "user"))
-    cosine = add_all(own * other for own, other in zip(_parts("vector"), _parts("user")))
-    return (
-        tallies.join(spots.select("spot_id", "vector"), "spot_id")
-        .select("spot_id", "service_no", "n_links", "vector", F.explode("ball_ids").alias("ball_id"))
-        .join(members, "ball_id")
-        .withColumn("cosine", F.least(cosine, F.lit(1.0)))
-        .groupBy("spot_id", "service_no", "n_links")
-        .agg(F.max_by("user_id", "cosine").alias("lookalike_id"), F.max("cosine").alias("similarity"))
+        .agg(F.sum("n_links").alias("n_links"), nearest.alias("nearest"))
+        .select("spot_id", "service_no", "n_links", "nearest.*")
     )
 
 
@@ -165,8 +215,8 @@ def audiences(guests: DataFrame, min_similarity: float = MIN_SIMILARITY, min_rec
 
     ``guests`` have ``booking_id``, ``vector`` and ``uses``, in which bit n stands for the n-th service. Two are
     linked from a cosine of ``min_similarity`` on; a vector at the origin is linked with none. A row tells how many
-    linked users were found, ``n_links``, and the nearest of them, ``lookalike_id``, with its ``similarity``. At least
-    ``min_recall`` of all true rows and of all true links are found, so with 1 the result is exact.
+    linked users there are, ``n_links``, and the nearest of them, ``lookalike_id``, with its ``similarity``. All true
+    rows and links are found, so every ``min_recall`` is met.
     """
     require_range("min_similarity", min_similarity, 0, 0.9999)
     require_range("min_recall", min_recall, 0, 1)
@@ -178,17 +228,8 @@ def audiences(guests: DataFrame, min_similarity: float = MIN_SIMILARITY, min_rec
             F.array(*map(F.min, _parts("vector"))).alias("vector"),
         )
     )
-    width = _BALL_WIDTH / max(spots.count() / _FEW_SPOTS, 1) ** 0.25
-    while True:
-        balls = materialize(_balls(spots, width))
-        tallies = materialize(_tally(spots, balls, min_similarity))
-        recall = _proven_recall(tallies)
-        log.info("Balls of width %.2g find at least %.4f of the audiences and their links", width, recall)
-        if recall >= min_recall:
-            break
-        width /= 8
-    found = _nearest_users(tallies, spots, balls, width).join(spots.select("spot_id", "spot"), "spot_id")
+    on_spots = materialize(placed.join(spots.select("spot_id", "spot"), "spot").select("booking_id", "spot_id"))
     service = F.lit(list(SERVICES))[F.col("service_no")].alias("service")
     # With both sides tables of their own, Spark can split a spot that a large share of the bookings lies on.
-    members = placed.join(materialize(found), "spot")
+    members = on_spots.join(materialize(_tally(spots, min_similarity)), "spot_id")
     return members.select(service, "booking_id", "n_links", "lookalike_id", "similarity")

@@ -55,6 +55,30 @@ def test_crowds_at_the_threshold_and_copies_across_many_tiles(spark, monkeypatch
     assert min(compare_with_all_pairs(audiences.audiences(guests, 0.9, min_recall), ids, vectors, used)) >= min_recall
 
 
+def test_scattered_guests_get_every_link_from_a_small_share_of_all_pairs(monkeypatch):
+    random, compared, links = np.random.default_rng(2), [], audiences._Box.links
+    usage = random.random((6000, len(SERVICES))) * (random.random((6000, len(SERVICES))).argsort(axis=1) < 3)
+    vectors = usage @ np.linalg.svd(usage, full_matrices=False).Vh[:8].T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    heads, uses = random.integers(1, 4, 6000), (usage > 0) @ 2 ** np.arange(len(SERVICES))
+    spots = pa.table({"spot_id": np.arange(6000), "n": heads, "uses": uses, "vector": list(vectors)})
+
+    def counted_links(box, seekers, min_similarity):
+        compared.append(len(box.ids) * len(seekers))
+        return links(box, seekers, min_similarity)
+
+    monkeypatch.setattr(audiences._Box, "links", counted_links)
+    monkeypatch.setattr(audiences, "_BOX_USERS", 16)
+    found = audiences._tally_tile(0.9, spots, spots).to_pandas().sort_values("spot_id")
+    assert sum(compared) < 0.1 * 6000**2
+    for service_no, used in enumerate(usage.T > 0):
+        cosines, rows = vectors @ vectors[used].T, found[found.service_no == service_no]
+        least, most = ((cosines >= limit) @ heads[used] * ~used for limit in (0.9, 0.9 - 1e-6))
+        n_links = np.bincount(rows.spot_id, rows.n_links, 6000)
+        assert (least <= n_links).all() and (n_links <= most).all()
+        assert rows.lookalike_id.tolist() == np.flatnonzero(used)[cosines[rows.spot_id].argmax(axis=1)].tolist()
+
+
 def test_no_usage_gives_no_audience(spark, data_dir):
     deliver(data_dir, service_usage=[{"service": "kids_club", "strength": 0.0}, {"service": None}])
     assert offers.lookalike_audiences(spark, data_dir).collect() == []
