@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roomtide.defaults import SEED
 from roomtide.functions.numeric import random_draw
@@ -16,6 +17,9 @@ from roomtide.sources.scratch import materialize
 _PLACE_BITS = 33
 
 ROWS_PER_TASK = 2_000_000
+# A task holds its rows twice, to number them and to sort them for writing. Beyond its memory, both would spill.
+BYTES_PER_TASK = 128 << 20
+_FIELD_BYTES, _TEXT_BYTES = 8, 16
 _PIECES_PER_TASK = 8
 
 
@@ -57,7 +61,10 @@ def number_by_keys(
     Unlike ``number_rows``, this writes nothing wide down. Some keys, drawn by their hash, cut each group into
     pieces, and counting the pieces from those two columns alone tells where each one begins. The rows are then
     shuffled once, into runs of consecutive numbers and of bounded size, however many rows or hot groups there are.
+    A run has about ``rows_per_task`` rows, or fewer if they are too wide to be sorted in memory.
     """
+    row_bytes = sum(_FIELD_BYTES + _TEXT_BYTES * isinstance(field.dataType, StringType) for field in rows.schema)
+    rows_per_task = min(rows_per_task, BYTES_PER_TASK // row_bytes)
     spark, keyed = rows.sparkSession, rows.withColumns({"_group": group, "_key": key})
     is_cut = F.pmod(random_draw(F.col("_key"), SEED), max(rows_per_task // _PIECES_PER_TASK, 1)) == 0
     cuts = keyed.where(is_cut).groupBy("_group").agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roomtide.operators import numbering
 from roomtide.operators.numbering import number_by_keys, number_rows
 from roomtide.operators.quantiles import column_quantiles, grouped_quantiles
 from roomtide.operators.sampling import stratified_split, uniform_sample
@@ -123,3 +124,12 @@ def test_numbering_by_keys_splits_a_hot_group_into_runs_of_bounded_size(spark):
     found = to_pandas(numbered.withColumn("task", F.spark_partition_id())).sort_values(["day", "key"])
     assert found.no.tolist() == list(range(1, 20_001))
     assert found.task.is_monotonic_increasing and found.task.value_counts().max() < 2 * 800
+
+
+def test_wide_rows_are_numbered_in_runs_that_fit_a_tasks_memory(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BYTES_PER_TASK", 50 * 8 * 400)
+    rows = spark.range(20_000).select("id", *((F.col("id") + no).alias(f"field{no}") for no in range(49)))
+    numbered = number_by_keys(rows, F.col("id") % 3, F.col("id"), "no")
+    found = to_pandas(numbered.select("no", "id", F.spark_partition_id().alias("task"))).sort_values("no")
+    assert found.id.tolist() == sorted(range(20_000), key=lambda key: key % 3)
+    assert found.task.value_counts().max() < 2 * 400
