@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.operators import attribution, cancellation, features, logistic
 from roomtide.operators.cancellation import CancellationModel
@@ -212,3 +213,18 @@ def test_a_linear_fit_that_does_not_converge_fails(spark):
     rows = [{"lead_time": no % 17, "is_canceled": int(no % 17 + no % 5 > 12)} for no in range(200)]
     with pytest.raises(RuntimeError, match="did not converge"):
         logistic.fit(frame(spark, "bookings", rows), max_passes=2)
+
+
+def test_the_linear_fit_reads_its_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    session, largest_tasks, derivatives = spark.newSession(), [], logistic._loss_derivatives
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+
+    def watched(design, theta):
+        sizes = design.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        largest_tasks.append(max(row["count"] for row in sizes.collect()))
+        return derivatives(design, theta)
+
+    monkeypatch.setattr(logistic, "_loss_derivatives", watched)
+    monkeypatch.setattr(logistic, "_ROWS_PER_FILE", 15)
+    logistic.fit(frame(session, "bookings", [{"lead_time": no % 17, "is_canceled": no % 2} for no in range(200)]))
+    assert max(largest_tasks) <= 15
