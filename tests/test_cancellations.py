@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from roomtide.operators import attribution, cancellation, features, logistic
@@ -71,6 +73,32 @@ def test_boosting_stops_early_and_the_reloaded_model_scores_alike(workspace):
     assert_same_rows(model.score(cleaned).select(columns), stored.select(columns))
 
 
+def scored_by_mllib(trees, rows, indicators):
+    scored = trees.transform(features.with_vectors(rows, indicators))
+    return keyed(scored.select("booking_id", vector_to_array("probability")[1].alias("risk")), "booking_id", "risk")
+
+
+def test_training_gives_mllibs_trees_without_a_vector_per_training_row(workspace, monkeypatch):
+    examples = cancellations.split_examples(workspace)
+    with monkeypatch.context() as patched:
+        patched.setattr(features, "with_vectors", None)
+        model = cancellation.train(examples)
+    learning = examples.where("split = 'train'")
+    sizes = dict(learning.groupBy("is_canceled").count().collect())
+    rows = cancellation._in_fixed_layout(examples.where("split != 'test'"), 0).withColumns(
+        {
+            "label": F.col("is_canceled"),
+            "weight": F.when(F.col("is_canceled") == 1, sizes[0] / sizes[1]).otherwise(1.0),
+            "held_out": F.col("split") == "validation",
+        }
+    )
+    booster = GBTClassifier(weightCol="weight", validationIndicatorCol="held_out", **cancellation.TREE_SETTINGS)
+    expected = booster.fit(features.with_vectors(rows, model.indicators))
+    assert (model.trees.treeWeights, model.trees.numFeatures) == (expected.treeWeights, expected.numFeatures)
+    ours, theirs = (scored_by_mllib(trees, learning, model.indicators) for trees in (model.trees, expected))
+    assert ours == pytest.approx(theirs, abs=1e-9)
+
+
 def test_a_model_stored_without_a_threshold_uses_one_half(workspace, tmp_path):
     model = cancellations.stored_classifier(workspace)
     model.trees.save(str(tmp_path / "trees"))
