@@ -99,6 +99,17 @@ def test_training_gives_mllibs_trees_without_a_vector_per_training_row(workspace
     assert ours == pytest.approx(theirs, abs=1e-9)
 
 
+def test_scores_equal_mllibs_without_a_function_call_per_row(spark, workspace, capsys):
+    model = cancellations.stored_classifier(workspace)
+    odd = [{"country": "atlantis", "lead_time": 2_000_000}, {"meal": None, "adr": None}, {"deposit_type": "Non Refund"}]
+    rows = frame(spark, "bookings", odd + [{"lead_time": days, "adr": days / 2} for days in range(400)])
+    scored = model.score(rows.repartition(2))
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+    expected = scored_by_mllib(model.trees, rows, model.indicators)
+    assert keyed(scored, "booking_id", "cancel_prob") == pytest.approx(expected, abs=1e-14)
+
+
 def test_a_model_stored_without_a_threshold_uses_one_half(workspace, tmp_path):
     model = cancellations.stored_classifier(workspace)
     model.trees.save(str(tmp_path / "trees"))
