@@ -223,6 +223,18 @@ def test_contributions_are_exact_shapley_values(spark, workspace):
     assert found == pytest.approx(dict(zip(model.feature_names, expected)), abs=1e-12)
 
 
+def test_a_few_tables_stand_for_all_leaves(spark, workspace):
+    model = cancellations.stored_classifier(workspace)
+    leaves = attribution._leaves(spark, model)
+    matrix = features.feature_matrix(read_input(workspace.data_dir, "bookings").slice(0, 3000), model.indicators)
+    expected = np.zeros_like(matrix)
+    for leaf in leaves:
+        expected[leaf.places] += leaf.by_pattern[:, leaf.patterns(matrix)]
+    tables = attribution._tables(leaves)
+    assert len(tables) < len(leaves) / 8
+    assert np.allclose(attribution._contributions(matrix, tables), expected, rtol=0, atol=1e-12)
+
+
 def test_the_known_causes_lead_the_global_ranking(workspace):
     ranking = run(cancellations.explain_global, workspace).sort_values("rank_no")
     leaders = ranking.feature.head(10).tolist()
