@@ -58,7 +58,8 @@ _UNSPACED = (
     range(0x3400, 0xA000), range(0xF900, 0xFB00), range(0xFF66, 0xFFA0), range(0x20000, 0x323B0),
 )
 _SIZE_STEP = 1.25
-_WINDOWS_PER_STEP = 1 << 14
+# An index is asked about many windows at once and bits are counted for few, so that each stays in the cache.
+_WINDOWS_PER_STEP, _WINDOWS_PER_COUNT = 1 << 17, 1 << 12
 # So much text is searched with one block's index before the next is built.
 _BYTES_PER_INDEX_USE = 1 << 23
 
@@ -130,6 +131,15 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np
             yield np.packbits(votes > (size - 1) // 2).view(np.uint64)
 
 
+def _fingerprints_from(hashes: np.ndarray, first: int, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each size, the fingerprints of one step's windows, which begin at the word ``first`` and those after it."""
+    end, parts = min(first + _WINDOWS_PER_STEP, len(hashes)), []
+    for start, stop in pairwise([*range(first, end, _WINDOWS_PER_COUNT), end]):
+        by_size = window_fingerprints(hashes[start : stop + max(sizes) - 1], sizes)
+        parts.append([fingerprints[: stop - start] for fingerprints in by_size])
+    return map(np.concatenate, zip(*parts))
+
+
 class ItemSearch:
     """One block of items, indexed by the fingerprints of their windows."""
 
@@ -155,10 +165,9 @@ class ItemSearch:
         """Text, item and the word at which the item would begin, for each window close to one of the item's."""
         found = set()
         for start in range(0, len(hashes), _WINDOWS_PER_STEP) if self.sizes else ():
-            stretch = hashes[start : start + _WINDOWS_PER_STEP + max(self.sizes) - 1]
-            windows = window_fingerprints(stretch, self.sizes)
+            windows = _fingerprints_from(hashes, start, self.sizes)
             for size, fingerprints, (index, items, offsets) in zip(self.sizes, windows, self.indexes):
-                for window, member in index.search(fingerprints[:_WINDOWS_PER_STEP]):
+                for window, member in index.search(fingerprints):
                     first = start + window
                     text = bounds.searchsorted(first, "right") - 1
                     hits = np.stack([text, items[member], first - offsets[member]], axis=1)

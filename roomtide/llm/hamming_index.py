@@ -3,6 +3,9 @@
 A fingerprint has four blocks of 16 bits, and the blocks' tolerances are dealt so that a pair which exceeds
 all of them is beyond the radius. Each indexed block is entered under every value within its tolerance, which
 makes a search four table lookups.
+
+Most queries are near nothing, and yet meet several entries. They are ruled out beforehand: the fingerprints are
+dealt into a few groups, and a query's least distances to a group, block by block, add up to a lower bound.
 """
 
 from __future__ import annotations
@@ -16,12 +19,31 @@ from roomtide.llm.arrays import bounds_of, portions, ranges
 _N_BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _PAIRS_PER_STEP = 1 << 18
+# The bounds of all groups are added at once, as five-bit fields of one number. A field's top bit means too far.
+_N_GROUPS, _FIELD_BITS, _TOO_FAR = 12, 5, 16
+_FIELD_UNITS = 1 << _FIELD_BITS * np.arange(_N_GROUPS, dtype=np.uint64)
+_ALL_TOO_FAR = _TOO_FAR * _FIELD_UNITS.sum()
+# With more fingerprints than this, every group has some that are close in any one block.
+_MAX_BOUNDED = 2048
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
 
 
+def _bound_tables(fingerprints: np.ndarray, radius: int) -> np.ndarray:
+    """For each block and value, the least distance to each group, capped so that their sums fit the fields."""
+    least = np.full((_BLOCK_VALUES, _N_BLOCKS, _N_GROUPS), (_TOO_FAR + radius) // _N_BLOCKS, np.uint8)
+    for group, members in enumerate(np.array_split(fingerprints, _N_GROUPS)):
+        least[_blocks(members).T, np.arange(_N_BLOCKS), group] = 0
+    for bit in range(_BLOCK_VALUES.bit_length() - 1):
+        halves = least.reshape(1 << bit, 2, -1)
+        np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+    tables = np.array([np.einsum("vg,g->v", least[:, place], _FIELD_UNITS) for place in range(_N_BLOCKS)])
+    tables[0] += (_TOO_FAR - 1 - radius) * _FIELD_UNITS.sum()
+    return tables
+
+
 class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius, self.tables = fingerprints, radius, []
@@ -32,9 +54,20 @@ class HammingIndex:
             sizes = np.bincount(entered, minlength=_BLOCK_VALUES)
             members = entered.argsort(kind="stable") // len(flips)
             self.tables.append(tuple(column.astype(np.int32) for column in (bounds_of(sizes), sizes, members)))
+        is_bounded = radius < _TOO_FAR and len(fingerprints) <= _MAX_BOUNDED
+        self.bounds = _bound_tables(fingerprints, radius) if is_bounded else None
+
+    def in_question(self, queries: np.ndarray) -> np.ndarray:
+        """The places of the queries that the lower bounds do not rule out."""
+        if self.bounds is None:
+            return np.arange(len(queries))
+        fields = sum(table.take(block) for table, block in zip(self.bounds, _blocks(queries)))
+        return np.flatnonzero(fields & _ALL_TOO_FAR != _ALL_TOO_FAR)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of queries and indexed fingerprints within the radius, in steps. A pair may repeat."""
+        places = self.in_question(queries)
+        queries = queries.take(places)
         for block, (starts, sizes, members) in zip(_blocks(queries).astype(np.intp, order="C"), self.tables):
             asking = np.flatnonzero(sizes.take(block) > 0)
             slots = block.take(asking)
@@ -44,4 +77,4 @@ class HammingIndex:
                 member = members.take(ranges(starts.take(slots[step]), found[step]))
                 near = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(member)) <= self.radius
                 if near.any():
-                    yield query[near], member[near]
+                    yield places[query[near]], member[near]

@@ -24,6 +24,17 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
+@pytest.mark.parametrize("radius", [0, 3, 10, 15])
+def test_lower_bounds_rule_out_most_strangers_and_nothing_at_the_radius(radius):
+    random = np.random.default_rng(radius)
+    indexed, strangers = (random.integers(2**64, size=size, dtype=np.uint64) for size in (40, 20_000))
+    index = HammingIndex(indexed, radius)
+    assert len(index.in_question(strangers)) < len(strangers) / 20
+    flips = np.packbits(random.random((4000, 64)).argsort(axis=1) < radius).view(np.uint64)
+    flips[:40] = 2**radius - 1
+    assert len(index.in_question(np.tile(indexed, 100) ^ flips)) == 4000
+
+
 @pytest.mark.parametrize("radius", [0, 2, 7, 10])
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     random = np.random.default_rng(radius)
