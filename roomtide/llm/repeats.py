@@ -6,7 +6,8 @@ Equal windows are neighbours there, and all but the earliest are repeats.
 
 A bucket may be crowded, by the copies of a passage or by a common phrase in ever new surroundings. Copies are
 merged before they are shuffled, and what is left is dealt again by longer anchors, in the end by whole windows.
-Hashes only decide where a window goes. Whether it repeats is always decided by its bytes.
+Within a bucket, too, copies of a fragment are merged, and a fragment whose windows all have a hash of their own
+is not sorted. Hashes only decide where a window goes. That it repeats is always decided by its bytes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.anchors import Anchoring, shared_fragments
-from roomtide.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, portions, ranges
+from roomtide.llm.arrays import GOLDEN, as_binary, as_lists, bounds_of, flat_bytes, portions, ranges, run_starts
 from roomtide.llm.blocks import FAN_OUT
 from roomtide.llm.staging import stage
 from roomtide.llm.suffix_array import suffix_arrays
@@ -37,6 +38,7 @@ WINDOW_BYTES = 100
 _POSITION = ["doc", "tie", "start"]
 _RESULTS = "removed array<struct<start: bigint, end: bigint>>, kept binary"
 _BYTES_PER_SORT, _BYTES_PER_CUT = 1 << 20, 1 << 23
+_BYTES_PER_SEARCH = 1 << 24
 
 
 class Sizes(NamedTuple):
@@ -75,8 +77,55 @@ def repeated_windows(data: np.ndarray, bucket_sizes: np.ndarray, starts: np.ndar
     return ordered[ordered > earliest]
 
 
+def _are_copies(fragments: pa.RecordBatch) -> np.ndarray:
+    """Whether each fragment has the very bytes of one before it."""
+    codes = fragments["bytes"].dictionary_encode().indices.to_numpy()
+    return np.unique(codes, return_index=True)[1][codes] < np.arange(len(codes))
+
+
+def _may_share_a_window(fragments: pa.RecordBatch, window_bytes: int) -> np.ndarray:
+    """False for each fragment whose windows all differ from every other one in their anchor, start or end."""
+    (data, bounds), n_windows = flat_bytes(fragments["bytes"]), fragments["n_windows"].to_numpy()
+    starts, edge = ranges(bounds[:-1], n_windows), min(1 << window_bytes.bit_length() - 1, 8)
+    edges = np.ndarray(len(data) - edge + 1, f"u{edge}", data, strides=(1,))
+    keys = fragments["anchor"].to_numpy().view(np.uint64).repeat(n_windows)
+    for offset in (0, window_bytes - edge):
+        keys = (keys ^ keys >> 32 ^ edges[starts + offset]) * GOLDEN
+    # Each key lends its low bits to the number of its fragment, so a plain sort finds those that meet.
+    low = np.uint64((1 << len(fragments).bit_length()) - 1)
+    ordered = np.sort(keys & ~low | np.arange(len(fragments), dtype=np.uint64).repeat(n_windows))
+    meets, shares = ordered[1:] ^ ordered[:-1] <= low, np.zeros(len(fragments), bool)
+    shares[ordered[1:][meets] & low] = shares[ordered[:-1][meets] & low] = True
+    return shares
+
+
+def _sifted(window_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
+    """For some whole buckets at a time, the runs of the copied fragments, and the fragments that need sorting."""
+    waiting, n_bytes = [], 0
+    for batch, _ in whole_tiles(batches, ["anchor"]):
+        is_copy = _are_copies(batch)
+        copies, distinct = batch.select([*_POSITION, "n_windows"]).filter(is_copy), batch.filter(~is_copy)
+        waiting.append((copies, distinct.filter(_may_share_a_window(distinct, window_bytes))))
+        n_bytes += sum(part.nbytes for part in waiting[-1])
+        if n_bytes >= _BYTES_PER_SEARCH:
+            yield tuple(map(pa.concat_batches, zip(*waiting)))
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield tuple(map(pa.concat_batches, zip(*waiting)))
+
+
+def _by_bucket_size(fragments: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The same buckets with those of like size side by side, so that none waits long for others, and their bounds."""
+    sizes = np.diff(run_starts(fragments["anchor"].to_numpy()), append=len(fragments))
+    return fragments.take(sizes.repeat(sizes).argsort(kind="stable")), bounds_of(np.sort(sizes))
+
+
 def _search_buckets(window_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, buckets in whole_tiles(batches, ["anchor"]):
+    for copies, unsettled in _sifted(window_bytes, batches):
+        yield copies
+        if not len(unsettled):
+            continue
+        batch, buckets = _by_bucket_size(unsettled)
         data, bounds = flat_bytes(batch["bytes"])
         n_windows, bucket_sizes = batch["n_windows"].to_numpy(), np.diff(bounds[buckets])
         repeated = np.zeros(len(data), bool)
@@ -103,11 +152,10 @@ def _repeated_runs(stretches: DataFrame, window_bytes: int, sizes: Sizes) -> Ite
         n_chunks = max(n_bytes // sizes.chunk_bytes + 1, cores)
         fragments = stage(shared_fragments(earliest, Anchoring(window_bytes, anchor_bytes), n_chunks, sizes.fan_out))
         is_crowded = F.col("n_occurrences") > sizes.bucket_fragments
-        # Buckets of like size are sorted side by side, so that none waits long for the others.
         yield stage(
             fragments.where(~is_crowded)
             .repartition(max(n_chunks // 4, cores), "anchor")
-            .sortWithinPartitions("n_occurrences", "anchor", *_POSITION)
+            .sortWithinPartitions("anchor", *_POSITION)
             .mapInArrow(partial(_search_buckets, window_bytes), "doc long, tie long, start long, n_windows long")
         )
         stretches = fragments.where(is_crowded)

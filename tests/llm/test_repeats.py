@@ -2,12 +2,13 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roomtide.llm import jobs
+from roomtide.llm import jobs, repeats
 from roomtide.llm.anchors import Anchoring, shared_fragments
 from roomtide.llm.arrays import bounds_of
 from roomtide.llm.repeats import Sizes, remove_repeats
@@ -127,3 +128,19 @@ def test_the_report_on_the_sample_corpus_equals_the_definition(spark, medium_dat
     report = jobs.repeat_report(spark, medium_data)
     assert keyed(report, "doc_id", ("n_bytes", "n_removed", "n_spans", "kept_sha256")) == expected
     assert sum(n_spans > 0 for _, _, n_spans, _ in expected.values()) > 50
+
+
+def test_only_fragments_that_overlap_in_part_are_sorted(monkeypatch):
+    contents = [b"abcdefgh", b"abcdefgh", b"stuvwxyz", b"12cdefg3", b"abcdefgh", b"mnmnmnmn"]
+    places = {"doc": range(6), "tie": [0] * 6, "start": [0] * 6, "n_windows": [5] * 6}
+    fragments, sorted_bytes = pa.record_batch({**places, "bytes": contents, "anchor": [7] * 5 + [9]}), []
+
+    def watched(data, sizes):
+        sorted_bytes.append(data.tobytes())
+        return suffix_arrays(data, sizes)
+
+    monkeypatch.setattr(repeats, "suffix_arrays", watched)
+    runs = pa.Table.from_batches(repeats._search_buckets(4, iter([fragments]))).to_pylist()
+    found = sorted((run["doc"], run["start"], run["n_windows"]) for run in runs)
+    assert found == [(1, 0, 5), (3, 2, 2), (4, 0, 5), (5, 2, 3)]
+    assert sorted_bytes == [b"mnmnmnmnabcdefgh12cdefg3"]
