@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roomtide.defaults import SEED
 from roomtide.functions.numeric import random_draw
+from roomtide.functions.packing import pack_rows, unpack_rows
 from roomtide.operators.grouping import full_parallelism
 from roomtide.sources.scratch import materialize
 
@@ -21,6 +26,10 @@ ROWS_PER_TASK = 2_000_000
 BYTES_PER_TASK = 128 << 20
 _FIELD_BYTES, _TEXT_BYTES = 8, 16
 _PIECES_PER_TASK = 8
+# A task gathers this much before it packs each run's share. More gives larger blocks, which compress better.
+_GATHERED_BYTES = 64 << 20
+_BLOCK_COLUMNS = "_task int, size long, block binary"
+_ROWS_PER_BATCH = 10_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -53,6 +62,49 @@ def _with_piece(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
     return keyed.join(cuts, "_group", "left").withColumn("_piece", F.aggregate(steps, F.lit(0), advance))
 
 
+def _blocks_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(batches).sort_by("_task")
+    tasks, starts, lengths = np.unique(rows["_task"].to_numpy(), return_index=True, return_counts=True)
+    sizes, blocks = zip(*map(pack_rows, map(rows.slice, starts, lengths)))
+    return pa.record_batch({"_task": tasks, "size": sizes, "block": blocks})
+
+
+def _pack_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered, n_bytes = [], 0
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _GATHERED_BYTES:
+            yield _blocks_of(gathered)
+            gathered, n_bytes = [], 0
+    if gathered:
+        yield _blocks_of(gathered)
+
+
+def _number_runs(placed: DataFrame, n_tasks: int, columns: StructType, name: str) -> DataFrame:
+    """Bring the rows of each ``_task`` together, and number them on from the least ``_before`` among them.
+
+    They travel in compressed blocks of columns. Row by row they take several times the space, and once there are
+    a few hundred runs, Spark sorts them on the sending side too and spills them all.
+    """
+    large_texts = placed.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    layout = to_arrow_schema(placed.schema, prefers_large_types=large_texts)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (pair for batch in batches for pair in zip(batch["size"].to_pylist(), batch["block"]))
+        if blocks := [unpack_rows(size, block, layout) for size, block in packed]:
+            run = pa.concat_batches(blocks)
+            blocks.clear()
+            order = pc.sort_indices(run, [("_before", "ascending"), ("_key", "ascending")], null_placement="at_start")
+            numbers = pa.array(pc.min(run["_before"]).as_py() + 1 + np.arange(len(run)))
+            for start in range(0, len(run), _ROWS_PER_BATCH):
+                part = slice(start, start + _ROWS_PER_BATCH)
+                yield run.select(columns.names).take(order[part]).add_column(0, name, numbers[part])
+
+    dealt = placed.mapInArrow(_pack_by_task, _BLOCK_COLUMNS).repartitionById(n_tasks, "_task")
+    return dealt.mapInArrow(number, StructType([StructField(name, LongType()), *columns]))
+
+
 def number_by_keys(
     rows: DataFrame, group: Column, key: Column, name: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -76,6 +128,4 @@ def number_by_keys(
     n_tasks = max(n_rows // rows_per_task + 1, spark.sparkContext.defaultParallelism)
     task = F.expr(f"_before div {n_rows // n_tasks + 1}").cast("int").alias("_task")
     placed = in_pieces.join(pieces.select("_group", "_piece", "_before", task), ["_group", "_piece"])
-    dealt = placed.select("_task", "_before", "_key", *rows.columns).repartitionById(n_tasks, "_task")
-    place = F.row_number().over(Window.partitionBy("_task", "_before").orderBy("_key"))
-    return dealt.select((F.col("_before") + place).alias(name), *rows.columns)
+    return _number_runs(placed.select("_task", "_before", "_key", *rows.columns), n_tasks, rows.schema, name)

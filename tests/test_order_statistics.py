@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 from fractions import Fraction
 
 import numpy as np
@@ -133,3 +134,31 @@ def test_wide_rows_are_numbered_in_runs_that_fit_a_tasks_memory(spark, monkeypat
     found = to_pandas(numbered.select("no", "id", F.spark_partition_id().alias("task"))).sort_values("no")
     assert found.id.tolist() == sorted(range(20_000), key=lambda key: key % 3)
     assert found.task.value_counts().max() < 2 * 400
+
+
+def shuffled_bytes(executed):
+    """The uncompressed size of all that a finished plan has shuffled."""
+    if executed.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(executed.executedPlan())
+    if executed.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(executed.plan())
+    own = executed.metrics().apply("dataSize").value() if executed.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(executed.children().apply(no)) for no in range(executed.children().size()))
+
+
+def test_wide_rows_are_numbered_without_being_shuffled_one_by_one(spark):
+    rows = spark.range(50_000).select("id", *((F.col("id") % (no + 2)).alias(f"field{no}") for no in range(30)))
+    numbered = number_by_keys(rows, F.col("field1"), F.col("id"), "no")
+    assert numbered.toArrow().sort_by("no")["id"].to_pylist() == sorted(range(50_000), key=lambda key: key % 3)
+    assert 0 < shuffled_bytes(numbered._jdf.queryExecution().executedPlan()) < 50_000 * 31 * 8 / 4
+
+
+def test_numbering_by_keys_keeps_every_cell_and_puts_a_missing_key_first(spark):
+    cells = "key long, text string, rate double, day date, at timestamp"
+    at = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
+    given = [(7, "é", math.inf, at.date(), at), (None, None, None, None, None), *[(2, "", 0.5, at.date(), at)] * 2]
+    rows = small_frame(spark, given, cells)
+    numbered = sorted(number_by_keys(rows, F.lit(0), F.col("key"), "no").collect())
+    assert [row.no for row in numbered] == [1, 2, 3, 4]
+    assert [row[1:] for row in numbered] == [tuple(row) for row in rows.orderBy("key").collect()]
+    assert number_by_keys(rows.limit(0), F.lit(0), F.col("key"), "no").collect() == []
