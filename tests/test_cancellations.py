@@ -1,5 +1,6 @@
 import json
 import math
+import re
 from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from roomtide.operators import attribution, cancellation, features, logistic
+from roomtide.operators import attribution, binned_boosting, cancellation, features, logistic
 from roomtide.operators.cancellation import CancellationModel
 from roomtide.plans import cancellations
 from roomtide.sources.workspace import Workspace
@@ -110,6 +111,30 @@ def test_scores_equal_mllibs_without_a_function_call_per_row(spark, workspace, c
     assert keyed(scored, "booking_id", "cancel_prob") == pytest.approx(expected, abs=1e-14)
 
 
+def test_histograms_count_several_narrow_lines_at_once(monkeypatch):
+    random, widths, calls = np.random.default_rng(5), [2, 32, 3, 1500, 1, 6, 32, 4], []
+    bins = np.array([random.integers(width, size=5000) for width in widths], np.uint16)
+    nodes, targets = random.integers(4, size=5000).astype(np.uint8), random.normal(size=5000)
+    expected = np.zeros((4, 4, sum(widths)))
+    for line, origin in zip(bins, np.cumsum([0, *widths])):
+        for sums, terms in zip(expected, (1, 2.5, 2.5 * targets, 2.5 * targets**2)):
+            np.add.at(sums, (nodes, origin + line), terms)
+
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: calls.append(given) or count(*given))
+    histograms = binned_boosting._Histograms(4, widths)
+    histograms.add(nodes, bins, targets, 2.5)
+    assert np.allclose(histograms.by_line(), expected, rtol=0, atol=1e-9)
+    assert len(calls) == 3 * 3
+
+
+def test_predictions_take_no_feature_back_from_the_scoring_tasks(workspace, capsys):
+    model, examples = cancellations.stored_classifier(workspace), cancellations.split_examples(workspace)
+    cancellation.predictions(model, examples).explain()
+    (returned,) = re.findall(r"MapInArrow .*, \[(.*)\]", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", returned) == ["booking_id", "is_canceled", "split", "margin"]
+
+
 def test_a_model_stored_without_a_threshold_uses_one_half(workspace, tmp_path):
     model = cancellations.stored_classifier(workspace)
     model.trees.save(str(tmp_path / "trees"))

@@ -6,6 +6,7 @@ import pytest
 
 from roomtide.catalog import jobs
 from roomtide.operators import business_mix, sentiment, student
+from roomtide.operators.grouping import spread
 from roomtide.sources.scratch import small_frame
 from tests.support import assert_same_rows, by_sql, deliver, frame, read_input
 
@@ -48,6 +49,13 @@ def test_row_level_results_need_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def test_rows_are_spread_only_when_many_cores_would_idle(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    nearly_all, few = (spark.range(1000, numPartitions=count) for count in (11, 6))
+    assert spread(nearly_all) is nearly_all
+    assert spread(few).rdd.getNumPartitions() == 12
+
+
 def test_the_channel_mix_reads_few_columns_and_only_recent_rows(plan_of):
     plan = plan_of("channel_mix")
     needed = {"hotel_id", "arrival_date", "is_canceled", "distribution_channel", "adr", "revenue"}
