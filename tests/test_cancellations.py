@@ -260,6 +260,23 @@ def test_a_few_tables_stand_for_all_leaves(spark, workspace):
     assert np.allclose(attribution._contributions(matrix, tables), expected, rtol=0, atol=1e-12)
 
 
+def test_the_global_ranking_lays_out_only_the_features_that_trees_test(spark, workspace, monkeypatch):
+    model = cancellations.stored_classifier(workspace)
+    rows = cancellations.stored_cleaned(workspace).limit(500).toArrow()
+    tables = attribution._tables(attribution._leaves(spark, model))
+    contributions, heights = attribution._contributions, []
+    expected = np.abs(contributions(features.feature_matrix(rows, model.indicators), tables)).sum(axis=1)
+
+    def recorded(matrix, local):
+        heights.append(len(matrix))
+        return contributions(matrix, local)
+
+    monkeypatch.setattr(attribution, "_contributions", recorded)
+    assert attribution._magnitudes(rows, model.indicators, tables).tolist() == expected.tolist()
+    assert heights == [np.count_nonzero(expected)] and heights[0] < len(model.feature_names)
+    assert not attribution._magnitudes(rows, model.indicators, []).any()
+
+
 def test_the_known_causes_lead_the_global_ranking(workspace):
     ranking = run(cancellations.explain_global, workspace).sort_values("rank_no")
     leaders = ranking.feature.head(10).tolist()
